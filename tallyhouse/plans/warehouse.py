@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property, wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,13 +111,16 @@ class Warehouse:
         self.folder = folder
         self.config = config or AnalysisConfig()
         self._target = target
+        self._target_lock = Lock()
         self._stored_in: dict[str, str] = {}
         if self._table_in(folder, "marts_tests").exists():
             self._open_build(config)
 
-    @cached_property
+    @property
     def target(self) -> str:
-        return self._target or scratch_folder(self.spark)
+        with self._target_lock:
+            self._target = self._target or scratch_folder(self.spark)
+        return self._target
 
     def is_stored(self, name: str) -> bool:
         return name in self._stored_in

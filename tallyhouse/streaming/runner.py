@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import named
 from tallyhouse.sources import export, files
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
 
 # Without a watermark, state grows with the data, so it is kept on disk and not on the heap.
@@ -44,12 +46,17 @@ class StreamRun:
 
     def run(self, name: str, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
         """Call `store` with each batch and a tag for it. After a stop, the last may come again."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with cached(self._in_own_session(batch)) as rows:
+                store(rows, f"{name} batch {batch_id}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", files.join(self.target, "stream_checkpoints", name))
             .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: store(batch, f"{name} batch {batch_id}"))
+            .foreachBatch(handle)
         )
         with _state_defaults(self.spark):
             query = writer.start()
@@ -58,6 +65,18 @@ class StreamRun:
         finally:
             query.stop()
 
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """A stateful stream's session has adaptive execution off, and with it skew handling."""
+        view = f"batch_{uuid4().hex}"
+        # A batch can claim to be sorted by a column it no longer has, which breaks Spark's cache.
+        # Coalescing drops that claim without a shuffle.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        batch.coalesce(partitions).createGlobalTempView(view)
+        try:
+            return self.spark.table(f"global_temp.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
 
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], tag: str) -> None:
     """Add a batch's figures to a short table of running totals, unless they are in it already."""

@@ -7,11 +7,10 @@ from tallyhouse.functions import literal, named, utc_date, week_start
 from tallyhouse.marts.sales import with_losses
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources import export
-from tallyhouse.sources.scratch import cached
 from tallyhouse.staging.catalogue import stage_inventory_items, stage_products
 from tallyhouse.staging.orders import IS_CANCELLED, IS_RETURNED, distinct_lines, stage_order_items
 from tallyhouse.staging.settings import up_to_cutoff
-from tallyhouse.streaming.runner import StreamRun, add_to_totals, read_or_empty
+from tallyhouse.streaming.runner import StreamRun, add_to_totals
 
 
 def maintain_weekly_trade(run: StreamRun) -> DataFrame:
@@ -31,9 +30,7 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     table = run.table("weekly_trade")
 
     def store(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            batch.count()
-            add_to_totals(table, _weekly_increments(batch, run), ["week_start"], tag)
+        add_to_totals(table, _weekly_increments(batch, run), ["week_start"], tag)
 
     run.run("weekly_trade", news, store)
     no_news = run.spark.createDataFrame([], news.schema)
