@@ -119,7 +119,7 @@ def credit_shift(touches: DataFrame) -> DataFrame:
 def acquisition_ceilings(touches: DataFrame, value_curve: DataFrame) -> DataFrame:
     """The most each channel may pay for a customer, on first-month and on first-year margin."""
     margins = {
-        f"margin_month_{month}": f"max(cumulative_gross_margin) FILTER (WHERE month_index = {month})"
+        f"margin_month_{month}": f"max(if(month_index = {month}, cumulative_gross_margin, NULL))"
         for month in PAYBACK_MONTHS
     }
     seasoned = (

@@ -16,7 +16,8 @@ from tallyhouse.functions import (
 from tallyhouse.marts.dimensions import with_center_name, with_product
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import running_totals
-from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.reshape import stacked, union_all
+from tallyhouse.sources.scratch import checkpoint
 
 TOP_MARKETS = 8
 CANCELLATION_RATE = percent("count_if(is_cancelled)", "count(*)")
@@ -37,6 +38,7 @@ CUTS = {
 }
 
 _PRODUCT = ("category", "department", "brand", "price_band")
+_ORDER_DAY = ("user_id", "order_date", "order_id")
 _CUSTOMER = ("market", "region", "signup_channel", "age", "gender")
 
 
@@ -44,24 +46,11 @@ def describe_lines(
     lines: DataFrame, products: DataFrame, centers: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Every line of a known product, with each attribute that a cancellation could depend on."""
-    lines = with_product(lines, products, *_PRODUCT).selectExpr(
-        "*", "order_id IS NOT NULL AS has_order_id", "coalesce(order_id, 0) AS order_key"
-    )
-    orders = lines.groupBy("order_id").agg(
-        *named(items_in_order="count(*)", order_value=total("sale_price"))
-    )
-    # The fact's order numbers skip cancelled orders, so they would make first orders look safe.
-    # Positions here count every order, with the lines that have no order id first in their day.
-    visit = ["user_id", "order_date", "has_order_id", "order_key"]
-    positions = running_totals(
-        lines.where("user_id IS NOT NULL").select(visit).distinct(),
-        keys=["user_id"],
-        slice_by="order_date",
-        order_by="has_order_id, order_key",
-        order_position_all_orders="1",
-    )
-    described = lookup(lookup(lines, positions, *visit), orders, "order_id")
-    described = lookup(described, users.select("user_id", *_CUSTOMER), "user_id")
+    lines = with_product(lines, products, *_PRODUCT)
+    # Inside a struct, a null customer or order matches too. The number in front is quick to sort.
+    key = ("coalesce(order_id, 0) AS order_key", f"struct({', '.join(_ORDER_DAY)}) AS order_day")
+    order_days = _describe_order_days(lines, users).selectExpr("*", *key).drop(*_ORDER_DAY)
+    described = lookup(lines.selectExpr("*", *key), order_days, "order_key", "order_day")
     return with_center_name(described, centers).selectExpr(
         "order_item_id",
         "order_id",
@@ -141,3 +130,24 @@ def scope(lines: DataFrame, products: DataFrame, config: AnalysisConfig) -> Data
             )
         )
     )
+
+
+def _describe_order_days(lines: DataFrame, users: DataFrame) -> DataFrame:
+    """Per customer, day and order: who ordered, the whole order, and its place among theirs."""
+    days = checkpoint(
+        lines.groupBy(*_ORDER_DAY).agg(*named(items="count(*)", value="sum(sale_price)"))
+    )
+    orders = days.groupBy("order_id").agg(
+        *named(items_in_order="sum(items)", order_value=total("value"))
+    )
+    # The fact's order numbers skip cancelled orders, so they would make first orders look safe.
+    numbered = running_totals(
+        days.where("user_id IS NOT NULL"),
+        keys=["user_id"],
+        slice_by="order_date",
+        order_by="order_id NULLS FIRST",
+        order_position_all_orders="1",
+    )
+    of_customers = lookup(numbered, users.select("user_id", *_CUSTOMER), "user_id")
+    described = union_all([of_customers, days.where("user_id IS NULL")])
+    return lookup(described, orders, "order_id")

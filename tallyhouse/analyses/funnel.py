@@ -17,7 +17,8 @@ from tallyhouse.functions import (
 )
 from tallyhouse.marts.sessions import PAGE_ORDER, STEP_FLAGS, session_outlines
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.reshape import stacked, union_all
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.events import FUNNEL_STEPS
 
 LONG_SESSION_SECONDS = 8 * 3600
@@ -139,27 +140,29 @@ def ordered_funnel(page_views: DataFrame) -> DataFrame:
         last_purchase=position("max", "purchase"),
     )
     cell = ["session_month", "channel"]
-    settled = sessions.groupBy(cell).agg(
-        *named(
-            sessions="count(*)",
-            viewed="count(first_product)",
-            carted="count_if(last_cart > first_product)",
-            by_outer_cart=f"count_if({completes('first_cart')} OR {completes('last_cart')})",
-        )
-    )
-    unsettled = sessions.where("first_cart < first_product AND last_cart > last_purchase")
+    is_unsettled = "first_cart < first_product AND last_cart > last_purchase"
+    unsettled = f"if({is_unsettled}, struct(session_id, first_product, last_purchase), NULL)"
+    stages = {
+        "sessions": "count(*)",
+        "viewed": "count(first_product)",
+        "carted": "count_if(last_cart > first_product)",
+        "purchased": f"count_if({completes('first_cart')} OR {completes('last_cart')})",
+    }
+    tally = checkpoint(sessions.groupBy(*cell, *named(unsettled=unsettled)).agg(*named(**stages)))
+
     carts = page_views.where("event_type = 'cart'").selectExpr(
         "session_id", f"struct({PAGE_ORDER}) AS cart"
     )
-    looked_up = (
-        lookup(carts, unsettled, "session_id", how="inner")
+    by_inner_cart = (
+        lookup(carts, tally.select(*cell, "unsettled.*"), "session_id", how="inner")
         .where(completes("cart"))
         .groupBy(cell)
-        .agg(*named(by_inner_cart="count(DISTINCT session_id)"))
+        .agg(*named(purchased="count(DISTINCT session_id)"))
     )
-    return settled.join(looked_up, cell, "left").selectExpr(
-        "* EXCEPT (by_outer_cart, by_inner_cart)",
-        "by_outer_cart + coalesce(by_inner_cart, 0) AS purchased",
+    totals = named(**{stage: f"sum({stage})" for stage in stages})
+    funnel = union_all([tally, by_inner_cart]).groupBy(cell).agg(*totals)
+    return funnel.selectExpr(
+        "*",
         f"{percent('carted', 'viewed')} AS product_to_cart_pct",
         f"{percent('purchased', 'carted')} AS cart_to_purchase_pct",
     )

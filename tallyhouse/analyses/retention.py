@@ -18,10 +18,17 @@ from tallyhouse.operators.reshape import stacked, union_all
 YEAR_DAYS = 365
 TRIANGLE_MONTHS = 12
 ACTIVE_MONTHS = 12
+# The days after a first order during which a reminder is sent.
+NUDGE_DAYS = (30, 60)
 # The months after which repeat rates are read, and their length in days.
 REPEAT_WINDOWS = {3: 90, 6: 180, 12: YEAR_DAYS}
 
 
+def has_elapsed(start: str, days: int, config: AnalysisConfig) -> str:
+    """Whether the `days` after a date lie within the complete months."""
+    return f"date_add({start}, {days}) <= {literal(config.last_complete_month_end)}"
+
+
 def cohort_retention(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     """For each cohort and later complete month, how many of it bought and what they spent."""
     size = "first(active_customers) OVER (PARTITION BY cohort_month ORDER BY order_month)"
@@ -65,15 +72,12 @@ def repeat_rates(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     A customer counts toward a window, on both sides of the rate, only once it has fully elapsed
     for them. Otherwise recent cohorts would look worse just for having had less time.
     """
-
-    def observed(days: int) -> str:
-        return f"date_add(first_day, {days}) <= {literal(config.last_complete_month_end)}"
-
-    sums = {"customers_acquired": "1", "revenue": f"if({observed(YEAR_DAYS)}, revenue, 0)"}
-    for days in REPEAT_WINDOWS.values():
-        sums[f"observed_{days}"] = f"if({observed(days)}, 1, 0)"
-        sums[f"repeated_{days}"] = f"if({observed(days)} AND gap <= {days}, 1, 0)"
-    gap_within_year = f"if({observed(YEAR_DAYS)} AND gap <= {YEAR_DAYS}, gap, NULL)"
+    observed = {days: has_elapsed("first_day", days, config) for days in REPEAT_WINDOWS.values()}
+    sums = {"customers_acquired": "1", "revenue": f"if({observed[YEAR_DAYS]}, revenue, 0)"}
+    for days, is_observed in observed.items():
+        sums[f"observed_{days}"] = f"if({is_observed}, 1, 0)"
+        sums[f"repeated_{days}"] = f"if({is_observed} AND gap <= {days}, 1, 0)"
+    gap_within_year = f"if({observed[YEAR_DAYS]} AND gap <= {YEAR_DAYS}, gap, NULL)"
     years = duration_quantiles(
         _first_years(lines).selectExpr("*", "bigint(year(first_day)) AS cohort_year"),
         ["cohort_year"],
@@ -93,6 +97,23 @@ def repeat_rates(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
+def due_a_nudge(lines: DataFrame, users: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Known customers whose only order so far is one to two months old."""
+    earliest, latest = NUDGE_DAYS
+    return (
+        _first_years(lines)
+        .where("gap IS NULL")
+        .selectExpr(
+            "user_id",
+            "first_day AS first_order_date",
+            f"bigint(datediff({literal(config.as_of)}, first_day)) AS days_since_first_order",
+            "revenue AS first_order_value",
+        )
+        .where(f"days_since_first_order BETWEEN {earliest} AND {latest}")
+        .join(users.select("user_id", "region", "signup_channel"), "user_id")
+    )
+
+
 def active_customers(lines: DataFrame, users: DataFrame, config: AnalysisConfig) -> DataFrame:
     """Per region and complete month, the customers who ordered in the twelve months to then.
 

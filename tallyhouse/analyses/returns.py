@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.retention import YEAR_DAYS
+from tallyhouse.analyses.retention import YEAR_DAYS, has_elapsed
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import literal, mean, named, percent, share_of_total, total
+from tallyhouse.functions import mean, named, percent, share_of_total, total
 from tallyhouse.marts.dimensions import with_customer, with_product
 from tallyhouse.marts.sales import customer_orders
 from tallyhouse.operators.ranking import rank_descending
@@ -78,7 +78,7 @@ def first_order_effect(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
         orders.groupBy("user_id")
         .agg(*named(first="min(struct(order_date, order_id, returned, value))"))
         .selectExpr("user_id", "first.order_date AS first_day", "first.returned", "first.value")
-        .where(f"date_add(first_day, {YEAR_DAYS}) <= {literal(config.last_complete_month_end)}")
+        .where(has_elapsed("first_day", YEAR_DAYS, config))
     )
     days_with_a_sale = lines.where("is_net_sale").select("user_id", "order_date").distinct()
     customers = (

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import (
@@ -16,7 +17,7 @@ from tallyhouse.functions import (
     share_of_total,
     total,
 )
-from tallyhouse.operators.ranking import ntiles
+from tallyhouse.operators.ranking import ntiles, positions
 
 SCORE_LEVELS = 5
 
@@ -38,6 +39,17 @@ SEGMENTS = (
     Segment("Hibernating", 7, "r_score <= 2 AND m_score >= 3"),
     Segment("Lost", 8, "true"),
 )
+# What each segment is sent.
+CAMPAIGNS = {
+    "Cannot lose them": "Personal win-back offer",
+    "Champions": "Early access at full price",
+    "At risk": "Reactivation series",
+    "Loyal": "Loyalty reward",
+    "Promising newcomers": "Prompt for a second purchase",
+    "Needs attention": "Re-engagement offer",
+    "Hibernating": "One reactivation email",
+    "Lost": "Newsletter only",
+}
 
 
 def score_customers(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -77,6 +89,20 @@ def segment_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def campaign_list(scored: DataFrame) -> DataFrame:
+    """Every buyer with their campaign, in the order to contact them: by priority, then by value."""
+    contacts = scored.selectExpr(
+        "user_id",
+        "rfm_segment",
+        "campaign_priority",
+        f"{mapped('rfm_segment', CAMPAIGNS)} AS campaign_action",
+        "monetary_value",
+        "last_order_date",
+    )
+    order = ["campaign_priority", F.desc("monetary_value"), "user_id"]
+    return positions(contacts, order, "contact_order")
+
+
 def _priority(segment: str) -> str:
     return mapped(segment, {each.name: each.campaign_priority for each in SEGMENTS})
 

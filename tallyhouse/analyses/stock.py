@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analyses.categories import RANGE
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import (
+    capped_count,
     first_match,
     is_in,
     money,
@@ -23,6 +24,7 @@ from tallyhouse.sources.scratch import checkpoint
 HOLDING_COST_RATE = 0.25
 DEMAND_PERIODS_PER_YEAR = 4
 OLD_STOCK_DAYS = 730
+OLDEST_AGE_BAND = 4
 CLEARANCE_LINES = 500
 
 # What to do with a line that traps cash; the first that fits applies.
@@ -139,6 +141,24 @@ def cash_concentration(position: DataFrame) -> DataFrame:
     )
 
 
+def stock_ageing(units: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock on hand by whole years held and price band, for setting markdowns by rule."""
+    on_hand = with_product(units.where("is_on_hand"), products, "price_band", "retail_price")
+    years = capped_count("days_in_stock div 365", OLDEST_AGE_BAND)
+    return on_hand.groupBy(*named(years_in_stock=years), "price_band").agg(
+        *named(
+            units_on_hand="count(*)",
+            stock_at_cost=total("unit_cost"),
+            stock_at_retail=total("retail_price"),
+            annual_holding_cost=holding_cost(total("unit_cost")),
+            pct_of_total_stock_value=share_of_total(total("unit_cost")),
+            break_even_markdown_pct=percent(
+                "sum(retail_price - unit_cost)", total("retail_price", "unit_cost IS NOT NULL")
+            ),
+        )
+    )
+
+
 def stock_against_growth(
     by_category: DataFrame,
     growth: DataFrame,

@@ -20,6 +20,8 @@ from tallyhouse.operators.reshape import stacked
 
 WEEKS_PER_YEAR = 52
 BOARD_QUARTERS = 12
+# A weekly rate is an exception if it is this many standard errors from the year before it.
+EXCEPTION_SIGMAS = 3
 
 LOSSES = ("revenue_lost_to_cancellation", "revenue_lost_to_return")
 REVENUE_BY_CUSTOMER_TYPE = ("revenue_from_new_customers", "revenue_from_returning_customers")
@@ -36,21 +38,19 @@ TRADE_MEASURES = {
 
 def weekly_review(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     """One row per complete week with trade. Comparisons count rows, skipping empty weeks."""
-    period = f"{literal(config.calendar_start)} AND {literal(config.last_complete_week_end)}"
-    lines = lines.where(f"order_date BETWEEN {period}").selectExpr(
-        "*", f"{week_start('order_date')} AS week_start"
-    )
+    lines = _in_complete_weeks(lines, config)
     delivery = duration_quantiles(
         lines, ["week_start"], median_hours_ship_to_delivery=median("hours_ship_to_delivery")
     )
+    is_new, is_returning = "customer_type = 'New'", "customer_type = 'Returning'"
     weeks = lines.groupBy("week_start").agg(
         *named(
             **TRADE_MEASURES,
-            revenue_from_new_customers=total("net_revenue", "customer_type = 'New'"),
-            revenue_from_returning_customers=total("net_revenue", "customer_type = 'Returning'"),
+            revenue_from_new_customers=total("net_revenue", where=is_new),
+            revenue_from_returning_customers=total("net_revenue", where=is_returning),
             orders="count(DISTINCT if(is_net_sale, order_id, NULL))",
             active_customers="count(DISTINCT if(is_net_sale, user_id, NULL))",
-            new_customers="count(DISTINCT if(is_net_sale AND customer_type = 'New', user_id, NULL))",
+            new_customers=f"count(DISTINCT if(is_net_sale AND {is_new}, user_id, NULL))",
         )
     )
     four_week_mean = mean("net_revenue", over="ORDER BY week_start ROWS 3 PRECEDING")
@@ -157,6 +157,67 @@ def scorecard(weeks: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
+def daily_trade(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every day of the calendar, quiet ones too, against the same weekday 52 weeks before."""
+    measures = {
+        "orders": "count(DISTINCT if(is_net_sale, order_id, NULL))",
+        **{name: TRADE_MEASURES[name] for name in ("items_sold", "net_revenue", "gross_margin")},
+    }
+    days = lines.groupBy(*named(date_key="order_date")).agg(*named(**measures))
+    year_ago = f"lag(net_revenue, {WEEKS_PER_YEAR}) OVER (PARTITION BY day_name ORDER BY date_key)"
+    return (
+        calendar.select("date_key", "day_name", "retail_season", "is_weekend", "is_peak_trading")
+        .join(days, "date_key", "left")
+        .fillna(0, list(measures))
+        .selectExpr(
+            "*",
+            f"{year_ago} AS net_revenue_same_day_last_year",
+            f"{percent_change('net_revenue', year_ago)} AS revenue_yoy_pct",
+        )
+    )
+
+
+def loss_exceptions(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Each complete week's return and cancellation rate against the 52 weeks before it.
+
+    Both rates are nearly flat, so most weekly moves are chance. `is_exception` marks those too
+    large for that, given how many lines the week had.
+    """
+    losses = [
+        ("'return_rate'", "items_returned", "items_sold + items_returned"),
+        ("'cancellation_rate'", "items_cancelled", "items_ordered"),
+    ]
+    year_before = (
+        "OVER (PARTITION BY measure ORDER BY unix_date(week_start)"
+        f" RANGE BETWEEN {7 * WEEKS_PER_YEAR} PRECEDING AND 1 PRECEDING)"
+    )
+    usual = percent(f"sum(lost_items) {year_before}", f"sum(items) {year_before}")
+    standard_error = "sqrt(usual_pct * (100 - usual_pct) / items)"
+    return (
+        _in_complete_weeks(lines, config)
+        .groupBy("week_start")
+        .agg(*named(**TRADE_MEASURES))
+        .selectExpr("week_start", stacked(["measure", "lost_items", "items"], losses))
+        .where("items > 0")
+        .selectExpr(
+            "*",
+            f"{percent('lost_items', 'items')} AS rate_pct",
+            f"{usual} AS usual_pct",
+        )
+        .selectExpr(
+            "*",
+            f"{ratio('rate_pct - usual_pct', standard_error)} AS standard_errors",
+            f"(abs(standard_errors) > {EXCEPTION_SIGMAS}) IS TRUE AS is_exception",
+        )
+    )
+
+
+def _in_complete_weeks(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+    period = f"{literal(config.calendar_start)} AND {literal(config.last_complete_week_end)}"
+    lines = lines.where(f"order_date BETWEEN {period}")
+    return lines.selectExpr("*", f"{week_start('order_date')} AS week_start")
+
+
 def _compared_with(weeks_ago: int, earlier: str, change: str) -> tuple[str, str]:
     """Columns for the net revenue of an earlier week, and the percent change since."""
     revenue_then = f"lag(net_revenue, {weeks_ago}) OVER (ORDER BY week_start)"

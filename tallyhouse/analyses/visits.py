@@ -24,7 +24,7 @@ def visitor_events(page_views: DataFrame) -> DataFrame:
 
 def page_sequence(page_views: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFrame:
     """Each page view once, with the number of its visit and its place in that visit."""
-    return sessionize(visitor_events(page_views).distinct(), timeout)
+    return sessionize(visitor_events(page_views), timeout)
 
 
 def channel_reach(page_views: DataFrame) -> DataFrame:

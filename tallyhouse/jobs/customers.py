@@ -62,6 +62,17 @@ def rfm_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     return rfm.segment_summary(Warehouse(spark, folder, **options).rfm_segments)
 
 
+def campaign_contact_list(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Every buyer with the campaign for their segment, in the order to contact them."""
+    return rfm.campaign_list(Warehouse(spark, folder, **options).rfm_segments)
+
+
+def second_purchase_nudges(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The customers to remind now: one order, placed 30 to 60 days ago."""
+    shop = Warehouse(spark, folder, **options)
+    return retention.due_a_nudge(shop.lines, shop.stg_users, shop.config)
+
+
 def customer_value_curve(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Publish every buyer's orders, revenue and margin through their first 24 months."""
     return Warehouse(spark, folder, **options).publish("customer_value_curve")

@@ -51,7 +51,7 @@ def funnel_reach(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def funnel_by_channel(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Traffic, conversion and depth of visit for each channel, against the whole site."""
-    return funnel.by_channel(Warehouse(spark, folder, **options).fact_sessions)
+    return funnel.by_channel(Warehouse(spark, folder, **options).sessions(counted=True))
 
 
 def funnel_by_browser(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -30,6 +30,12 @@ def trapped_cash_concentration(spark: SparkSession, folder: str, **options) -> D
     return stock.cash_concentration(Warehouse(spark, folder, **options).stock_position)
 
 
+def stock_ageing(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Stock by age and price band, with the deepest markdown that still recovers its cost."""
+    shop = Warehouse(spark, folder, **options)
+    return stock.stock_ageing(shop.stg_inventory_items, shop.dim_products)
+
+
 def stock_vs_growth(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stock beside growth, to find categories that hold much cash while losing ground."""
     shop = Warehouse(spark, folder, **options)

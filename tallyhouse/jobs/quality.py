@@ -80,7 +80,7 @@ def ship_timing_investigation(spark: SparkSession, folder: str, **options) -> Da
 
 
 def marts_tests(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Test the stored marts as they are now, storing them first if need be, and export the result."""
+    """Test the stored marts, storing them first if need be, and export the result."""
     shop = Warehouse(spark, folder, **options)
     store_tables(shop, [name for name in _TESTED_TABLES if not shop.is_stored(name)])
     results = check_marts(*(getattr(shop, name) for name in _TESTED_TABLES))
@@ -91,6 +91,6 @@ def marts_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Export the marts' headline figures on customers, discounts, the funnel and stock."""
     shop = Warehouse(spark, folder, **options)
     report = summarise_marts(
-        shop.lines, shop.fact_sessions, shop.dim_customers, shop.fact_inventory_snapshot
+        shop.lines, shop.sessions(counted=True), shop.dim_customers, shop.fact_inventory_snapshot
     )
     return shop.export_report("marts_summary", report, "section", "item")

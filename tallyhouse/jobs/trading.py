@@ -35,6 +35,18 @@ def kpi_scorecard(spark: SparkSession, folder: str, **options) -> DataFrame:
     return trading.scorecard(shop.weekly_business_review, shop.config)
 
 
+def daily_trade(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Sales on every calendar day, with its season and the same weekday a year before."""
+    shop = Warehouse(spark, folder, **options)
+    return trading.daily_trade(shop.lines, shop.dim_date)
+
+
+def weekly_loss_exceptions(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Weekly return and cancellation rates, flagged where they moved by more than chance."""
+    shop = Warehouse(spark, folder, **options)
+    return trading.loss_exceptions(shop.lines, shop.config)
+
+
 def dashboard_publish(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Publish the dashboard's views, store the data of its seven elements, and return its charts."""
+    """Publish the dashboard's views, store its seven elements, and return its charts."""
     return publish_dashboard(Warehouse(spark, folder, **options))

@@ -44,8 +44,8 @@ SEGMENT_RULES = {
     "At risk": f"days_since_last_order <= {AT_RISK_DAYS}",
 }
 
-# Current spells share one partition, and closed ones lie with the month in which they ended.
-DIMENSION_LAYOUT = Layout("valid_to", cluster_by=("user_id",))
+# Current spells share one partition, and closed ones lie with the year in which they ended.
+DIMENSION_LAYOUT = Layout("valid_to_year", derived_as="year(valid_to)")
 CUSTOMER_ATTRIBUTES = (
     "age",
     "gender",
@@ -168,8 +168,8 @@ def _spenders_by_month(history: DataFrame) -> DataFrame:
 
 
 def _with_segment(months: DataFrame, history: DataFrame) -> DataFrame:
-    line = Quantile("cum_net_revenue", VIP_PERCENTILE)
-    one_per_month = monthly_amount_quantile(_spenders_by_month(history), "month", line, "vip_cutoff")
+    spenders, line = _spenders_by_month(history), Quantile("cum_net_revenue", VIP_PERCENTILE)
+    one_per_month = monthly_amount_quantile(spenders, "month", line, "vip_cutoff")
     return months.join(F.broadcast(one_per_month), "month", "left").selectExpr(
         "*",
         f"{month_from_number('month')} AS month_start",

@@ -51,9 +51,9 @@ def merge_order_lines(
         .drop(*ORDER_HISTORY_COLUMNS)
     )
     arrivals = with_losses(stage_order_items(changes.where(f"NOT {_IS_DELETED}"), units, products))
-    affected = checkpoint(union_all([their_other_lines, arrivals.selectExpr("*", "0L AS stored_seq")]))
-
     # No order is numbered 0, so every arrival counts as renumbered.
+    arrivals = arrivals.selectExpr("*", "0L AS stored_seq")
+    affected = checkpoint(union_all([their_other_lines, arrivals]))
     rewritten = number_orders(affected).where("customer_order_seq IS DISTINCT FROM stored_seq")
     merge_into(
         fact,
@@ -74,8 +74,8 @@ def merge_spells(dimension: Table, spells: DataFrame) -> DataFrame:
     def whole_rows(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*_SPELL_KEY, f"struct({', '.join(spells.columns)}) AS {name}")
 
-    history_differs = " OR ".join(f"old.{c} IS DISTINCT FROM new.{c}" for c in _SPELL_HISTORY)
-    action = first_match({INSERTED: "old IS NULL", DELETED: "new IS NULL", UPDATED: history_differs})
+    differs = " OR ".join(f"old.{c} IS DISTINCT FROM new.{c}" for c in _SPELL_HISTORY)
+    action = first_match({INSERTED: "old IS NULL", DELETED: "new IS NULL", UPDATED: differs})
     changes = checkpoint(
         whole_rows(dimension.read(), "old")
         .join(whole_rows(spells, "new"), _SPELL_KEY, "full")
@@ -101,7 +101,7 @@ def _changed_lines(order_items: DataFrame, stored: DataFrame, config: AnalysisCo
         }
     )
     return (
-        order_items.join(known, "id", "left")
+        lookup(order_items, known, "id")
         .selectExpr("*", f"{action} AS merge_action")
         .where("merge_action IS NOT NULL")
         .dropDuplicates(["id"])

@@ -6,7 +6,7 @@ the shuffle, so a session that never ends costs no more than its share of the sc
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import month_start, named, utc_date, whole_units_between
+from tallyhouse.functions import first_match, month_start, named, utc_date, whole_units_between
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import FUNNEL_STEPS, IS_PURCHASE
 from tallyhouse.staging.settings import is_paid
@@ -47,13 +47,18 @@ FACT_COLUMNS = (
 
 
 def session_fact(page_views: DataFrame) -> DataFrame:
-    """Every session, with its arrival, duration, steps and counts. Copies of a view count once.
+    """Every session, with how it arrived, how long it lasted and what it reached."""
+    return counted_sessions(page_views, *ARRIVAL_DETAILS).selectExpr(*FACT_COLUMNS)
+
+
+def counted_sessions(page_views: DataFrame, *arrival_details: str) -> DataFrame:
+    """The session fact with only the named `ARRIVAL_DETAILS`. Copies of a view count once.
 
     Instead of shuffling all events to drop the copies, each event sets one bit in a 64-bit word
     that it shares with neighbouring ids, and a copy sets the same bit again. The shuffle then
     carries a row per session and word, and the bits are counted afterwards.
     """
-    measures = _measures(ARRIVAL_DETAILS)
+    measures = _measures(arrival_details)
     bit = "shiftleft(1L, int(event_id & 63))"
     words = (
         page_views.where("session_id IS NOT NULL")
@@ -67,18 +72,18 @@ def session_fact(page_views: DataFrame) -> DataFrame:
         *named(**{name: f"{combine}({name})" for name, (combine, _) in measures.items()}),
         *named(event_count="sum(bit_count(events))", items_purchased="sum(bit_count(purchases))"),
     )
-    return _describe(sessions).selectExpr(*FACT_COLUMNS)
+    return _describe(sessions, arrival_details)
 
 
 def session_outlines(page_views: DataFrame, *arrival_details: str, **extra: str) -> DataFrame:
-    """The session fact without its counts, in one shuffle. Also works on a stream.
+    """`counted_sessions` without the counts, in one shuffle. Also works on a stream.
 
-    Only the named `ARRIVAL_DETAILS` are carried, and `extra` adds aggregates of the caller's own.
+    `extra` adds aggregates of the caller's own.
     """
     measures = _measures(arrival_details)
     aggregates = {name: f"{combine}({value})" for name, (combine, value) in measures.items()}
     sessions = page_views.where("session_id IS NOT NULL").groupBy("session_id")
-    return _describe(sessions.agg(*named(**aggregates, **extra)))
+    return _describe(sessions.agg(*named(**aggregates, **extra)), arrival_details)
 
 
 def _measures(arrival_details: tuple[str, ...]) -> dict[str, tuple[str, str]]:
@@ -87,22 +92,22 @@ def _measures(arrival_details: tuple[str, ...]) -> dict[str, tuple[str, str]]:
         "session_start_ts": ("min", "event_ts"),
         "session_end_ts": ("max", "event_ts"),
         "user_id": ("max", "user_id"),
-        "max_funnel_step": ("max", "funnel_step"),
         "steps": ("bit_or", "shiftleft(1, int(coalesce(funnel_step, 0)))"),
         "arrival": ("min", f"struct({', '.join([PAGE_ORDER, 'channel', *arrival_details])})"),
     }
 
 
-def _describe(sessions: DataFrame) -> DataFrame:
-    carried = sessions.schema["arrival"].dataType.names
-    return sessions.selectExpr(
-        "* EXCEPT (arrival, steps)",
-        f"{utc_date('session_start_ts')} AS session_date",
-        f"{month_start('session_date')} AS session_month",
-        whole_units_between("session_start_ts", "session_end_ts", "seconds") + " AS session_seconds",
-        *(f"arrival.{name} AS {name}" for name in ("channel", *ARRIVAL_DETAILS) if name in carried),
-        f"{is_paid('arrival.channel')} AS channel_is_paid",
-        "user_id IS NOT NULL AS is_signed_in",
-        *(f"bit_get(steps, {FUNNEL_STEPS[step]}) = 1 AS {flag}" for step, flag in STEP_FLAGS.items()),
-        "bigint(reached_purchase) AS converted",
+def _describe(sessions: DataFrame, arrival_details: tuple[str, ...]) -> DataFrame:
+    has_step = {number: f"bit_get(steps, {number}) = 1" for number in FUNNEL_STEPS.values()}
+    descriptions = named(
+        session_date=utc_date("session_start_ts"),
+        session_month=month_start("session_date"),
+        session_seconds=whole_units_between("session_start_ts", "session_end_ts", "seconds"),
+        **{name: f"arrival.{name}" for name in ("channel", *arrival_details)},
+        channel_is_paid=is_paid("arrival.channel"),
+        is_signed_in="user_id IS NOT NULL",
+        max_funnel_step=f"bigint({first_match(dict(reversed(has_step.items())))})",
+        **{flag: has_step[FUNNEL_STEPS[step]] for step, flag in STEP_FLAGS.items()},
+        converted="bigint(reached_purchase)",
     )
+    return sessions.select("*", *descriptions).drop("arrival", "steps")

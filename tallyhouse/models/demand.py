@@ -20,6 +20,10 @@ GROWTH_PRIOR_UNITS = 500
 GROWTH_DAMPING = 0.7
 MAX_YEARLY_GROWTH = 2
 
+_SERIES = f"PARTITION BY {', '.join(RANGE)}"
+_LAST_YEAR = "ahead BETWEEN -11 AND 0"
+_YEAR_BEFORE = "ahead BETWEEN -23 AND -12"
+
 
 def forecast_demand(
     performance: DataFrame, last_known_month: date, months: int = SEASON_MONTHS
@@ -28,37 +32,17 @@ def forecast_demand(
 
     Beside each forecast stand the month's actual units, and the last known month's as a baseline.
     """
-    origin = month_number(literal(last_known_month))
-    series = f"OVER (PARTITION BY {', '.join(RANGE)})"
-    last_year, year_before = "ahead BETWEEN -11 AND 0", "ahead BETWEEN -23 AND -12"
-
-    def units_in(period: str, over: str) -> str:
-        return f"sum(if({period}, known_units, 0)) {over}"
-
-    def growth(over: str, expected: str) -> str:
-        return _shrunk(units_in(last_year, over), units_in(year_before, over), expected, GROWTH_PRIOR_UNITS)
-
-    bounded_growth = f"least(greatest(growth, 1 / {MAX_YEARLY_GROWTH}), {MAX_YEARLY_GROWTH})"
+    units = _monthly_units(performance, month_number(literal(last_known_month)), months)
+    trend = f"pow(growth, {GROWTH_DAMPING} * (ahead - level_month) / 12)"
     return (
-        _with_season(_monthly_units(performance, origin, months))
-        .selectExpr("*", f"{growth('OVER ()', '1')} AS shop_growth")
-        .select(
-            "*",
-            *named(
-                level=ratio(units_in(last_year, series), f"sum(if({last_year}, season, 0)) {series}"),
-                level_month=f"avg(if({last_year}, ahead, NULL)) {series}",
-                growth=growth(series, "shop_growth"),
-                baseline_units=units_in("ahead = 0", series),
-            ),
-        )
+        _with_level(_with_growth(_with_season(units)))
         .where("ahead > 0")
         .selectExpr(
             *RANGE,
             f"{month_from_number('month')} AS forecast_month",
             "units AS actual_units",
             "baseline_units",
-            f"level * season * pow({bounded_growth}, {GROWTH_DAMPING} * (ahead - level_month) / 12)"
-            " AS forecast_units",
+            f"level * season * {trend} AS forecast_units",
         )
     )
 
@@ -76,7 +60,10 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _monthly_units(performance: DataFrame, origin: str, months: int) -> DataFrame:
-    """Every month of each series that had started by `origin`, with 0 units for quiet months."""
+    """Every month of each series that had started by `origin`, with 0 units for quiet months.
+
+    `ahead` counts months from the origin. The model only ever looks at `known_units`.
+    """
     sales = performance.selectExpr(
         *RANGE, "items_sold", f"{month_number('order_month')} AS first_month"
     )
@@ -94,22 +81,54 @@ def _monthly_units(performance: DataFrame, origin: str, months: int) -> DataFram
 
 def _with_season(series: DataFrame) -> DataFrame:
     """Add `season`: how a category's calendar month compares with the year around it."""
-    around = f"OVER (PARTITION BY {', '.join(RANGE)} ORDER BY month ROWS BETWEEN %d PRECEDING AND %d FOLLOWING)"
-    has_full_year = f"count(known_units) {around % (6, 6)} = 13"
-    centred_mean = f"(avg(known_units) {around % (6, 5)} + avg(known_units) {around % (5, 6)}) / 2"
 
-    def season(partition: str, expected: str) -> str:
-        over = f"OVER (PARTITION BY {partition})"
-        seen, usual = f"sum(if(trend > 0, known_units, 0)) {over}", f"sum(trend) {over}"
-        return _shrunk(seen, usual, expected, SEASON_PRIOR_UNITS)
+    def around(aggregate: str, before: int, after: int) -> str:
+        frame = f"ROWS BETWEEN {before} PRECEDING AND {after} FOLLOWING"
+        return f"{aggregate}(known_units) OVER ({_SERIES} ORDER BY month {frame})"
 
+    def season(pooled_by: str, expected: str) -> str:
+        over = f"OVER (PARTITION BY {pooled_by})"
+        seen = f"sum(if(usual > 0, known_units, 0)) {over}"
+        return _shrunk(seen, f"sum(usual) {over}", expected, SEASON_PRIOR_UNITS)
+
+    centred_mean = f"({around('avg', 6, 5)} + {around('avg', 5, 6)}) / 2"
     return (
-        series.selectExpr("*", f"if({has_full_year}, {centred_mean}, 0) AS trend")
-        .selectExpr("*", f"{season('month % 12', '1')} AS shop_season")
-        .selectExpr("*", f"{season('month % 12, category', 'shop_season')} AS season")
+        series.selectExpr("*", f"if({around('count', 6, 6)} = 13, {centred_mean}, 0) AS usual")
+        .selectExpr("*", f"{season('month % 12', expected='1')} AS shop_season")
+        .selectExpr("*", f"{season('month % 12, category', expected='shop_season')} AS season")
+    )
+
+
+def _with_growth(series: DataFrame) -> DataFrame:
+    """Add `growth`: the last twelve months' units as a multiple of the twelve before."""
+
+    def growth(partition: str, expected: str) -> str:
+        now, before = _units_in(_LAST_YEAR, partition), _units_in(_YEAR_BEFORE, partition)
+        estimate = _shrunk(now, before, expected, GROWTH_PRIOR_UNITS)
+        bounded = f"least(greatest({estimate}, 1 / {MAX_YEARLY_GROWTH}), {MAX_YEARLY_GROWTH})"
+        return f"if(min(ahead) OVER ({partition}) <= -23, {bounded}, {expected})"
+
+    with_shop = series.selectExpr("*", f"{growth('', expected='1')} AS shop_growth")
+    return with_shop.selectExpr("*", f"{growth(_SERIES, expected='shop_growth')} AS growth")
+
+
+def _with_level(series: DataFrame) -> DataFrame:
+    """Add the last year's monthly `level` with the seasons taken out, and the month it is from."""
+    seasons = f"sum(if({_LAST_YEAR}, season, 0)) OVER ({_SERIES})"
+    return series.select(
+        "*",
+        *named(
+            level=ratio(_units_in(_LAST_YEAR, _SERIES), seasons),
+            level_month=f"avg(if({_LAST_YEAR}, ahead, NULL)) OVER ({_SERIES})",
+            baseline_units=_units_in("ahead = 0", _SERIES),
+        ),
     )
 
 
+def _units_in(period: str, partition: str) -> str:
+    return f"sum(if({period}, known_units, 0)) OVER ({partition})"
+
+
 def _shrunk(numerator: str, denominator: str, expected: str, prior_units: int) -> str:
     """A ratio of units, moved toward `expected` as if `prior_units` more had shown just that."""
     return ratio(f"{numerator} + {prior_units} * {expected}", f"{denominator} + {prior_units}")

@@ -2,15 +2,20 @@
 
 The *affinity* of one product for another is the chance of landing on the other when picking a
 random basket that holds the first, and then a random companion in it. A pair seen in a two-item
-basket therefore says much more than one seen in a bulk order. A product's score for a customer is
-the sum of the affinities for it of everything they have kept.
+basket therefore says much more than one seen in a bulk order. The *fit* of two ranges is the share
+of the first range's affinity that goes to the second, and discounts pairs that met by accident.
+
+A product's score for a customer adds up affinity times fit over everything they have kept, with
+their latest purchases counting most, plus a little for being popular. Someone who has bought
+nothing is thus shown the best sellers.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analyses.baskets import basket_lines
-from tallyhouse.functions import named
+from tallyhouse.analyses.categories import RANGE
+from tallyhouse.functions import named, ratio
 from tallyhouse.marts.dimensions import with_product
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows, positions
@@ -22,10 +27,15 @@ RECOMMENDATIONS = 5
 MIN_AFFINITY = 0.02
 # Baskets without a companion that every product is assumed to have, so one sale proves little.
 PRIOR_BASKETS = 2
-# A basket with more companions than this gives a pair under half the minimum affinity.
-SMALL_BASKET_COMPANIONS = round(2 / MIN_AFFINITY)
+# A purchase made this long before the customer's latest one counts half as much.
+HALF_LIFE_DAYS = 180
+# What a product's share of everything that customers own adds to its score.
+POPULARITY_WEIGHT = 0.3
 
-COMPLETES_THE_LOOK, BEST_SELLER = "Completes the look", "Best seller"
+# A basket with more companions than this gives a pair under half the minimum affinity.
+_SMALL_BASKET = round(2 / MIN_AFFINITY)
+# Evidence is added up in whole points, so that the order of adding cannot change a ranking.
+_POINTS = 10**9
 
 
 def recommend(
@@ -35,57 +45,48 @@ def recommend(
     units: DataFrame,
     limit: int = RECOMMENDATIONS,
 ) -> DataFrame:
-    """For every customer, `limit` products that are in stock and that they do not own yet.
+    """For every customer, the `limit` best-scoring products in stock that they do not own yet.
 
-    Each names the owned product that speaks most for it. Where a customer's purchases suggest too
-    few, as for someone who has bought nothing, best sellers fill the list.
+    `goes_with_product_id` is the owned product that speaks most for a recommendation, or null if
+    it is there for its popularity alone.
     """
-    kept = checkpoint(
-        with_product(lines.where("is_net_sale"), products)
-        .select("user_id", "order_id", "product_id", "is_net_sale")
-        .distinct()
-    )
+    kept = with_product(lines.where("is_net_sale"), products)
+    kept = checkpoint(kept.select("user_id", "order_id", "order_date", "product_id", "is_net_sale"))
     customers = users.select("user_id")
-    owned = lookup(kept.select("user_id", "product_id").distinct(), customers, "user_id", how="semi")
-    owned = checkpoint(owned)
-    on_hand = units.where("is_on_hand").select("product_id").distinct()
-    in_stock = checkpoint(on_hand.join(products, "product_id", "semi"))
+    owned = checkpoint(_wardrobes(kept, customers))
+    chart = _stock_by_popularity(units, products, owned)
 
-    rules = lookup(affinities(basket_lines(kept)), in_stock, "product_id", how="semi")
-    suggestions = (
-        lookup(owned.withColumnRenamed("product_id", "owned_id"), rules, "owned_id", how="inner")
-        .groupBy("user_id", "product_id")
-        .agg(
-            *named(
-                score="double(sum(affinity))",
-                goes_with_product_id="min_by(owned_id, struct(-affinity, owned_id))",
-            )
-        )
-    )
-    candidates = (
-        union_all([suggestions, _best_sellers(customers, owned, in_stock, limit)])
+    rules = _weighted_by_fit(affinities(basket_lines(kept)), products)
+    rules = lookup(rules, chart.drop("position"), "product_id", how="inner")
+    votes = lookup(owned.withColumnRenamed("product_id", "owned_id"), rules, "owned_id")
+    evidence = [
+        votes.where("strength > 0").selectExpr("*", "bigint(recency * strength) AS points"),
+        _best_sellers(customers, owned, chart, limit),
+        owned.selectExpr("*", "true AS is_owned"),
+    ]
+    learned = f"coalesce(sum(points), 0) / {_POINTS}"
+    scored = (
+        union_all(evidence)
         .groupBy("user_id", "product_id")
         .agg(
             *named(
-                score="coalesce(max(score), 0)",
-                goes_with_product_id="max(goes_with_product_id)",
-                chart_position="max(chart_position)",
+                score=f"{learned} + {POPULARITY_WEIGHT} * max(popularity)",
+                goes_with_product_id="max_by(owned_id, shiftleft(points, 32) + hash(owned_id))",
+                is_owned="max(is_owned)",
             )
         )
-        .join(owned, ["user_id", "product_id"], "anti")
+        .where("is_owned IS NULL")
     )
-    order = "score DESC, if(score = 0, chart_position, 0), product_id"
-    return first_rows(candidates, "user_id", order, limit).selectExpr(
+    return first_rows(scored, "user_id", "score DESC, product_id", limit).selectExpr(
         "user_id",
         "bigint(rank) AS recommendation_rank",
         "product_id",
         "score",
-        f"if(score > 0, '{COMPLETES_THE_LOOK}', '{BEST_SELLER}') AS reason",
         "goes_with_product_id",
     )
 
 
-def affinities(lines: DataFrame, small_basket: int = SMALL_BASKET_COMPANIONS) -> DataFrame:
+def affinities(lines: DataFrame) -> DataFrame:
     """Every `affinity` of an `owned_id` for a `product_id` that reaches the minimum, exactly.
 
     Large baskets weigh too little to bring a pair up to the minimum by themselves. So only small
@@ -93,45 +94,75 @@ def affinities(lines: DataFrame, small_basket: int = SMALL_BASKET_COMPANIONS) ->
     """
     members = lines.select("order_id", "product_id").distinct()
     sizes = members.groupBy("order_id").agg(*named(companions="count(*) - 1"))
-    # Decimal weights add up to the same total in any order, which keeps ties and cut-offs stable.
-    weight = "CAST(try_divide(1, companions) AS DECIMAL(13, 12)) AS weight"
+    weight = f"{_POINTS} div nullif(companions, 0) AS weight"
     members = checkpoint(lookup(members, sizes, "order_id").selectExpr("*", weight))
     owners = members.withColumnRenamed("product_id", "owned_id")
-    baskets = owners.groupBy("owned_id").agg(*named(baskets=f"count(*) + {PRIOR_BASKETS}"))
+    full_weights = owners.groupBy("owned_id").agg(
+        *named(full_weight=f"(count(*) + {PRIOR_BASKETS}) * double({_POINTS})")
+    )
 
-    is_small = f"companions <= {small_basket}"
+    is_small = f"companions <= {_SMALL_BASKET}"
     in_small = (
-        owners.where(f"companions > 0 AND {is_small}")
+        owners.where(is_small)
         .join(members.where(is_small).select("order_id", "product_id"), "order_id")
         .where("owned_id <> product_id")
         .groupBy("owned_id", "product_id")
-        .agg(*named(weight="sum(weight)"))
-    )
-    in_reach = checkpoint(
-        lookup(in_small, baskets, "owned_id").where(
-            f"weight + baskets / {small_basket} >= {MIN_AFFINITY} * baskets"
-        )
+        .agg(*named(weight="sum(CAST(weight AS DECIMAL(10)))"))
     )
-    in_large = lookup(
-        owners.where(f"NOT {is_small}"), in_reach.drop("weight"), "owned_id", how="inner"
-    ).join(members.where(f"NOT {is_small}"), ["order_id", "product_id"], "semi")
+    could_reach = f"weight / full_weight + 1 / {_SMALL_BASKET} >= {MIN_AFFINITY}"
+    in_reach = checkpoint(lookup(in_small, full_weights, "owned_id").where(could_reach))
+    sought = lookup(owners.where(f"NOT {is_small}"), in_reach.drop("weight"), "owned_id")
+    in_large = sought.join(members.where(f"NOT {is_small}"), ["order_id", "product_id"], "semi")
     return (
-        in_reach.unionByName(in_large.select(in_reach.columns))
-        .groupBy("owned_id", "product_id", "baskets")
-        .agg(*named(weight="CAST(sum(weight) AS DECIMAL(24, 12))"))
-        .where(f"weight >= {MIN_AFFINITY} * baskets")
-        .selectExpr("owned_id", "product_id", "CAST(weight / baskets AS DECIMAL(8, 7)) AS affinity")
+        in_reach.union(in_large.select(in_reach.columns))
+        .groupBy("owned_id", "product_id")
+        .agg(*named(affinity="sum(weight) / max(full_weight)"))
+        .where(f"affinity >= {MIN_AFFINITY}")
+    )
+
+
+def _wardrobes(kept: DataFrame, customers: DataFrame) -> DataFrame:
+    """The products that each customer owns, with a `recency` of 1 for their latest purchase."""
+    owned = kept.groupBy("user_id", "product_id").agg(*named(bought_on="max(order_date)"))
+    latest = kept.groupBy("user_id").agg(*named(latest="max(order_date)"))
+    recency = f"pow(0.5, datediff(latest, bought_on) / {HALF_LIFE_DAYS}) AS recency"
+    dated = lookup(owned, latest.join(customers, "user_id"), "user_id", how="inner")
+    return dated.selectExpr("user_id", "product_id", recency)
+
+
+def _weighted_by_fit(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """Each rule's `strength` in points: its affinity times the fit of the two products' ranges."""
+    ranges = products.selectExpr("product_id", f"struct({', '.join(RANGE)}) AS to_range")
+    rules = lookup(rules, ranges, "product_id")
+    rules = checkpoint(lookup(rules, ranges.toDF("owned_id", "from_range"), "owned_id"))
+    flow = f"sum(CAST(affinity * {_POINTS} AS DECIMAL(10)))"
+    fits = rules.groupBy("from_range", "to_range").agg(
+        *named(fit=ratio(flow, f"sum({flow}) OVER (PARTITION BY from_range)"))
+    )
+    return lookup(rules, fits, "from_range", "to_range").selectExpr(
+        "owned_id", "product_id", f"affinity * fit * {_POINTS} AS strength"
     )
 
 
+def _stock_by_popularity(units: DataFrame, products: DataFrame, owned: DataFrame) -> DataFrame:
+    """The products on hand, with their `popularity` and their `position` by it."""
+    on_hand = units.where("is_on_hand").select("product_id").distinct()
+    popularity = f"coalesce(count, 0) / {max(owned.count(), 1)} AS popularity"
+    in_stock = (
+        on_hand.join(products, "product_id")
+        .join(owned.groupBy("product_id").count(), "product_id", "left")
+        .selectExpr("product_id", popularity)
+    )
+    return positions(in_stock, [F.desc("popularity"), "product_id"], "position")
+
+
 def _best_sellers(
-    customers: DataFrame, owned: DataFrame, in_stock: DataFrame, limit: int
+    customers: DataFrame, owned: DataFrame, chart: DataFrame, limit: int
 ) -> DataFrame:
-    """For each customer, so many best sellers that `limit` remain whichever of them they own."""
-    popularity = in_stock.join(owned.groupBy("product_id").count(), "product_id", "left")
-    chart = positions(popularity, [F.desc("count"), "product_id"], "chart_position")
-    depths = customers.union(owned.select("user_id")).groupBy("user_id").count()
-    wanted = depths.selectExpr(
-        "user_id", f"explode(sequence(1L, count - 1 + {limit})) AS chart_position"
-    )
-    return lookup(wanted, chart.drop("count"), "chart_position", how="inner")
+    """For each customer, so many best sellers that `limit` remain whichever of them they own.
+
+    No product further down the chart can make their list on popularity alone.
+    """
+    rows_each = customers.union(owned.select("user_id")).groupBy("user_id").count()
+    depth = f"explode(sequence(1L, count - 1 + {limit})) AS position"
+    return lookup(rows_each.selectExpr("user_id", depth), chart, "position", how="inner")

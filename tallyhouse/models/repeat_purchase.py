@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.retention import YEAR_DAYS
+from tallyhouse.analyses.retention import YEAR_DAYS, has_elapsed
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, named
 from tallyhouse.models.classification import (
@@ -36,7 +36,7 @@ def score_buyers(lines: DataFrame, users: DataFrame, config: AnalysisConfig) ->
         _first_purchases(lines).join(users.select("user_id", *SIGNUP_ATTRIBUTES), "user_id")
     )
     examples = buyers.where(f"first_order_date < {literal(learn_before)}")
-    elapsed = f"date_add(first_order_date, {YEAR_DAYS}) <= {literal(config.last_complete_month_end)}"
+    elapsed = has_elapsed("first_order_date", YEAR_DAYS, config)
     return buyers.where(f"first_order_date >= {literal(score_from)}").selectExpr(
         "user_id",
         "first_order_date",

@@ -14,6 +14,7 @@ from tallyhouse.functions import is_in, mapped, named
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.scratch import checkpoint
 
 BLOCK_SIZE = 256
@@ -31,16 +32,14 @@ class Baskets:
         self, members: DataFrame, block_size: int = BLOCK_SIZE, mask_bits: int = MASK_BITS
     ):
         members = checkpoint(members.select("basket", "item").distinct())
-        sizes = members.groupBy("basket").count()
-        oversized = sizes.where(f"count > {block_size}")
-        largest = oversized.orderBy(["count", "basket"], ascending=False).take(mask_bits + 1)
-        bits = {row.basket: 1 << bit for bit, row in enumerate(largest[:mask_bits])}
+        largest = hot_keys(members, "basket", more_than=block_size, limit=mask_bits + 1)
+        bits = {basket: 1 << bit for bit, basket in enumerate(largest[:mask_bits])}
 
         self._block_size = block_size
         self._bulk_baskets = len(bits)
         self._ordinary = members.where(f"NOT {is_in('basket', bits)}") if bits else members
         self._ordinary_fit_a_block = len(largest) <= mask_bits
-        self.count = sizes.count()
+        self.count = members.select("basket").distinct().count()
         mask = f"bit_or(bigint({mapped('basket', bits, otherwise=0)}))" if bits else "0L"
         self.items = members.groupBy("item").agg(*named(baskets="count(*)", mask=mask))
 
@@ -165,7 +164,7 @@ class Baskets:
         return lookup(pairs, partners, "partner")
 
     def _join_in_blocks(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        """Join on `key`, dealing the left rows of a crowded key out over as many tasks as needed."""
+        """Join on `key`, dealing a crowded key's left rows out over as many tasks as needed."""
         crowded = (
             left.groupBy(key)
             .agg(*named(_blocks=f"ceil(count(*) / {self._block_size})"))

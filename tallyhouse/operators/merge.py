@@ -14,15 +14,16 @@ def merge_into(
     changes: DataFrame,
     keys: Sequence[str],
     delete_when: str = "false",
+    rows_can_move: bool = True,
     tag: str | None = None,
 ) -> None:
     """Put each changed row in place of the stored row with the same key, in a single commit.
 
     A change that meets `delete_when` only removes the stored row. Columns that the table lacks
-    are not stored. Only partitions with a changed row are rewritten. Make the partition column
-    part of `keys` if rows never move between partitions: that saves searching for the old rows.
+    are not stored. Only partitions with a changed row are rewritten. If the key settles a row's
+    partition, turn `rows_can_move` off: that saves searching the table for the old rows.
     """
-    partition = table.layout.partition_by
+    partition = table.layout.partition_value
     if partition is None:
         raise ValueError(f"Cannot merge into {table.path}: it is not partitioned")
     with cached(changes):
@@ -31,12 +32,13 @@ def merge_into(
             table.replace(upserts, tag)
             return
 
-        touched = changes.select(partition)
-        if partition not in keys:
+        label = f"string({partition})"
+        if rows_can_move:
             old_rows = match_keys(table.read(), changes, keys, "semi")
-            touched = upserts.select(partition).union(old_rows.select(partition))
-        values = touched.distinct().selectExpr(f"string({partition})").collect()
-        partitions = {value for (value,) in values}
+            touched = upserts.selectExpr(label).union(old_rows.selectExpr(label))
+        else:
+            touched = changes.selectExpr(label)
+        partitions = {value for (value,) in touched.distinct().collect()}
         if not partitions:
             return
 

@@ -11,7 +11,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 
 def first_rows(rows: DataFrame, group: str, order_by: str, limit: int) -> DataFrame:
-    """The first rows of each group, with their `rank`. Each task trims its share before shuffling."""
+    """The first rows of each group, with their `rank`. Tasks trim them before the shuffle."""
     rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {order_by}) AS rank"
     return rows.selectExpr("*", rank).where(f"rank <= {limit}")
 

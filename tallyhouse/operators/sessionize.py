@@ -1,15 +1,17 @@
 """Cut each visitor's events into visits, which end after a period of inactivity.
 
 Time is divided into slots as long as that period. Events in one slot always belong to the same
-visit, so a slot can be reduced to its first and last instant by ordinary aggregation. Only these
-spans are ever ordered per visitor, and the calendar bounds their number, even for a crawler.
+visit, so a slot can be reduced to its first and last instant by ordinary aggregation. The calendar
+bounds the number of these spans, so they can be put in order per visitor even for a crawler.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import named
+from tallyhouse.functions import is_in, named
+from tallyhouse.operators.skew import HOT_ROWS, hot_keys
+from tallyhouse.sources.scratch import checkpoint
 
 _IN_TIME_ORDER = "PARTITION BY visitor ORDER BY start_ts, end_ts"
 
@@ -35,11 +37,41 @@ def number_visits(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def sessionize(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Add `visit_number`, `page_number` and `visit_start_ts` to each event.
+def sessionize(events: DataFrame, gap: timedelta, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Each distinct event with its `visit_number`, `page_number` and `visit_start_ts`.
 
-    Events need a non-null `visitor` and `event_ts`, and a unique `event_id` that breaks ties.
+    Events need a non-null `visitor` and `event_ts`, and an `event_id` that breaks ties. Ordinary
+    visitors take a single shuffle. Those with over `hot_rows` events are spread over their slots.
     """
+    hot = hot_keys(events, "visitor", hot_rows)
+    if not hot:
+        return _visitor_by_visitor(events, gap)
+    is_hot = is_in("visitor", hot)
+    ordinary = _visitor_by_visitor(events.where(f"NOT {is_hot}"), gap)
+    return ordinary.unionByName(_slot_by_slot(checkpoint(events.where(is_hot).distinct()), gap))
+
+
+def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = "PARTITION BY visitor ORDER BY event_ts, event_id"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    pause = f"unix_micros(event_ts) - unix_micros(lag(event_ts) OVER ({in_order}))"
+    return (
+        events.repartition("visitor")
+        .selectExpr("*", f"{pause} AS pause", f"lag(event_id) OVER ({in_order}) AS previous_id")
+        .where("previous_id IS DISTINCT FROM event_id")
+        .selectExpr(
+            "*", f"(pause <= {_micros(gap)}) IS NOT TRUE AS opens", f"count(*) {so_far} AS position"
+        )
+        .selectExpr(
+            *events.columns,
+            f"sum(int(opens)) {so_far} AS visit_number",
+            f"position - max(if(opens, position, 0)) {so_far} + 1 AS page_number",
+            f"max(if(opens, event_ts, NULL)) {so_far} AS visit_start_ts",
+        )
+    )
+
+
+def _slot_by_slot(events: DataFrame, gap: timedelta) -> DataFrame:
     visit = "PARTITION BY visitor, visit_number ORDER BY slot ROWS UNBOUNDED PRECEDING"
     slots = number_visits(activity_spans(events, gap, pages="count(*)"), gap).selectExpr(
         "visitor",

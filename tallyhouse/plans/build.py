@@ -33,6 +33,8 @@ def build(warehouse: Warehouse) -> DataFrame:
     run keeps the tables whose tag still holds, so it resumes a stopped build and redoes a stale
     one. Quality findings and failed tests are stored too, and do not stop the build.
     """
+    if warehouse.is_stored("order_items"):
+        raise ValueError(f"{warehouse.folder} is a built warehouse; a build starts from an export")
     config = warehouse.config
     source = export.fingerprint(warehouse.spark, warehouse.folder)
     tag = f"export {source} from {config.calendar_start} to {config.as_of}"

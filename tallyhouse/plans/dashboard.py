@@ -49,7 +49,7 @@ def _elements(config: AnalysisConfig) -> dict[str, dict[str, Callable[[DataFrame
         "weekly_business_review": {
             "kpi_scorecard": lambda weeks: trading.scorecard(weeks, config),
             "weekly_trend": _weekly_trend,
-            "new_vs_returning": trading.new_vs_returning,
+            "new_vs_returning_by_quarter": trading.new_vs_returning,
         },
         "cohort_retention": {"retention_triangle": retention.retention_triangle},
         "rfm_segments": {"segments": _segments},

@@ -53,6 +53,7 @@ LAYERS = {
     "settings": ("analysis_config", "stg_channel_map"),
     "audit": ("data_quality_report", "marts_tests"),
 }
+TABLES = {name: layer for layer, names in LAYERS.items() for name in names}
 LAYOUTS = {
     "dim_customers": customers.DIMENSION_LAYOUT,
     "fact_order_items": sales.FACT_LAYOUT,
@@ -75,8 +76,6 @@ VIEWS = (
     "cancellation_items",
 )
 
-_LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
-
 
 def _table(derive: Callable[["Warehouse"], DataFrame]) -> cached_property:
     """A property that reads the stored table of its name, or derives it if none is stored."""
@@ -130,7 +129,7 @@ class Warehouse:
         return self._table_in(self._stored_in.get(name) or self.target, name)
 
     def store(self, name: str, tag: str | None = None) -> DataFrame:
-        """Write a table under `target`, replacing an earlier one, and read it from there from now on.
+        """Write a table under `target`, replacing an earlier one, and read it from there.
 
         The write is skipped if the table is there already under the same `tag`.
         """
@@ -152,11 +151,11 @@ class Warehouse:
         return export_csv(report, files.join(self.target, "reports", name), *order_by)
 
     def _table_in(self, root: str, name: str) -> Table:
-        path = files.join(root, _LAYER_OF[name], name)
+        path = files.join(root, TABLES[name], name)
         return Table(self.spark, path, LAYOUTS.get(name, Layout()))
 
     def _open_build(self, wanted: AnalysisConfig | None) -> None:
-        self._stored_in = dict.fromkeys(_LAYER_OF, self.folder)
+        self._stored_in = dict.fromkeys(TABLES, self.folder)
         self._target = self._target or self.folder
         dates = self.analysis_config.first()
         self.config = AnalysisConfig(dates.as_of_date, dates.calendar_start)
@@ -275,7 +274,7 @@ class Warehouse:
 
     @property
     def lines(self) -> DataFrame:
-        """`fact_order_items`, or if that is not stored, a cheaper stand-in without order numbers."""
+        """`fact_order_items`, or if that is not stored, a stand-in without order numbers."""
         if self.is_stored("fact_order_items"):
             return self.fact_order_items
         return sales.unnumbered_sales(self.stg_order_items)
@@ -284,11 +283,12 @@ class Warehouse:
     def fact_sessions(self) -> DataFrame:
         return sessions.session_fact(self.page_views)
 
-    def sessions(self, *arrival_details: str) -> DataFrame:
-        """`fact_sessions`, or if that is not stored, a cheaper stand-in without counts."""
+    def sessions(self, *arrival_details: str, counted: bool = False) -> DataFrame:
+        """`fact_sessions`, or if that is not stored, a stand-in with only the parts asked for."""
         if self.is_stored("fact_sessions"):
             return self.fact_sessions
-        return sessions.session_outlines(self.page_views, *arrival_details)
+        roll_up = sessions.counted_sessions if counted else sessions.session_outlines
+        return roll_up(self.page_views, *arrival_details)
 
     @_table
     def fact_inventory_snapshot(self) -> DataFrame:
@@ -350,7 +350,7 @@ class Warehouse:
 
     @cached_property
     def funnel_sessions(self) -> DataFrame:
-        return funnel.label_sessions(self.fact_sessions)
+        return funnel.label_sessions(self.sessions("browser", counted=True))
 
     @cached_property
     def weekly_business_review(self) -> DataFrame:

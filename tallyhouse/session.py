@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Leave `master` unset under spark-submit."""
+    """Start a session, or return the running one. Leave `master` unset under spark-submit."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)

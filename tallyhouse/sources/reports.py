@@ -19,12 +19,13 @@ def export_csv(report: DataFrame, folder: str, *order_by: str) -> DataFrame:
     if order_by:
         report = report.sortWithinPartitions(*order_by)
     path = files.join(folder, files.fresh_name())
-    report.write.csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    write_csv(report, path)
     log.info("Exported a report to %s", path)
     return report
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV to a new folder, quoted as spreadsheets expect and with padding left in place."""
+    rows.write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )

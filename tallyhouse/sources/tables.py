@@ -18,25 +18,33 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
-LOAD_COLUMN = "load"
+LOAD_PREFIX = "load="
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged on disk.
 
-    `partition_by` is a date or integer column that is never null, such as a month. `cluster_by`
-    orders the rows within a partition. It should end in the table's key, so that a value which
-    dominates the table can still be divided between tasks.
+    `partition_by` is a date or integer that is never null, such as a month. It names a column, or
+    else a value that is `derived_as` an expression and not shown to readers. `cluster_by` orders
+    the rows within a partition. It should end in the table's key, so that a value which dominates
+    the table can still be divided between tasks.
     """
 
     partition_by: str | None = None
+    derived_as: str | None = None
     cluster_by: tuple[str, ...] = ()
 
+    @property
+    def partition_value(self) -> str | None:
+        return self.derived_as or self.partition_by
+
     def arrange(self, rows: DataFrame) -> DataFrame:
-        columns = [column for column in (self.partition_by, *self.cluster_by) if column]
-        if not columns:
+        if self.derived_as:
+            rows = rows.selectExpr("*", f"{self.derived_as} AS {self.partition_by}")
+        if not self.cluster_by:
             return rows
+        columns = [column for column in (self.partition_by, *self.cluster_by) if column]
         return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
@@ -71,9 +79,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the partitions with the given values."""
-        latest = self._latest()
-        if latest is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
+        latest = self._current()
         schema = StructType.fromJson(latest.schema)
         paths = [
             files.join(self.path, folder)
@@ -102,14 +108,20 @@ class Table:
         A writer tidies up after itself, but never removes what another run wrote. Call this
         while nothing is writing: an unfinished write is listed too.
         """
-        latest = self._latest()
-        live = set(latest.folders if latest else ())
+        live = set(self._current().folders)
         live_loads = {folder.split("/")[0] for folder in live}
-        unused = [load for load in self._data.names() if load not in live_loads]
+        loads = [name for name in self._data.names() if name.startswith(LOAD_PREFIX)]
+        unused = [load for load in loads if load not in live_loads]
         for load in sorted(live_loads - live):
             unused += [folder for folder in self._partition_folders(load) if folder not in live]
         return [files.join(self.path, folder) for folder in unused]
 
+    def _current(self) -> Commit:
+        latest = self._latest()
+        if latest is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return latest
+
     def _latest(self) -> Commit | None:
         names = self._commits.names()
         return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
@@ -137,7 +149,7 @@ class Table:
         self._just_superseded = set(previous.folders) - set(kept)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
-        load = self._data.new_subfolder(f"{LOAD_COLUMN}=")
+        load = self._data.new_subfolder(LOAD_PREFIX)
         partition_by = self.layout.partition_by
         writer = self.layout.arrange(rows).write
         writer.parquet(files.join(self.path, load), partitionBy=partition_by)

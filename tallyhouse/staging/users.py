@@ -31,13 +31,15 @@ def stage_users(shop_users: DataFrame, config: AnalysisConfig) -> DataFrame:
     """One row per customer. Countries too small to report on share the market Other."""
     users = (
         up_to_cutoff(shop_users, config)
-        .dropDuplicates(["id"])
         .selectExpr("*", f"{clean_label('country')} AS spelling")
+        .selectExpr("*", f"coalesce({mapped('spelling', LOCAL_SPELLINGS)}, spelling) AS english")
+        # Placed after the cleaning, this keeps a later filter on region from repeating that work.
+        .dropDuplicates(["id"])
         .selectExpr(
             "id AS user_id",
             "age",
             f"{clean_label('gender')} AS gender",
-            f"coalesce({mapped('spelling', LOCAL_SPELLINGS)}, spelling) AS country",
+            "english AS country",
             "state",
             "city",
             "postal_code",

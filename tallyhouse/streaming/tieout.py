@@ -9,8 +9,7 @@ from tallyhouse.staging.events import IS_PURCHASE
 from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.runner import StreamRun, read_or_empty
 
-LAYOUT = Layout("activity_month", cluster_by=("activity_date", "user_id"))
-_KEY = ["activity_month", "activity_date", "user_id"]
+LAYOUT = Layout("activity_month", month_start("activity_date"), ("activity_date", "user_id"))
 
 
 def maintain_mismatches(run: StreamRun) -> DataFrame:
@@ -28,21 +27,18 @@ def maintain_mismatches(run: StreamRun) -> DataFrame:
             .selectExpr("*", f"{is_event} AS is_event")
         )
 
+    key = ["user_id", "activity_date"]
     purchases = side(run.read("web_events").where(IS_PURCHASE), is_event=True)
     balances = (
         purchases.union(side(run.read("order_items"), is_event=False))
-        .groupBy("user_id", "activity_date")
+        .groupBy(key)
         .agg(*named(purchase_events="count_if(is_event)", order_lines="count_if(NOT is_event)"))
-        .selectExpr(
-            "*",
-            "purchase_events - order_lines AS difference",
-            f"{month_start('activity_date')} AS activity_month",
-        )
+        .selectExpr("*", "purchase_events - order_lines AS difference")
     )
     table = run.table("open_purchase_mismatches", LAYOUT)
 
     def store(batch: DataFrame, tag: str) -> None:
-        merge_into(table, batch, _KEY, delete_when="difference = 0", tag=tag)
+        merge_into(table, batch, key, delete_when="difference = 0", rows_can_move=False, tag=tag)
 
     run.run("purchase_tieout", balances, store)
-    return read_or_empty(table, balances).drop("activity_month")
+    return read_or_empty(table, balances)

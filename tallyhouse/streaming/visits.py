@@ -12,8 +12,7 @@ from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.staging.events import IS_PURCHASE, clean_page_views, distinct_events
 from tallyhouse.streaming.runner import StreamRun, read_or_empty
 
-LAYOUT = Layout("visit_month", cluster_by=("start_ts", "visitor"))
-_KEY = ["visit_month", "visitor", "start_ts"]
+LAYOUT = Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor"))
 
 
 def maintain_visits(run: StreamRun) -> DataFrame:
@@ -54,7 +53,8 @@ def _fold_in(table: Table, events: DataFrame, tag: str) -> None:
         )
         # A grown visit replaces the stored visits that are now part of it.
         changes = union_all([_visits(parts), parts.where("is_stored")])
-        merge_into(table, changes, _KEY, delete_when="is_stored", tag=tag)
+        key = ["visitor", "start_ts"]
+        merge_into(table, changes, key, delete_when="is_stored", rows_can_move=False, tag=tag)
 
 
 def _spans(events: DataFrame) -> DataFrame:
@@ -68,7 +68,6 @@ def _visits(numbered_spans: DataFrame) -> DataFrame:
         numbered_spans.groupBy("visitor", "visit_number")
         .agg(
             *named(
-                visit_month=month_start(utc_date("min(start_ts)")),
                 start_ts="min(start_ts)",
                 end_ts="max(end_ts)",
                 event_count="sum(event_count)",

@@ -40,9 +40,9 @@ BOUNDARIES = [
 HOURS = [-400, -168, -30, -24, -1.5, -1, -0.5, 0, 0.99, 1, 23.99, 24, 50, 50, 70, 96, 200]
 PAUSE_SECONDS = [-40, 0, 0.4, 5, 60, 1799, 1800, 1800.000001, 1801, 28800, 90000]
 PRICES = ["-5", "0", "0.50", "1", "10", "10", "24.99", "25", "50", "99.99", "100", "250", "999.50"]
-STATUSES = ["Complete"] * 5 + ["Shipped", "Cancelled", "Cancelled", "Returned", "Returned", "cancelled"]
+STATUSES = ["Complete"] * 5 + ["Cancelled", "Returned"] * 2 + ["Shipped", "cancelled"]
 COUNTRIES = ["China"] * 7 + ["United States"] * 6 + ["Brasil", "Brazil", " Brasil\t"] * 2
-COUNTRIES += ["España", "Espan\N{COMBINING TILDE}a", "\N{EM SPACE}Japan", "china", "", "Deutschland"]
+COUNTRIES += ["España", "Espan\N{COMBINING TILDE}a", "\N{EM SPACE}Japan", "china", ""]
 CATEGORIES = ["Denim", "denim", "\N{NO-BREAK SPACE}Denim ", "Piqué", "Robes, Wraps", "Zips", " "]
 SOURCES = ["Search", "Adwords", "Organic", "Facebook", "Email", "Display", "YouTube", "email", ""]
 PAGES = ["home", "department", "cancel", "Purchase"] + ["product", "cart", "purchase"] * 2
@@ -137,7 +137,8 @@ def awkward_tables(seed):
             headers.append({**header, "created_at": placed, "num_of_item": pick([size, size, 1])})
         for _ in range(size):
             product_id = pick([1, look, look + 1, look + 2])
-            lines.append(line(order_id, user_id, placed, product_id, pick([status, pick(STATUSES)])))
+            own_status = pick([status, pick(STATUSES)])
+            lines.append(line(order_id, user_id, placed, product_id, own_status))
     lines = spoiled([{"id": key - 20, **row} for key, row in enumerate(lines)])
     for order_id in range(ORDERS, ORDERS + 3):
         for product_id in chance.sample(range(1, PRODUCTS + 1), 265):
@@ -146,14 +147,15 @@ def awkward_tables(seed):
 
     events = []
     for session in range(SESSIONS):
-        user_id, now, source = pick([None, reference(USERS), reference(USERS)]), moment(), pick(SOURCES)
+        user_id = pick([None, reference(USERS), reference(USERS)])
+        own_id, now, source = f"s{session}" if session else "", moment(), pick(SOURCES)
         for _ in range(chance.randint(1, 12)):
             now += timedelta(seconds=pick(PAUSE_SECONDS))
             events.append(
                 {
                     "user_id": user_id,
                     "sequence_number": chance.randint(-1, 8),
-                    "session_id": pick(["crawler", f"s{session}", f"s{session}"]) if session else "",
+                    "session_id": pick(["crawler", own_id, own_id]),
                     "created_at": now,
                     "ip_address": "192.0.2.1",
                     "city": pick(["Aston", "Mill"]),

@@ -5,12 +5,16 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.export import PRICE, SCHEMAS
+from tallyhouse.sources.tables import Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,7 +31,7 @@ def at(text):
 
 
 def add_file(folder, table, rows):
-    """Add a file to a table of an export. Missing columns are null; times and prices can be text."""
+    """Add a file to an export's table. Missing columns are null; times and prices can be text."""
 
     def cell(value, kind):
         if kind == "timestamp" and isinstance(value, str):
@@ -51,15 +55,19 @@ def write_export(folder, **tables):
     return str(folder)
 
 
-def rows_of(frame):
+def frame(spark, columns, rows):
+    """A DataFrame from tuples, with its columns named as in "a, b"."""
+    return spark.createDataFrame(pa.table(dict(zip(columns.split(", "), zip(*rows)))))
+
+
+def rows_of(result):
     """A DataFrame's rows as dicts, with instants in UTC whatever the machine's time zone."""
-    return [
-        {name: _in_utc(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()
-    ]
+    rows = result.toArrow().to_pylist()
+    return [{name: _in_utc(value) for name, value in row.items()} for row in rows]
 
 
-def by_key(frame, key, value):
-    return {row[key]: row[value] for row in rows_of(frame)}
+def by_key(result, key, value):
+    return {row[key]: row[value] for row in rows_of(result)}
 
 
 def run_sql(folder, sql):
@@ -74,11 +82,11 @@ def run_sql(folder, sql):
 
 
 def assert_same_rows(actual, expected):
-    """The same columns and rows, in any order of rows. Only floats may differ, in the last digits."""
+    """The same columns, and the same rows in any order. Floats may differ in the last digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        wrong = {key: (got[key], wanted[key]) for key in got if not _same(got[key], wanted[key])}
         assert not wrong, f"(actual, expected): {wrong} in {got}"
 
 
@@ -98,6 +106,23 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at(table_name, after_commit=False):
+    """Run a block that is cut short when it has written a table's files, or just committed them."""
+    step = "_write" if after_commit else "_write_files"
+    run_step = getattr(Table, step)
+
+    def run_step_and_stop(table, *args, **kwargs):
+        result = run_step(table, *args, **kwargs)
+        if Path(table.path).name == table_name:
+            raise RuntimeError("stopped by the test")
+        return result
+
+    with patch.object(Table, step, run_step_and_stop):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def _in_utc(value):
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc).replace(tzinfo=None)
