@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import (
+    Series,
     first_match,
     literal,
-    mean,
+    month_number,
     named,
     percent,
     percent_change,
@@ -26,10 +27,13 @@ BUYING_ADVICE = {"Buy deeper": 50, "Hold": 0, "Watch": -50}
 RANGE = ["category", "department"]
 
 
-def monthly_performance(lines: DataFrame, products: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Net sales per category, department and complete month. Comparisons skip empty months."""
+def monthly_performance(
+    lines: DataFrame, products: DataFrame, config: AnalysisConfig, by_calendar: bool = False
+) -> DataFrame:
+    """Net sales per range and complete month. Comparisons skip gaps, unless `by_calendar`."""
     sales = lines.where(f"is_net_sale AND order_month <= {literal(config.last_complete_month)}")
-    history = "PARTITION BY category, department ORDER BY order_month"
+    history = f"PARTITION BY {', '.join(RANGE)} ORDER BY {month_number('order_month')}"
+    revenue = Series("net_revenue", history, by_calendar)
     return (
         with_product(sales, products, *RANGE)
         .groupBy(*RANGE, "order_month")
@@ -45,9 +49,9 @@ def monthly_performance(lines: DataFrame, products: DataFrame, config: AnalysisC
         .select(
             "*",
             *named(
-                net_revenue_same_month_last_year=f"lag(net_revenue, 12) OVER ({history})",
-                net_revenue_previous_month=f"lag(net_revenue) OVER ({history})",
-                revenue_3_month_avg=mean("net_revenue", over=f"{history} ROWS 2 PRECEDING"),
+                net_revenue_same_month_last_year=revenue.earlier(12),
+                net_revenue_previous_month=revenue.earlier(1),
+                revenue_3_month_avg=revenue.trailing_mean(3),
                 pct_of_company_revenue=share_of_total("net_revenue", within="order_month"),
             ),
         )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import RECENT_WEEKS, AnalysisConfig
 from tallyhouse.functions import (
+    Series,
     literal,
-    mean,
     named,
     percent,
     percent_change,
@@ -36,8 +36,8 @@ TRADE_MEASURES = {
 }
 
 
-def weekly_review(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """One row per complete week with trade. Comparisons count rows, skipping empty weeks."""
+def weekly_review(lines: DataFrame, config: AnalysisConfig, by_calendar: bool = False) -> DataFrame:
+    """One row per complete week with trade. Comparisons skip empty weeks, unless `by_calendar`."""
     lines = _in_complete_weeks(lines, config)
     delivery = duration_quantiles(
         lines, ["week_start"], median_hours_ship_to_delivery=median("hours_ship_to_delivery")
@@ -53,7 +53,8 @@ def weekly_review(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
             new_customers=f"count(DISTINCT if(is_net_sale AND {is_new}, user_id, NULL))",
         )
     )
-    four_week_mean = mean("net_revenue", over="ORDER BY week_start ROWS 3 PRECEDING")
+    revenue = Series("net_revenue", "ORDER BY floor(unix_date(week_start) / 7)", by_calendar)
+    last_week, last_year = revenue.earlier(1), revenue.earlier(WEEKS_PER_YEAR)
     return weeks.join(delivery, "week_start", "left").selectExpr(
         "week_start",
         "net_revenue",
@@ -71,9 +72,11 @@ def weekly_review(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
         *REVENUE_BY_CUSTOMER_TYPE,
         f"{percent('revenue_from_new_customers', 'net_revenue')} AS pct_revenue_from_new_customers",
         "median_hours_ship_to_delivery",
-        *_compared_with(1, "net_revenue_last_week", "revenue_wow_pct"),
-        *_compared_with(WEEKS_PER_YEAR, "net_revenue_same_week_last_year", "revenue_yoy_pct"),
-        f"{four_week_mean} AS revenue_4_week_avg",
+        f"{last_week} AS net_revenue_last_week",
+        f"{percent_change('net_revenue', last_week)} AS revenue_wow_pct",
+        f"{last_year} AS net_revenue_same_week_last_year",
+        f"{percent_change('net_revenue', last_year)} AS revenue_yoy_pct",
+        f"{revenue.trailing_mean(4)} AS revenue_4_week_avg",
         f"week_start >= {literal(config.recent_weeks_start)} AS is_recent",
     )
 
@@ -218,13 +221,6 @@ def _in_complete_weeks(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     return lines.selectExpr("*", f"{week_start('order_date')} AS week_start")
 
 
-def _compared_with(weeks_ago: int, earlier: str, change: str) -> tuple[str, str]:
-    """Columns for the net revenue of an earlier week, and the percent change since."""
-    revenue_then = f"lag(net_revenue, {weeks_ago}) OVER (ORDER BY week_start)"
-    growth = percent_change("net_revenue", revenue_then)
-    return f"{revenue_then} AS {earlier}", f"{growth} AS {change}"
-
-
 def _by_quarter(weeks: DataFrame, **measures: str) -> DataFrame:
     quarter = named(quarter_start="trunc(week_start, 'quarter')")
     return weeks.groupBy(*quarter).agg(*named(**measures))

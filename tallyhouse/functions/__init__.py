@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import (
 )
 from tallyhouse.functions.expressions import first_match, is_in, literal, mapped, named
 from tallyhouse.functions.measures import (
+    Series,
     magnitude,
     mean,
     money,
@@ -28,6 +29,7 @@ from tallyhouse.functions.text import UNKNOWN, capped_count, clean_label
 
 __all__ = [
     "UNKNOWN",
+    "Series",
     "capped_count",
     "clean_label",
     "first_match",

@@ -4,6 +4,7 @@ Money stays decimal, so a total does not depend on how rows are partitioned. Rat
 from exact totals, are not rounded, and are null when the divisor is zero.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 MAGNITUDE_STEPS = 128
@@ -60,3 +61,25 @@ def magnitude(value: str) -> str:
     """
     size = f"floor({MAGNITUDE_STEPS} * log1p(abs(double({value}))))"
     return f"int(signum({value}) * {size})"
+
+
+@dataclass(frozen=True)
+class Series:
+    """A `value` per period, in a `window` that is ordered by the period's number.
+
+    Looking back counts rows, and so skips periods that have none, unless `by_calendar` is set.
+    """
+
+    value: str
+    window: str
+    by_calendar: bool = False
+
+    def earlier(self, periods: int) -> str:
+        return f"max({self.value}) OVER ({self._frame(periods, periods)})"
+
+    def trailing_mean(self, periods: int) -> str:
+        return mean(self.value, over=self._frame(periods - 1, 0))
+
+    def _frame(self, furthest: int, nearest: int) -> str:
+        unit = "RANGE" if self.by_calendar else "ROWS"
+        return f"{self.window} {unit} BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING"

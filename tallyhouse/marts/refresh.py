@@ -101,10 +101,10 @@ def _changed_lines(order_items: DataFrame, stored: DataFrame, config: AnalysisCo
         }
     )
     return (
-        lookup(order_items, known, "id")
+        order_items.dropDuplicates(["id"])
+        .join(known, "id", "left")
         .selectExpr("*", f"{action} AS merge_action")
         .where("merge_action IS NOT NULL")
-        .dropDuplicates(["id"])
     )
 
 

@@ -10,37 +10,21 @@ from tallyhouse.sources.tables import Table
 
 
 def merge_into(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    delete_when: str = "false",
-    rows_can_move: bool = True,
-    tag: str | None = None,
+    table: Table, changes: DataFrame, keys: Sequence[str], delete_when: str = "false"
 ) -> None:
     """Put each changed row in place of the stored row with the same key, in a single commit.
 
     A change that meets `delete_when` only removes the stored row. Columns that the table lacks
-    are not stored. Only partitions with a changed row are rewritten. If the key settles a row's
-    partition, turn `rows_can_move` off: that saves searching the table for the old rows.
+    are not stored. Only the partitions that gain or lose a row are rewritten; of the others, just
+    the keys are read.
     """
-    partition = table.layout.partition_value
-    if partition is None:
+    if table.layout.partition_value is None:
         raise ValueError(f"Cannot merge into {table.path}: it is not partitioned")
+    partition = f"string({table.layout.partition_value})"
     with cached(changes):
         upserts = changes.where(f"({delete_when}) IS NOT TRUE")
-        if not table.exists():
-            table.replace(upserts, tag)
-            return
-
-        label = f"string({partition})"
-        if rows_can_move:
-            old_rows = match_keys(table.read(), changes, keys, "semi")
-            touched = upserts.selectExpr(label).union(old_rows.selectExpr(label))
-        else:
-            touched = changes.selectExpr(label)
-        partitions = {value for (value,) in touched.distinct().collect()}
-        if not partitions:
-            return
-
-        kept = match_keys(table.read(partitions), changes, keys, "anti")
-        table.replace_partitions(kept.union(upserts.selectExpr(*kept.columns)), partitions, tag)
+        old_rows = match_keys(table.read(), changes, keys, "semi")
+        touched = upserts.selectExpr(partition).union(old_rows.selectExpr(partition))
+        if partitions := {value for (value,) in touched.distinct().collect()}:
+            kept = match_keys(table.read(partitions), changes, keys, "anti")
+            table.replace_partitions(kept.union(upserts.selectExpr(*kept.columns)), partitions)

@@ -204,8 +204,9 @@ MONEY = (
         "price_over_double_retail",
         WATCH,
         "Lines sold for over twice the list price",
-        subjects.lines_with_list_price,
+        subjects.prices_paid,
         fails="sale_price > 2 * retail_price",
+        weight="count",
     ),
 )
 
@@ -214,8 +215,9 @@ DIMENSION_VALUES = (
         "product_copy_drift",
         WATCH,
         "Units whose copy of the product's attributes disagrees with the catalogue",
-        subjects.units,
+        subjects.attribute_copies,
         fails=" OR ".join(f"product_{name} <> {name}" for name in subjects.COPIED_ATTRIBUTES),
+        weight="count",
     ),
     Check(
         "country_local_spelling",

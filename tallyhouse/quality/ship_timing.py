@@ -7,7 +7,7 @@ everywhere, the whole order-to-ship leg is suspect and only ship-to-delivery can
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import first_match, literal, percent, utc_date, whole_units_between
+from tallyhouse.functions import first_match, literal, named, percent, utc_date, whole_units_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import duration_quantiles, median
 from tallyhouse.operators.reshape import stacked
@@ -23,18 +23,24 @@ def ship_timing(order_items: DataFrame, products: DataFrame, config: AnalysisCon
     shipped = (
         up_to_cutoff(order_items, config)
         .where("shipped_at IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{whole_units_between('created_at', 'shipped_at', 'hours')} AS lag",
-            f"{whole_units_between('shipped_at', 'delivered_at', 'hours')} AS transit",
+        .groupBy(
+            "product_id",
+            "status",
+            *named(
+                year=f"year({utc_date('created_at')})",
+                lag=whole_units_between("created_at", "shipped_at", "hours"),
+                transit=whole_units_between("shipped_at", "delivered_at", "hours"),
+                arrived_later="delivered_at > shipped_at",
+            ),
         )
+        .count()
     )
     sizes = {name: f"lag >= {hours}" for name, hours in LAG_CLASSES.items()}
     sections = {
         "overall": "'all'",
         "magnitude": first_match(sizes, otherwise="longer"),
         "status": "status",
-        "year": f"string(year({utc_date('created_at')}))",
+        "year": "string(year)",
         "warehouse": "coalesce(distribution_center_name, 'unknown')",
     }
     homes = products.select("product_id", "distribution_center_name")
@@ -42,18 +48,18 @@ def ship_timing(order_items: DataFrame, products: DataFrame, config: AnalysisCon
         "*", stacked(["section", "item"], ((literal(name), it) for name, it in sections.items()))
     )
     counts = {
-        "shipped_items": "1",
-        "invalid_items": "if(lag < 0, 1, 0)",
-        "invalid_delivered": "if(lag < 0 AND delivered_at IS NOT NULL, 1, 0)",
-        "invalid_delivered_after_ship": "if(lag < 0 AND delivered_at > shipped_at, 1, 0)",
+        "shipped_items": "count",
+        "invalid_items": "if(lag < 0, count, 0)",
+        "invalid_delivered": "if(lag < 0 AND transit IS NOT NULL, count, 0)",
+        "invalid_delivered_after_ship": "if(lag < 0 AND arrived_later, count, 0)",
     }
     medians = {
         "median_hours_order_to_ship": median("if(lag >= 0, lag, NULL)"),
         "median_hours_ship_to_delivery": median("if(lag >= 0, transit, NULL)"),
     }
-    return duration_quantiles(in_each_section, ["section", "item"], counts, **medians).selectExpr(
-        "section",
-        "item",
+    keys = ["section", "item"]
+    return duration_quantiles(in_each_section, keys, counts, weight="count", **medians).selectExpr(
+        *keys,
         *counts,
         f"{percent('invalid_items', 'shipped_items')} AS invalid_pct",
         *medians,

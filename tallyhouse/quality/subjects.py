@@ -37,11 +37,18 @@ def countries(raw: RawTables, _: AnalysisConfig) -> DataFrame:
 
 
 def units(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    return _with_catalogue(raw["inventory_items"], raw, *COPIED_ATTRIBUTES)
+    return raw["inventory_items"]
 
 
-def lines_with_list_price(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    return _with_catalogue(raw["order_items"], raw, "retail_price")
+def attribute_copies(raw: RawTables, _: AnalysisConfig) -> DataFrame:
+    copies = (f"product_{name}" for name in COPIED_ATTRIBUTES)
+    variants = raw["inventory_items"].groupBy("product_id", *copies).count()
+    return _with_catalogue(variants, raw, *COPIED_ATTRIBUTES)
+
+
+def prices_paid(raw: RawTables, _: AnalysisConfig) -> DataFrame:
+    prices = raw["order_items"].groupBy("product_id", "sale_price").count()
+    return _with_catalogue(prices, raw, "retail_price")
 
 
 def purchases_and_lines(raw: RawTables, _: AnalysisConfig) -> DataFrame:

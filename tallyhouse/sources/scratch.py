@@ -38,13 +38,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute and cache `rows` for the length of a block, unless they are cached already.
+    """Compute and cache `rows` for the length of a block.
 
     Spark then knows their true size when it plans a join, and recomputes what an executor loses.
     """
-    if rows.is_cached:
-        yield rows
-        return
     try:
         rows.persist().count()
         yield rows

@@ -70,7 +70,7 @@ class Table:
         self._just_superseded: set[str] = set()
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._latest() is not None
 
     def is_tagged(self, tag: str | None) -> bool:
         """Whether the latest write carried this tag."""
@@ -93,11 +93,9 @@ class Table:
         """Make `rows` the whole content of the table."""
         self._write(rows, tag, replaced_partitions=None)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Swap the given partitions for `rows`, leaving the files of all others as they are."""
-        self._write(rows, tag, replaced_partitions=partitions)
+        self._write(rows, tag=None, replaced_partitions=partitions)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         self._write(rows, tag, replaced_partitions=())
@@ -123,8 +121,8 @@ class Table:
         return latest
 
     def _latest(self) -> Commit | None:
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
+        name = self._commits.last_name("*.json")
+        return Commit(**json.loads(self._commits.read_text(name))) if name else None
 
     def _partition_folders(self, load: str) -> list[str]:
         return [files.join(load, name) for name in self._data.names(load)]

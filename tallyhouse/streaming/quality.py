@@ -6,7 +6,8 @@ from tallyhouse.functions import literal, month_start, named, utc_date
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.quality.checks import LINE_CHECKS
 from tallyhouse.quality.subjects import flag_future
-from tallyhouse.streaming.runner import StreamRun, add_to_totals, read_or_empty
+from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.sinks import add_to_totals, append_batch
 
 
 def monitor_order_lines(run: StreamRun) -> DataFrame:
@@ -20,16 +21,14 @@ def monitor_order_lines(run: StreamRun) -> DataFrame:
     review = run.table("order_items_for_review")
     monthly = run.table("monthly_line_failures")
 
-    def store(batch: DataFrame, tag: str) -> None:
-        if not landed.is_tagged(tag):
-            landed.append(batch.drop("failed_checks"), tag)
-        if not review.is_tagged(tag):
-            review.append(batch.where("size(failed_checks) > 0"), tag)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        append_batch(landed, batch.drop("failed_checks"), batch_id)
+        append_batch(review, batch.where("size(failed_checks) > 0"), batch_id)
         keys = ["order_month", "check_name", "severity"]
-        add_to_totals(monthly, _monthly_failures(batch), keys, tag)
+        add_to_totals(monthly, _monthly_failures(batch), keys, batch_id)
 
-    run.run("quality_monitor", checked, store)
-    return read_or_empty(monthly, _monthly_failures(checked))
+    run.process("quality_monitor", checked, store)
+    return run.result(monthly, _monthly_failures(checked))
 
 
 def _monthly_failures(checked: DataFrame) -> DataFrame:

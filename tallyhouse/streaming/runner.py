@@ -8,10 +8,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import named
 from tallyhouse.sources import export, files
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.streaming.sinks import LiveTable
+
+BatchWriter = Callable[[DataFrame, int], None]
 
 # Without a watermark, state grows with the data, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
@@ -36,6 +38,7 @@ class StreamRun:
     target: str
     config: AnalysisConfig = AnalysisConfig()
     max_files_per_batch: int = 1000
+    batches_per_merge: int = 50
     interval: str | None = None
 
     def read(self, table: str) -> DataFrame:
@@ -44,12 +47,16 @@ class StreamRun:
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         return Table(self.spark, files.join(self.target, "streams", name), layout)
 
-    def run(self, name: str, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
-        """Call `store` with each batch and a tag for it. After a stop, the last may come again."""
+    def live_table(self, name: str, keys: Sequence[str], layout: Layout) -> LiveTable:
+        backlog = self.table(f"{name}_backlog")
+        return LiveTable(self.table(name, layout), backlog, keys, self.batches_per_merge)
+
+    def process(self, name: str, stream: DataFrame, store: BatchWriter) -> None:
+        """Call `store` with each batch and its number. After a stop, the last may come again."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with cached(self._in_own_session(batch)) as rows:
-                store(rows, f"{name} batch {batch_id}")
+                store(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -65,6 +72,10 @@ class StreamRun:
         finally:
             query.stop()
 
+    def result(self, table: Table | LiveTable, like: DataFrame) -> DataFrame:
+        """The table, or no rows with the columns of `like` if no file has arrived yet."""
+        return table.read() if table.exists() else self.spark.createDataFrame([], like.schema)
+
     def _in_own_session(self, batch: DataFrame) -> DataFrame:
         """A stateful stream's session has adaptive execution off, and with it skew handling."""
         view = f"batch_{uuid4().hex}"
@@ -78,24 +89,6 @@ class StreamRun:
             self.spark.catalog.dropGlobalTempView(view)
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], tag: str) -> None:
-    """Add a batch's figures to a short table of running totals, unless they are in it already."""
-    if table.is_tagged(tag):
-        return
-    sums = {
-        column: f"CAST(coalesce(sum({column}), 0) AS {kind})"
-        for column, kind in increments.dtypes
-        if column not in keys
-    }
-    parts = table.read().unionByName(increments) if table.exists() else increments
-    table.replace(parts.groupBy(*keys).agg(*named(**sums)), tag)
-
-
-def read_or_empty(table: Table, like: DataFrame) -> DataFrame:
-    """The table, or no rows with the columns of `like` if no file has arrived yet."""
-    return table.read() if table.exists() else table.spark.createDataFrame([], like.schema)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them."""

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.marts.sessions import ARRIVAL_DETAILS, FACT_COLUMNS, FACT_LAYOUT, session_outlines
-from tallyhouse.operators.merge import merge_into
 from tallyhouse.staging.events import IS_PURCHASE, clean_page_views, distinct_events
-from tallyhouse.streaming.runner import StreamRun, read_or_empty
+from tallyhouse.streaming.runner import StreamRun
 
 
 def maintain_sessions(run: StreamRun) -> DataFrame:
     """Upsert every session that a batch changes, and return the stored fact.
 
     Sessions are rolled up by the same aggregates as in the batch build. A late event can move a
-    session into an earlier month; the merge then takes it out of the later one.
+    session into an earlier month, and it still has just one row.
     """
     events = distinct_events(clean_page_views(run.read("web_events"), run.config).drop("uri"))
     sessions = session_outlines(
@@ -21,10 +20,6 @@ def maintain_sessions(run: StreamRun) -> DataFrame:
         event_count="count(*)",
         items_purchased=f"count_if({IS_PURCHASE})",
     ).selectExpr(*FACT_COLUMNS)
-    table = run.table("fact_sessions", FACT_LAYOUT)
-
-    def store(batch: DataFrame, tag: str) -> None:
-        merge_into(table, batch, ["session_id"], tag=tag)
-
-    run.run("sessions", sessions, store)
-    return read_or_empty(table, sessions)
+    table = run.live_table("fact_sessions", ["session_id"], FACT_LAYOUT)
+    run.process("sessions", sessions, table.apply)
+    return run.result(table, sessions)

@@ -1,13 +1,14 @@
 """Reconcile the purchases that the site tracked with the order lines that the shop booked."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import month_start, named, utc_date
-from tallyhouse.operators.merge import merge_into
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import IS_PURCHASE
 from tallyhouse.staging.settings import up_to_cutoff
-from tallyhouse.streaming.runner import StreamRun, read_or_empty
+from tallyhouse.streaming.runner import StreamRun
 
 LAYOUT = Layout("activity_month", month_start("activity_date"), ("activity_date", "user_id"))
 
@@ -35,10 +36,6 @@ def maintain_mismatches(run: StreamRun) -> DataFrame:
         .agg(*named(purchase_events="count_if(is_event)", order_lines="count_if(NOT is_event)"))
         .selectExpr("*", "purchase_events - order_lines AS difference")
     )
-    table = run.table("open_purchase_mismatches", LAYOUT)
-
-    def store(batch: DataFrame, tag: str) -> None:
-        merge_into(table, batch, key, delete_when="difference = 0", rows_can_move=False, tag=tag)
-
-    run.run("purchase_tieout", balances, store)
-    return read_or_empty(table, balances)
+    table = run.live_table("open_purchase_mismatches", key, LAYOUT)
+    run.process("purchase_tieout", balances, partial(table.apply, delete_when="difference = 0"))
+    return run.result(table, balances)

@@ -6,11 +6,11 @@ from tallyhouse.analyses.trading import LOSSES, TRADE_MEASURES
 from tallyhouse.functions import literal, named, utc_date, week_start
 from tallyhouse.marts.sales import with_losses
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.sources import export
-from tallyhouse.staging.catalogue import stage_inventory_items, stage_products
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.staging.orders import IS_CANCELLED, IS_RETURNED, distinct_lines, stage_order_items
 from tallyhouse.staging.settings import up_to_cutoff
-from tallyhouse.streaming.runner import StreamRun, add_to_totals
+from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.sinks import add_to_totals
 
 
 def maintain_weekly_trade(run: StreamRun) -> DataFrame:
@@ -29,10 +29,10 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     news = union_all([distinct_lines(arrivals, run.config), first_sales])
     table = run.table("weekly_trade")
 
-    def store(batch: DataFrame, tag: str) -> None:
-        add_to_totals(table, _weekly_increments(batch, run), ["week_start"], tag)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_to_totals(table, _weekly_increments(batch, run), ["week_start"], batch_id)
 
-    run.run("weekly_trade", news, store)
+    run.process("weekly_trade", news, store)
     no_news = run.spark.createDataFrame([], news.schema)
     return (table.read() if table.exists() else _weekly_increments(no_news, run)).selectExpr(
         "week_start",
@@ -51,13 +51,13 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
 def _weekly_increments(news: DataFrame, run: StreamRun) -> DataFrame:
     lines = news.where("first_sale_in_week IS NULL")
 
-    def referenced(table: str, key: str) -> DataFrame:
-        """Only the stored rows that this batch needs, so that the rest is never shuffled."""
-        rows = export.read_table(run.spark, run.source, table)
-        return rows.join(lines.selectExpr(f"{key} AS id").distinct(), "id", "semi")
+    def referenced(staged: DataFrame, key: str) -> DataFrame:
+        """Only the rows that this batch needs. For a small batch, the rest is never shuffled."""
+        return staged.join(lines.select(key).distinct(), key, "semi")
 
-    units = stage_inventory_items(referenced("inventory_items", "inventory_item_id"), run.config)
-    products = stage_products(referenced("products", "product_id"))
+    shop = Warehouse(run.spark, run.source, run.config)
+    units = referenced(shop.stg_inventory_items, "inventory_item_id")
+    products = referenced(shop.stg_products, "product_id")
     trade = (
         with_losses(stage_order_items(lines, units, products))
         .groupBy(*named(week_start=week_start("order_date")))

@@ -1,16 +1,18 @@
 """Visits, kept current from the stream of page views."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.visits import VISIT_TIMEOUT, visitor_events
 from tallyhouse.functions import month_start, named, utc_date
-from tallyhouse.operators.merge import merge_into
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.sessionize import activity_spans, number_visits
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import IS_PURCHASE, clean_page_views, distinct_events
-from tallyhouse.streaming.runner import StreamRun, read_or_empty
+from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.sinks import LiveTable
 
 LAYOUT = Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor"))
 
@@ -22,9 +24,9 @@ def maintain_visits(run: StreamRun) -> DataFrame:
     So the stream only drops repeats, and visits are extended and bridged in the table.
     """
     events = distinct_events(visitor_events(clean_page_views(run.read("web_events"), run.config)))
-    table = run.table("visits", LAYOUT)
-    run.run("visits", events, lambda batch, tag: _fold_in(table, batch, tag))
-    return read_or_empty(table, _visits(number_visits(_spans(events), VISIT_TIMEOUT))).selectExpr(
+    table = run.live_table("visits", ["visitor", "start_ts"], LAYOUT)
+    run.process("visits", events, partial(_fold_in, table))
+    return run.result(table, like=_spans(events)).selectExpr(
         "visitor",
         "start_ts AS visit_start_ts",
         "end_ts AS visit_end_ts",
@@ -33,28 +35,30 @@ def maintain_visits(run: StreamRun) -> DataFrame:
     )
 
 
-def _fold_in(table: Table, events: DataFrame, tag: str) -> None:
-    with cached(_spans(events)) as spans:
-        timeout = f"INTERVAL {VISIT_TIMEOUT.total_seconds()} SECONDS"
-        (reach,) = spans.selectExpr(utc_date(f"min(start_ts) - {timeout}")).first()
-        if reach is None or table.is_tagged(tag):
-            return
-        if not table.exists():
-            table.replace(_visits(number_visits(spans, VISIT_TIMEOUT)), tag)
-            return
+def _fold_in(table: LiveTable, events: DataFrame, batch_id: int) -> None:
+    """Store the visits that new events start or extend, in place of those they now contain."""
+    (earliest,) = events.selectExpr("unix_seconds(min(event_ts))").first()
+    if earliest is None:
+        return
+    if not table.exists():
+        table.apply(_visits(number_visits(_spans(events), VISIT_TIMEOUT)), batch_id)
+        return
 
-        in_reach = table.read().where(f"end_ts >= TIMESTAMP '{reach} 00:00:00Z'")
-        stored = in_reach.join(spans, "visitor", "semi").selectExpr("*", "true AS is_stored")
-        visit = "OVER (PARTITION BY visitor, visit_number)"
-        parts = (
-            number_visits(union_all([stored, spans]), VISIT_TIMEOUT)
-            .selectExpr("*", f"bool_or(is_stored IS NULL) {visit} AS has_grown")
-            .where("has_grown")
-        )
-        # A grown visit replaces the stored visits that are now part of it.
-        changes = union_all([_visits(parts), parts.where("is_stored")])
-        key = ["visitor", "start_ts"]
-        merge_into(table, changes, key, delete_when="is_stored", rows_can_move=False, tag=tag)
+    in_reach = (
+        table.read()
+        .where(f"end_ts >= timestamp_seconds({earliest - VISIT_TIMEOUT.total_seconds()})")
+        .join(events.select("visitor").distinct(), "visitor", "semi")
+        .selectExpr("*", "true AS is_stored")
+    )
+    has_grown = "bool_or(is_stored IS NULL) OVER (PARTITION BY visitor, visit_number)"
+    parts = (
+        number_visits(union_all([in_reach, _spans(events)]), VISIT_TIMEOUT)
+        .selectExpr("*", f"{has_grown} AS has_grown")
+        .where("has_grown")
+    )
+    with cached(parts):
+        absorbed = parts.where("is_stored").select(*table.keys, "is_stored")
+        table.apply(union_all([_visits(parts), absorbed]), batch_id, delete_when="is_stored")
 
 
 def _spans(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 
 from tallyhouse import AnalysisConfig, Warehouse
-from tallyhouse.analyses import funnel, retention, returns
+from tallyhouse.analyses import categories, funnel, retention, returns, trading
 from tallyhouse.quality.ship_timing import ship_timing
 from tests.support import by_key, rows_of, write_export
 
@@ -186,6 +186,19 @@ def test_growth_is_judged_over_years_that_follow_the_analysis_date(shop):
     ]
 
 
+@pytest.mark.parametrize(("by_calendar", "after_gap"), [(False, 2), (True, None)])
+def test_comparisons_skip_empty_periods_unless_they_go_by_calendar(shop, by_calendar, after_gap):
+    days = ["2026-01-30", "2026-02-02", "2026-04-01"]
+    lines = [line(1, n, day, price=n, product_id=1) for n, day in enumerate(days, 1)]
+    warehouse = shop(order_items=lines, products=[{}])
+    sales, products, config = warehouse.lines, warehouse.stg_products, warehouse.config
+    weeks = trading.weekly_review(sales, config, by_calendar)
+    months = categories.monthly_performance(sales, products, config, by_calendar)
+    expected = {1: None, 2: 1, 3: after_gap}
+    assert by_key(weeks, "net_revenue", "net_revenue_last_week") == expected
+    assert by_key(months, "net_revenue", "net_revenue_previous_month") == expected
+
+
 def test_the_calendar_describes_every_day_up_to_the_analysis_date(shop):
     days = {row["date_key"]: row for row in rows_of(shop().dim_date)}
     assert (min(days), max(days), len(days)) == (date(2019, 1, 1), date(2026, 9, 17), 2817)

@@ -1,43 +1,75 @@
 """Streams must end up with the batch result, whatever the order, batching and interruptions."""
 
+from itertools import product
+
 import pytest
 
 from tallyhouse.jobs import streams
 from tallyhouse.plain_sql import statement
 from tallyhouse.sources.export import read_table
+from tallyhouse.sources.tables import Layout
 from tallyhouse.streaming.runner import StreamRun
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, at, rows_of, run_sql, stopped_at, write_export
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    rows_of,
+    run_sql,
+    stopped_at,
+    write_export,
+)
 
 STREAMED = ("order_items", "web_events")
+MISMATCHES, TRADE, FAILURES = "open_purchase_mismatches", "weekly_trade", "monthly_line_failures"
+
+
+def live_table_stops(name):
+    """Before and after a batch reaches the backlog, then before and after a merge takes effect."""
+    return [(table, after) for table in (f"{name}_backlog", name) for after in (False, True)]
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "expected"),
+    ("job", "stops", "expected"),
     [
-        (streams.stream_fact_sessions, "fact_sessions", "current_sessions"),
-        (streams.stream_visits, "visits", "visits"),
-        (streams.stream_weekly_trade, "weekly_trade", "weekly_trade"),
-        (streams.stream_quality_monitor, "monthly_line_failures", "monthly_line_failures"),
-        (streams.stream_purchase_tieout, "open_purchase_mismatches", "open_purchase_mismatches"),
+        (streams.stream_fact_sessions, live_table_stops("fact_sessions"), "current_sessions"),
+        (streams.stream_visits, live_table_stops("visits"), "visits"),
+        (streams.stream_purchase_tieout, live_table_stops(MISMATCHES), MISMATCHES),
+        (streams.stream_weekly_trade, [(TRADE, False), (TRADE, True)], TRADE),
+        (streams.stream_quality_monitor, [(FAILURES, False), (FAILURES, True)], FAILURES),
     ],
 )
-def test_shuffled_batches_with_stops_give_the_batch_result(spark, tmp_path, job, table, expected):
-    tables = awkward_tables(seed=3)
-    first = {name: rows[::3] if name in STREAMED else rows for name, rows in tables.items()}
+def test_shuffled_batches_with_stops_give_the_batch_result(spark, tmp_path, job, stops, expected):
+    tables, batches = awkward_tables(seed=3), 5
+    first = {name: rows[::batches] if name in STREAMED else rows for name, rows in tables.items()}
     source = write_export(tmp_path / "export", **first)
-    options = {"target": str(tmp_path / "built"), "max_files_per_batch": 1}
+    options = {"target": str(tmp_path / "built"), "max_files_per_batch": 1, "batches_per_merge": 2}
     job(spark, source, **options)
 
-    for name in STREAMED:
-        add_file(source, name, tables[name][1::3])
-        add_file(source, name, tables[name][2::3])
-    for after_commit in (False, True):
+    for name, batch in product(STREAMED, range(1, batches)):
+        add_file(source, name, tables[name][batch::batches])
+    for table, after_commit in stops:
         with stopped_at(table, after_commit):
             job(spark, source, **options)
     assert_same_rows(rows_of(job(spark, source, **options)), run_sql(source, statement(expected)))
 
 
+def test_a_live_table_is_only_rewritten_when_its_backlog_is_due(spark, tmp_path):
+    run = StreamRun(spark, str(tmp_path), str(tmp_path), batches_per_merge=2)
+    table = run.live_table("stock", ["id"], Layout("month"))
+
+    def apply(batch_id, *rows):
+        table.apply(frame(spark, "id, month, units", rows), batch_id, delete_when="units = 0")
+        return by_key(table.read(), "id", "units"), by_key(table.merged.read(), "id", "units")
+
+    assert apply(0, (1, 1, 5), (2, 1, 6)) == ({1: 5, 2: 6}, {1: 5, 2: 6})
+    assert apply(1, (1, 1, 0), (2, 2, 7)) == ({2: 7}, {1: 5, 2: 6})
+    assert apply(2, (2, 3, 8), (3, 3, 9)) == ({2: 8, 3: 9}, {2: 8, 3: 9})
+    assert table.backlog.read().isEmpty()
+
+
 def test_every_line_is_landed_and_failing_ones_are_set_aside_once(spark, awkward_export, tmp_path):
     with stopped_at("order_items_for_review", after_commit=True):
         streams.stream_quality_monitor(spark, awkward_export, target=str(tmp_path))

@@ -89,9 +89,9 @@ def test_merge_inserts_updates_moves_and_deletes(table, rows):
 def test_merge_can_empty_a_table_with_a_derived_partition(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), Layout("half", derived_as="month div 6"))
     content = rows((1, 1, "a"), (2, 9, "b"))
-    merge_into(table, content, ["id"])
+    table.replace(content)
     assert table.read().columns == content.columns
-    merge_into(table, content, ["id"], delete_when="true", rows_can_move=False)
+    merge_into(table, content, ["id"], delete_when="true")
     assert notes(table) == {}
 
 
