@@ -29,7 +29,7 @@ CLOSER_RATIO = "1.15"
 INTRODUCER_RATIO = "0.85"
 PAYBACK_MONTHS = (0, 12)
 
-SESSION_ORDER = "session_start_ts, session_id"
+SESSION_ORDER = ("session_start_ts", "session_id")
 IS_TOUCH = "session_date <= first_order_date"
 
 _LIFETIME = ("lifetime_net_revenue", "lifetime_gross_margin", "lifetime_orders")
@@ -54,11 +54,12 @@ def buyers(lines: DataFrame) -> DataFrame:
 def customer_touches(lines: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Each buyer's first and last session up to the day of their first purchase."""
     touches = lookup(sessions, buyers(lines), "user_id", how="inner").where(IS_TOUCH)
+    when = f"struct({', '.join(SESSION_ORDER)})"
     journeys = touches.groupBy("user_id").agg(
         *named(
             first_order_date="min(first_order_date)",
-            first_touch_channel=f"min_by(channel, struct({SESSION_ORDER}))",
-            last_touch_channel=f"max_by(channel, struct({SESSION_ORDER}))",
+            first_touch_channel=f"min_by(channel, {when})",
+            last_touch_channel=f"max_by(channel, {when})",
             models_disagree="first_touch_channel <> last_touch_channel",
             sessions_before_purchase="count(*)",
             **{measure: f"min({measure})" for measure in _LIFETIME},

@@ -14,10 +14,10 @@ from tallyhouse.functions import (
     total,
 )
 from tallyhouse.marts.dimensions import with_center_name, with_product
+from tallyhouse.marts.sales import ORDER_SEQUENCE
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import running_totals
-from tallyhouse.operators.reshape import stacked, union_all
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.ranking import number_within
+from tallyhouse.operators.reshape import stacked
 
 TOP_MARKETS = 8
 CANCELLATION_RATE = percent("count_if(is_cancelled)", "count(*)")
@@ -134,20 +134,11 @@ def scope(lines: DataFrame, products: DataFrame, config: AnalysisConfig) -> Data
 
 def _describe_order_days(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Per customer, day and order: who ordered, the whole order, and its place among theirs."""
-    days = checkpoint(
-        lines.groupBy(*_ORDER_DAY).agg(*named(items="count(*)", value="sum(sale_price)"))
-    )
+    days = lines.groupBy(*_ORDER_DAY).agg(*named(items="count(*)", value="sum(sale_price)"))
+    # The fact's order numbers skip cancelled orders, so they would make first orders look safe.
+    days = number_within(days, "user_id", ORDER_SEQUENCE, "order_position_all_orders")
     orders = days.groupBy("order_id").agg(
         *named(items_in_order="sum(items)", order_value=total("value"))
     )
-    # The fact's order numbers skip cancelled orders, so they would make first orders look safe.
-    numbered = running_totals(
-        days.where("user_id IS NOT NULL"),
-        keys=["user_id"],
-        slice_by="order_date",
-        order_by="order_id NULLS FIRST",
-        order_position_all_orders="1",
-    )
-    of_customers = lookup(numbered, users.select("user_id", *_CUSTOMER), "user_id")
-    described = union_all([of_customers, days.where("user_id IS NULL")])
-    return lookup(described, orders, "order_id")
+    with_customers = lookup(days, users.select("user_id", *_CUSTOMER), "user_id")
+    return lookup(with_customers, orders, "order_id")

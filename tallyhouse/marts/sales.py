@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import first_match, money, named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import running_totals
+from tallyhouse.operators.ranking import number_within
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.orders import MILESTONES
 
@@ -42,6 +42,8 @@ FACT_COLUMNS = (
     "hours_order_to_delivery",
     "days_delivered_to_return",
 )
+# What puts a customer's orders in sequence.
+ORDER_SEQUENCE = ("order_date", "order_id")
 # The columns that depend on the customer's other orders, not only on the line itself.
 ORDER_HISTORY_COLUMNS = ("customer_order_seq", "is_first_order", "customer_type")
 
@@ -61,19 +63,9 @@ def sales_fact(lines: DataFrame) -> DataFrame:
 
 
 def number_orders(lines: DataFrame) -> DataFrame:
-    """Add the order history columns.
-
-    `lines` must hold all lines of each of its customers. Orders are numbered a day at a time, so
-    a reseller's many orders are spread over many tasks.
-    """
-    numbers = running_totals(
-        customer_orders(lines),
-        keys=["user_id"],
-        slice_by="order_date",
-        order_by="order_id",
-        customer_order_seq="1",
-    ).drop("order_date")
-    numbered = lookup(lines, numbers, "user_id", "order_id")
+    """Add the order history columns. `lines` must hold all lines of each of its customers."""
+    orders = number_within(customer_orders(lines), "user_id", ORDER_SEQUENCE, "customer_order_seq")
+    numbered = lookup(lines, orders.drop("order_date"), "user_id", "order_id")
     return _with_customer_type(numbered, "customer_order_seq = 1")
 
 
@@ -86,7 +78,7 @@ def unnumbered_sales(lines: DataFrame) -> DataFrame:
     first_orders = (
         lines.where("NOT is_cancelled AND order_id IS NOT NULL")
         .groupBy("user_id")
-        .agg(*named(first_order_id="min_by(order_id, struct(order_date, order_id))"))
+        .agg(*named(first_order_id=f"min_by(order_id, struct({', '.join(ORDER_SEQUENCE)}))"))
     )
     lines = lookup(with_losses(lines), first_orders, "user_id")
     typed = _with_customer_type(lines, "order_id = first_order_id")

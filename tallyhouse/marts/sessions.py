@@ -23,6 +23,7 @@ STEP_FLAGS = {
     "purchase": "reached_purchase",
     "cancel": "had_cancel_event",
 }
+# What a session takes from its first event, besides the channel.
 ARRIVAL_DETAILS = ("browser", "state", "city")
 
 FACT_LAYOUT = Layout("session_month", cluster_by=("channel", "session_start_ts", "session_id"))
@@ -45,6 +46,16 @@ FACT_COLUMNS = (
     "items_purchased",
 )
 
+# Each measure's combining function, and its value for a single event.
+_MEASURES = {
+    "session_start_ts": ("min", "event_ts"),
+    "session_end_ts": ("max", "event_ts"),
+    "user_id": ("max", "user_id"),
+    "steps": ("bit_or", "shiftleft(1, int(coalesce(funnel_step, 0)))"),
+}
+_OVER_EVENTS = {name: f"{combine}({value})" for name, (combine, value) in _MEASURES.items()}
+_OVER_PARTS = {name: f"{combine}({name})" for name, (combine, _) in _MEASURES.items()}
+
 
 def session_fact(page_views: DataFrame) -> DataFrame:
     """Every session, with how it arrived, how long it lasted and what it reached."""
@@ -52,27 +63,12 @@ def session_fact(page_views: DataFrame) -> DataFrame:
 
 
 def counted_sessions(page_views: DataFrame, *arrival_details: str) -> DataFrame:
-    """The session fact with only the named `ARRIVAL_DETAILS`. Copies of a view count once.
-
-    Instead of shuffling all events to drop the copies, each event sets one bit in a 64-bit word
-    that it shares with neighbouring ids, and a copy sets the same bit again. The shuffle then
-    carries a row per session and word, and the bits are counted afterwards.
-    """
-    measures = _measures(arrival_details)
-    bit = "shiftleft(1L, int(event_id & 63))"
-    words = (
-        page_views.where("session_id IS NOT NULL")
-        .groupBy("session_id", *named(word="shiftright(event_id, 6)"))
-        .agg(
-            *named(**{name: f"{combine}({value})" for name, (combine, value) in measures.items()}),
-            *named(events=f"bit_or({bit})", purchases=f"bit_or(if({IS_PURCHASE}, {bit}, 0))"),
-        )
-    )
-    sessions = words.groupBy("session_id").agg(
-        *named(**{name: f"{combine}({name})" for name, (combine, _) in measures.items()}),
-        *named(event_count="sum(bit_count(events))", items_purchased="sum(bit_count(purchases))"),
-    )
-    return _describe(sessions, arrival_details)
+    """The session fact with only the named `ARRIVAL_DETAILS`. Copies of a view count once."""
+    counts = {
+        "event_count": "sum(bit_count(event_bits))",
+        "items_purchased": "sum(bit_count(purchase_bits))",
+    }
+    return _sessions(_parts(page_views, arrival_details), arrival_details, _OVER_PARTS | counts)
 
 
 def session_outlines(page_views: DataFrame, *arrival_details: str, **extra: str) -> DataFrame:
@@ -80,34 +76,52 @@ def session_outlines(page_views: DataFrame, *arrival_details: str, **extra: str)
 
     `extra` adds aggregates of the caller's own.
     """
-    measures = _measures(arrival_details)
-    aggregates = {name: f"{combine}({value})" for name, (combine, value) in measures.items()}
-    sessions = page_views.where("session_id IS NOT NULL").groupBy("session_id")
-    return _describe(sessions.agg(*named(**aggregates, **extra)), arrival_details)
-
-
-def _measures(arrival_details: tuple[str, ...]) -> dict[str, tuple[str, str]]:
-    """Each measure's combining function and its value for one event."""
-    return {
-        "session_start_ts": ("min", "event_ts"),
-        "session_end_ts": ("max", "event_ts"),
-        "user_id": ("max", "user_id"),
-        "steps": ("bit_or", "shiftleft(1, int(coalesce(funnel_step, 0)))"),
-        "arrival": ("min", f"struct({', '.join([PAGE_ORDER, 'channel', *arrival_details])})"),
-    }
+    return _sessions(page_views, arrival_details, _OVER_EVENTS | extra)
+
+
+def _parts(page_views: DataFrame, arrival_details: tuple[str, ...]) -> DataFrame:
+    """Reduce a session's views in each block of 64 ids to the first of them, with their measures.
+
+    Every view sets the bit of its id, and a copy sets the same bit again. So distinct views can be
+    counted without shuffling single views to drop the copies.
+    """
+    place = "int(event_id & 63)"
+    bit = f"shiftleft(1L, {place})"
+    # A part's sequence numbers share their upper half, so its page order fits in one number.
+    blocks = named(id_block="shiftright(event_id, 6)", upper="shiftright(sequence_number, 32)")
+    page_order = f"shiftleft(coalesce(sequence_number, 0) & {2**32 - 1}, 6) + {place}"
+    return page_views.groupBy("session_id", "channel", *arrival_details, *blocks).agg(
+        *named(
+            **_OVER_EVENTS,
+            sequence_number="min(sequence_number)",
+            event_id=f"min_by(event_id, {page_order})",
+            event_bits=f"bit_or({bit})",
+            purchase_bits=f"bit_or(if({IS_PURCHASE}, {bit}, 0))",
+        )
+    )
 
 
-def _describe(sessions: DataFrame, arrival_details: tuple[str, ...]) -> DataFrame:
+def _sessions(
+    views: DataFrame, arrival_details: tuple[str, ...], aggregates: dict[str, str]
+) -> DataFrame:
+    from_first = ("channel", *arrival_details)
+    arrival = f"min(struct({PAGE_ORDER}, {', '.join(from_first)}))"
     has_step = {number: f"bit_get(steps, {number}) = 1" for number in FUNNEL_STEPS.values()}
     descriptions = named(
         session_date=utc_date("session_start_ts"),
         session_month=month_start("session_date"),
         session_seconds=whole_units_between("session_start_ts", "session_end_ts", "seconds"),
-        **{name: f"arrival.{name}" for name in ("channel", *arrival_details)},
+        **{name: f"arrival.{name}" for name in from_first},
         channel_is_paid=is_paid("arrival.channel"),
         is_signed_in="user_id IS NOT NULL",
         max_funnel_step=f"bigint({first_match(dict(reversed(has_step.items())))})",
         **{flag: has_step[FUNNEL_STEPS[step]] for step, flag in STEP_FLAGS.items()},
         converted="bigint(reached_purchase)",
     )
-    return sessions.select("*", *descriptions).drop("arrival", "steps")
+    return (
+        views.where("session_id IS NOT NULL")
+        .groupBy("session_id")
+        .agg(*named(arrival=arrival, **aggregates))
+        .select("*", *descriptions)
+        .drop("arrival", "steps")
+    )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import literal, named
+from tallyhouse.marts.sales import ORDER_SEQUENCE
 from tallyhouse.models.classification import (
     SIGNUP_ATTRIBUTES,
     SIGNUP_FEATURES,
@@ -12,8 +13,7 @@ from tallyhouse.models.classification import (
     fit_probability,
 )
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import running_totals
-from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.ranking import number_within
 from tallyhouse.sources.scratch import checkpoint
 
 FEATURES = (
@@ -38,7 +38,7 @@ def score_orders(lines: DataFrame, users: DataFrame, score_from: date) -> DataFr
 
 
 def _order_features(lines: DataFrame, users: DataFrame) -> DataFrame:
-    orders = checkpoint(
+    orders = (
         lines.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
@@ -53,12 +53,5 @@ def _order_features(lines: DataFrame, users: DataFrame) -> DataFrame:
         )
     )
     # The fact's own order numbers skip cancelled orders, and would give the outcome away.
-    numbered = running_totals(
-        orders.where("user_id IS NOT NULL"),
-        keys=["user_id"],
-        slice_by="order_date",
-        order_by="order_id",
-        order_number="1",
-    )
-    orders = union_all([numbered, orders.where("user_id IS NULL")])
+    orders = number_within(orders, "user_id", ORDER_SEQUENCE, "order_number")
     return lookup(orders, users.select("user_id", *SIGNUP_ATTRIBUTES), "user_id")

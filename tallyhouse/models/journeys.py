@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analyses.attribution import IS_TOUCH, SESSION_ORDER, buyers
 from tallyhouse.functions import mapped, named, ratio
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import stacked, union_all
+from tallyhouse.operators.ranking import positions
 from tallyhouse.sources.scratch import checkpoint
 
 START, BOUGHT, LOST = "Start", "Bought", "Lost"
@@ -46,45 +46,23 @@ def removal_effects(lines: DataFrame, sessions: DataFrame) -> DataFrame:
 def journey_steps(lines: DataFrame, sessions: DataFrame) -> DataFrame:
     """How often journeys step from each `origin` to each `destination`.
 
-    Steps into Bought also carry the buyers' lifetime `revenue`. Sessions are put in order one day
-    at a time, and the days are then chained, so no task has to sort all of a crawler's sessions.
+    Steps into Bought also carry the buyers' lifetime `revenue`. All sessions are numbered in one
+    sequence and joined to their successors, so no task has to sort all of a crawler's sessions.
     """
     on_path = (
         lookup(sessions.where("user_id IS NOT NULL"), buyers(lines), "user_id")
         .where(f"first_order_date IS NULL OR {IS_TOUCH}")
-        .withColumnRenamed("lifetime_net_revenue", "revenue")
+        .selectExpr("user_id", *SESSION_ORDER, "channel", "lifetime_net_revenue AS revenue")
     )
-    in_day = f"OVER (PARTITION BY user_id, session_date ORDER BY {SESSION_ORDER})"
-    ordered = checkpoint(
-        on_path.selectExpr(
-            "user_id",
-            "session_date",
-            "revenue",
-            "channel",
-            f"lead(channel) {in_day} AS next_channel",
-            f"first(channel) {in_day} AS opening_channel",
-        )
-    )
-    within_days = ordered.selectExpr("channel AS origin", "next_channel AS destination")
-
-    by_day = "OVER (PARTITION BY user_id ORDER BY session_date)"
-    ending = f"if(revenue IS NULL, '{LOST}', '{BOUGHT}')"
-    chained = [
-        (f"'{START}'", "if(day_number = 1, opening_channel, NULL)"),
-        ("channel", f"coalesce(next_opening, {ending})"),
-    ]
-    between_days = (
-        ordered.where("next_channel IS NULL")
+    ordered = positions(on_path, ["user_id", *SESSION_ORDER], "position")
+    successors = ordered.selectExpr("user_id", "position - 1 AS position", "channel AS next")
+    return (
+        ordered.join(successors, ["position", "user_id"], "full")
         .selectExpr(
-            "*",
-            f"row_number() {by_day} AS day_number",
-            f"lead(opening_channel) {by_day} AS next_opening",
+            "revenue",
+            f"coalesce(channel, '{START}') AS origin",
+            f"coalesce(next, if(revenue IS NULL, '{LOST}', '{BOUGHT}')) AS destination",
         )
-        .selectExpr("revenue", stacked(["origin", "destination"], chained))
-    )
-    return (
-        union_all([within_days, between_days])
-        .where("destination IS NOT NULL")
         .groupBy("origin", "destination")
         .agg(*named(steps="count(*)", revenue=f"sum(if(destination = '{BOUGHT}', revenue, 0))"))
     )

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, reference: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join `reference` on to `rows`, however many of the rows share one key or have none.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join `table` on to `rows`, however many of the rows share one key or have none.
 
-    Spark broadcasts `reference` if it measures small enough. Otherwise adaptive execution splits
+    Spark broadcasts `table` if it measures small enough. Otherwise adaptive execution splits
     oversized partitions of `rows`, but only if both sides come straight out of a shuffle and
     nothing afterwards relies on the join's partitioning. An aggregate on the same key, just
     before or after the join, silently switches the splitting off. Joining on the key's hash as
     well gives the join a partitioning of its own, so that never happens.
     """
     key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    left, right = rows.selectExpr("*", key_hash), reference.selectExpr("*", key_hash)
+    left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

@@ -1,4 +1,4 @@
-"""Running totals, ranks and n-tiles that never sort a whole table or group in one task."""
+"""Row numbers, ranks and n-tiles that never sort a whole table or group in one task."""
 
 from collections.abc import Sequence
 
@@ -33,53 +33,40 @@ def positions(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> D
     return numbered.selectExpr(*rows.columns, f"_id + _shift AS {name}")
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], slice_by: str, order_by: str, **amounts: str
-) -> DataFrame:
-    """Add the running sum of each amount within `keys`, in order of `slice_by`, then `order_by`.
-
-    Each slice of a group, such as one day of a customer's orders, is summed by itself and then
-    shifted by the total of the slices before it. A task therefore holds one slice, or one row
-    per slice, but never a group. Keys, slices and amounts must not be null. An amount of "1"
-    numbers the rows.
-    """
-    cell = [*keys, slice_by]
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    before = f"{group} ORDER BY {slice_by} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    so_far = f"PARTITION BY {', '.join(cell)} ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
-    offsets = (
-        rows.groupBy(*cell)
-        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-        .selectExpr(*cell, *(f"sum({name}) OVER ({before}) AS _before_{name}" for name in amounts))
-        .dropna()
-    )
-    return rows.join(offsets, cell, "left").selectExpr(
-        *rows.columns,
-        *(
-            f"coalesce(_before_{name}, 0) + sum({amount}) OVER ({so_far}) AS {name}"
-            for name, amount in amounts.items()
-        ),
-    )
+def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each non-null `key` from 1. A large group is shared among many tasks."""
+    ordered = positions(rows, [key, *order_by], "_position")
+    starts = ordered.groupBy(key).agg(*named(_start="min(_position)"))
+    number = f"_position - _start + 1 AS {name}"
+    return lookup(ordered, starts, key).selectExpr(*rows.columns, number)
 
 
 def largest_first(rows: DataFrame, amount: str) -> DataFrame:
     """One row per distinct non-null `amount`, with totals from the largest amount down to it.
 
     `rows_here` counts the rows with this amount; `rows_so_far` and `amount_so_far` include them.
+    Each size class is summed by itself, and then shifted by the total of the larger classes.
     """
-    levels = (
-        rows.groupBy(amount)
-        .agg(*named(rows_here="count(*)"))
-        .selectExpr("*", f"-{magnitude(amount)} AS _size_class")
+
+    def totals(over: str, suffix: str) -> list[Column]:
+        sums = {"rows": "sum(rows_here)", "amount": "sum(amount_here)"}
+        return named(**{f"{name}_{suffix}": f"{total} {over}" for name, total in sums.items()})
+
+    levels = rows.groupBy(amount).agg(
+        *named(rows_here="count(*)", amount_here=f"sum({amount})", size_class=magnitude(amount))
+    )
+    larger = "OVER (ORDER BY size_class DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    classes = levels.groupBy("size_class").agg(*totals("", "here"))
+    return (
+        levels.join(classes.select("size_class", *totals(larger, "above")), "size_class")
+        .select("*", *totals(f"OVER (PARTITION BY size_class ORDER BY {amount} DESC)", "in_class"))
+        .selectExpr(
+            amount,
+            "rows_here",
+            "coalesce(rows_above, 0) + rows_in_class AS rows_so_far",
+            "coalesce(amount_above, 0) + amount_in_class AS amount_so_far",
+        )
     )
-    return running_totals(
-        levels,
-        keys=[],
-        slice_by="_size_class",
-        order_by=f"{amount} DESC",
-        rows_so_far="rows_here",
-        amount_so_far=f"rows_here * {amount}",
-    ).drop("_size_class")
 
 
 def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:

@@ -10,8 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import is_in, named
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import positions
 from tallyhouse.operators.skew import HOT_ROWS, hot_keys
-from tallyhouse.sources.scratch import checkpoint
 
 _IN_TIME_ORDER = "PARTITION BY visitor ORDER BY start_ts, end_ts"
 
@@ -41,14 +42,14 @@ def sessionize(events: DataFrame, gap: timedelta, hot_rows: int = HOT_ROWS) -> D
     """Each distinct event with its `visit_number`, `page_number` and `visit_start_ts`.
 
     Events need a non-null `visitor` and `event_ts`, and an `event_id` that breaks ties. Ordinary
-    visitors take a single shuffle. Those with over `hot_rows` events are spread over their slots.
+    visitors take a single shuffle. Those with over `hot_rows` events are shared among tasks.
     """
     hot = hot_keys(events, "visitor", hot_rows)
     if not hot:
         return _visitor_by_visitor(events, gap)
     is_hot = is_in("visitor", hot)
     ordinary = _visitor_by_visitor(events.where(f"NOT {is_hot}"), gap)
-    return ordinary.unionByName(_slot_by_slot(checkpoint(events.where(is_hot).distinct()), gap))
+    return ordinary.unionByName(_slot_by_slot(events.where(is_hot), gap))
 
 
 def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -72,25 +73,17 @@ def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _slot_by_slot(events: DataFrame, gap: timedelta) -> DataFrame:
-    visit = "PARTITION BY visitor, visit_number ORDER BY slot ROWS UNBOUNDED PRECEDING"
-    slots = number_visits(activity_spans(events, gap, pages="count(*)"), gap).selectExpr(
-        "visitor",
-        "slot",
-        "visit_number",
-        f"sum(pages) OVER ({visit}) - pages AS pages_before",
-        f"min(start_ts) OVER ({visit}) AS visit_start_ts",
+    """Find the visits from the slots; a page's number is its distance from its visit's first."""
+    ordered = positions(events.distinct(), ["visitor", "event_ts", "event_id"], "position")
+    visit = "OVER (PARTITION BY visitor, visit_number)"
+    slots = number_visits(activity_spans(ordered, gap, first="min(position)"), gap).selectExpr(
+        "*", f"min(first) {visit} AS first_page", f"min(start_ts) {visit} AS visit_start_ts"
     )
-    in_slot = "row_number() OVER (PARTITION BY visitor, slot ORDER BY event_ts, event_id)"
-    return (
-        _with_slot(events, gap)
-        .selectExpr("*", f"{in_slot} AS page_in_slot")
-        .join(slots, ["visitor", "slot"], "left")
-        .selectExpr(
-            *events.columns,
-            "visit_number",
-            "pages_before + page_in_slot AS page_number",
-            "visit_start_ts",
-        )
+    return lookup(_with_slot(ordered, gap), slots, "slot", "visitor").selectExpr(
+        *events.columns,
+        "visit_number",
+        "position - first_page + 1 AS page_number",
+        "visit_start_ts",
     )
 
 

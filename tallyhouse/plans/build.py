@@ -1,8 +1,10 @@
 """Build the warehouse from an export: raw copies, staging, marts, and the checks on them."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +31,15 @@ STEPS = (
 def build(warehouse: Warehouse) -> DataFrame:
     """Store every table under the warehouse's target, and return the stored row counts.
 
-    Each table is tagged with the export's files and the dates that it was built from. A later
-    run keeps the tables whose tag still holds, so it resumes a stopped build and redoes a stale
-    one. Quality findings and failed tests are stored too, and do not stop the build.
+    Each table is tagged with the files, dates and code that it was built from. A later run keeps
+    the tables whose tag still holds, so it resumes a stopped build and redoes a stale one.
+    Quality findings and failed tests are stored too, and do not stop the build.
     """
     if warehouse.is_stored("order_items"):
         raise ValueError(f"{warehouse.folder} is a built warehouse; a build starts from an export")
     config = warehouse.config
     source = export.fingerprint(warehouse.spark, warehouse.folder)
-    tag = f"export {source} from {config.calendar_start} to {config.as_of}"
+    tag = f"export {source} from {config.calendar_start} to {config.as_of}, code {_code_digest()}"
     store_tables(warehouse, [name for step in STEPS for name in step], tag)
     return union_all(
         getattr(warehouse, name).selectExpr(
@@ -67,3 +69,15 @@ def side_by_side(spark: SparkSession, work: Callable[[str], object], names: Iter
         calls = [pool.submit(inheritable_thread_target(spark)(work), name) for name in names]
     for call in calls:
         call.result()
+
+
+def _code_digest() -> str:
+    """Changes with the package's source, so that no table outlives the definition it came from."""
+    digest, entries = hashlib.sha256(), [resources.files("tallyhouse")]
+    while entries:
+        entry = entries.pop()
+        if entry.is_dir():
+            entries += sorted(entry.iterdir(), key=str)
+        elif entry.name.endswith(".py"):
+            digest.update(entry.read_bytes())
+    return digest.hexdigest()[:16]

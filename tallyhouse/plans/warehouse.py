@@ -237,7 +237,7 @@ class Warehouse:
 
     @_table
     def stg_events(self) -> DataFrame:
-        return events.distinct_events(self.page_views)
+        return events.stage_events(self.web_events, self.config)
 
     @property
     def page_views(self) -> DataFrame:
@@ -281,7 +281,8 @@ class Warehouse:
 
     @_table
     def fact_sessions(self) -> DataFrame:
-        return sessions.session_fact(self.page_views)
+        # In the raw order a session's views lie together, so far fewer parts have to be shuffled.
+        return sessions.session_fact(events.clean_page_views(self.web_events, self.config))
 
     def sessions(self, *arrival_details: str, counted: bool = False) -> DataFrame:
         """`fact_sessions`, or if that is not stored, a stand-in with only the parts asked for."""

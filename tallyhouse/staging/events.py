@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import mapped, month_start, utc_date
+from tallyhouse.functions import mapped, month_start, named, utc_date
 from tallyhouse.staging.settings import is_paid, up_to_cutoff, visit_channel
 
 # The event types of the site, numbered in the order in which a shopper meets them.
@@ -38,6 +38,10 @@ def clean_page_views(web_events: DataFrame, config: AnalysisConfig) -> DataFrame
     )
 
 
-def distinct_events(page_views: DataFrame) -> DataFrame:
-    """Each page view once. On a stream, this remembers the ids of all earlier batches."""
-    return page_views.dropDuplicates(["event_id"])
+def stage_events(web_events: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Each page view once, cleaned."""
+    # Keeping the first whole row takes half the time of keeping the first value of every column.
+    row = ", ".join(column for column in web_events.columns if column not in ("id", "ip_address"))
+    copies = up_to_cutoff(web_events, config).groupBy("id")
+    distinct = copies.agg(*named(row=f"first(struct({row}))")).select("id", "row.*")
+    return clean_page_views(distinct, config)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.marts.sessions import ARRIVAL_DETAILS, FACT_COLUMNS, FACT_LAYOUT, session_outlines
-from tallyhouse.staging.events import IS_PURCHASE, clean_page_views, distinct_events
+from tallyhouse.staging.events import IS_PURCHASE, clean_page_views
 from tallyhouse.streaming.runner import StreamRun
 
+_NOT_IN_SESSIONS = ("uri", "postal_code", "event_date", "event_month", "channel_is_paid")
+
 
 def maintain_sessions(run: StreamRun) -> DataFrame:
     """Upsert every session that a batch changes, and return the stored fact.
@@ -13,7 +15,8 @@ def maintain_sessions(run: StreamRun) -> DataFrame:
     Sessions are rolled up by the same aggregates as in the batch build. A late event can move a
     session into an earlier month, and it still has just one row.
     """
-    events = distinct_events(clean_page_views(run.read("web_events"), run.config).drop("uri"))
+    views = clean_page_views(run.read("web_events"), run.config)
+    events = views.drop(*_NOT_IN_SESSIONS).dropDuplicates(["event_id"])
     sessions = session_outlines(
         events,
         *ARRIVAL_DETAILS,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.trading import LOSSES, TRADE_MEASURES
+from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, named, utc_date, week_start
 from tallyhouse.marts.sales import with_losses
 from tallyhouse.operators.reshape import union_all
@@ -20,13 +21,7 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     emits one marker the first time an order has a sale in a week, and the markers are counted.
     """
     arrivals = run.read("order_items")
-    first_sales = (
-        up_to_cutoff(arrivals, run.config)
-        .where(f"order_id IS NOT NULL AND NOT ({IS_CANCELLED} OR {IS_RETURNED})")
-        .selectExpr("order_id", f"{week_start(utc_date('created_at'))} AS first_sale_in_week")
-        .dropDuplicates()
-    )
-    news = union_all([distinct_lines(arrivals, run.config), first_sales])
+    news = union_all([distinct_lines(arrivals, run.config), _first_sales(arrivals, run.config)])
     table = run.table("weekly_trade")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +43,22 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     )
 
 
+def _first_sales(arrivals: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """One row per order and week, in the batch that brings its first sale.
+
+    An aggregation does this without sending all lines of a huge order to one task, as dropping
+    duplicates would. In a stream, the current time is that of the batch, also when it is replayed.
+    """
+    return (
+        up_to_cutoff(arrivals, config)
+        .where(f"order_id IS NOT NULL AND NOT ({IS_CANCELLED} OR {IS_RETURNED})")
+        .selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy("order_id", *named(first_sale_in_week=week_start(utc_date("created_at"))))
+        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .where("is_new")
+    )
+
+
 def _weekly_increments(news: DataFrame, run: StreamRun) -> DataFrame:
     lines = news.where("first_sale_in_week IS NULL")
 

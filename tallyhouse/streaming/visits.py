@@ -10,7 +10,7 @@ from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.sessionize import activity_spans, number_visits
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout
-from tallyhouse.staging.events import IS_PURCHASE, clean_page_views, distinct_events
+from tallyhouse.staging.events import IS_PURCHASE, clean_page_views
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import LiveTable
 
@@ -23,7 +23,8 @@ def maintain_visits(run: StreamRun) -> DataFrame:
     Spark's session windows need a watermark before they emit a visit, and then cannot reopen it.
     So the stream only drops repeats, and visits are extended and bridged in the table.
     """
-    events = distinct_events(visitor_events(clean_page_views(run.read("web_events"), run.config)))
+    views = clean_page_views(run.read("web_events"), run.config)
+    events = visitor_events(views).dropDuplicates(["event_id"])
     table = run.live_table("visits", ["visitor", "start_ts"], LAYOUT)
     run.process("visits", events, partial(_fold_in, table))
     return run.result(table, like=_spans(events)).selectExpr(

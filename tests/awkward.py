@@ -61,7 +61,7 @@ def awkward_tables(seed):
     def later(start):
         return start + timedelta(hours=pick(HOURS))
 
-    def reference(count):
+    def some_key(count):
         return 1 if chance.random() < 1 / 3 else chance.randint(1, count + 5)
 
     def spoiled(rows):
@@ -77,9 +77,9 @@ def awkward_tables(seed):
         delivered = later(shipped)
         return {
             "order_id": order_id,
-            "user_id": user_id if chance.random() < 0.95 else reference(USERS),
+            "user_id": user_id if chance.random() < 0.95 else some_key(USERS),
             "product_id": product_id,
-            "inventory_item_id": reference(UNITS),
+            "inventory_item_id": some_key(UNITS),
             "status": status,
             "created_at": placed if chance.random() < 0.8 else later(placed),
             "shipped_at": shipped,
@@ -118,7 +118,7 @@ def awkward_tables(seed):
     units = [
         {
             "id": key,
-            "product_id": reference(PRODUCTS),
+            "product_id": some_key(PRODUCTS),
             "created_at": moment(),
             "sold_at": pick([None, moment()]),
             "cost": pick(PRICES),
@@ -130,7 +130,7 @@ def awkward_tables(seed):
 
     headers, lines = [], []
     for order_id in chance.sample(range(-50, ORDERS), ORDERS):
-        user_id, placed, status = reference(USERS), moment(), pick(STATUSES)
+        user_id, placed, status = some_key(USERS), moment(), pick(STATUSES)
         size, look = pick([0, 1, 1, 2, 2, 3, 5]), chance.randint(1, PRODUCTS // 2)
         for _ in range(pick([0, 1, 1, 1, 2])):
             header = {"order_id": order_id, "user_id": user_id, "status": pick([status, "Shipped"])}
@@ -147,14 +147,14 @@ def awkward_tables(seed):
 
     events = []
     for session in range(SESSIONS):
-        user_id = pick([None, reference(USERS), reference(USERS)])
+        user_id = pick([None, some_key(USERS), some_key(USERS)])
         own_id, now, source = f"s{session}" if session else "", moment(), pick(SOURCES)
         for _ in range(chance.randint(1, 12)):
             now += timedelta(seconds=pick(PAUSE_SECONDS))
             events.append(
                 {
                     "user_id": user_id,
-                    "sequence_number": chance.randint(-1, 8),
+                    "sequence_number": pick([*range(-1, 9), 2**32, 2**63 - 1]),
                     "session_id": pick(["crawler", own_id, own_id]),
                     "created_at": now,
                     "ip_address": "192.0.2.1",

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Keeps even these small tables in several partitions, as real ones would be.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, so that any date taken in the session's zone comes out wrong.

@@ -5,14 +5,14 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
-from itertools import accumulate, groupby, permutations
+from itertools import count, permutations
 
 import pytest
 
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.quantiles import Quantile, duration_quantiles, monthly_amount_quantile
-from tallyhouse.operators.ranking import ntiles, positions, rank_descending, running_totals
+from tallyhouse.operators.ranking import ntiles, number_within, positions, rank_descending
 from tallyhouse.operators.sessionize import sessionize
 from tests.support import frame, rows_of, settings
 
@@ -50,20 +50,12 @@ def components(edges):
     return {node: (min(group), len(group)) for node, group in members.items()}
 
 
-def test_running_totals_carry_over_from_slice_to_slice(spark, chance):
-    rows = sorted(
-        (chance.choice([1, 1, 2, 3]), chance.randrange(9), key, chance.randint(-5, 9))
-        for key in range(300)
-    )
-    result = running_totals(
-        frame(spark, "owner, day, id, amount", rows), ["owner"], "day", "id", n="1", sum="amount"
-    )
-    expected = []
-    for _, own in groupby(rows, key=lambda row: row[0]):
-        own = list(own)
-        sums = accumulate(row[3] for row in own)
-        expected += [(row[2], n, total) for n, (row, total) in enumerate(zip(own, sums), 1)]
-    assert tuples(result, "id", "n", "sum") == sorted(expected)
+def test_numbering_carries_on_where_a_group_spans_several_tasks(spark, chance):
+    rows = [(chance.randrange(3), key, chance.choice([1, 1, None, key])) for key in range(300)]
+    result = number_within(frame(spark, "day, id, owner", rows), "owner", ["day", "id"], "n")
+    counters = defaultdict(lambda: count(1))
+    expected = [(key, None if who is None else next(counters[who])) for _, key, who in sorted(rows)]
+    assert tuples(result, "id", "n") == sorted(expected)
 
 
 def test_positions_run_through_all_ranges(spark, chance):
@@ -165,13 +157,13 @@ class TestBaskets:
         holding = Counter(item for items in contents for item in items)
         ranked = defaultdict(list)
         shared = Counter(pair for items in contents for pair in permutations(items, 2))
-        for (item, partner), count in shared.items():
-            ranked[item].append((-count, partner))
+        for (item, partner), times in shared.items():
+            ranked[item].append((-times, partner))
         columns = ("item", "rank", "partner", "shared", "baskets", "partner_baskets")
         assert tuples(baskets.top_partners(3), *columns) == sorted(
-            (item, rank, partner, -count, holding[item], holding[partner])
+            (item, rank, partner, -times, holding[item], holding[partner])
             for item, partners in ranked.items()
-            for rank, (count, partner) in enumerate(sorted(partners)[:3], 1)
+            for rank, (times, partner) in enumerate(sorted(partners)[:3], 1)
         )
 
     def test_clusters(self, baskets, contents):
@@ -180,8 +172,8 @@ class TestBaskets:
         shared = Counter(pair for items in contents for pair in permutations(items, 2))
         links = [
             (a, b)
-            for (a, b), count in shared.items()
-            if count >= 2 and count * len(contents) >= lift * holding[a] * holding[b]
+            for (a, b), times in shared.items()
+            if times >= 2 and times * len(contents) >= lift * holding[a] * holding[b]
         ]
         degrees = Counter(a for a, _ in links)
         expected = sorted((item, *its, degrees[item]) for item, its in components(links).items())

@@ -32,8 +32,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, final_pla
     facts = spark.range(150_000, numPartitions=8).selectExpr(
         f"if(id % 3 = 0, {hot_key}, id) AS key", "xxhash64(id) AS amount"
     )
-    reference = spark.range(1000).selectExpr("id AS key", "id AS rate").dropDuplicates(["key"])
-    joined = lookup(facts, reference, "key").selectExpr("key", "amount ^ rate AS value")
+    rates = spark.range(1000).selectExpr("id AS key", "id AS rate").dropDuplicates(["key"])
+    joined = lookup(facts, rates, "key").selectExpr("key", "amount ^ rate AS value")
     with settings(spark, TOO_LARGE_TO_BROADCAST):
         assert "skew=true" in final_plan(joined.groupBy("key").max("value").groupBy().max())
 
