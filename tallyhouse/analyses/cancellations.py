@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.analyses.metrics import CANCELLATION_RATE
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import (
     capped_count,
@@ -9,7 +10,6 @@ from tallyhouse.functions import (
     literal,
     mean,
     named,
-    percent,
     share_of_total,
     total,
 )
@@ -20,7 +20,6 @@ from tallyhouse.operators.ranking import number_within
 from tallyhouse.operators.reshape import stacked
 
 TOP_MARKETS = 8
-CANCELLATION_RATE = percent("count_if(is_cancelled)", "count(*)")
 
 # The ways in which lines are cut, and each line's value in each.
 CUTS = {

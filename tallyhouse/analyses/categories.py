@@ -15,7 +15,7 @@ from tallyhouse.functions import (
     share_of_total,
     total,
 )
-from tallyhouse.marts.dimensions import with_product
+from tallyhouse.marts.dimensions import PRODUCT_RANGE, with_product
 
 MOMENTUM_CATEGORIES = 10
 MOMENTUM_MONTHS = 11
@@ -23,20 +23,17 @@ MOMENTUM_MONTHS = 11
 # The buying advice, each with the lowest lead over the company's growth, in points, that earns it.
 BUYING_ADVICE = {"Buy deeper": 50, "Hold": 0, "Watch": -50}
 
-# A range is what one buyer is responsible for: a category within a department.
-RANGE = ["category", "department"]
-
 
 def monthly_performance(
     lines: DataFrame, products: DataFrame, config: AnalysisConfig, by_calendar: bool = False
 ) -> DataFrame:
     """Net sales per range and complete month. Comparisons skip gaps, unless `by_calendar`."""
     sales = lines.where(f"is_net_sale AND order_month <= {literal(config.last_complete_month)}")
-    history = f"PARTITION BY {', '.join(RANGE)} ORDER BY {month_number('order_month')}"
+    history = f"PARTITION BY {', '.join(PRODUCT_RANGE)} ORDER BY {month_number('order_month')}"
     revenue = Series("net_revenue", history, by_calendar)
     return (
-        with_product(sales, products, *RANGE)
-        .groupBy(*RANGE, "order_month")
+        with_product(sales, products, *PRODUCT_RANGE)
+        .groupBy(*PRODUCT_RANGE, "order_month")
         .agg(
             *named(
                 order_year="bigint(year(order_month))",
@@ -68,7 +65,7 @@ def growth(performance: DataFrame, config: AnalysisConfig) -> DataFrame:
     then, now = f"revenue_{first}", f"revenue_{last}"
     advice = {name: f"lead >= {points}" for name, points in BUYING_ADVICE.items()}
     return (
-        performance.groupBy(RANGE)
+        performance.groupBy(PRODUCT_RANGE)
         .agg(*named(**revenues, margin=total("gross_margin", where=f"order_year = {last}")))
         .select("*", *named(all_then=f"sum({then}) OVER ()", all_now=f"sum({now}) OVER ()"))
         .where(f"{then} > 0")
@@ -83,7 +80,7 @@ def growth(performance: DataFrame, config: AnalysisConfig) -> DataFrame:
             ),
         )
         .selectExpr(
-            *RANGE,
+            *PRODUCT_RANGE,
             *revenues,
             "double(own) AS growth_pct",
             "double(company) AS company_growth_pct",
@@ -106,17 +103,17 @@ def momentum(
 ) -> DataFrame:
     """Year-on-year growth in the latest months, for the categories that have sold most ever."""
     largest = (
-        performance.groupBy(RANGE)
+        performance.groupBy(PRODUCT_RANGE)
         .agg(*named(lifetime="sum(net_revenue)"))
-        .orderBy(["lifetime", *RANGE], ascending=[False, True, True])
+        .orderBy(["lifetime", *PRODUCT_RANGE], ascending=[False, True, True])
         .limit(categories)
     )
     return (
-        performance.join(largest, RANGE, "semi")
+        performance.join(largest, PRODUCT_RANGE, "semi")
         .where(f"order_month > add_months({literal(config.last_complete_month)}, -{months})")
         .selectExpr(
             "order_month",
-            *RANGE,
+            *PRODUCT_RANGE,
             "net_revenue",
             "net_revenue_same_month_last_year AS same_month_last_year",
             f"{percent_change('net_revenue', 'same_month_last_year')} AS yoy_growth_pct",

@@ -5,10 +5,8 @@ Every report here starts from `lines_by_market`.
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.cancellations import CANCELLATION_RATE
-from tallyhouse.analyses.retention import YEAR_DAYS
-from tallyhouse.analyses.returns import RETURN_RATE
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.analyses.metrics import CANCELLATION_RATE, RETURN_RATE
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig
 from tallyhouse.functions import (
     literal,
     money,

@@ -6,15 +6,7 @@ reported step by step, and only product, cart and purchase are presented as a fu
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import (
-    first_match,
-    literal,
-    mapped,
-    mean,
-    named,
-    percent,
-    share_of_total,
-)
+from tallyhouse.functions import first_match, literal, mapped, mean, named, percent, share_of_total
 from tallyhouse.marts.sessions import PAGE_ORDER, STEP_FLAGS, session_outlines
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import stacked, union_all

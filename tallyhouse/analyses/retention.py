@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig
 from tallyhouse.functions import (
     literal,
     month_from_number,
@@ -15,7 +15,6 @@ from tallyhouse.functions import (
 from tallyhouse.operators.quantiles import duration_quantiles, median
 from tallyhouse.operators.reshape import stacked, union_all
 
-YEAR_DAYS = 365
 TRIANGLE_MONTHS = 12
 ACTIVE_MONTHS = 12
 # The days after a first order during which a reminder is sent.

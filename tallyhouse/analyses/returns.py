@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.retention import YEAR_DAYS, has_elapsed
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.analyses.metrics import RETURN_RATE, totals
+from tallyhouse.analyses.retention import has_elapsed
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig
 from tallyhouse.functions import mean, named, percent, share_of_total, total
 from tallyhouse.marts.dimensions import with_customer, with_product
 from tallyhouse.marts.sales import customer_orders
 from tallyhouse.operators.ranking import rank_descending
 
-# Of the lines that were not cancelled, the percent that came back.
-RETURN_RATE = percent("count_if(is_returned)", "count_if(NOT is_cancelled)")
-
 _PRODUCT = ("product_id", "product_name", "category", "department", "brand", "price_band")
 
 
@@ -22,8 +20,8 @@ def by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
         "items_returned": "count_if(is_returned)",
         "items_cancelled": "count_if(is_cancelled)",
         "return_rate_pct": RETURN_RATE,
-        **_totals("net_revenue", "gross_margin", "revenue_lost_to_return"),
-        **_totals("margin_lost_to_return", "revenue_lost_to_cancellation"),
+        **totals("net_revenue", "gross_margin", "revenue_lost_to_return"),
+        **totals("margin_lost_to_return", "revenue_lost_to_cancellation"),
         "avg_days_to_return": mean("days_delivered_to_return"),
     }
     sold = lines.groupBy("product_id").agg(*named(**measures))
@@ -38,8 +36,8 @@ def by_category(product_returns: DataFrame) -> DataFrame:
             items_shipped="sum(items_shipped)",
             items_returned="sum(items_returned)",
             return_rate_pct=percent("sum(items_returned)", "sum(items_shipped)"),
-            **_totals("net_revenue", "gross_margin"),
-            **_totals("margin_lost_to_return", "revenue_lost_to_cancellation"),
+            **totals("net_revenue", "gross_margin"),
+            **totals("margin_lost_to_return", "revenue_lost_to_cancellation"),
             pct_of_margin_lost=percent(lost, f"sum(gross_margin) + {lost}"),
             pct_of_all_return_losses=share_of_total(lost),
             leakage_rank=f"bigint(rank() OVER (ORDER BY {lost} DESC))",
@@ -56,7 +54,7 @@ def by_brand(lines: DataFrame, products: DataFrame) -> DataFrame:
             *named(
                 items_shipped="count(*)",
                 items_returned="count_if(is_returned)",
-                **_totals("gross_revenue", "revenue_lost_to_return", "margin_lost_to_return"),
+                **totals("gross_revenue", "revenue_lost_to_return", "margin_lost_to_return"),
                 return_rate_pct=RETURN_RATE,
             )
         )
@@ -123,7 +121,3 @@ def by_delivery_speed(lines: DataFrame, users: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"return_rate_pct - {region_rate} AS points_vs_region")
     )
-
-
-def _totals(*amounts: str) -> dict[str, str]:
-    return {amount: total(amount) for amount in amounts}

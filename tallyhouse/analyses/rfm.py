@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analyses.metrics import KEPT_ORDERS
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import (
     first_match,
@@ -117,7 +118,7 @@ def _buyers(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
                 first_order_date="min(order_date) FILTER (WHERE is_net_sale)",
                 last_order_date=last_order,
                 recency_days=f"bigint(datediff({literal(config.as_of)}, {last_order}))",
-                frequency_orders="count(DISTINCT if(is_net_sale, order_id, NULL))",
+                frequency_orders=KEPT_ORDERS,
                 monetary_value=total("net_revenue"),
                 gross_margin=total("gross_margin"),
                 items_cancelled="count_if(is_cancelled)",

@@ -1,7 +1,12 @@
 -- Builds on: stg_order_items
 WITH days AS (
     SELECT day::DATE AS date_key, left(dayname(day), 3) AS day_name,
-        ['Winter', 'Spring', 'Summer', 'Autumn'][1 + month(day) % 12 // 3] AS retail_season,
+        CASE
+            WHEN month(day) BETWEEN 3 AND 5 THEN 'Spring'
+            WHEN month(day) BETWEEN 6 AND 8 THEN 'Summer'
+            WHEN month(day) BETWEEN 9 AND 11 THEN 'Autumn'
+            ELSE 'Winter'
+        END AS retail_season,
         isodow(day) > 5 AS is_weekend, strftime(day, '%m-%d') >= '11-20' AS is_peak_trading,
         count(DISTINCT order_id) FILTER (is_net_sale) AS orders,
         count(*) FILTER (is_net_sale) AS items_sold,

@@ -22,12 +22,16 @@ WITH buyers AS (
     FROM buyers
 )
 SELECT fifths.*, rfm_segment, priority::BIGINT AS campaign_priority
-FROM fifths
--- The segments in the order in which they are tried, with the cells that each one takes.
-JOIN (VALUES
-    (1, '[45][45][45]', 'Champions', 2), (2, '[345][345][345]', 'Loyal', 4),
-    (3, '[45][12].', 'Promising newcomers', 5), (4, '[12][45][45]', 'Cannot lose them', 1),
-    (5, '[12][345].', 'At risk', 3), (6, '3..', 'Needs attention', 6),
-    (7, '[12].[345]', 'Hibernating', 7), (8, '...', 'Lost', 8)
-) AS segments (tried, cells, rfm_segment, priority) ON regexp_full_match(rfm_cell, cells)
+-- The segments in the order in which they are tried, each with its priority and its rule.
+FROM fifths, LATERAL (VALUES
+    (1, 'Champions', 2, least(r_score, f_score, m_score) >= 4),
+    (2, 'Loyal', 4, least(r_score, f_score, m_score) >= 3),
+    (3, 'Promising newcomers', 5, r_score >= 4 AND f_score <= 2),
+    (4, 'Cannot lose them', 1, r_score <= 2 AND least(f_score, m_score) >= 4),
+    (5, 'At risk', 3, r_score <= 2 AND f_score >= 3),
+    (6, 'Needs attention', 6, r_score = 3),
+    (7, 'Hibernating', 7, r_score <= 2 AND m_score >= 3),
+    (8, 'Lost', 8, true)
+) AS segments (tried, rfm_segment, priority, fits)
+WHERE fits
 QUALIFY tried = min(tried) OVER (PARTITION BY user_id)

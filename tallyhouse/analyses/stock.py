@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.categories import RANGE
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig
 from tallyhouse.functions import (
     capped_count,
     first_match,
@@ -15,7 +14,7 @@ from tallyhouse.functions import (
     share_of_total,
     total,
 )
-from tallyhouse.marts.dimensions import with_center_name, with_product
+from tallyhouse.marts.dimensions import PRODUCT_RANGE, with_center_name, with_product
 from tallyhouse.marts.inventory import DEAD_STOCK, OVERSTOCKED, STOCK_LINE
 from tallyhouse.operators.ranking import largest_first
 from tallyhouse.sources.scratch import checkpoint
@@ -71,7 +70,7 @@ def stock_by_category(position: DataFrame) -> DataFrame:
     """The stock position per category and department, with the years that it would last."""
     is_dead = f"stock_status = '{DEAD_STOCK}'"
     yearly_demand = f"{DEMAND_PERIODS_PER_YEAR} * sum(units_sold_90d)"
-    return position.groupBy(RANGE).agg(
+    return position.groupBy(PRODUCT_RANGE).agg(
         *named(
             units_on_hand="sum(units_on_hand)",
             stock_at_cost=total("stock_value_at_cost"),
@@ -144,7 +143,7 @@ def cash_concentration(position: DataFrame) -> DataFrame:
 def stock_ageing(units: DataFrame, products: DataFrame) -> DataFrame:
     """Stock on hand by whole years held and price band, for setting markdowns by rule."""
     on_hand = with_product(units.where("is_on_hand"), products, "price_band", "retail_price")
-    years = capped_count("days_in_stock div 365", OLDEST_AGE_BAND)
+    years = capped_count(f"days_in_stock div {YEAR_DAYS}", OLDEST_AGE_BAND)
     return on_hand.groupBy(*named(years_in_stock=years), "price_band").agg(
         *named(
             units_on_hand="count(*)",
@@ -170,15 +169,15 @@ def stock_against_growth(
     sales_share = f"share_{config.last_complete_year}_pct"
     old_units = units.where(f"is_on_hand AND days_in_stock > {OLD_STOCK_DAYS}")
     old_stock = (
-        with_product(old_units, products, *RANGE)
-        .groupBy(RANGE)
+        with_product(old_units, products, *PRODUCT_RANGE)
+        .groupBy(PRODUCT_RANGE)
         .agg(*named(old_stock="sum(unit_cost)"))
     )
     return (
-        by_category.join(growth, RANGE, "left")
-        .join(old_stock, RANGE, "left")
+        by_category.join(growth, PRODUCT_RANGE, "left")
+        .join(old_stock, PRODUCT_RANGE, "left")
         .selectExpr(
-            *RANGE,
+            *PRODUCT_RANGE,
             "stock_at_cost",
             f"{money('coalesce(old_stock, 0)')} AS old_stock_at_cost",
             "bigint(rank() OVER (ORDER BY stock_at_cost DESC)) AS stock_rank",

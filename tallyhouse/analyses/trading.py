@@ -1,9 +1,10 @@
 """How trade is going: the weekly review, and the quarterly views and scorecard built on it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.analyses.metrics import KEPT_ORDERS, LOSSES, TRADE_MEASURES, totals
 from tallyhouse.config import RECENT_WEEKS, AnalysisConfig
 from tallyhouse.functions import (
     Series,
@@ -23,18 +24,8 @@ BOARD_QUARTERS = 12
 # A weekly rate is an exception if it is this many standard errors from the year before it.
 EXCEPTION_SIGMAS = 3
 
-LOSSES = ("revenue_lost_to_cancellation", "revenue_lost_to_return")
 REVENUE_BY_CUSTOMER_TYPE = ("revenue_from_new_customers", "revenue_from_returning_customers")
 
-# The measures of a set of lines that can simply be added up from those of its parts.
-TRADE_MEASURES = {
-    "items_ordered": "count(*)",
-    "items_sold": "count_if(is_net_sale)",
-    "items_cancelled": "count_if(is_cancelled)",
-    "items_returned": "count_if(is_returned)",
-    **{amount: total(amount) for amount in ("net_revenue", "gross_margin", *LOSSES)},
-}
-
 
 def weekly_review(lines: DataFrame, config: AnalysisConfig, by_calendar: bool = False) -> DataFrame:
     """One row per complete week with trade. Comparisons skip empty weeks, unless `by_calendar`."""
@@ -48,7 +39,7 @@ def weekly_review(lines: DataFrame, config: AnalysisConfig, by_calendar: bool =
             **TRADE_MEASURES,
             revenue_from_new_customers=total("net_revenue", where=is_new),
             revenue_from_returning_customers=total("net_revenue", where=is_returning),
-            orders="count(DISTINCT if(is_net_sale, order_id, NULL))",
+            orders=KEPT_ORDERS,
             active_customers="count(DISTINCT if(is_net_sale, user_id, NULL))",
             new_customers=f"count(DISTINCT if(is_net_sale AND {is_new}, user_id, NULL))",
         )
@@ -88,7 +79,6 @@ def one_page_review(weeks: DataFrame) -> DataFrame:
 
 def quarterly_review(weeks: DataFrame, quarters: int = BOARD_QUARTERS) -> DataFrame:
     """The weekly review rolled up to the latest quarters. A week belongs where it starts."""
-    amounts = ("net_revenue", "gross_margin", *REVENUE_BY_CUSTOMER_TYPE, *LOSSES)
     rates = ("pct_revenue_from_new_customers", "return_rate_pct", "cancellation_rate_pct")
     previous = "lag(net_revenue) OVER (ORDER BY quarter_start)"
     return (
@@ -96,7 +86,7 @@ def quarterly_review(weeks: DataFrame, quarters: int = BOARD_QUARTERS) -> DataFr
             weeks,
             orders="sum(orders)",
             new_customers="sum(new_customers)",
-            **{amount: total(amount) for amount in amounts},
+            **totals("net_revenue", "gross_margin", *REVENUE_BY_CUSTOMER_TYPE, *LOSSES),
             **{f"avg_{rate}": f"avg({rate})" for rate in rates},
         )
         .selectExpr(
@@ -120,12 +110,8 @@ def quarterly_review(weeks: DataFrame, quarters: int = BOARD_QUARTERS) -> DataFr
 
 def new_vs_returning(weeks: DataFrame) -> DataFrame:
     """Revenue from first orders against that from later ones, for every quarter."""
-    new, returning = REVENUE_BY_CUSTOMER_TYPE
-    return _by_quarter(
-        weeks,
-        **{new: total(new), returning: total(returning)},
-        returning_share_pct=percent(f"sum({returning})", "sum(net_revenue)"),
-    )
+    share = percent("sum(revenue_from_returning_customers)", "sum(net_revenue)")
+    return _by_quarter(weeks, **totals(*REVENUE_BY_CUSTOMER_TYPE), returning_share_pct=share)
 
 
 def scorecard(weeks: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -147,9 +133,8 @@ def scorecard(weeks: DataFrame, config: AnalysisConfig) -> DataFrame:
     current, previous = tiles("is_recent"), tiles("NOT is_recent")
     both = {name: f"array(double({current[name]}), double({previous[name]}))" for name in current}
     rows = ((literal(name), f"{name}[0]", f"{name}[1]") for name in both)
-    since = config.recent_weeks_start - timedelta(weeks=RECENT_WEEKS)
     return (
-        weeks.where(f"week_start >= {literal(since)}")
+        weeks.where(f"week_start >= {literal(_scorecard_start(config))}")
         .agg(*named(**both))
         .selectExpr(stacked(["metric", "current_value", "previous_value"], rows))
         .selectExpr(
@@ -160,10 +145,15 @@ def scorecard(weeks: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
+def scorecard_months(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Only the months that the scorecard needs, so that a stored fact's others are not read."""
+    return lines.where(f"order_month >= {literal(_scorecard_start(config).replace(day=1))}")
+
+
 def daily_trade(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of the calendar, quiet ones too, against the same weekday 52 weeks before."""
     measures = {
-        "orders": "count(DISTINCT if(is_net_sale, order_id, NULL))",
+        "orders": KEPT_ORDERS,
         **{name: TRADE_MEASURES[name] for name in ("items_sold", "net_revenue", "gross_margin")},
     }
     days = lines.groupBy(*named(date_key="order_date")).agg(*named(**measures))
@@ -215,6 +205,10 @@ def loss_exceptions(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
+def _scorecard_start(config: AnalysisConfig) -> date:
+    return config.recent_weeks_start - timedelta(weeks=RECENT_WEEKS)
+
+
 def _in_complete_weeks(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     period = f"{literal(config.calendar_start)} AND {literal(config.last_complete_week_end)}"
     lines = lines.where(f"order_date BETWEEN {period}")

@@ -24,8 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:36}{job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:36}{job.__doc__.splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _run_job(args: argparse.Namespace) -> None:

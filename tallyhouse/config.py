@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
 RECENT_WEEKS = 12
+YEAR_DAYS = 365
 
 
 def months_after(day: date, months: int) -> date:

@@ -7,7 +7,6 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import checks
 from tallyhouse.quality.marts import check_marts, summarise_marts
 from tallyhouse.quality.profile import profile
-from tallyhouse.quality.schema import verify_schemas
 from tallyhouse.quality.ship_timing import ship_timing
 
 _TESTED_TABLES = (
@@ -20,8 +19,8 @@ _TESTED_TABLES = (
 
 
 def raw_schema_verify(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """List the raw tables' stored columns, and whether each is what the jobs expect."""
-    return verify_schemas(spark, Warehouse(spark, folder, **options).raw)
+    """List the columns in the export's files, and whether each is what the jobs expect."""
+    return Warehouse(spark, folder, **options).export_schemas
 
 
 def raw_profile(spark: SparkSession, folder: str, **options) -> DataFrame:

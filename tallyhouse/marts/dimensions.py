@@ -29,6 +29,9 @@ PEAK_TRADING_START = (11, 20)
 PRICE_BANDS = {"1. Under $25": 25, "2. $25-$50": 50, "3. $50-$100": 100, "4. $100-$250": 250}
 TOP_PRICE_BAND = "5. $250+"
 
+# A range is what one buyer is responsible for: a category within a department.
+PRODUCT_RANGE = ["category", "department"]
+
 
 def date_dimension(spark: SparkSession, config: AnalysisConfig) -> DataFrame:
     """One row per day from the start of trade to the analysis date."""

@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from tallyhouse.staging.settings import CHANNELS
 from tallyhouse.staging.users import REGIONS
 
 REGULARISATION = 1e-3
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 SCORE_BINS = 10_000
 TYPICAL_AGE = 40
 
@@ -47,7 +47,9 @@ def fit_probability(examples: DataFrame, outcome: str, features: Sequence[str])
         array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features"),
         *named(label=f"double({outcome})"),
     )
-    model = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(training)
+    # With so few features, this solver needs a handful of passes where a gradient one needs dozens.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE)
+    model = learner.fit(training)
     terms = (f"{weight}D * {value}" for weight, value in zip(model.coefficients, values))
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
 

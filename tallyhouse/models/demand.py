@@ -8,8 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.categories import RANGE
 from tallyhouse.functions import literal, month_from_number, month_number, named, ratio
+from tallyhouse.marts.dimensions import PRODUCT_RANGE
 from tallyhouse.operators.stretches import each_month, to_stretches
 
 SEASON_MONTHS = 6
@@ -20,7 +20,7 @@ GROWTH_PRIOR_UNITS = 500
 GROWTH_DAMPING = 0.7
 MAX_YEARLY_GROWTH = 2
 
-_SERIES = f"PARTITION BY {', '.join(RANGE)}"
+_SERIES = f"PARTITION BY {', '.join(PRODUCT_RANGE)}"
 _LAST_YEAR = "ahead BETWEEN -11 AND 0"
 _YEAR_BEFORE = "ahead BETWEEN -23 AND -12"
 
@@ -38,7 +38,7 @@ def forecast_demand(
         _with_level(_with_growth(_with_season(units)))
         .where("ahead > 0")
         .selectExpr(
-            *RANGE,
+            *PRODUCT_RANGE,
             f"{month_from_number('month')} AS forecast_month",
             "units AS actual_units",
             "baseline_units",
@@ -65,13 +65,12 @@ def _monthly_units(performance: DataFrame, origin: str, months: int) -> DataFram
     `ahead` counts months from the origin. The model only ever looks at `known_units`.
     """
     sales = performance.selectExpr(
-        *RANGE, "items_sold", f"{month_number('order_month')} AS first_month"
-    )
-    stretches = to_stretches(
-        sales, key=", ".join(RANGE), until=f"{origin} + {months}", started="min(first_month)"
+        *PRODUCT_RANGE, "items_sold", f"{month_number('order_month')} AS first_month"
     )
+    key, end = ", ".join(PRODUCT_RANGE), f"{origin} + {months}"
+    stretches = to_stretches(sales, key, until=end, started="min(first_month)")
     return each_month(stretches.where(f"started <= {origin}")).selectExpr(
-        *RANGE,
+        *PRODUCT_RANGE,
         "month",
         f"month - {origin} AS ahead",
         "if(month = first_month, items_sold, 0) AS units",

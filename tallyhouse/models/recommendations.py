@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analyses.baskets import basket_lines
-from tallyhouse.analyses.categories import RANGE
 from tallyhouse.functions import named, ratio
-from tallyhouse.marts.dimensions import with_product
+from tallyhouse.marts.dimensions import PRODUCT_RANGE, with_product
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows, positions
 from tallyhouse.operators.reshape import union_all
@@ -132,7 +131,7 @@ def _wardrobes(kept: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _weighted_by_fit(rules: DataFrame, products: DataFrame) -> DataFrame:
     """Each rule's `strength` in points: its affinity times the fit of the two products' ranges."""
-    ranges = products.selectExpr("product_id", f"struct({', '.join(RANGE)}) AS to_range")
+    ranges = products.selectExpr("product_id", f"struct({', '.join(PRODUCT_RANGE)}) AS to_range")
     rules = lookup(rules, ranges, "product_id")
     rules = checkpoint(lookup(rules, ranges.toDF("owned_id", "from_range"), "owned_id"))
     flow = f"sum(CAST(affinity * {_POINTS} AS DECIMAL(10)))"

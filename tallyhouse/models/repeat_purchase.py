@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.retention import YEAR_DAYS, has_elapsed
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.analyses.retention import has_elapsed
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig
 from tallyhouse.functions import literal, named
 from tallyhouse.models.classification import (
     SIGNUP_ATTRIBUTES,

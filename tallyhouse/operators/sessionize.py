@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import is_in, named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import positions
-from tallyhouse.operators.skew import HOT_ROWS, hot_keys
+from tallyhouse.operators.skew import hot_keys
+
+HOT_ROWS = 50_000
 
 _IN_TIME_ORDER = "PARTITION BY visitor ORDER BY start_ts, end_ts"
 

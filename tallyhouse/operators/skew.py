@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-HOT_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
 

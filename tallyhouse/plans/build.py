@@ -20,6 +20,7 @@ DATA_LAYERS = ("raw", "staging", "marts")
 
 # A table only reads those of earlier steps, so the tables of one step are written side by side.
 STEPS = (
+    ("export_schemas",),
     (*LAYERS["raw"], *LAYERS["settings"], "dim_date"),
     ("data_quality_report", *(name for name in LAYERS["staging"] if name != "stg_order_items")),
     ("stg_order_items", "dim_products", "dim_distribution_centers", "fact_sessions"),

@@ -24,6 +24,7 @@ from tallyhouse.config import AnalysisConfig
 from tallyhouse.marts import customers, dimensions, inventory, sales, sessions
 from tallyhouse.quality import checks
 from tallyhouse.quality.marts import check_marts
+from tallyhouse.quality.schema import verify_schemas
 from tallyhouse.sources import export, files
 from tallyhouse.sources.reports import export_csv
 from tallyhouse.sources.scratch import scratch_folder
@@ -51,7 +52,7 @@ LAYERS = {
         "fact_inventory_snapshot",
     ),
     "settings": ("analysis_config", "stg_channel_map"),
-    "audit": ("data_quality_report", "marts_tests"),
+    "audit": ("export_schemas", "data_quality_report", "marts_tests"),
 }
 TABLES = {name: layer for layer, names in LAYERS.items() for name in names}
 LAYOUTS = {
@@ -196,6 +197,10 @@ class Warehouse:
     def web_events(self) -> DataFrame:
         return export.read_table(self.spark, self.folder, "web_events")
 
+    @_table
+    def export_schemas(self) -> DataFrame:
+        return verify_schemas(self.spark, self.raw)
+
     @_table
     def data_quality_report(self) -> DataFrame:
         return checks.quality_report(self.raw, self.config)

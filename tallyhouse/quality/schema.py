@@ -5,12 +5,14 @@ the only place where a renamed or dropped column shows.
 """
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from tallyhouse.operators.reshape import constant_table
-from tallyhouse.sources import files
 from tallyhouse.sources.export import SCHEMAS, RawTables
+from tallyhouse.sources.files import stored_fields
 
 log = logging.getLogger(__name__)
 
@@ -27,19 +29,19 @@ _LISTING_COLUMNS = (
 
 def verify_schemas(spark: SparkSession, raw: RawTables) -> DataFrame:
     """One row per stored column, from file footers. Warns of declared columns that are missing."""
-    rows = []
-    for table, frame in raw.items():
-        file = min(frame.inputFiles(), default=None)
-        stored = dict(spark.read.parquet(files.from_uri(file)).dtypes) if file else {}
-        required = files.required_parquet_columns(spark, file) if file else set()
-        declared = SCHEMAS[table]
-        if missing := [column for column in declared if column not in stored]:
-            log.warning("%s lacks declared columns: %s", table, ", ".join(missing))
-
-        summary = ", ".join(f"{name}:{kind}" for name, kind in stored.items())
-        rows += [
-            (table, position, name, kind, name not in required, declared.get(name) == kind, summary)
-            for position, (name, kind) in enumerate(stored.items(), start=1)
-        ]
+    rows = [row for table, frame in raw.items() for row in _describe(table, stored_fields(frame))]
     listing = constant_table(spark, _LISTING_COLUMNS, rows)
     return listing.withColumn("ordinal_position", listing.ordinal_position.cast("bigint"))
+
+
+def _describe(table: str, fields: list[StructField]) -> Iterator[tuple]:
+    declared = SCHEMAS[table]
+    stored = {field.name: field.dataType.simpleString() for field in fields}
+    if missing := [column for column in declared if column not in stored]:
+        log.warning("%s lacks declared columns: %s", table, ", ".join(missing))
+
+    summary = ", ".join(f"{name}:{kind}" for name, kind in stored.items())
+    for position, field in enumerate(fields, start=1):
+        kind = stored[field.name]
+        is_declared = declared.get(field.name) == kind
+        yield table, position, field.name, kind, field.nullable, is_declared, summary

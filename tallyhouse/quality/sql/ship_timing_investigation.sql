@@ -4,8 +4,10 @@ WITH tagged AS (
         unnest(['overall', 'magnitude', 'status', 'year', 'warehouse']) AS section,
         unnest([
             'all',
-            ['valid', 'hour', 'day', 'week', 'longer'][
-                1 + (lag < 0)::INT + (lag < -1)::INT + (lag < -24)::INT + (lag < -168)::INT],
+            CASE
+                WHEN lag >= 0 THEN 'valid' WHEN lag >= -1 THEN 'hour' WHEN lag >= -24 THEN 'day'
+                WHEN lag >= -168 THEN 'week' ELSE 'longer'
+            END,
             status,
             year(created_at AT TIME ZONE 'UTC')::VARCHAR,
             coalesce(distribution_center_name, 'unknown')

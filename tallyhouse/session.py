@@ -30,4 +30,10 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+    # Adaptive execution cannot merge a stream's partitions, and 200 are too many for one machine.
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

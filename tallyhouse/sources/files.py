@@ -6,21 +6,16 @@ They go through Hadoop, so they work on every file system that the cluster can r
 import posixpath
 from contextlib import closing
 from datetime import datetime, timezone
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 
 def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
-def from_uri(uri: str) -> str:
-    """The path of a file that Spark reported in URI form, as `inputFiles` does."""
-    return unquote(uri)
-
-
 def fresh_name() -> str:
     """A name that no other run uses, and that sorts by the time it was made."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
@@ -87,15 +82,22 @@ class RunFolder(Folder):
             self._handed_out.remove(subfolder)
 
 
-def required_parquet_columns(spark: SparkSession, file_uri: str) -> set[str]:
-    """The columns that a Parquet file declares non-null. Spark's reader hides this."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
-    parquet = jvm.org.apache.parquet.hadoop
+def stored_fields(table: DataFrame) -> list[StructField]:
+    """The columns in the footer of the first Parquet file that a DataFrame reads.
+
+    Spark's reader calls every column nullable, so that is taken from the footer itself.
+    """
+    spark, file_uris = table.sparkSession, table._jdf.inputFiles()
+    if not file_uris:
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file_uris[0]))
+    parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(path, _hadoop_settings(spark))
     with closing(parquet.ParquetFileReader.open(file)) as reader:
-        fields = reader.getFileMetaData().getSchema().getFields()
-        return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
+        footer = reader.getFileMetaData().getSchema().getFields()
+        required = {each.getName() for each in footer if each.getRepetition().name() == "REQUIRED"}
+    fields = spark.read.parquet(path.toString()).schema
+    return [StructField(each.name, each.dataType, each.name not in required) for each in fields]
 
 
 def _hadoop_settings(spark: SparkSession):

@@ -5,10 +5,15 @@ from pyspark.sql import DataFrame
 from tallyhouse.marts.sessions import ARRIVAL_DETAILS, FACT_COLUMNS, FACT_LAYOUT, session_outlines
 from tallyhouse.staging.events import IS_PURCHASE, clean_page_views
 from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.sinks import LiveTable
 
 _NOT_IN_SESSIONS = ("uri", "postal_code", "event_date", "event_month", "channel_is_paid")
 
 
+def session_table(run: StreamRun) -> LiveTable:
+    return run.live_table("fact_sessions", ["session_id"], FACT_LAYOUT)
+
+
 def maintain_sessions(run: StreamRun) -> DataFrame:
     """Upsert every session that a batch changes, and return the stored fact.
 
@@ -23,6 +28,6 @@ def maintain_sessions(run: StreamRun) -> DataFrame:
         event_count="count(*)",
         items_purchased=f"count_if({IS_PURCHASE})",
     ).selectExpr(*FACT_COLUMNS)
-    table = run.live_table("fact_sessions", ["session_id"], FACT_LAYOUT)
+    table = session_table(run)
     run.process("sessions", sessions, table.apply)
     return run.result(table, sessions)

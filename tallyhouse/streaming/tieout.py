@@ -9,8 +9,12 @@ from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import IS_PURCHASE
 from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.sinks import LiveTable
 
-LAYOUT = Layout("activity_month", month_start("activity_date"), ("activity_date", "user_id"))
+
+def mismatch_table(run: StreamRun) -> LiveTable:
+    layout = Layout("activity_month", month_start("activity_date"), ("activity_date", "user_id"))
+    return run.live_table("open_purchase_mismatches", ["user_id", "activity_date"], layout)
 
 
 def maintain_mismatches(run: StreamRun) -> DataFrame:
@@ -28,14 +32,13 @@ def maintain_mismatches(run: StreamRun) -> DataFrame:
             .selectExpr("*", f"{is_event} AS is_event")
         )
 
-    key = ["user_id", "activity_date"]
+    table = mismatch_table(run)
     purchases = side(run.read("web_events").where(IS_PURCHASE), is_event=True)
     balances = (
         purchases.union(side(run.read("order_items"), is_event=False))
-        .groupBy(key)
+        .groupBy(*table.keys)
         .agg(*named(purchase_events="count_if(is_event)", order_lines="count_if(NOT is_event)"))
         .selectExpr("*", "purchase_events - order_lines AS difference")
     )
-    table = run.live_table("open_purchase_mismatches", key, LAYOUT)
     run.process("purchase_tieout", balances, partial(table.apply, delete_when="difference = 0"))
     return run.result(table, balances)

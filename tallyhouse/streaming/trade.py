@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.trading import LOSSES, TRADE_MEASURES
+from tallyhouse.analyses.metrics import LOSSES, TRADE_MEASURES
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, named, utc_date, week_start
 from tallyhouse.marts.sales import with_losses

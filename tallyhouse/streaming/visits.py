@@ -14,7 +14,10 @@ from tallyhouse.staging.events import IS_PURCHASE, clean_page_views
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import LiveTable
 
-LAYOUT = Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor"))
+
+def visit_table(run: StreamRun) -> LiveTable:
+    layout = Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor"))
+    return run.live_table("visits", ["visitor", "start_ts"], layout)
 
 
 def maintain_visits(run: StreamRun) -> DataFrame:
@@ -25,7 +28,7 @@ def maintain_visits(run: StreamRun) -> DataFrame:
     """
     views = clean_page_views(run.read("web_events"), run.config)
     events = visitor_events(views).dropDuplicates(["event_id"])
-    table = run.live_table("visits", ["visitor", "start_ts"], LAYOUT)
+    table = visit_table(run)
     run.process("visits", events, partial(_fold_in, table))
     return run.result(table, like=_spans(events)).selectExpr(
         "visitor",

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plain_sql import statement
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 # The statements that are not named after their job.
 STATEMENT_OF = {
@@ -40,3 +40,27 @@ def test_job_matches_plain_sql(spark, request, name, export):
     expected = run_sql(folder, statement(STATEMENT_OF.get(name, name)))
     assert expected
     assert_same_rows(rows_of(all_jobs()[name](spark, folder)), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dim_customers_current",
+        "rfm_segments",
+        "trapped_cash_concentration",
+        "cancellation_items",
+        "products_bought_together",
+        "stream_fact_sessions",
+    ],
+)
+def test_results_do_not_depend_on_the_session_settings(spark, awkward_export, name):
+    unusual = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    with settings(spark, unusual):
+        result = rows_of(all_jobs()[name](spark, awkward_export))
+    assert_same_rows(result, run_sql(awkward_export, statement(STATEMENT_OF.get(name, name))))

@@ -14,6 +14,7 @@ from tallyhouse import Warehouse
 from tallyhouse.jobs import customers, marketing, merchandising, operations
 from tallyhouse.models import recommendations
 from tallyhouse.models.cancellation_risk import score_orders
+from tallyhouse.models.classification import fit_probability
 from tallyhouse.models.demand import forecast_demand
 from tallyhouse.models.repeat_purchase import score_buyers
 from tallyhouse.plain_sql import statement
@@ -36,6 +37,22 @@ def net_sales(folder):
     return [line for line in run_sql(folder, statement("stg_order_items")) if line["is_net_sale"]]
 
 
+@pytest.mark.parametrize(
+    ("examples", "expected"),
+    [
+        ([(1, False), (2, False)], [0.25, 0.25]),
+        ([(1, False), (1, True)], [0.5, 0.5]),
+        ([(1, False), (9, True)], [0, 1]),
+    ],
+    ids=["one outcome", "nothing to learn from", "separable"],
+)
+def test_a_fit_copes_with_degenerate_examples(spark, examples, expected):
+    rows = frame(spark, "size, happened", examples)
+    probability = fit_probability(rows, "happened", ["size", "2 * size", "NULL"])
+    chances = [chance for (chance,) in rows.orderBy("size").selectExpr(probability).collect()]
+    assert chances == pytest.approx(expected, abs=0.01)
+
+
 class TestCancellationRisk:
     def test_later_orders_are_ranked_and_calibrated(self, spark, large_export, tmp_path):
         job = operations.cancellation_risk_model
