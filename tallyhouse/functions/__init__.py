@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import (
     whole_units_between,
 )
 from tallyhouse.functions.expressions import first_match, is_in, literal, mapped, named
+from tallyhouse.functions.ids import id_bit, id_block, id_place
 from tallyhouse.functions.measures import (
     Series,
     magnitude,
@@ -33,6 +34,9 @@ __all__ = [
     "capped_count",
     "clean_label",
     "first_match",
+    "id_bit",
+    "id_block",
+    "id_place",
     "is_in",
     "literal",
     "magnitude",

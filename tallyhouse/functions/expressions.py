@@ -30,7 +30,8 @@ def literal(value: Value) -> str:
 
 
 def is_in(column: str, values: Iterable[Value]) -> str:
-    return f"{column} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def first_match(rules: Mapping[Value, str], otherwise: Value = None) -> str:

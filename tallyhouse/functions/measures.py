@@ -1,7 +1,7 @@
 """Arithmetic that every report does the same way.
 
-Money stays decimal, so a total does not depend on how rows are partitioned. Ratios are taken
-from exact totals, are not rounded, and are null when the divisor is zero.
+Money is never a floating-point number, so a total does not depend on how rows are partitioned.
+Ratios are taken from exact totals, are not rounded, and are null when the divisor is zero.
 """
 
 from dataclasses import dataclass
@@ -15,9 +15,14 @@ def money(amount: str) -> str:
 
 
 def total(amount: str, where: str | None = None) -> str:
-    """Sum of money over a group, or its rows that meet `where`. Nulls and no rows give 0."""
-    counted = amount if where is None else f"if({where}, {amount}, NULL)"
-    return money(f"coalesce(sum({counted}), 0)")
+    """Sum of money over a group, or its rows that meet `where`. Nulls and no rows give 0.
+
+    Whole cents are added up. Any total that money can hold fits in 64 bits that way, while Spark's
+    decimal sum would widen to big-number arithmetic and take over twice as long.
+    """
+    cents = f"bigint(({amount}) * 100)"
+    counted = cents if where is None else f"if({where}, {cents}, NULL)"
+    return money(f"coalesce(sum({counted}), 0) * 0.01")
 
 
 def ratio(numerator: str, denominator: str) -> str:

@@ -6,7 +6,16 @@ the shuffle, so a session that never ends costs no more than its share of the sc
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import first_match, month_start, named, utc_date, whole_units_between
+from tallyhouse.functions import (
+    first_match,
+    id_bit,
+    id_block,
+    id_place,
+    month_start,
+    named,
+    utc_date,
+    whole_units_between,
+)
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import FUNNEL_STEPS, IS_PURCHASE
 from tallyhouse.staging.settings import is_paid
@@ -71,11 +80,14 @@ def counted_sessions(page_views: DataFrame, *arrival_details: str) -> DataFrame:
     return _sessions(_parts(page_views, arrival_details), arrival_details, _OVER_PARTS | counts)
 
 
-def session_outlines(page_views: DataFrame, *arrival_details: str, **extra: str) -> DataFrame:
-    """`counted_sessions` without the counts, in one shuffle. Also works on a stream.
+def join_fragments(fragments: DataFrame) -> DataFrame:
+    """Whole sessions, from the `counted_sessions` of several batches that share no page view."""
+    counts = {count: f"sum({count})" for count in ("event_count", "items_purchased")}
+    return _sessions(fragments, ARRIVAL_DETAILS, _OVER_PARTS | counts)
 
-    `extra` adds aggregates of the caller's own.
-    """
+
+def session_outlines(page_views: DataFrame, *arrival_details: str, **extra: str) -> DataFrame:
+    """`counted_sessions` without the counts, in one shuffle, and with any `extra` aggregates."""
     return _sessions(page_views, arrival_details, _OVER_EVENTS | extra)
 
 
@@ -85,10 +97,9 @@ def _parts(page_views: DataFrame, arrival_details: tuple[str, ...]) -> DataFrame
     Every view sets the bit of its id, and a copy sets the same bit again. So distinct views can be
     counted without shuffling single views to drop the copies.
     """
-    place = "int(event_id & 63)"
-    bit = f"shiftleft(1L, {place})"
+    place, bit = id_place("event_id"), id_bit("event_id")
     # A part's sequence numbers share their upper half, so its page order fits in one number.
-    blocks = named(id_block="shiftright(event_id, 6)", upper="shiftright(sequence_number, 32)")
+    blocks = named(block=id_block("event_id"), upper="shiftright(sequence_number, 32)")
     page_order = f"shiftleft(coalesce(sequence_number, 0) & {2**32 - 1}, 6) + {place}"
     return page_views.groupBy("session_id", "channel", *arrival_details, *blocks).agg(
         *named(
@@ -104,6 +115,7 @@ def _parts(page_views: DataFrame, arrival_details: tuple[str, ...]) -> DataFrame
 def _sessions(
     views: DataFrame, arrival_details: tuple[str, ...], aggregates: dict[str, str]
 ) -> DataFrame:
+    """Each session keeps its `steps` and its first view's place, so it can be a part in turn."""
     from_first = ("channel", *arrival_details)
     arrival = f"min(struct({PAGE_ORDER}, {', '.join(from_first)}))"
     has_step = {number: f"bit_get(steps, {number}) = 1" for number in FUNNEL_STEPS.values()}
@@ -111,7 +123,7 @@ def _sessions(
         session_date=utc_date("session_start_ts"),
         session_month=month_start("session_date"),
         session_seconds=whole_units_between("session_start_ts", "session_end_ts", "seconds"),
-        **{name: f"arrival.{name}" for name in from_first},
+        **{name: f"arrival.{name}" for name in ("sequence_number", "event_id", *from_first)},
         channel_is_paid=is_paid("arrival.channel"),
         is_signed_in="user_id IS NOT NULL",
         max_funnel_step=f"bigint({first_match(dict(reversed(has_step.items())))})",
@@ -123,5 +135,5 @@ def _sessions(
         .groupBy("session_id")
         .agg(*named(arrival=arrival, **aggregates))
         .select("*", *descriptions)
-        .drop("arrival", "steps")
+        .drop("arrival")
     )

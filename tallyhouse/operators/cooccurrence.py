@@ -37,7 +37,7 @@ class Baskets:
 
         self._block_size = block_size
         self._bulk_baskets = len(bits)
-        self._ordinary = members.where(f"NOT {is_in('basket', bits)}") if bits else members
+        self._ordinary = members.where(f"NOT {is_in('basket', bits)}")
         self._ordinary_fit_a_block = len(largest) <= mask_bits
         self.count = members.select("basket").distinct().count()
         mask = f"bit_or(bigint({mapped('basket', bits, otherwise=0)}))" if bits else "0L"

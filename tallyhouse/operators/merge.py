@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import match_keys
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Table
 
@@ -18,13 +19,18 @@ def merge_into(
     are not stored. Only the partitions that gain or lose a row are rewritten; of the others, just
     the keys are read.
     """
-    if table.layout.partition_value is None:
-        raise ValueError(f"Cannot merge into {table.path}: it is not partitioned")
-    partition = f"string({table.layout.partition_value})"
     with cached(changes):
         upserts = changes.where(f"({delete_when}) IS NOT TRUE")
         old_rows = match_keys(table.read(), changes, keys, "semi")
-        touched = upserts.selectExpr(partition).union(old_rows.selectExpr(partition))
-        if partitions := {value for (value,) in touched.distinct().collect()}:
+        if partitions := partitions_of(table, upserts, old_rows):
             kept = match_keys(table.read(partitions), changes, keys, "anti")
             table.replace_partitions(kept.union(upserts.selectExpr(*kept.columns)), partitions)
+
+
+def partitions_of(table: Table, *frames: DataFrame) -> set[str]:
+    """The partitions of a table in which the given rows belong."""
+    if table.layout.partition_value is None:
+        raise ValueError(f"{table.path} is not partitioned")
+    partition = f"string({table.layout.partition_value}) AS value"
+    values = union_all(rows.selectExpr(partition) for rows in frames)
+    return {value for (value,) in values.distinct().collect()}

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import is_in, named
+from tallyhouse.functions import id_bit, id_block, is_in, named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import positions
 from tallyhouse.operators.skew import hot_keys
@@ -28,6 +28,20 @@ def activity_spans(events: DataFrame, gap: timedelta, **measures: str) -> DataFr
     )
 
 
+def counted_spans(events: DataFrame, gap: timedelta, **conditions: str) -> DataFrame:
+    """`activity_spans` with, per keyword, the number of distinct `event_id` that meet it."""
+    bit = id_bit("event_id")
+    masks = {name: f"bit_or(if({condition}, {bit}, 0))" for name, condition in conditions.items()}
+    counts = {name: f"sum(bit_count({name}))" for name in conditions}
+    return (
+        _with_slot(events, gap)
+        .groupBy("visitor", "slot", *named(block=id_block("event_id")))
+        .agg(*named(start_ts="min(event_ts)", end_ts="max(event_ts)", **masks))
+        .groupBy("visitor", "slot")
+        .agg(*named(start_ts="min(start_ts)", end_ts="max(end_ts)", **counts))
+    )
+
+
 def number_visits(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Add `visit_number`, shared by spans that overlap or lie at most `gap` apart."""
     earlier = f"{_IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

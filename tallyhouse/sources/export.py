@@ -124,8 +124,13 @@ def stream_table(
     """The table's files, present and future, as a stream."""
     # A stream cannot be pointed at a plain file, but a pattern matches a file and a folder alike.
     pattern = files.join(folder, f"{{{table}}}.parquet")
-    reader = spark.readStream.schema(declared_schema(table))
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    return (
+        spark.readStream.schema(declared_schema(table))
+        .option("maxFilesPerTrigger", max_files_per_batch)
+        # By default a file that is moved in a week after it was written would be passed over.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:

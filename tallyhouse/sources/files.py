@@ -60,26 +60,30 @@ class Folder:
 
 
 class RunFolder(Folder):
-    """A folder that hands out new subfolders, and can remove those and no others."""
+    """A folder that remembers what was made through it, and can remove that and nothing else."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._handed_out: set[str] = set()
+        self._own_names: set[str] = set()
 
     def new_subfolder(self, prefix: str) -> str:
         name = f"{prefix}{fresh_name()}"
-        self._handed_out.add(name)
+        self._own_names.add(name)
         return name
 
+    def create_text(self, name: str, text: str) -> None:
+        super().create_text(name, text)
+        self._own_names.add(name)
+
     def discard(self, relative_path: str) -> None:
-        """Remove a subfolder that this object handed out, or a part of one. Ignore the rest."""
-        subfolder = relative_path.split("/")[0]
-        if subfolder not in self._handed_out:
+        """Remove a file or subfolder of this object's making, or a part of one. Ignore the rest."""
+        name = relative_path.split("/")[0]
+        if name not in self._own_names:
             return
         self._fs.delete(self._child(relative_path), True)
-        if not self.names(subfolder):
-            self._fs.delete(self._child(subfolder), True)
-            self._handed_out.remove(subfolder)
+        if not self.names(name):
+            self._fs.delete(self._child(name), True)
+            self._own_names.remove(name)
 
 
 def stored_fields(table: DataFrame) -> list[StructField]:

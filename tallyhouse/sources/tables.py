@@ -66,24 +66,30 @@ class Table:
         self.path = path
         self.layout = layout
         self._data = files.RunFolder(spark, path)
-        self._commits = files.Folder(spark, files.join(path, "_commits"))
+        self._commits = files.RunFolder(spark, files.join(path, "_commits"))
         self._just_superseded: set[str] = set()
 
+    def latest(self) -> Commit | None:
+        name = self._commits.last_name("*.json")
+        return Commit(**json.loads(self._commits.read_text(name))) if name else None
+
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self.latest() is not None
 
     def is_tagged(self, tag: str | None) -> bool:
         """Whether the latest write carried this tag."""
-        latest = self._latest()
+        latest = self.latest()
         return tag is not None and latest is not None and latest.tag == tag
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the partitions with the given values."""
-        latest = self._current()
-        schema = StructType.fromJson(latest.schema)
+    def read(
+        self, partitions: Collection[str] | None = None, commit: Commit | None = None
+    ) -> DataFrame:
+        """The table, or the partitions with the given values, as it is now or was at `commit`."""
+        commit = commit or self._current()
+        schema = StructType.fromJson(commit.schema)
         paths = [
             files.join(self.path, folder)
-            for folder in latest.folders
+            for folder in commit.folders
             if partitions is None or _partition_value(folder) in partitions
         ]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -93,13 +99,19 @@ class Table:
         """Make `rows` the whole content of the table."""
         self._write(rows, tag, replaced_partitions=None)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
+    ) -> None:
         """Swap the given partitions for `rows`, leaving the files of all others as they are."""
-        self._write(rows, tag=None, replaced_partitions=partitions)
+        self._write(rows, tag, replaced_partitions=partitions)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         self._write(rows, tag, replaced_partitions=())
 
+    def clear(self, tag: str | None = None) -> None:
+        previous = self._current()
+        self._commit(previous, tag, previous.schema, folders=[])
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the platform's retention job to expire.
 
@@ -115,36 +127,35 @@ class Table:
         return [files.join(self.path, folder) for folder in unused]
 
     def _current(self) -> Commit:
-        latest = self._latest()
+        latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return latest
 
-    def _latest(self) -> Commit | None:
-        name = self._commits.last_name("*.json")
-        return Commit(**json.loads(self._commits.read_text(name))) if name else None
-
     def _partition_folders(self, load: str) -> list[str]:
         return [files.join(load, name) for name in self._data.names(load)]
 
     def _write(
         self, rows: DataFrame, tag: str | None, replaced_partitions: Collection[str] | None
     ) -> None:
-        previous = self._latest() or Commit(0, None, {}, [])
+        previous = self.latest() or Commit(0, None, {}, [])
         kept = [
             folder
             for folder in previous.folders
             if replaced_partitions is not None
             and _partition_value(folder) not in replaced_partitions
         ]
-        written = self._write_files(rows)
-        commit = Commit(previous.number + 1, tag, rows.schema.jsonValue(), kept + written)
-        self._commits.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._commit(previous, tag, rows.schema.jsonValue(), kept + self._write_files(rows))
+
+    def _commit(self, previous: Commit, tag: str | None, schema: dict, folders: list[str]) -> None:
+        commit = Commit(previous.number + 1, tag, schema, folders)
+        self._commits.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
 
         # Superseded files stay for one more commit, for the readers that started before this one.
+        self._commits.discard(_commit_name(previous.number - 1))
         for folder in self._just_superseded:
             self._data.discard(folder)
-        self._just_superseded = set(previous.folders) - set(kept)
+        self._just_superseded = set(previous.folders) - set(folders)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         load = self._data.new_subfolder(LOAD_PREFIX)
@@ -154,5 +165,9 @@ class Table:
         return self._partition_folders(load) if partition_by else [load]
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]

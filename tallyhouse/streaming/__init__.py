@@ -1,6 +1,10 @@
 """Tables kept up to date from files as they arrive.
 
-Rows reach the shop's export repeated, out of order and up to months late, so no stream here has a
-watermark: a row is never too late. Spark's checkpoint and the tables' atomic commits together let
-a stream stop anywhere and resume without losing or doubling a row.
+Rows reach the shop's export repeated, out of order and up to months late, and none is ever too
+late. No watermark could expire any state, so Spark's state store would come to hold every id of the
+clickstream on the executors' disks. What a stream has to remember is kept in tables instead: each
+batch is cleared of repeats, summarised by the same code as in a full build, and added to them.
+
+Spark's checkpoint and the tables' atomic commits together let a stream stop anywhere and resume
+without losing or doubling a row.
 """

@@ -28,7 +28,7 @@ def monitor_order_lines(run: StreamRun) -> DataFrame:
         add_to_totals(monthly, _monthly_failures(batch), keys, batch_id)
 
     run.process("quality_monitor", checked, store)
-    return run.result(monthly, _monthly_failures(checked))
+    return monthly.read() if monthly.exists() else _monthly_failures(run.empty_batch(checked))
 
 
 def _monthly_failures(checked: DataFrame) -> DataFrame:

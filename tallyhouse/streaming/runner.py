@@ -1,29 +1,18 @@
 """What all streams share: where they read and write, and how they are started."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.sources import export, files
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
-from tallyhouse.streaming.sinks import LiveTable
+from tallyhouse.streaming.repeats import SeenIds, id_masks
+from tallyhouse.streaming.sinks import LiveTable, Summary
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# Without a watermark, state grows with the data, so it is kept on disk and not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -47,56 +36,28 @@ class StreamRun:
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         return Table(self.spark, files.join(self.target, "streams", name), layout)
 
-    def live_table(self, name: str, keys: Sequence[str], layout: Layout) -> LiveTable:
-        backlog = self.table(f"{name}_backlog")
-        return LiveTable(self.table(name, layout), backlog, keys, self.batches_per_merge)
+    def live_table(self, summary: Summary) -> LiveTable:
+        merged = self.table(summary.name, summary.layout)
+        backlog = self.table(f"{summary.name}_backlog")
+        return LiveTable(summary, merged, backlog, self.batches_per_merge)
+
+    def seen_ids(self, name: str, id_column: str, day_column: str) -> SeenIds:
+        return SeenIds(self.live_table(id_masks(f"{name}_seen")), id_column, day_column)
 
     def process(self, name: str, stream: DataFrame, store: BatchWriter) -> None:
         """Call `store` with each batch and its number. After a stop, the last may come again."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(self._in_own_session(batch)) as rows:
-                store(rows, batch_id)
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
-            stream.writeStream.outputMode("update")
+        query = (
+            stream.writeStream.foreachBatch(store)
             .option("checkpointLocation", files.join(self.target, "stream_checkpoints", name))
             .trigger(**trigger)
-            .foreachBatch(handle)
+            .start()
         )
-        with _state_defaults(self.spark):
-            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def result(self, table: Table | LiveTable, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of `like` if no file has arrived yet."""
-        return table.read() if table.exists() else self.spark.createDataFrame([], like.schema)
-
-    def _in_own_session(self, batch: DataFrame) -> DataFrame:
-        """A stateful stream's session has adaptive execution off, and with it skew handling."""
-        view = f"batch_{uuid4().hex}"
-        # A batch can claim to be sorted by a column it no longer has, which breaks Spark's cache.
-        # Coalescing drops that claim without a shuffle.
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        batch.coalesce(partitions).createGlobalTempView(view)
-        try:
-            return self.spark.table(f"global_temp.{view}")
-        finally:
-            self.spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a stream copies them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def empty_batch(self, stream: DataFrame) -> DataFrame:
+        """No rows with a stream's columns, to shape a result before any file has arrived."""
+        return self.spark.createDataFrame([], stream.schema)

@@ -2,32 +2,38 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.marts.sessions import ARRIVAL_DETAILS, FACT_COLUMNS, FACT_LAYOUT, session_outlines
-from tallyhouse.staging.events import IS_PURCHASE, clean_page_views
+from tallyhouse.marts.sessions import (
+    ARRIVAL_DETAILS,
+    FACT_COLUMNS,
+    FACT_LAYOUT,
+    counted_sessions,
+    join_fragments,
+    session_fact,
+)
+from tallyhouse.staging.events import clean_page_views
 from tallyhouse.streaming.runner import StreamRun
-from tallyhouse.streaming.sinks import LiveTable
+from tallyhouse.streaming.sinks import Summary, same_keys
 
-_NOT_IN_SESSIONS = ("uri", "postal_code", "event_date", "event_month", "channel_is_paid")
+SESSIONS = Summary("fact_sessions", FACT_LAYOUT, join_fragments, same_keys("session_id"))
 
-
-def session_table(run: StreamRun) -> LiveTable:
-    return run.live_table("fact_sessions", ["session_id"], FACT_LAYOUT)
+_NOT_IN_SESSIONS = ("uri", "postal_code", "event_month", "channel_is_paid", "is_signed_in")
 
 
 def maintain_sessions(run: StreamRun) -> DataFrame:
-    """Upsert every session that a batch changes, and return the stored fact.
+    """Upsert every session that new page views change, and return the stored fact.
 
-    Sessions are rolled up by the same aggregates as in the batch build. A late event can move a
-    session into an earlier month, and it still has just one row.
+    A late event can move a session into an earlier month, and it still has just one row.
     """
-    views = clean_page_views(run.read("web_events"), run.config)
-    events = views.drop(*_NOT_IN_SESSIONS).dropDuplicates(["event_id"])
-    sessions = session_outlines(
-        events,
-        *ARRIVAL_DETAILS,
-        event_count="count(*)",
-        items_purchased=f"count_if({IS_PURCHASE})",
-    ).selectExpr(*FACT_COLUMNS)
-    table = session_table(run)
-    run.process("sessions", sessions, table.apply)
-    return run.result(table, sessions)
+    views = clean_page_views(run.read("web_events"), run.config).drop(*_NOT_IN_SESSIONS)
+    table = run.live_table(SESSIONS)
+    seen = run.seen_ids("session_events", "event_id", "event_date")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with seen.unseen(batch, batch_id) as new_views:
+            table.add(counted_sessions(new_views, *ARRIVAL_DETAILS), batch_id)
+
+    run.process("sessions", views, store)
+    if not table.exists():
+        return session_fact(run.empty_batch(views))
+    table.merge()
+    return table.read().select(*FACT_COLUMNS)

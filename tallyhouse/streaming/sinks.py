@@ -1,63 +1,100 @@
 """Ways to store a stream's batches, each of which ignores a batch that is replayed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
 from tallyhouse.operators.joins import match_keys
-from tallyhouse.operators.merge import merge_into
-from tallyhouse.operators.ranking import first_rows
-from tallyhouse.sources.tables import Table
+from tallyhouse.operators.merge import partitions_of
+from tallyhouse.sources.tables import Commit, Layout, Table
+
+_TAG_PREFIX = "batch "
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A kind of row that can be put together from parts, such as a session from its fragments.
+
+    `combine` turns any mix of parts and whole rows into whole rows, each in the partition of one
+    of its parts. `match(rows, parts, how)` is a "semi" or "anti" join that tells which of the
+    stored rows the parts can change.
+    """
+
+    name: str
+    layout: Layout
+    combine: Callable[[DataFrame], DataFrame]
+    match: Callable[[DataFrame, DataFrame, str], DataFrame]
+
+    def revise(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
+        changed = self.combine(self.match(rows, parts, "semi").unionByName(parts))
+        return self.match(rows, parts, "anti").unionByName(changed)
+
+
+def same_keys(*keys: str) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
+    """The `match` of a summary that has one row per key."""
+    return lambda rows, parts, how: match_keys(rows, parts, keys, how)
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Rows identified by `keys`, which take upserts at a cost in proportion to the batch.
+    """A table of summaries that takes a batch at a cost in proportion to the batch.
 
     Nearly every batch has a few late rows, so merging each one would rewrite several months over
-    and over. Instead, changes are appended to a `backlog`, and only every so often moved into the
-    `merged` table. Reading lays the one over the other, so it is always up to date.
+    and over. Instead, its parts are appended to a `backlog`, and only every so often upserted into
+    the `merged` table. Reading combines the two, so it is always up to date.
     """
 
+    summary: Summary
     merged: Table
     backlog: Table
-    keys: Sequence[str]
     batches_per_merge: int
 
     def exists(self) -> bool:
         return self.merged.exists()
 
     def read(self) -> DataFrame:
-        if not self.backlog.exists():
-            return self.merged.read()
-        # The backlog is pinned first, so that a merge in between cannot hide its changes.
-        changes, rows = self._latest_changes(), self.merged.read()
-        current = changes.where("NOT _deleted").selectExpr(*rows.columns)
-        return match_keys(rows, changes, self.keys, "anti").union(current)
+        rows, pending = self._rows_and_pending()
+        return rows if pending is None else self.summary.revise(rows, pending)
 
-    def apply(self, changes: DataFrame, batch_id: int, delete_when: str = "false") -> None:
-        """Upsert a batch's changes, or delete those that meet the condition. Replays are ignored.
+    def read_parts(self) -> DataFrame:
+        """Everything that was added, without the cost of combining it."""
+        rows, pending = self._rows_and_pending()
+        return rows if pending is None else rows.unionByName(pending)
 
-        If a batch both deletes and upserts a key, the upsert stands.
-        """
-        tag = _tag(batch_id)
-        is_deleted = f"({delete_when}) IS TRUE"
+    def add(self, parts: DataFrame, batch_id: int) -> None:
+        """Add the summary of one batch."""
         if not self.exists():
-            self.merged.replace(changes.where(f"NOT {is_deleted}"), tag)
-        if self.merged.is_tagged(tag) or self.backlog.is_tagged(tag):
+            self.merged.replace(parts, _tag(batch_id))
+        elif batch_id > _last_batch(self.merged.latest()):
+            append_batch(self.backlog, parts.selectExpr("*", f"{batch_id}L AS _batch"), batch_id)
+        if batch_id % self.batches_per_merge == 0:
+            self.merge()
+
+    def merge(self) -> None:
+        """Upsert the backlog into the merged table, rewriting only the partitions it changes."""
+        newest = _last_batch(self.backlog.latest())
+        if newest <= _last_batch(self.merged.latest()):
             return
+        rows, pending = self._rows_and_pending()
+        changed = partitions_of(self.merged, pending, self.summary.match(rows, pending, "semi"))
+        revised = self.summary.revise(self.merged.read(changed), pending)
+        self.merged.replace_partitions(revised, changed, _tag(newest))
+        self.backlog.clear(_tag(newest))
 
-        entries = changes.selectExpr("*", f"{is_deleted} AS _deleted", f"{batch_id}L AS _batch")
-        append_batch(self.backlog, entries, batch_id)
-        if batch_id % self.batches_per_merge == 0:
-            # A stop in between is harmless: the same changes are then laid over the table again.
-            merge_into(self.merged, self._latest_changes(), self.keys, delete_when="_deleted")
-            self.backlog.replace(entries.limit(0), tag)
+    def _rows_and_pending(self) -> tuple[DataFrame, DataFrame | None]:
+        """The merged rows, and the parts of any later batches.
 
-    def _latest_changes(self) -> DataFrame:
-        return first_rows(self.backlog.read(), ", ".join(self.keys), "_batch DESC, _deleted", 1)
+        The backlog is pinned first, and the merged table's tag says which batches it holds. So no
+        part is missed or counted twice if a merge runs meanwhile, or was stopped halfway.
+        """
+        backlog, merged = self.backlog.latest(), self.merged.latest()
+        rows = self.merged.read(commit=merged)
+        if _last_batch(backlog) <= _last_batch(merged):
+            return rows, None
+        pending = self.backlog.read(commit=backlog).where(f"_batch > {_last_batch(merged)}")
+        return rows, pending.drop("_batch")
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -80,4 +117,8 @@ def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batc
 
 
 def _tag(batch_id: int) -> str:
-    return f"batch {batch_id}"
+    return f"{_TAG_PREFIX}{batch_id}"
+
+
+def _last_batch(commit: Commit | None) -> int:
+    return -1 if commit is None else int(commit.tag.removeprefix(_TAG_PREFIX))

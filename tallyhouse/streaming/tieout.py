@@ -1,44 +1,74 @@
-"""Reconcile the purchases that the site tracked with the order lines that the shop booked."""
+"""Reconcile the purchases that the site tracked with the order lines that the shop booked.
 
-from functools import partial
+Both streams are counted into one balance per customer and day instead of being joined, so either
+side may be months late. Settled balances are kept, since a later row can open them again.
+"""
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import month_start, named, utc_date
+from tallyhouse.functions import named, utc_date
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import IS_PURCHASE
 from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.runner import StreamRun
-from tallyhouse.streaming.sinks import LiveTable
+from tallyhouse.streaming.sinks import Summary, same_keys
 
+_CUSTOMER_DAY = ("user_id", "activity_date")
 
-def mismatch_table(run: StreamRun) -> LiveTable:
-    layout = Layout("activity_month", month_start("activity_date"), ("activity_date", "user_id"))
-    return run.live_table("open_purchase_mismatches", ["user_id", "activity_date"], layout)
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return (
+        counts.groupBy(*_CUSTOMER_DAY)
+        .agg(*named(purchase_events="sum(purchase_events)", order_lines="sum(order_lines)"))
+        .selectExpr("*", "purchase_events - order_lines AS difference")
+    )
+
+
+BALANCES = Summary(
+    "purchase_balances",
+    Layout("quarter", "trunc(activity_date, 'quarter')", ("activity_date", "user_id")),
+    combine=_add_up,
+    match=same_keys(*_CUSTOMER_DAY),
+)
 
 
 def maintain_mismatches(run: StreamRun) -> DataFrame:
-    """Keep and return the customers and days on which the two streams disagree.
-
-    Both streams are counted in one aggregation instead of being joined, so either side may be
-    months late, and a mismatch is deleted as soon as it is settled.
-    """
-
-    def side(rows: DataFrame, is_event: bool) -> DataFrame:
-        return (
-            up_to_cutoff(rows, run.config)
-            .selectExpr("id", "user_id", f"{utc_date('created_at')} AS activity_date")
-            .dropDuplicates(["id"])
-            .selectExpr("*", f"{is_event} AS is_event")
-        )
-
-    table = mismatch_table(run)
-    purchases = side(run.read("web_events").where(IS_PURCHASE), is_event=True)
-    balances = (
-        purchases.union(side(run.read("order_items"), is_event=False))
-        .groupBy(*table.keys)
-        .agg(*named(purchase_events="count_if(is_event)", order_lines="count_if(NOT is_event)"))
-        .selectExpr("*", "purchase_events - order_lines AS difference")
+    """Keep and return the customers and days on which the two streams disagree."""
+    purchases = _side(run.read("web_events").where(IS_PURCHASE), run, is_event=True)
+    arrivals = purchases.union(_side(run.read("order_items"), run, is_event=False))
+    seen_events = run.seen_ids("tieout_events", "id", "activity_date")
+    seen_lines = run.seen_ids("tieout_lines", "id", "activity_date")
+    balances, mismatches = run.live_table(BALANCES), run.table("open_purchase_mismatches")
+
+    def list_mismatches() -> None:
+        """Bring the stored list level with the balances whenever those have been merged."""
+        tag = balances.merged.latest().tag
+        if not mismatches.is_tagged(tag):
+            still_open = balances.merged.read().where("difference <> 0")
+            mismatches.replace(still_open.hint("rebalance"), tag)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with (
+            seen_events.unseen(batch.where("is_event"), batch_id) as events,
+            seen_lines.unseen(batch.where("NOT is_event"), batch_id) as lines,
+        ):
+            balances.add(_balances(events.union(lines)), batch_id)
+        list_mismatches()
+
+    run.process("purchase_tieout", arrivals, store)
+    if not balances.exists():
+        return _balances(run.empty_batch(arrivals))
+    balances.merge()
+    list_mismatches()
+    return mismatches.read()
+
+
+def _side(rows: DataFrame, run: StreamRun, is_event: bool) -> DataFrame:
+    return up_to_cutoff(rows, run.config).selectExpr(
+        "id", "user_id", f"{utc_date('created_at')} AS activity_date", f"{is_event} AS is_event"
     )
-    run.process("purchase_tieout", balances, partial(table.apply, delete_when="difference = 0"))
-    return run.result(table, balances)
+
+
+def _balances(arrivals: DataFrame) -> DataFrame:
+    ones = named(purchase_events="int(is_event)", order_lines="int(NOT is_event)")
+    return _add_up(arrivals.distinct().select(*_CUSTOMER_DAY, *ones))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.metrics import LOSSES, TRADE_MEASURES
-from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, named, utc_date, week_start
 from tallyhouse.marts.sales import with_losses
 from tallyhouse.operators.reshape import union_all
@@ -13,23 +12,34 @@ from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import add_to_totals
 
+_ORDER_DATE = utc_date("created_at")
+_MAKES_AN_ORDER = f"order_id IS NOT NULL AND NOT ({IS_CANCELLED} OR {IS_RETURNED})"
+
 
 def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     """Add each batch's new lines to the stored weeks, and return those.
 
-    Distinct orders cannot be added up from batch to batch. So besides each new line, the stream
-    emits one marker the first time an order has a sale in a week, and the markers are counted.
+    Distinct orders cannot be added up from batch to batch. So the orders seen in each week are
+    remembered just as the lines are, and a batch adds those that it is the first to bring.
     """
-    arrivals = run.read("order_items")
-    news = union_all([distinct_lines(arrivals, run.config), _first_sales(arrivals, run.config)])
+    arrivals = up_to_cutoff(run.read("order_items"), run.config)
     table = run.table("weekly_trade")
+    seen_lines = run.seen_ids("weekly_lines", "id", _ORDER_DATE)
+    seen_orders = run.seen_ids("weekly_orders", "order_id", _ORDER_DATE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(table, _weekly_increments(batch, run), ["week_start"], batch_id)
+        with (
+            seen_lines.unseen(batch, batch_id) as lines,
+            seen_orders.unseen(batch.where(_MAKES_AN_ORDER), batch_id) as first_sales,
+        ):
+            add_to_totals(table, _increments(lines, first_sales, run), ["week_start"], batch_id)
 
-    run.process("weekly_trade", news, store)
-    no_news = run.spark.createDataFrame([], news.schema)
-    return (table.read() if table.exists() else _weekly_increments(no_news, run)).selectExpr(
+    run.process("weekly_trade", arrivals, store)
+    if table.exists():
+        weeks = table.read()
+    else:
+        weeks = _increments(run.empty_batch(arrivals), run.empty_batch(arrivals), run)
+    return weeks.selectExpr(
         "week_start",
         f"week_start < {literal(run.config.last_complete_week_end)} AS is_complete",
         "items_ordered",
@@ -43,25 +53,7 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     )
 
 
-def _first_sales(arrivals: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """One row per order and week, in the batch that brings its first sale.
-
-    An aggregation does this without sending all lines of a huge order to one task, as dropping
-    duplicates would. In a stream, the current time is that of the batch, also when it is replayed.
-    """
-    return (
-        up_to_cutoff(arrivals, config)
-        .where(f"order_id IS NOT NULL AND NOT ({IS_CANCELLED} OR {IS_RETURNED})")
-        .selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy("order_id", *named(first_sale_in_week=week_start(utc_date("created_at"))))
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-    )
-
-
-def _weekly_increments(news: DataFrame, run: StreamRun) -> DataFrame:
-    lines = news.where("first_sale_in_week IS NULL")
-
+def _increments(lines: DataFrame, first_sales: DataFrame, run: StreamRun) -> DataFrame:
     def referenced(staged: DataFrame, key: str) -> DataFrame:
         """Only the rows that this batch needs. For a small batch, the rest is never shuffled."""
         return staged.join(lines.select(key).distinct(), key, "semi")
@@ -69,12 +61,11 @@ def _weekly_increments(news: DataFrame, run: StreamRun) -> DataFrame:
     shop = Warehouse(run.spark, run.source, run.config)
     units = referenced(shop.stg_inventory_items, "inventory_item_id")
     products = referenced(shop.stg_products, "product_id")
+    week = named(week_start=week_start(_ORDER_DATE))
     trade = (
-        with_losses(stage_order_items(lines, units, products))
+        with_losses(stage_order_items(distinct_lines(lines, run.config), units, products))
         .groupBy(*named(week_start=week_start("order_date")))
         .agg(*named(**TRADE_MEASURES))
     )
-    orders = news.where("first_sale_in_week IS NOT NULL").selectExpr(
-        "first_sale_in_week AS week_start", "1L AS orders"
-    )
+    orders = first_sales.groupBy(*week).agg(*named(orders="count(DISTINCT order_id)"))
     return union_all([trade, orders])

@@ -1,79 +1,25 @@
-"""Visits, kept current from the stream of page views."""
+"""Visits, kept current from the stream of page views.
 
-from functools import partial
+Spark's session windows need a watermark before they emit a visit, and then cannot reopen it. So
+each batch is cut into visits by itself, and those extend and bridge the ones in the table.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analyses.visits import VISIT_TIMEOUT, visitor_events
 from tallyhouse.functions import month_start, named, utc_date
-from tallyhouse.operators.reshape import union_all
-from tallyhouse.operators.sessionize import activity_spans, number_visits
-from tallyhouse.sources.scratch import cached
+from tallyhouse.operators.sessionize import counted_spans, number_visits
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import IS_PURCHASE, clean_page_views
 from tallyhouse.streaming.runner import StreamRun
-from tallyhouse.streaming.sinks import LiveTable
+from tallyhouse.streaming.sinks import Summary
 
 
-def visit_table(run: StreamRun) -> LiveTable:
-    layout = Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor"))
-    return run.live_table("visits", ["visitor", "start_ts"], layout)
-
-
-def maintain_visits(run: StreamRun) -> DataFrame:
-    """Fold each batch of new events into the stored visits, and return those, open ones included.
-
-    Spark's session windows need a watermark before they emit a visit, and then cannot reopen it.
-    So the stream only drops repeats, and visits are extended and bridged in the table.
-    """
-    views = clean_page_views(run.read("web_events"), run.config)
-    events = visitor_events(views).dropDuplicates(["event_id"])
-    table = visit_table(run)
-    run.process("visits", events, partial(_fold_in, table))
-    return run.result(table, like=_spans(events)).selectExpr(
-        "visitor",
-        "start_ts AS visit_start_ts",
-        "end_ts AS visit_end_ts",
-        "event_count",
-        "purchase_events",
-    )
-
-
-def _fold_in(table: LiveTable, events: DataFrame, batch_id: int) -> None:
-    """Store the visits that new events start or extend, in place of those they now contain."""
-    (earliest,) = events.selectExpr("unix_seconds(min(event_ts))").first()
-    if earliest is None:
-        return
-    if not table.exists():
-        table.apply(_visits(number_visits(_spans(events), VISIT_TIMEOUT)), batch_id)
-        return
-
-    in_reach = (
-        table.read()
-        .where(f"end_ts >= timestamp_seconds({earliest - VISIT_TIMEOUT.total_seconds()})")
-        .join(events.select("visitor").distinct(), "visitor", "semi")
-        .selectExpr("*", "true AS is_stored")
-    )
-    has_grown = "bool_or(is_stored IS NULL) OVER (PARTITION BY visitor, visit_number)"
-    parts = (
-        number_visits(union_all([in_reach, _spans(events)]), VISIT_TIMEOUT)
-        .selectExpr("*", f"{has_grown} AS has_grown")
-        .where("has_grown")
-    )
-    with cached(parts):
-        absorbed = parts.where("is_stored").select(*table.keys, "is_stored")
-        table.apply(union_all([_visits(parts), absorbed]), batch_id, delete_when="is_stored")
-
-
-def _spans(events: DataFrame) -> DataFrame:
-    return activity_spans(
-        events, VISIT_TIMEOUT, event_count="count(*)", purchase_events=f"count_if({IS_PURCHASE})"
-    )
-
-
-def _visits(numbered_spans: DataFrame) -> DataFrame:
+def _join_spans(spans: DataFrame) -> DataFrame:
     return (
-        numbered_spans.groupBy("visitor", "visit_number")
+        number_visits(spans, VISIT_TIMEOUT)
+        .groupBy("visitor", "visit_number")
         .agg(
             *named(
                 start_ts="min(start_ts)",
@@ -84,3 +30,40 @@ def _visits(numbered_spans: DataFrame) -> DataFrame:
         )
         .drop("visit_number")
     )
+
+
+def _within_reach(stored: DataFrame, new: DataFrame, how: str) -> DataFrame:
+    """Match the stored visits that had not timed out when their visitor's first new one began."""
+    reach = new.groupBy(F.col("visitor").alias("_visitor")).agg(
+        (F.min("start_ts") - F.lit(VISIT_TIMEOUT)).alias("_since")
+    )
+    return stored.join(reach, F.expr("visitor = _visitor AND end_ts >= _since"), how)
+
+
+VISITS = Summary(
+    "visits",
+    Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor")),
+    combine=_join_spans,
+    match=_within_reach,
+)
+
+
+def maintain_visits(run: StreamRun) -> DataFrame:
+    """Fold new page views into the stored visits, and return those, open ones included."""
+    events = visitor_events(clean_page_views(run.read("web_events"), run.config))
+    table = run.live_table(VISITS)
+    seen = run.seen_ids("visit_events", "event_id", utc_date("event_ts"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with seen.unseen(batch, batch_id) as new_events:
+            table.add(_visits(new_events), batch_id)
+
+    run.process("visits", events, store)
+    table.merge()
+    visits = table.read() if table.exists() else _visits(run.empty_batch(events))
+    return visits.withColumnsRenamed({"start_ts": "visit_start_ts", "end_ts": "visit_end_ts"})
+
+
+def _visits(events: DataFrame) -> DataFrame:
+    spans = counted_spans(events, VISIT_TIMEOUT, event_count="true", purchase_events=IS_PURCHASE)
+    return _join_spans(spans)

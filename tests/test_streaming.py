@@ -1,5 +1,7 @@
 """Streams must end up with the batch result, whatever the order, batching and interruptions."""
 
+import os
+from datetime import date
 from itertools import product
 
 import pytest
@@ -9,6 +11,7 @@ from tallyhouse.plain_sql import statement
 from tallyhouse.sources.export import read_table
 from tallyhouse.sources.tables import Layout
 from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.sinks import Summary, same_keys
 from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
@@ -26,19 +29,32 @@ STREAMED = ("order_items", "web_events")
 MISMATCHES, TRADE, FAILURES = "open_purchase_mismatches", "weekly_trade", "monthly_line_failures"
 
 
-def live_table_stops(name):
-    """Before and after a batch reaches the backlog, then before and after a merge takes effect."""
-    return [(table, after) for table in (f"{name}_backlog", name) for after in (False, True)]
+def around(*tables):
+    """Stops just before and just after each table's next commit."""
+    return [(table, after_commit) for table in tables for after_commit in (False, True)]
+
+
+def live_table_stops(name, ids):
+    """As a batch reaches the backlog, as its ids are recorded, and as a merge takes effect."""
+    return around(f"{name}_backlog", f"{ids}_seen_backlog", name)
 
 
 @pytest.mark.parametrize(
     ("job", "stops", "expected"),
     [
-        (streams.stream_fact_sessions, live_table_stops("fact_sessions"), "current_sessions"),
-        (streams.stream_visits, live_table_stops("visits"), "visits"),
-        (streams.stream_purchase_tieout, live_table_stops(MISMATCHES), MISMATCHES),
-        (streams.stream_weekly_trade, [(TRADE, False), (TRADE, True)], TRADE),
-        (streams.stream_quality_monitor, [(FAILURES, False), (FAILURES, True)], FAILURES),
+        (
+            streams.stream_fact_sessions,
+            live_table_stops("fact_sessions", "session_events") + around("session_events_seen"),
+            "current_sessions",
+        ),
+        (streams.stream_visits, live_table_stops("visits", "visit_events"), "visits"),
+        (
+            streams.stream_purchase_tieout,
+            live_table_stops("purchase_balances", "tieout_lines") + around(MISMATCHES),
+            MISMATCHES,
+        ),
+        (streams.stream_weekly_trade, around(TRADE, "weekly_orders_seen_backlog"), TRADE),
+        (streams.stream_quality_monitor, around(FAILURES), FAILURES),
     ],
 )
 def test_shuffled_batches_with_stops_give_the_batch_result(spark, tmp_path, job, stops, expected):
@@ -56,18 +72,71 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, tmp_path, job,
     assert_same_rows(rows_of(job(spark, source, **options)), run_sql(source, statement(expected)))
 
 
-def test_a_live_table_is_only_rewritten_when_its_backlog_is_due(spark, tmp_path):
+class TestLiveTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        def add_up(parts):
+            totals = parts.groupBy("id").agg({"month": "min", "units": "sum"})
+            return totals.select("id", "min(month)", "sum(units)").toDF(*parts.columns)
+
+        run = StreamRun(spark, str(tmp_path), str(tmp_path), batches_per_merge=2)
+        return run.live_table(Summary("stock", Layout("month"), add_up, same_keys("id")))
+
+    @pytest.fixture
+    def add(self, spark, table):
+        """Add a batch, and give the units per id as a reader sees them and as they are merged."""
+
+        def add_batch(batch_id, *rows):
+            table.add(frame(spark, "id, month, units", rows), batch_id)
+            return by_key(table.read(), "id", "units"), by_key(table.merged.read(), "id", "units")
+
+        return add_batch
+
+    def test_it_is_only_rewritten_when_its_backlog_is_due(self, table, add):
+        first = {1: 5, 2: 6, 9: 1}
+        assert add(0, (1, 3, 5), (2, 3, 6), (9, 9, 1)) == (first, first)
+        untouched = table.merged.read({"9"}).inputFiles()
+        assert add(1, (2, 2, 1)) == ({1: 5, 2: 7, 9: 1}, first)
+        last = {1: 5, 2: 9, 3: 4, 9: 1}
+        assert add(2, (2, 1, 2), (3, 4, 4)) == (last, last)
+        assert by_key(table.read(), "id", "month") == {1: 3, 2: 1, 3: 4, 9: 9}
+        assert table.merged.read({"9"}).inputFiles() == untouched
+        assert table.backlog.read().isEmpty()
+
+    def test_a_backlog_that_outlives_its_merge_is_not_added_again(self, add):
+        add(0, (1, 1, 1))
+        with stopped_at("stock", after_commit=True):
+            add(2, (1, 1, 10))
+        assert add(2, (1, 1, 10)) == ({1: 11}, {1: 11})
+        assert add(3, (1, 1, 100)) == ({1: 111}, {1: 11})
+        assert add(4, (1, 1, 1000)) == ({1: 1111}, {1: 1111})
+
+
+def test_ids_are_recognised_across_batches_whatever_their_size(spark, tmp_path):
     run = StreamRun(spark, str(tmp_path), str(tmp_path), batches_per_merge=2)
-    table = run.live_table("stock", ["id"], Layout("month"))
+    seen = run.seen_ids("lines", "id", "day")
+    new_year, next_week = date(2026, 1, 1), date(2026, 1, 5)
+
+    def unseen(batch_id, day, *ids):
+        batch = frame(spark, "id, day", [(each, day) for each in (*ids, None)]).dropna()
+        with seen.unseen(batch.withColumn("id", batch.id.cast("bigint")), batch_id) as rows:
+            return sorted(row.id for row in rows.collect())
+
+    assert unseen(0, new_year, -(2**63), -1, 63, 63) == [-(2**63), -1, 63, 63]
+    assert unseen(1, new_year, -(2**63), -1, 0, 63, 64, 2**63 - 1) == [0, 64, 2**63 - 1]
+    assert unseen(2, new_year) == []
+    assert unseen(3, new_year, -64, 0, 64, 127, 2**63 - 1) == [-64, 127]
+    assert unseen(4, next_week, 0) == [0]
 
-    def apply(batch_id, *rows):
-        table.apply(frame(spark, "id, month, units", rows), batch_id, delete_when="units = 0")
-        return by_key(table.read(), "id", "units"), by_key(table.merged.read(), "id", "units")
 
-    assert apply(0, (1, 1, 5), (2, 1, 6)) == ({1: 5, 2: 6}, {1: 5, 2: 6})
-    assert apply(1, (1, 1, 0), (2, 2, 7)) == ({2: 7}, {1: 5, 2: 6})
-    assert apply(2, (2, 3, 8), (3, 3, 9)) == ({2: 8, 3: 9}, {2: 8, 3: 9})
-    assert table.backlog.read().isEmpty()
+def test_batches_are_planned_adaptively(spark, awkward_export, tmp_path):
+    run, plans = StreamRun(spark, awkward_export, str(tmp_path)), []
+
+    def store(batch, _):
+        plans.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    run.process("lines", run.read("order_items"), store)
+    assert plans == ["true"]
 
 
 def test_every_line_is_landed_and_failing_ones_are_set_aside_once(spark, awkward_export, tmp_path):
@@ -121,5 +190,12 @@ def test_a_settled_mismatch_leaves_no_row(arrive):
     assert arrive(streams.stream_purchase_tieout, "order_items", line) == []
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_taken_in(spark, tmp_path, arrive):
+    arrive(streams.stream_visits, "web_events", view(1, "2026-01-01"))
+    add_file(tmp_path / "export", "web_events", [view(2, "2020-01-01")])
+    os.utime(max(tmp_path.glob("export/web_events.parquet/*")), (10**9, 10**9))
+    assert len(arrive(streams.stream_visits, "web_events")) == 2
+
+
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     assert rows_of(streams.stream_visits(spark, str(tmp_path))) == []

@@ -59,6 +59,7 @@ def test_a_writer_tidies_up_its_own_files_one_commit_later(table, rows):
     assert reader.count() == 4
     table.replace(rows((1, 1, "third")))
     assert len(data_files(table)) == 2
+    assert len(list(Path(table.path).glob("_commits/*.json"))) == 2
 
 
 def test_files_of_other_runs_are_listed_but_never_removed(spark, table, rows):
