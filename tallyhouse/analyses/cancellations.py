@@ -133,7 +133,7 @@ def scope(lines: DataFrame, products: DataFrame, config: AnalysisConfig) -> Data
 
 def _describe_order_days(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Per customer, day and order: who ordered, the whole order, and its place among theirs."""
-    days = lines.groupBy(*_ORDER_DAY).agg(*named(items="count(*)", value="sum(sale_price)"))
+    days = lines.groupBy(*_ORDER_DAY).agg(*named(items="count(*)", value=total("sale_price")))
     # The fact's order numbers skip cancelled orders, so they would make first orders look safe.
     days = number_within(days, "user_id", ORDER_SEQUENCE, "order_position_all_orders")
     orders = days.groupBy("order_id").agg(

@@ -23,7 +23,7 @@ def sales_by_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
     months = (
         lines.where("is_net_sale")
         .groupBy("user_id", "order_month")
-        .agg(*named(items="count(*)", revenue="sum(net_revenue)"))
+        .agg(*named(items="count(*)", revenue=total("net_revenue")))
     )
     spells = customers.selectExpr("*", f"lag(segment) OVER ({_SPELL_ORDER}) AS previous")
     prior = "if(valid_from < order_month, segment, previous)"

@@ -37,7 +37,7 @@ def cohort_retention(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
         lines.where("is_net_sale AND user_id IS NOT NULL")
         .where(f"order_month <= {literal(config.last_complete_month)}")
         .groupBy("user_id", "order_month")
-        .agg(*named(revenue="sum(net_revenue)"))
+        .agg(*named(revenue=total("net_revenue")))
         .selectExpr("*", "min(order_month) OVER (PARTITION BY user_id) AS cohort_month")
         .groupBy("cohort_month", "order_month")
         .agg(*named(active_customers="count(*)", net_revenue=total("revenue")))
@@ -156,10 +156,10 @@ def _first_years(lines: DataFrame) -> DataFrame:
     return (
         lines.where("is_net_sale AND user_id IS NOT NULL AND order_id IS NOT NULL")
         .groupBy("user_id", "order_id", "order_date")
-        .agg(*named(revenue="sum(net_revenue)"))
+        .agg(*named(revenue=total("net_revenue")))
         .selectExpr("*", f"{opens_order} AS opens_order")
         .groupBy("user_id", "order_date")
-        .agg(*named(orders="count_if(opens_order)", revenue="sum(revenue)"))
+        .agg(*named(orders="count_if(opens_order)", revenue=total("revenue")))
         .selectExpr("*", "min(order_date) OVER (PARTITION BY user_id) AS first_day")
         .groupBy("user_id", "first_day")
         .agg(

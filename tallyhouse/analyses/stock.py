@@ -171,7 +171,7 @@ def stock_against_growth(
     old_stock = (
         with_product(old_units, products, *PRODUCT_RANGE)
         .groupBy(PRODUCT_RANGE)
-        .agg(*named(old_stock="sum(unit_cost)"))
+        .agg(*named(old_stock=total("unit_cost")))
     )
     return (
         by_category.join(growth, PRODUCT_RANGE, "left")

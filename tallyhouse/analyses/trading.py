@@ -40,8 +40,8 @@ def weekly_review(lines: DataFrame, config: AnalysisConfig, by_calendar: bool =
             revenue_from_new_customers=total("net_revenue", where=is_new),
             revenue_from_returning_customers=total("net_revenue", where=is_returning),
             orders=KEPT_ORDERS,
-            active_customers="count(DISTINCT if(is_net_sale, user_id, NULL))",
-            new_customers=f"count(DISTINCT if(is_net_sale AND {is_new}, user_id, NULL))",
+            active_customers="count(DISTINCT user_id) FILTER (WHERE is_net_sale)",
+            new_customers=f"count(DISTINCT user_id) FILTER (WHERE is_net_sale AND {is_new})",
         )
     )
     revenue = Series("net_revenue", "ORDER BY floor(unix_date(week_start) / 7)", by_calendar)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import literal, named
+from tallyhouse.functions import id_bit, id_block, literal, named
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.operators.sessionize import sessionize
 
@@ -30,21 +30,27 @@ def page_sequence(page_views: DataFrame, timeout: timedelta = VISIT_TIMEOUT) ->
 def channel_reach(page_views: DataFrame) -> DataFrame:
     """Estimated distinct sessions and customers per channel and month, quarter and year.
 
-    Longer periods merge the monthly sketches, so the events are only gone through once.
+    No page view is shuffled. Copies leave a sketch as it is, events are counted from masks of their
+    ids, and longer periods merge the monthly figures.
     """
-    session_hash = "if(session_id IS NULL, NULL, xxhash64(session_id)) AS session_hash"
+    month = ["event_month", "channel"]
+    # A sketch ignores empty text, so sessions go in by their hash.
+    session_hash = "if(session_id IS NULL, NULL, xxhash64(session_id))"
+    sketches = page_views.groupBy(month).agg(
+        *named(
+            sessions=f"hll_sketch_agg({session_hash}, {SKETCH_BITS})",
+            customers=f"hll_sketch_agg(user_id, {SKETCH_BITS})",
+        )
+    )
+    counts = (
+        page_views.groupBy(*month, *named(block=id_block("event_id")))
+        .agg(*named(ids=f"bit_or({id_bit('event_id')})"))
+        .groupBy(month)
+        .agg(*named(events="sum(bit_count(ids))"))
+    )
     periods = ((literal(grain), f"trunc(event_month, {literal(grain)})") for grain in REACH_GRAINS)
     return (
-        page_views.selectExpr("event_id", "event_month", "channel", "user_id", session_hash)
-        .distinct()
-        .groupBy("event_month", "channel")
-        .agg(
-            *named(
-                events="count(*)",
-                sessions=f"hll_sketch_agg(session_hash, {SKETCH_BITS})",
-                customers=f"hll_sketch_agg(user_id, {SKETCH_BITS})",
-            )
-        )
+        sketches.join(counts, month)
         .selectExpr("*", stacked(["grain", "period_start"], periods))
         .groupBy("grain", "period_start", "channel")
         .agg(

@@ -1,6 +1,7 @@
 """Run the warehouse's jobs, or SQL over its tables and views, from the command line."""
 
 import argparse
+import inspect
 import logging
 import re
 from collections.abc import Sequence
@@ -31,6 +32,8 @@ def _run_job(args: argparse.Namespace) -> None:
     job, options = all_jobs()[args.job], _dates(args)
     if args.target:
         options["target"] = args.target
+    elif "target" in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} needs --target, the folder that holds the stored table")
     if args.every:
         if job.__module__ != streams.__name__:
             raise SystemExit(f"--every applies to streaming jobs only, not to {args.job}")

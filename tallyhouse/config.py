@@ -55,11 +55,6 @@ class AnalysisConfig:
     def last_complete_year(self) -> int:
         return (self.as_of + timedelta(days=1)).year - 1
 
-    @property
-    def previous_quarter_end(self) -> date:
-        first_month = self.as_of.month - (self.as_of.month - 1) % 3
-        return date(self.as_of.year, first_month, 1) - timedelta(days=1)
-
     @property
     def comparison_years(self) -> tuple[int, int, int]:
         """The first, middle and last of the five complete years that growth is judged over."""

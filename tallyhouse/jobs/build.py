@@ -1,7 +1,6 @@
 """Jobs that load, stage and store the warehouse's tables."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -129,17 +128,10 @@ def fact_order_items_merge(spark: SparkSession, folder: str, target: str, **opti
     )
 
 
-def dim_customers_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Move the stored customer dimension on to the analysis date, and say which spells changed.
-
-    If the target holds no dimension yet, it is first stored as at the last quarter's close.
-    """
-    shop = Warehouse(spark, folder, **options)
+def dim_customers_merge(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
+    """Move the customer dimension that is stored under the target on to the analysis date."""
+    shop = Warehouse(spark, folder, target=target, **options)
     dimension = shop.table("dim_customers")
-    if not dimension.exists():
-        at_close = replace(shop.config, as_of=shop.config.previous_quarter_end)
-        Warehouse(spark, folder, at_close, shop.target).store("dim_customers")
-
     merged = refresh.merge_spells(dimension, shop.dim_customers)
     for test in check_history(dimension.read(), require_current=True).where("NOT passed").collect():
         log.error("The refreshed customer dimension fails %s: %s", test.test_name, test.value)

@@ -49,7 +49,7 @@ def repeat_rate_by_cohort_year(spark: SparkSession, folder: str, **options) -> D
 def active_customers_trailing_year(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each region's active customer base by month, with those gained and lost."""
     shop = Warehouse(spark, folder, **options)
-    return retention.active_customers(shop.lines, shop.stg_users, shop.config)
+    return retention.active_customers(shop.line_outlines, shop.stg_users, shop.config)
 
 
 def rfm_segments(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -91,16 +91,17 @@ def basket_top_pairs(spark: SparkSession, folder: str, **options) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str, **options) -> DataFrame:
     """For every product, the five most often bought with it, to prompt a second item."""
     shop = Warehouse(spark, folder, **options)
-    return baskets.bought_together(shop.lines, shop.stg_products)
+    return baskets.bought_together(shop.line_outlines, shop.stg_products)
 
 
 def product_affinity_clusters(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Groups of products linked by repeated co-purchase, as candidates for complete looks."""
     shop = Warehouse(spark, folder, **options)
-    return baskets.affinity_clusters(shop.lines, shop.stg_products)
+    return baskets.affinity_clusters(shop.line_outlines, shop.stg_products)
 
 
 def complete_the_look_recommendations(spark: SparkSession, folder: str, **options) -> DataFrame:
     """For every customer, five products in stock that go with what they have kept."""
     shop = Warehouse(spark, folder, **options)
-    return recommend(shop.lines, shop.stg_users, shop.stg_products, shop.stg_inventory_items)
+    units = shop.stg_inventory_items
+    return recommend(shop.line_outlines, shop.stg_users, shop.stg_products, units)

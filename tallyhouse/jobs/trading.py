@@ -32,8 +32,8 @@ def new_vs_returning_by_quarter(spark: SparkSession, folder: str, **options) ->
 def kpi_scorecard(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Revenue, orders, margin and returning share: the last twelve weeks against those before."""
     shop = Warehouse(spark, folder, **options)
-    weeks = trading.weekly_review(trading.scorecard_months(shop.lines, shop.config), shop.config)
-    return trading.scorecard(weeks, shop.config)
+    lines = trading.scorecard_months(shop.lines_by_customer_type, shop.config)
+    return trading.scorecard(trading.weekly_review(lines, shop.config), shop.config)
 
 
 def daily_trade(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -72,9 +72,9 @@ def spend_history(users: DataFrame, lines: DataFrame, config: AnalysisConfig) ->
     A history starts at signup, or at the first order if the records put that earlier.
     """
     signups = users.selectExpr("user_id", "signup_date AS day", "true AS is_signup")
-    orders = customer_orders(lines, revenue="sum(net_revenue)").selectExpr("*", "order_date AS day")
+    orders = customer_orders(lines, revenue=total("net_revenue"))
     active_months = (
-        union_all([signups, orders])
+        union_all([signups, orders.selectExpr("*", "order_date AS day")])
         .groupBy("user_id", *named(first_month=month_number("day")))
         .agg(
             *named(

@@ -28,7 +28,7 @@ def inventory_snapshot(units: DataFrame, lines: DataFrame, config: AnalysisConfi
     demand = (
         lines.where(f"is_net_sale AND order_date >= {literal(config.trailing_start(DEMAND_DAYS))}")
         .groupBy(STOCK_LINE)
-        .agg(*named(sold="count(*)", revenue="sum(net_revenue)"))
+        .agg(*named(sold="count(*)", revenue=total("net_revenue")))
     )
     # Cover is compared in whole numbers, so that a line exactly on a limit is never misjudged.
     unit_days = f"units_on_hand * {DEMAND_DAYS}"

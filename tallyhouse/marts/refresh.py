@@ -54,7 +54,8 @@ def merge_order_lines(
     # No order is numbered 0, so every arrival counts as renumbered.
     arrivals = arrivals.selectExpr("*", "0L AS stored_seq")
     affected = checkpoint(union_all([their_other_lines, arrivals]))
-    rewritten = number_orders(affected).where("customer_order_seq IS DISTINCT FROM stored_seq")
+    renumbered = number_orders(affected, outlines=affected)
+    rewritten = renumbered.where("customer_order_seq IS DISTINCT FROM stored_seq")
     merge_into(
         fact,
         union_all([rewritten, actions.where(_IS_DELETED)]),

@@ -57,31 +57,31 @@ def customer_orders(lines: DataFrame, **measures: str) -> DataFrame:
     )
 
 
-def sales_fact(lines: DataFrame) -> DataFrame:
+def sales_fact(lines: DataFrame, outlines: DataFrame) -> DataFrame:
     """Staged lines with what they lost and their place in the customer's order history."""
-    return number_orders(with_losses(lines)).selectExpr(*FACT_COLUMNS)
+    return number_orders(with_losses(lines), outlines).selectExpr(*FACT_COLUMNS)
 
 
-def number_orders(lines: DataFrame) -> DataFrame:
-    """Add the order history columns. `lines` must hold all lines of each of its customers."""
-    orders = number_within(customer_orders(lines), "user_id", ORDER_SEQUENCE, "customer_order_seq")
+def number_orders(lines: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add the order history columns. `outlines` must cover all lines of each of the customers."""
+    orders = customer_orders(outlines)
+    orders = number_within(orders, "user_id", ORDER_SEQUENCE, "customer_order_seq")
     numbered = lookup(lines, orders.drop("order_date"), "user_id", "order_id")
-    return _with_customer_type(numbered, "customer_order_seq = 1")
+    return _classify(numbered, "customer_order_seq = 1")
 
 
-def unnumbered_sales(lines: DataFrame) -> DataFrame:
-    """The sales fact without its order numbers, for reports that run straight on an export.
+def with_customer_type(lines: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add the fact's `customer_type` alone, for reports that run straight on an export.
 
     Telling new customers from returning ones only takes each customer's first order, which is a
     minimum and needs no sorting.
     """
     first_orders = (
-        lines.where("NOT is_cancelled AND order_id IS NOT NULL")
+        outlines.where("NOT is_cancelled AND order_id IS NOT NULL")
         .groupBy("user_id")
         .agg(*named(first_order_id=f"min_by(order_id, struct({', '.join(ORDER_SEQUENCE)}))"))
     )
-    lines = lookup(with_losses(lines), first_orders, "user_id")
-    typed = _with_customer_type(lines, "order_id = first_order_id")
+    typed = _classify(lookup(lines, first_orders, "user_id"), "order_id = first_order_id")
     return typed.drop("first_order_id", "is_first_order")
 
 
@@ -95,7 +95,7 @@ def with_losses(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_customer_type(lines: DataFrame, is_first_order: str) -> DataFrame:
+def _classify(lines: DataFrame, is_first_order: str) -> DataFrame:
     # A cancelled order is never a first order. Without a type of their own, all cancellations
     # would appear to come from returning customers.
     kind = first_match({"Cancelled": "is_cancelled", "New": "is_first_order"}, "Returning")

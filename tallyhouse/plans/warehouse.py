@@ -240,6 +240,13 @@ class Warehouse:
         lines = orders.distinct_lines(self.order_items, self.config)
         return orders.stage_order_items(lines, self.stg_inventory_items, self.stg_products)
 
+    @property
+    def line_outlines(self) -> DataFrame:
+        """The staged lines, or if none are stored, a stand-in with copies and without money."""
+        if self.is_stored("stg_order_items"):
+            return self.lines
+        return orders.outline_lines(self.order_items, self.config)
+
     @_table
     def stg_events(self) -> DataFrame:
         return events.stage_events(self.web_events, self.config)
@@ -275,14 +282,21 @@ class Warehouse:
 
     @_table
     def fact_order_items(self) -> DataFrame:
-        return sales.sales_fact(self.stg_order_items)
+        return sales.sales_fact(self.stg_order_items, self.line_outlines)
 
     @property
     def lines(self) -> DataFrame:
-        """`fact_order_items`, or if that is not stored, a stand-in without order numbers."""
+        """`fact_order_items`, or if that is not stored, a stand-in without any order history."""
+        if self.is_stored("fact_order_items"):
+            return self.fact_order_items
+        return sales.with_losses(self.stg_order_items)
+
+    @property
+    def lines_by_customer_type(self) -> DataFrame:
+        """`lines`, each known to come from a new or a returning customer."""
         if self.is_stored("fact_order_items"):
             return self.fact_order_items
-        return sales.unnumbered_sales(self.stg_order_items)
+        return sales.with_customer_type(self.lines, self.line_outlines)
 
     @_table
     def fact_sessions(self) -> DataFrame:
@@ -340,7 +354,7 @@ class Warehouse:
 
     @cached_property
     def basket_pairs(self) -> DataFrame:
-        return baskets.category_pairs(self.lines, self.stg_products)
+        return baskets.category_pairs(self.line_outlines, self.stg_products)
 
     @cached_property
     def category_performance(self) -> DataFrame:
@@ -360,7 +374,7 @@ class Warehouse:
 
     @cached_property
     def weekly_business_review(self) -> DataFrame:
-        return trading.weekly_review(self.lines, self.config)
+        return trading.weekly_review(self.lines_by_customer_type, self.config)
 
     @cached_property
     def lines_by_market(self) -> DataFrame:

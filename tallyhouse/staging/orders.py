@@ -14,6 +14,7 @@ from tallyhouse.staging.settings import up_to_cutoff
 
 IS_CANCELLED = "status = 'Cancelled'"
 IS_RETURNED = "status = 'Returned'"
+IS_NET_SALE = f"NOT ({IS_CANCELLED} OR {IS_RETURNED})"
 MILESTONES = ("shipped_at", "delivered_at", "returned_at")
 
 _ORDER_CALENDAR = (
@@ -22,6 +23,7 @@ _ORDER_CALENDAR = (
     f"{month_start('order_date')} AS order_month",
 )
 _STATUS_FLAGS = (f"{IS_CANCELLED} AS is_cancelled", f"{IS_RETURNED} AS is_returned")
+_NET_SALE_FLAG = f"{IS_NET_SALE} AS is_net_sale"
 
 
 def stage_orders(order_headers: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -41,8 +43,19 @@ def stage_orders(order_headers: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
+def outline_lines(order_items: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Who ordered what, when and with what outcome, for every line, copies included.
+
+    Removing copies takes a shuffle of all lines. Work that copies cannot mislead, such as finding
+    first orders or the contents of baskets, starts from here instead.
+    """
+    return up_to_cutoff(order_items, config).selectExpr(
+        "order_id", "user_id", "product_id", *_ORDER_CALENDAR, *_STATUS_FLAGS, _NET_SALE_FLAG
+    )
+
+
 def distinct_lines(order_items: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Each source line up to the analysis date once. Also works on a stream."""
+    """Each source line up to the analysis date once."""
     # Copies agree in every column. Naming two more lets filters on them reach the scan.
     return up_to_cutoff(order_items, config).dropDuplicates(["id", "status", "created_at"])
 
@@ -70,7 +83,7 @@ def stage_order_items(lines: DataFrame, units: DataFrame, products: DataFrame) -
         f"{money('sale_price')} AS sale_price",
         "coalesce(own_cost, list_cost) AS unit_cost",
         *_STATUS_FLAGS,
-        f"NOT ({not_kept}) AS is_net_sale",
+        _NET_SALE_FLAG,
         f"{money('if(is_cancelled, 0, sale_price)')} AS gross_revenue",
         f"{money(f'if({not_kept}, 0, sale_price)')} AS net_revenue",
         f"{money(f'if({not_kept}, 0, sale_price - unit_cost)')} AS gross_margin",

@@ -7,13 +7,13 @@ from tallyhouse.functions import literal, named, utc_date, week_start
 from tallyhouse.marts.sales import with_losses
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.staging.orders import IS_CANCELLED, IS_RETURNED, distinct_lines, stage_order_items
+from tallyhouse.staging.orders import IS_NET_SALE, distinct_lines, stage_order_items
 from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import add_to_totals
 
 _ORDER_DATE = utc_date("created_at")
-_MAKES_AN_ORDER = f"order_id IS NOT NULL AND NOT ({IS_CANCELLED} OR {IS_RETURNED})"
+_MAKES_AN_ORDER = f"order_id IS NOT NULL AND {IS_NET_SALE}"
 
 
 def maintain_weekly_trade(run: StreamRun) -> DataFrame:
@@ -61,11 +61,12 @@ def _increments(lines: DataFrame, first_sales: DataFrame, run: StreamRun) -> Dat
     shop = Warehouse(run.spark, run.source, run.config)
     units = referenced(shop.stg_inventory_items, "inventory_item_id")
     products = referenced(shop.stg_products, "product_id")
-    week = named(week_start=week_start(_ORDER_DATE))
     trade = (
         with_losses(stage_order_items(distinct_lines(lines, run.config), units, products))
         .groupBy(*named(week_start=week_start("order_date")))
         .agg(*named(**TRADE_MEASURES))
     )
-    orders = first_sales.groupBy(*week).agg(*named(orders="count(DISTINCT order_id)"))
+    orders = first_sales.groupBy(*named(week_start=week_start(_ORDER_DATE))).agg(
+        *named(orders="count(DISTINCT order_id)")
+    )
     return union_all([trade, orders])

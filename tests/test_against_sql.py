@@ -25,7 +25,7 @@ TESTED_ELSEWHERE = {
     "channel_reach_approx",
     "complete_the_look_recommendations",
     "data_quality_report",
-    "dim_customers_refresh",
+    "dim_customers_merge",
     "fact_order_items_merge",
     "raw_schema_verify",
     "repeat_purchase_model",

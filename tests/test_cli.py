@@ -40,3 +40,8 @@ def test_sql_sees_views_by_name(tiny_export, capsys):
 def test_only_streams_can_be_kept_running(tiny_export):
     with pytest.raises(SystemExit, match="streaming jobs only"):
         main(["run", "stg_users", tiny_export, "--every", "1 minute"])
+
+
+def test_a_merge_asks_for_the_table_to_merge_into(tiny_export):
+    with pytest.raises(SystemExit, match="needs --target"):
+        main(["run", "dim_customers_merge", tiny_export])

@@ -28,6 +28,9 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in all_jobs() if name != "fact_order_items_merge"])
-def test_job_runs_on_empty_tables(spark, empty_export, name):
-    assert len(rows_of(all_jobs()[name](spark, empty_export))) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("name", all_jobs())
+def test_job_runs_on_empty_tables(spark, empty_export, tmp_path, name):
+    if name.endswith("_merge"):
+        all_jobs()[name.removesuffix("_merge")](spark, empty_export, target=str(tmp_path))
+    result = all_jobs()[name](spark, empty_export, target=str(tmp_path))
+    assert len(rows_of(result)) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -77,7 +77,6 @@ def test_periods_stop_before_the_running_week_month_and_year():
     assert config.last_complete_week_end == date(2026, 9, 13)
     assert config.recent_weeks_start == date(2026, 6, 22)
     assert config.last_complete_month_end == date(2026, 8, 31)
-    assert config.previous_quarter_end == date(2026, 6, 30)
     assert config.comparison_years == (2021, 2023, 2025)
     assert config.trailing_start(90) == date(2026, 6, 20)
     assert months_after(config.as_of, -9) == date(2025, 12, 1)

@@ -69,10 +69,11 @@ def test_a_late_order_renumbers_its_customer_and_spares_other_months(spark, tmp_
 
 
 @pytest.mark.parametrize("export", ["sample_export", "awkward_export"])
-def test_refreshing_customers_starts_from_the_last_quarter(spark, request, export):
-    folder = request.getfixturevalue(export)
-    in_june = Warehouse(spark, folder, AnalysisConfig(date(2026, 6, 30))).dim_customers
-    before = {(row["user_id"], row["valid_from"]): row for row in rows_of(in_june)}
+def test_refreshing_customers_says_what_became_of_each_spell(spark, request, export, tmp_path):
+    folder, target = request.getfixturevalue(export), str(tmp_path)
+    in_june = Warehouse(spark, folder, AnalysisConfig(date(2026, 6, 30)), target)
+    spells = rows_of(in_june.store("dim_customers"))
+    before = {(row["user_id"], row["valid_from"]): row for row in spells}
 
     def action(spell):
         old = before.get((spell["user_id"], spell["valid_from"]))
@@ -81,7 +82,7 @@ def test_refreshing_customers_starts_from_the_last_quarter(spark, request, expor
         compared = ("segment", "valid_to", "orders_to_date", "net_revenue_to_date")
         return "unchanged" if all(old[name] == spell[name] for name in compared) else "updated"
 
-    refreshed = build.dim_customers_refresh(spark, folder)
+    refreshed = build.dim_customers_merge(spark, folder, target)
     expected = [
         {name: spell.get(name, action(spell)) for name in refreshed.columns}
         for spell in run_sql(folder, statement("dim_customers"))
@@ -108,9 +109,9 @@ def test_a_stopped_customer_refresh_finishes_and_drops_old_spells(spark, tmp_pat
     long_ago = AnalysisConfig(date(2025, 2, 14))
     before = rows_of(build.dim_customers(spark, source, config=long_ago, target=target))
     with stopped_at("dim_customers"):
-        build.dim_customers_refresh(spark, source, target=target)
-    build.dim_customers_refresh(spark, source, target=target)
-    again = build.dim_customers_refresh(spark, source, target=target)
+        build.dim_customers_merge(spark, source, target=target)
+    build.dim_customers_merge(spark, source, target=target)
+    again = build.dim_customers_merge(spark, source, target=target)
     assert {row["merge_action"] for row in rows_of(again)} == {"unchanged"}
 
     after = rows_of(stored(spark, source, target, "dim_customers"))
