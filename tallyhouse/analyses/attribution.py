@@ -117,6 +117,27 @@ def credit_shift(touches: DataFrame) -> DataFrame:
     )
 
 
+def channel_agreement(touches: DataFrame) -> DataFrame:
+    """Known buyers by the channel on their signup record and that of their first session.
+
+    If both systems see the same arrival, customers gather where the two channels are equal. If
+    `pct_of_signup_channel` stays close to `pct_if_unrelated`, one says nothing about the other.
+    """
+    arrivals = "sum(count(*)) OVER (PARTITION BY first_touch_channel)"
+    return (
+        touches.where("signup_channel IS NOT NULL")
+        .groupBy("signup_channel", "first_touch_channel")
+        .agg(
+            *named(
+                customers="count(*)",
+                net_revenue=total("lifetime_net_revenue"),
+                pct_of_signup_channel=share_of_total("count(*)", within="signup_channel"),
+                pct_if_unrelated=percent(arrivals, "sum(count(*)) OVER ()"),
+            )
+        )
+    )
+
+
 def acquisition_ceilings(touches: DataFrame, value_curve: DataFrame) -> DataFrame:
     """The most each channel may pay for a customer, on first-month and on first-year margin."""
     margins = {

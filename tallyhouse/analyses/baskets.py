@@ -144,5 +144,5 @@ def affinity_clusters(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _product_baskets(lines: DataFrame, products: DataFrame) -> Baskets:
-    known = with_product(basket_lines(lines), products)
+    known = with_product(basket_lines(lines).select("order_id", "product_id").distinct(), products)
     return Baskets(known.selectExpr("order_id AS basket", "product_id AS item"))

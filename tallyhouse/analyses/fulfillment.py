@@ -1,6 +1,6 @@
 """What each region and market is worth, and how well the warehouses serve it.
 
-Every report here starts from `lines_by_market`.
+A parameter called `located` takes the result of `lines_by_market`.
 """
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,8 @@ TOP_MARKETS = 15
 # Years of demand that a new warehouse would hold: as the shop stocks today, and at 90 days.
 CURRENT_COVER_YEARS = "3.5"
 LEAN_COVER_YEARS = "0.25"
+DISTANCE_BAND_KM = 1000
+EARTH_RADIUS_KM = 6371
 
 _TRANSIT = "hours_ship_to_delivery"
 
@@ -199,3 +201,33 @@ def delivery_quantiles(located: DataFrame) -> DataFrame:
         median_hours=median(_TRANSIT),
         p90_hours=Quantile(_TRANSIT, 90),
     )
+
+
+def transit_by_distance(lines: DataFrame, users: DataFrame, centers: DataFrame) -> DataFrame:
+    """Transit times by how far the parcel went, for deliveries with both ends on the map.
+
+    If the times do not grow with distance, they cannot be used to argue for a nearer warehouse.
+    """
+
+    def on_the_map(rows: DataFrame, key: str, end: str) -> DataFrame:
+        located = rows.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        return located.selectExpr(
+            key, f"radians(latitude) AS {end}_lat", f"radians(longitude) AS {end}_lon"
+        )
+
+    parcels = lines.where(f"{_TRANSIT} IS NOT NULL")
+    for places, key, end in ((users, "user_id", "to"), (centers, "distribution_center_id", "from")):
+        parcels = lookup(parcels, on_the_map(places, key, end), key, how="inner")
+    haversine = (
+        "pow(sin((to_lat - from_lat) / 2), 2)"
+        " + cos(from_lat) * cos(to_lat) * pow(sin((to_lon - from_lon) / 2), 2)"
+    )
+    kilometres = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1)))"
+    band = f"floor({kilometres} / {DISTANCE_BAND_KM}) * {DISTANCE_BAND_KM} AS from_km"
+    return duration_quantiles(
+        parcels.selectExpr(_TRANSIT, band),
+        ["from_km"],
+        {"deliveries": "1"},
+        median_hours=median(_TRANSIT),
+        p90_hours=Quantile(_TRANSIT, 90),
+    )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import UNKNOWN, named, ratio, total
+from tallyhouse.functions import UNKNOWN, month_number, named, ratio, total
+from tallyhouse.marts.customers import OPEN_ENDED, VIP
 
 _SPELL_ORDER = "PARTITION BY user_id ORDER BY valid_from"
 
@@ -64,3 +65,23 @@ def segment_moves(customers: DataFrame) -> DataFrame:
             customers_back_now="count_if(back)",
         )
     )
+
+
+def lost_vips(customers: DataFrame) -> DataFrame:
+    """The win-back list: everyone who has been a VIP and is not one now, with where they stand."""
+    as_vip = f"FILTER (WHERE segment = '{VIP}')"
+    months = f"{month_number('valid_to')} - {month_number('valid_from')} + 1"
+    today = ("market", "segment", "net_revenue_to_date", "last_order_date")
+    return (
+        customers.where(f"is_current OR segment = '{VIP}'")
+        .groupBy("user_id")
+        .agg(
+            *named(
+                **{name: f"max({name}) FILTER (WHERE is_current)" for name in today},
+                vip_until=f"max(valid_to) {as_vip}",
+                vip_spells=f"count(*) {as_vip}",
+                months_as_vip=f"sum({months}) {as_vip}",
+            )
+        )
+        .where(f"vip_until < {OPEN_ENDED}")
+    )

@@ -7,7 +7,11 @@ from tallyhouse.functions import (
     capped_count,
     first_match,
     is_in,
+    literal,
+    mean,
     money,
+    month_from_number,
+    month_number,
     named,
     percent,
     ratio,
@@ -16,7 +20,10 @@ from tallyhouse.functions import (
 )
 from tallyhouse.marts.dimensions import PRODUCT_RANGE, with_center_name, with_product
 from tallyhouse.marts.inventory import DEAD_STOCK, OVERSTOCKED, STOCK_LINE
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import largest_first
+from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.stretches import each_month, to_stretches
 from tallyhouse.sources.scratch import checkpoint
 
 # What it costs to hold stock for a year, as a share of what the stock cost.
@@ -158,6 +165,78 @@ def stock_ageing(units: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def stock_by_month(units: DataFrame, products: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Each range's stock at the end of every complete month, and its turns over the year to then.
+
+    A unit makes two movements, in and out, and the stock is their running balance. One that is
+    recorded as sold before it arrived leaves in the month of its arrival.
+    """
+    left = f"if(is_on_hand, NULL, {month_number('greatest(sold_date, stocked_date)')})"
+    moves = [(month_number("stocked_date"), "true"), (left, "false")]
+    active_months = (
+        with_product(units, products, *PRODUCT_RANGE)
+        .selectExpr("*", stacked(["first_month", "is_arrival"], moves))
+        .where("first_month IS NOT NULL")
+        .groupBy(*PRODUCT_RANGE, "first_month")
+        .agg(
+            *named(
+                units_in="count_if(is_arrival)",
+                units_out="count_if(NOT is_arrival)",
+                cost_in=total("unit_cost", where="is_arrival"),
+                cost_out=total("unit_cost", where="NOT is_arrival"),
+            )
+        )
+    )
+    key = ", ".join(PRODUCT_RANGE)
+    balances = to_stretches(
+        active_months,
+        key,
+        until=month_number(literal(config.last_complete_month)),
+        units_on_hand="sum(units_in - units_out)",
+        stock="sum(cost_in - cost_out)",
+    )
+    year = f"PARTITION BY {key} ORDER BY month_start ROWS 11 PRECEDING"
+    turns = ratio(f"12 * {mean('cost_of_units_sold', year)}", mean("stock_at_cost", year))
+    return (
+        each_month(balances)
+        .selectExpr(
+            *PRODUCT_RANGE,
+            f"{month_from_number('month')} AS month_start",
+            "if(month = first_month, units_in, 0) AS units_received",
+            "if(month = first_month, units_out, 0) AS units_sold",
+            "units_on_hand",
+            f"{money('if(month = first_month, cost_out, 0)')} AS cost_of_units_sold",
+            f"{money('stock')} AS stock_at_cost",
+        )
+        .selectExpr("*", f"{turns} AS yearly_turns")
+    )
+
+
+def replenishment(snapshot: DataFrame, products: DataFrame, centers: DataFrame) -> DataFrame:
+    """How to bring each short stock line up to 90 days of demand: by transfer, or else by buying.
+
+    What a product's other warehouses hold beyond their own 90 days is used first, and goes to the
+    line that would run out soonest.
+    """
+    by_urgency = "PARTITION BY product_id ORDER BY days_of_cover, distribution_center_id"
+    spare = "sum(greatest(units_on_hand - units_sold_90d, 0)) OVER (PARTITION BY product_id)"
+    short_lines = (
+        lookup(snapshot, centers, "distribution_center_id", how="semi")
+        .selectExpr("*", "greatest(units_sold_90d - units_on_hand, 0) AS short")
+        .selectExpr("*", f"{spare} - (sum(short) OVER ({by_urgency}) - short) AS still_spare")
+        .where("short > 0")
+    )
+    return with_product(short_lines, products, "list_cost").selectExpr(
+        *STOCK_LINE,
+        "units_on_hand",
+        "units_sold_90d",
+        "days_of_cover",
+        "least(short, greatest(still_spare, 0)) AS units_to_transfer",
+        "short - units_to_transfer AS units_to_buy",
+        f"{money('units_to_buy * list_cost')} AS purchase_cost",
+    )
+
+
 def stock_against_growth(
     by_category: DataFrame,
     growth: DataFrame,

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.metrics import KEPT_ORDERS, LOSSES, TRADE_MEASURES, totals
-from tallyhouse.config import RECENT_WEEKS, AnalysisConfig
+from tallyhouse.analyses.stock import holding_cost
+from tallyhouse.config import RECENT_WEEKS, YEAR_DAYS, AnalysisConfig
 from tallyhouse.functions import (
     Series,
     literal,
@@ -17,7 +18,7 @@ from tallyhouse.functions import (
     week_start,
 )
 from tallyhouse.operators.quantiles import duration_quantiles, median
-from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.reshape import stacked, union_all
 
 WEEKS_PER_YEAR = 52
 BOARD_QUARTERS = 12
@@ -205,6 +206,30 @@ def loss_exceptions(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
+def margin_drains(lines: DataFrame, units: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """What holding stock, cancellations, returns and discounts each cost in a year, ranked."""
+    past_year = lines.where(f"order_date >= {literal(config.trailing_start(YEAR_DAYS))}")
+    stock = units.where("is_on_hand").selectExpr("unit_cost AS cost_on_hand")
+    drains = {
+        "Holding stock": holding_cost(total("cost_on_hand")),
+        "Cancellations": total("sale_price - unit_cost", where="is_cancelled"),
+        "Returns": total("margin_lost_to_return"),
+        "Discounts": total("discount_amount", where="is_net_sale AND discount_amount > 0"),
+    }
+    rows = ((literal(drain), f"double(`{drain}`)") for drain in drains)
+    return (
+        union_all([past_year, stock])
+        .agg(*named(margin=total("gross_margin"), **drains))
+        .selectExpr("margin", stacked(["drain", "yearly_cost"], rows))
+        .selectExpr(
+            "drain",
+            "yearly_cost",
+            f"{percent('yearly_cost', 'margin')} AS pct_of_gross_margin",
+            "bigint(rank() OVER (ORDER BY yearly_cost DESC)) AS drain_rank",
+        )
+    )
+
+
 def _scorecard_start(config: AnalysisConfig) -> date:
     return config.recent_weeks_start - timedelta(weeks=RECENT_WEEKS)
 

@@ -4,9 +4,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import id_bit, id_block, literal, named
+from tallyhouse.functions import (
+    id_bit,
+    id_block,
+    literal,
+    mapped,
+    named,
+    share_of_total,
+    whole_units_between,
+)
+from tallyhouse.operators.quantiles import duration_quantiles, median
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.operators.sessionize import sessionize
+from tallyhouse.staging.events import FUNNEL_STEPS
 
 VISIT_TIMEOUT = timedelta(minutes=30)
 REACH_GRAINS = ("month", "quarter", "year")
@@ -27,6 +37,37 @@ def page_sequence(page_views: DataFrame, timeout: timedelta = VISIT_TIMEOUT) ->
     return sessionize(visitor_events(page_views), timeout)
 
 
+def page_transitions(page_views: DataFrame) -> DataFrame:
+    """How often and how quickly visits move from one kind of page to the next, entry to exit.
+
+    A view ends the move with its own page number and starts the one after. Grouping by move pairs
+    each view with its successor, without putting a whole visit in one task.
+    """
+    step = mapped("event_type", FUNNEL_STEPS, otherwise=0)
+    ends = ("from_step", "left_at", "to_step", "arrived_at")
+    halves = [
+        ("page_number", "NULL", "NULL", step, "event_ts"),
+        ("page_number + 1", step, "event_ts", "NULL", "NULL"),
+    ]
+    pages = {0: "other"} | {number: page for page, number in FUNNEL_STEPS.items()}
+    moves = (
+        page_sequence(page_views)
+        .selectExpr("visitor", "visit_number", stacked(["move", *ends], halves))
+        .groupBy("visitor", "visit_number", "move")
+        .agg(
+            *named(
+                from_page=mapped("max(from_step)", pages, otherwise="entry"),
+                to_page=mapped("max(to_step)", pages, otherwise="exit"),
+                seconds=whole_units_between("max(left_at)", "max(arrived_at)", "seconds"),
+            )
+        )
+    )
+    flows = duration_quantiles(
+        moves, ["from_page", "to_page"], {"moves": "1"}, median_seconds=median("seconds")
+    )
+    return flows.select("*", *named(pct_of_from_page=share_of_total("moves", within="from_page")))
+
+
 def channel_reach(page_views: DataFrame) -> DataFrame:
     """Estimated distinct sessions and customers per channel and month, quarter and year.
 

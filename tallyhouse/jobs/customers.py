@@ -30,6 +30,11 @@ def segment_migration(spark: SparkSession, folder: str, **options) -> DataFrame:
     return lifecycle.segment_moves(Warehouse(spark, folder, **options).dim_customers)
 
 
+def lost_vips(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Former VIPs to win back, with when they slipped and what they have spent."""
+    return lifecycle.lost_vips(Warehouse(spark, folder, **options).dim_customers)
+
+
 def cohort_retention(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Publish how many of each month's new buyers buy again in each later month."""
     return Warehouse(spark, folder, **options).publish("cohort_retention")

@@ -28,6 +28,12 @@ def attribution_removal_effect(spark: SparkSession, folder: str, **options) -> D
     return removal_effects(shop.lines, shop.sessions())
 
 
+def channel_agreement(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """How far the signup record and the clickstream agree on where each buyer came from."""
+    shop = Warehouse(spark, folder, **options)
+    return attribution.channel_agreement(shop.attribution_by_customer)
+
+
 def acquisition_ceiling_by_channel(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The most that each channel may pay for a customer, given what its customers go on to earn."""
     shop = Warehouse(spark, folder, **options)
@@ -67,3 +73,8 @@ def ordered_funnel(spark: SparkSession, folder: str, **options) -> DataFrame:
 def sessionize_events(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every page view with its visit and place in it, where 30 idle minutes end a visit."""
     return visits.page_sequence(Warehouse(spark, folder, **options).page_views)
+
+
+def page_transitions(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The paths that visits really take: which kind of page follows which, and how soon."""
+    return visits.page_transitions(Warehouse(spark, folder, **options).page_views)

@@ -36,6 +36,19 @@ def stock_ageing(spark: SparkSession, folder: str, **options) -> DataFrame:
     return stock.stock_ageing(shop.stg_inventory_items, shop.dim_products)
 
 
+def stock_by_month(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Each category's stock and turns at every month end, to see whether it keeps piling up."""
+    shop = Warehouse(spark, folder, **options)
+    return stock.stock_by_month(shop.stg_inventory_items, shop.stg_products, shop.config)
+
+
+def replenishment_plan(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The units to move between warehouses, and then to buy, to cover 90 days of demand."""
+    shop = Warehouse(spark, folder, **options)
+    centers = shop.stg_distribution_centers
+    return stock.replenishment(shop.fact_inventory_snapshot, shop.stg_products, centers)
+
+
 def stock_vs_growth(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stock beside growth, to find categories that hold much cash while losing ground."""
     shop = Warehouse(spark, folder, **options)

@@ -92,3 +92,10 @@ def fulfillment_sla(spark: SparkSession, folder: str, **options) -> DataFrame:
 def delivery_quantiles_approx(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Typical and slow delivery times for each lane from a warehouse to a market."""
     return fulfillment.delivery_quantiles(Warehouse(spark, folder, **options).lines_by_market)
+
+
+def transit_by_distance(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Whether delivery times grow with the distance from the warehouse to the customer."""
+    shop = Warehouse(spark, folder, **options)
+    centers = shop.stg_distribution_centers
+    return fulfillment.transit_by_distance(shop.lines, shop.stg_users, centers)

@@ -90,6 +90,9 @@ def marts_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Export the marts' headline figures on customers, discounts, the funnel and stock."""
     shop = Warehouse(spark, folder, **options)
     report = summarise_marts(
-        shop.lines, shop.sessions(counted=True), shop.dim_customers, shop.fact_inventory_snapshot
+        shop.lines_by_customer_type,
+        shop.sessions(counted=True),
+        shop.dim_customers,
+        shop.fact_inventory_snapshot,
     )
     return shop.export_report("marts_summary", report, "section", "item")

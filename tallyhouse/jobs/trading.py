@@ -48,6 +48,12 @@ def weekly_loss_exceptions(spark: SparkSession, folder: str, **options) -> DataF
     return trading.loss_exceptions(shop.lines, shop.config)
 
 
+def margin_drains(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Stock, cancellations, returns and discounts, ranked by the margin they cost in a year."""
+    shop = Warehouse(spark, folder, **options)
+    return trading.margin_drains(shop.lines, shop.stg_inventory_items, shop.config)
+
+
 def dashboard_publish(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Publish the dashboard's views, store its seven elements, and return its charts."""
     return publish_dashboard(Warehouse(spark, folder, **options))

@@ -106,7 +106,8 @@ def with_center_name(rows: DataFrame, centers: DataFrame) -> DataFrame:
 
 def with_product(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """Keep the rows whose product is in the catalogue, and add the given attributes of it."""
-    return lookup(rows, products.select("product_id", *attributes), "product_id", how="inner")
+    how = "inner" if attributes else "semi"
+    return lookup(rows, products.select("product_id", *attributes), "product_id", how=how)
 
 
 def with_customer(rows: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:

@@ -35,6 +35,7 @@ POPULARITY_WEIGHT = 0.3
 _SMALL_BASKET = round(2 / MIN_AFFINITY)
 # Evidence is added up in whole points, so that the order of adding cannot change a ranking.
 _POINTS = 10**9
+_CHART_PAGE = 100
 
 
 def recommend(
@@ -160,8 +161,16 @@ def _best_sellers(
 ) -> DataFrame:
     """For each customer, so many best sellers that `limit` remain whichever of them they own.
 
-    No product further down the chart can make their list on popularity alone.
+    No product further down the chart can make their list on popularity alone. A reseller may own
+    most of the chart, so it is dealt out to tasks a page at a time.
     """
-    rows_each = customers.union(owned.select("user_id")).groupBy("user_id").count()
-    depth = f"explode(sequence(1L, count - 1 + {limit})) AS position"
-    return lookup(rows_each.selectExpr("user_id", depth), chart, "position", how="inner")
+    page_end = f"least(page_start + {_CHART_PAGE - 1}, depth)"
+    wanted = (
+        union_all([customers, owned])
+        .groupBy("user_id")
+        .agg(*named(depth=f"count(product_id) + {limit}"))
+        .selectExpr("*", f"explode(sequence(1L, depth, {_CHART_PAGE}L)) AS page_start")
+        .repartition("user_id", "page_start")
+        .selectExpr("user_id", f"explode(sequence(page_start, {page_end})) AS position")
+    )
+    return lookup(wanted, chart, "position", how="inner")

@@ -73,16 +73,17 @@ def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     pause = f"unix_micros(event_ts) - unix_micros(lag(event_ts) OVER ({in_order}))"
     return (
-        events.repartition("visitor")
-        .selectExpr("*", f"{pause} AS pause", f"lag(event_id) OVER ({in_order}) AS previous_id")
-        .where("previous_id IS DISTINCT FROM event_id")
-        .selectExpr(
-            "*", f"(pause <= {_micros(gap)}) IS NOT TRUE AS opens", f"count(*) {so_far} AS position"
+        events.selectExpr(
+            "*",
+            f"({pause} <= {_micros(gap)}) IS NOT TRUE AS opens",
+            f"dense_rank() OVER ({in_order}) AS position",
+            f"lag(event_id) OVER ({in_order}) AS previous_id",
         )
+        .where("previous_id IS DISTINCT FROM event_id")
         .selectExpr(
             *events.columns,
             f"sum(int(opens)) {so_far} AS visit_number",
-            f"position - max(if(opens, position, 0)) {so_far} + 1 AS page_number",
+            f"position - max(if(opens, position, 0)) {so_far} + 1L AS page_number",
             f"max(if(opens, event_ts, NULL)) {so_far} AS visit_start_ts",
         )
     )

@@ -23,8 +23,8 @@ STEPS = (
     ("export_schemas",),
     (*LAYERS["raw"], *LAYERS["settings"], "dim_date"),
     ("data_quality_report", *(name for name in LAYERS["staging"] if name != "stg_order_items")),
-    ("stg_order_items", "dim_products", "dim_distribution_centers", "fact_sessions"),
-    ("dim_customers", "fact_order_items", "fact_inventory_snapshot"),
+    ("stg_order_items", "dim_products", "dim_distribution_centers"),
+    ("dim_customers", "fact_order_items", "fact_sessions", "fact_inventory_snapshot"),
     ("marts_tests",),
 )
 

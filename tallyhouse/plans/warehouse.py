@@ -158,6 +158,9 @@ class Warehouse:
     def _open_build(self, wanted: AnalysisConfig | None) -> None:
         self._stored_in = dict.fromkeys(TABLES, self.folder)
         self._target = self._target or self.folder
+        # A build writes these two first and last. In between, old and new tables would not agree.
+        if self.table("export_schemas").latest().tag != self.table("marts_tests").latest().tag:
+            raise RuntimeError(f"{self.folder} is half rebuilt; let its build finish, or resume it")
         dates = self.analysis_config.first()
         self.config = AnalysisConfig(dates.as_of_date, dates.calendar_start)
         if wanted not in (None, self.config):
@@ -300,8 +303,7 @@ class Warehouse:
 
     @_table
     def fact_sessions(self) -> DataFrame:
-        # In the raw order a session's views lie together, so far fewer parts have to be shuffled.
-        return sessions.session_fact(events.clean_page_views(self.web_events, self.config))
+        return sessions.session_fact(self.page_views)
 
     def sessions(self, *arrival_details: str, counted: bool = False) -> DataFrame:
         """`fact_sessions`, or if that is not stored, a stand-in with only the parts asked for."""

@@ -13,13 +13,20 @@ from tallyhouse.operators.quantiles import duration_quantiles, median
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.staging.settings import up_to_cutoff
 
-# The sizes of the fault, each with the lowest lag in whole hours that it covers. Lags are
-# truncated, so a line that ships less than an hour early counts as valid.
+# The sizes of the fault, each with the lowest lag in whole hours that it covers.
 LAG_CLASSES = {"valid": 0, "hour": -1, "day": -24, "week": -168}
 
 
-def ship_timing(order_items: DataFrame, products: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Count the early shipments among raw lines by size, status, year and home warehouse."""
+def ship_timing(
+    order_items: DataFrame, products: DataFrame, config: AnalysisConfig, strict: bool = False
+) -> DataFrame:
+    """Count the early shipments among raw lines by size, status, year and home warehouse.
+
+    Lags are truncated, so a line that ships less than an hour early is valid, unless `strict`.
+    """
+    lag = whole_units_between("created_at", "shipped_at", "hours")
+    if strict:
+        lag = f"if(shipped_at < created_at, least({lag}, -1), {lag})"
     shipped = (
         up_to_cutoff(order_items, config)
         .where("shipped_at IS NOT NULL")
@@ -28,7 +35,7 @@ def ship_timing(order_items: DataFrame, products: DataFrame, config: AnalysisCon
             "status",
             *named(
                 year=f"year({utc_date('created_at')})",
-                lag=whole_units_between("created_at", "shipped_at", "hours"),
+                lag=lag,
                 transit=whole_units_between("shipped_at", "delivered_at", "hours"),
                 arrived_later="delivered_at > shipped_at",
             ),

@@ -96,7 +96,8 @@ def awkward_tables(seed):
             "gender": pick(["F", "M", " F", "f", ""]),
             "city": pick(["Aston", "Line\nBreak"]),
             "country": pick(COUNTRIES),
-            "latitude": chance.random(),
+            "latitude": 95 * chance.random(),
+            "longitude": float("nan") if key % 40 == 0 else key * 1.37 - 178,
             "traffic_source": pick(SOURCES),
             "created_at": moment(),
         }
@@ -128,6 +129,11 @@ def awkward_tables(seed):
         for key in range(1, UNITS + 1)
     ]
 
+    centers = [
+        {"id": key, "name": name, "latitude": 9.5 * key if name else None, "longitude": -21.0 * key}
+        for key, name in enumerate(CENTERS, 1)
+    ]
+
     headers, lines = [], []
     for order_id in chance.sample(range(-50, ORDERS), ORDERS):
         user_id, placed, status = some_key(USERS), moment(), pick(STATUSES)
@@ -171,6 +177,6 @@ def awkward_tables(seed):
         "order_items": lines,
         "products": spoiled(products),
         "inventory_items": spoiled(units),
-        "distribution_centers": [{"id": key, "name": name} for key, name in enumerate(CENTERS, 1)],
+        "distribution_centers": centers,
         "web_events": spoiled([{"id": key - 200, **row} for key, row in enumerate(events)]),
     }

@@ -87,10 +87,19 @@ def test_a_warehouse_is_only_read_under_the_dates_it_was_built_for(spark, built)
 def test_a_new_analysis_date_rebuilds_the_tables(spark, tmp_path):
     users = [{"id": 1, "created_at": "2024-01-01"}, {"id": 2, "created_at": "2026-01-01"}]
     source, target = write_export(tmp_path / "export", shop_users=users), str(tmp_path / "built")
-    for as_of, customers in ((date(2025, 1, 1), 1), (date(2026, 1, 1), 2)):
+
+    def build_for(as_of):
         build.warehouse_build(spark, source, config=AnalysisConfig(as_of), target=target)
         warehouse = Warehouse(spark, target)
-        assert (warehouse.config.as_of, warehouse.dim_customers.count()) == (as_of, customers)
+        return warehouse.config.as_of, warehouse.dim_customers.count()
+
+    earlier, later = date(2025, 1, 1), date(2026, 1, 1)
+    assert build_for(earlier) == (earlier, 1)
+    with stopped_at("dim_customers"):
+        build_for(later)
+    with pytest.raises(RuntimeError, match="half rebuilt"):
+        Warehouse(spark, target)
+    assert build_for(later) == (later, 2)
 
 
 def test_a_new_file_changes_the_fingerprint_of_an_export(spark, tmp_path):

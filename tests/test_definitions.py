@@ -164,12 +164,15 @@ def test_the_funnel_follows_page_order(shop, pages, stages):
     assert columns(funnel.ordered_funnel(views), "viewed", "carted", "purchased") == [stages]
 
 
-def test_shipping_under_an_hour_early_counts_as_valid(shop):
+@pytest.mark.parametrize(
+    ("strict", "nearly_on_time"), [(False, {"valid": 1, "hour": 1}), (True, {"hour": 2})]
+)
+def test_shipping_under_an_hour_early_counts_as_valid_unless_strict(shop, strict, nearly_on_time):
     shipped = ["2026-01-11 11:30", "2026-01-11 10:30", "2026-01-10 06:00", "2026-01-01 12:00"]
     warehouse = shop(order_items=[line(1, 1, "2026-01-11 12:00", shipped_at=at) for at in shipped])
-    report = ship_timing(warehouse.order_items, warehouse.dim_products, warehouse.config)
+    report = ship_timing(warehouse.order_items, warehouse.dim_products, warehouse.config, strict)
     sizes = by_key(report.where("section = 'magnitude'"), "item", "shipped_items")
-    assert sizes == {"valid": 1, "hour": 1, "week": 1, "longer": 1}
+    assert sizes == {**nearly_on_time, "week": 1, "longer": 1}
 
 
 def test_growth_is_judged_over_years_that_follow_the_analysis_date(shop):
