@@ -7,12 +7,12 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.jobs import all_jobs, streams
 from tallyhouse.plans.warehouse import TABLES, VIEWS, Warehouse
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, size_shuffles
 from tallyhouse.sources.reports import write_csv
 from tallyhouse.sources.tables import Table
 
@@ -38,11 +38,11 @@ def _run_job(args: argparse.Namespace) -> None:
         if job.__module__ != streams.__name__:
             raise SystemExit(f"--every applies to streaming jobs only, not to {args.job}")
         options["interval"] = args.every
-    _deliver(job(build_session(), args.folder, **options), args)
+    _deliver(job(_session(args), args.folder, **options), args)
 
 
 def _run_sql(args: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), args.folder, **_dates(args))
+    warehouse = Warehouse(_session(args), args.folder, **_dates(args))
     for name in set(re.findall(r"\w+", args.query.lower())) & {*TABLES, *VIEWS}:
         warehouse.publish(name)
     _deliver(warehouse.spark.sql(args.query), args)
@@ -53,6 +53,12 @@ def _list_superseded(args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    spark = build_session()
+    size_shuffles(spark, args.folder)
+    return spark
+
+
 def _dates(args: argparse.Namespace) -> dict:
     return {"config": AnalysisConfig(args.as_of)} if args.as_of else {}
 

@@ -2,46 +2,56 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping
+from concurrent.futures import Future
 from importlib import resources
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions import literal
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.warehouse import LAYERS, Warehouse
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import export
 
 log = logging.getLogger(__name__)
 
 DATA_LAYERS = ("raw", "staging", "marts")
 
-# A table only reads those of earlier steps, so the tables of one step are written side by side.
-STEPS = (
-    ("export_schemas",),
-    (*LAYERS["raw"], *LAYERS["settings"], "dim_date"),
-    ("data_quality_report", *(name for name in LAYERS["staging"] if name != "stg_order_items")),
-    ("stg_order_items", "dim_products", "dim_distribution_centers"),
-    ("dim_customers", "fact_order_items", "fact_sessions", "fact_inventory_snapshot"),
-    ("marts_tests",),
-)
+# The stored tables that each table is made from, every one listed after its own inputs.
+INPUTS = {
+    **dict.fromkeys((*LAYERS["raw"], *LAYERS["settings"], "dim_date"), ()),
+    "data_quality_report": LAYERS["raw"],
+    "stg_users": ("shop_users",),
+    "stg_orders": ("order_headers",),
+    "stg_products": ("products",),
+    "stg_distribution_centers": ("distribution_centers",),
+    "stg_inventory_items": ("inventory_items",),
+    "stg_events": ("web_events",),
+    "stg_order_items": ("order_items", "stg_inventory_items", "stg_products"),
+    "dim_products": ("stg_products", "stg_distribution_centers"),
+    "dim_distribution_centers": ("stg_distribution_centers", "stg_inventory_items"),
+    "dim_customers": ("stg_users", "stg_order_items"),
+    "fact_order_items": ("stg_order_items",),
+    "fact_sessions": ("stg_events",),
+    "fact_inventory_snapshot": ("stg_inventory_items", "stg_order_items"),
+}
 
 
 def build(warehouse: Warehouse) -> DataFrame:
     """Store every table under the warehouse's target, and return the stored row counts.
 
-    Each table is tagged with the files, dates and code that it was built from. A later run keeps
-    the tables whose tag still holds, so it resumes a stopped build and redoes a stale one.
-    Quality findings and failed tests are stored too, and do not stop the build.
+    Each table is tagged with the files, dates and code that it was built from, and a later run
+    keeps the tables whose tag still holds. So a stopped build resumes, and a new catalogue does not
+    rewrite the clickstream. Quality findings and failed tests are stored, and do not stop a build.
     """
     if warehouse.is_stored("order_items"):
         raise ValueError(f"{warehouse.folder} is a built warehouse; a build starts from an export")
-    config = warehouse.config
-    source = export.fingerprint(warehouse.spark, warehouse.folder)
-    tag = f"export {source} from {config.calendar_start} to {config.as_of}, code {_code_digest()}"
-    store_tables(warehouse, [name for step in STEPS for name in step], tag)
+    tags = _tags(warehouse)
+    whole_build = _digest(*tags.values())
+    warehouse.store("export_schemas", whole_build)
+    store_tables(warehouse, INPUTS, tags)
+    warehouse.store("marts_tests", whole_build)
     return union_all(
         getattr(warehouse, name).selectExpr(
             f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "count(*) AS row_count"
@@ -51,34 +61,45 @@ def build(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def store_tables(warehouse: Warehouse, names: Iterable[str], tag: str | None = None) -> None:
-    """Store the named tables, each after those of them that it reads."""
+def store_tables(
+    warehouse: Warehouse, names: Collection[str], tags: Mapping[str, str] | None = None
+) -> None:
+    """Store the named tables side by side, each as soon as those of them that it reads are in."""
 
-    def store(name: str) -> None:
-        warehouse.store(name, tag)
-        log.info("Stored %s", name)
+    def store(name: str, inputs: list[Future]) -> None:
+        for table in inputs:
+            table.result()
+        warehouse.store(name, tags[name] if tags else None)
+        log.info("%s is up to date", name)
 
-    names = set(names)
-    for step in STEPS:
-        side_by_side(warehouse.spark, store, [name for name in step if name in names])
+    stored = {}
+    with side_by_side(warehouse.spark, len(INPUTS)) as submit:
+        for name, inputs in INPUTS.items():
+            if name in names:
+                stored[name] = submit(store, name, [stored[it] for it in inputs if it in stored])
 
 
-def side_by_side(spark: SparkSession, work: Callable[[str], object], names: Iterable[str]) -> None:
-    """Submit independent Spark jobs together, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor() as pool:
-        # Wrapping each call by itself gives it a copy of the caller's job group and pool.
-        calls = [pool.submit(inheritable_thread_target(spark)(work), name) for name in names]
-    for call in calls:
-        call.result()
+def _tags(warehouse: Warehouse) -> dict[str, str]:
+    code, tags = _code_digest(), export.fingerprints(warehouse.spark, warehouse.folder)
+    for name, inputs in INPUTS.items():
+        if name in LAYERS["raw"]:
+            tags[name] = _digest(tags[name], export.declared_schema(name))
+        else:
+            tags[name] = _digest(code, repr(warehouse.config), *(tags[it] for it in inputs))
+    return tags
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("\0".join(parts).encode()).hexdigest()[:16]
 
 
 def _code_digest() -> str:
     """Changes with the package's source, so that no table outlives the definition it came from."""
-    digest, entries = hashlib.sha256(), [resources.files("tallyhouse")]
+    texts, entries = [], [resources.files("tallyhouse")]
     while entries:
         entry = entries.pop()
         if entry.is_dir():
             entries += sorted(entry.iterdir(), key=str)
         elif entry.name.endswith(".py"):
-            digest.update(entry.read_bytes())
-    return digest.hexdigest()[:16]
+            texts.append(entry.read_text(encoding="utf-8"))
+    return _digest(*texts)

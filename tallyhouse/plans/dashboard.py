@@ -13,8 +13,8 @@ from tallyhouse.analyses.stock import holding_cost
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, named
 from tallyhouse.operators.reshape import stacked, union_all
-from tallyhouse.plans.build import side_by_side
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Table
@@ -37,7 +37,9 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
         for element, select in elements.items():
             table(element).replace(select(rows))
 
-    side_by_side(warehouse.spark, publish, elements_by_view)
+    with side_by_side(warehouse.spark, len(elements_by_view)) as submit:
+        for view in elements_by_view:
+            submit(publish, view)
     return union_all(
         table(chart).read().selectExpr(f"{literal(chart)} AS chart", "*") for chart in CHARTS
     )

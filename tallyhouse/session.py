@@ -3,22 +3,37 @@
 Results do not depend on any of them, nor on the session's time zone or ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.files import Folder
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting where every partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Enough for a sketch per month and channel, so that their rows need not be sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs share their staging steps, so most generated code can be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+# Beyond this, shuffle blocks get so small that fetching them costs more than spilling would.
+MAX_PARTITIONS = 100_000
 
 
 def build_session(
@@ -30,10 +45,33 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, folder: str) -> None:
+    """Fit the number of shuffle partitions to the data in a folder, unless it has been set.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregation.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        by_size = min(Folder(spark, folder).size() // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(by_size, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Give a `submit(work, *args)` that runs Spark jobs together, so that small ones fill gaps.
+
+    The block ends when all of them have, and raises the error of the first one that failed.
+    """
+    calls = []
+    with ThreadPoolExecutor(threads) as pool:
+
+        def submit(work: Callable, *args) -> Future:
+            # Wrapping each call by itself gives it a copy of the caller's job group and pool.
+            calls.append(pool.submit(inheritable_thread_target(spark)(work), *args))
+            return calls[-1]
 
-    # Adaptive execution cannot merge a stream's partitions, and 200 are too many for one machine.
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
-        spark.conf.set(partitions, context.defaultParallelism)
-    return spark
+        yield submit
+    for call in calls:
+        call.result()

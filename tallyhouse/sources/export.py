@@ -133,12 +133,11 @@ def stream_table(
     )
 
 
-def fingerprint(spark: SparkSession, folder: str) -> str:
-    """Changes when any file of the export is added, removed or rewritten. Reads no contents."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load([table_path(folder, table) for table in SCHEMAS])
-    )
-    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
-    return listing.selectExpr(f"concat_ws('-', count(*), {digest})").first()[0]
+def fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Per table, text that changes when a file is added, removed or rewritten. Reads no rows."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
+    return {
+        table: reader.load(table_path(folder, table)).selectExpr(digest).first()[0]
+        for table in SCHEMAS
+    }

@@ -42,6 +42,11 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The bytes in all files under this folder."""
+        exists = self._fs.exists(self._root)
+        return self._fs.getContentSummary(self._root).getLength() if exists else 0
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -131,7 +131,8 @@ def _in_utc(value):
 
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
     return type(got) is type(wanted) and got == wanted
 
 

@@ -10,8 +10,8 @@ import pytest
 from tallyhouse import AnalysisConfig, Warehouse
 from tallyhouse.jobs import all_jobs, build, quality, trading
 from tallyhouse.plain_sql import statement
+from tallyhouse.plans.build import INPUTS
 from tallyhouse.plans.warehouse import LAYERS, TABLES, VIEWS
-from tallyhouse.sources import export
 from tallyhouse.sources.tables import Table
 from tests.support import add_file, assert_same_rows, rows_of, run_sql, stopped_at, write_export
 
@@ -22,7 +22,7 @@ PERSONAL_DETAILS = {"first_name", "last_name", "email", "street_address", "ip_ad
 def built(spark, awkward_export, tmp_path_factory):
     """A warehouse whose build was stopped twice, each time with a table written but uncommitted."""
     target = str(tmp_path_factory.mktemp("warehouse"))
-    for table in ("stg_events", "fact_order_items"):
+    for table in ("stg_events", "fact_sessions"):
         with stopped_at(table):
             build.warehouse_build(spark, awkward_export, target=target)
     build.warehouse_build(spark, awkward_export, target=target)
@@ -102,11 +102,25 @@ def test_a_new_analysis_date_rebuilds_the_tables(spark, tmp_path):
     assert build_for(later) == (later, 2)
 
 
-def test_a_new_file_changes_the_fingerprint_of_an_export(spark, tmp_path):
-    folder = write_export(tmp_path)
-    before = export.fingerprint(spark, folder)
-    add_file(folder, "products", [{"id": 1}])
-    assert export.fingerprint(spark, folder) != before
+def test_a_new_file_rebuilds_only_the_tables_that_depend_on_it(spark, tmp_path):
+    source, target = write_export(tmp_path / "export"), str(tmp_path / "built")
+    build.warehouse_build(spark, source, target=target)
+    before = set(commits(target))
+    add_file(source, "shop_users", [{"id": 1, "created_at": "2026-01-01"}])
+    build.warehouse_build(spark, source, target=target)
+    rewritten = {commit.parents[1].name for commit in set(commits(target)) - before}
+    assert rewritten == {"shop_users", "stg_users", "dim_customers", *LAYERS["audit"]}
+    assert Warehouse(spark, target).dim_customers.count() == 1
+
+
+@pytest.mark.parametrize("name", [name for name in INPUTS if name not in LAYERS["raw"]])
+def test_a_table_reads_just_the_inputs_that_the_build_knows_of(spark, built, monkeypatch, name):
+    warehouse, read = Warehouse(spark, built), set()
+    stored_table = warehouse.table
+    monkeypatch.setattr(warehouse, "is_stored", lambda other: other != name)
+    monkeypatch.setattr(warehouse, "table", lambda other: read.add(other) or stored_table(other))
+    getattr(warehouse, name)
+    assert read == set(INPUTS[name])
 
 
 def test_a_csv_export_keeps_awkward_text_intact(spark, awkward_export, tmp_path):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyhouse import Warehouse
+from tallyhouse import Warehouse, session
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows
 from tests.support import settings
@@ -62,3 +62,14 @@ def test_a_month_of_the_stored_fact_is_read_from_its_partition(spark, tiny_expor
     fact = Warehouse(spark, tiny_export).store("fact_order_items")
     plan = final_plan(fact.where("order_month = DATE '2025-12-01'"))
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2025-12-01", plan)
+
+
+def test_shuffles_are_sized_by_the_input_unless_set(spark, tmp_path, monkeypatch):
+    (tmp_path / "rows").write_bytes(bytes(5000))
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    with settings(spark, {session.SHUFFLE_PARTITIONS: "3"}):
+        session.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(session.SHUFFLE_PARTITIONS) == "3"
+        spark.conf.unset(session.SHUFFLE_PARTITIONS)
+        session.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(session.SHUFFLE_PARTITIONS) == "500"
