@@ -28,12 +28,14 @@ class Layout:
     `partition_by` is a date or integer that is never null, such as a month. It names a column, or
     else a value that is `derived_as` an expression and not shown to readers. `cluster_by` orders
     the rows within a partition. It should end in the table's key, so that a value which dominates
-    the table can still be divided between tasks.
+    the table can still be divided between tasks. Without it, `rebalance` merely gathers each
+    partition's rows into well-sized files, which saves the pass that samples the ranges.
     """
 
     partition_by: str | None = None
     derived_as: str | None = None
     cluster_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     @property
     def partition_value(self) -> str | None:
@@ -43,7 +45,7 @@ class Layout:
         if self.derived_as:
             rows = rows.selectExpr("*", f"{self.derived_as} AS {self.partition_by}")
         if not self.cluster_by:
-            return rows
+            return rows.hint("rebalance", self.partition_by) if self.rebalance else rows
         columns = [column for column in (self.partition_by, *self.cluster_by) if column]
         return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 

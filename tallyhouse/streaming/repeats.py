@@ -17,8 +17,7 @@ _MASK_KEY = ["quarter", "week", "block"]
 
 def id_masks(name: str) -> Summary:
     """The `ids` seen in each week, as one bit mask per `block` of ids."""
-    layout = Layout("quarter", cluster_by=("week", "block"))
-    return Summary(name, layout, _combine_masks, same_keys(*_MASK_KEY))
+    return Summary(name, Layout("quarter", rebalance=True), _combine_masks, same_keys(*_MASK_KEY))
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,7 @@ class LiveTable:
         """Add the summary of one batch."""
         if not self.exists():
             self.merged.replace(parts, _tag(batch_id))
-        elif batch_id > _last_batch(self.merged.latest()):
+        elif not _already_has(self.merged, batch_id):
             append_batch(self.backlog, parts.selectExpr("*", f"{batch_id}L AS _batch"), batch_id)
         if batch_id % self.batches_per_merge == 0:
             self.merge()
@@ -99,13 +99,13 @@ class LiveTable:
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a table, in no more files than their size calls for."""
-    if not table.is_tagged(_tag(batch_id)):
+    if not _already_has(table, batch_id):
         table.append(rows.hint("rebalance"), _tag(batch_id))
 
 
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Add a batch's figures to a short table of running totals."""
-    if table.is_tagged(_tag(batch_id)):
+    if _already_has(table, batch_id):
         return
     sums = {
         column: f"CAST(coalesce(sum({column}), 0) AS {kind})"
@@ -116,6 +116,17 @@ def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batc
     table.replace(parts.groupBy(*keys).agg(*named(**sums)), _tag(batch_id))
 
 
+def _already_has(table: Table, batch_id: int) -> bool:
+    """Whether a batch is a replay. Spark only ever replays the last one."""
+    last = _last_batch(table.latest())
+    if batch_id < last:
+        raise RuntimeError(
+            f"{table.path} holds batch {last}, but its stream is back at batch {batch_id}."
+            " Restore the stream's checkpoint, or start again with a new target."
+        )
+    return batch_id == last
+
+
 def _tag(batch_id: int) -> str:
     return f"{_TAG_PREFIX}{batch_id}"
 

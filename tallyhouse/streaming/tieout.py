@@ -26,7 +26,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 BALANCES = Summary(
     "purchase_balances",
-    Layout("quarter", "trunc(activity_date, 'quarter')", ("activity_date", "user_id")),
+    Layout("quarter", "trunc(activity_date, 'quarter')", rebalance=True),
     combine=_add_up,
     match=same_keys(*_CUSTOMER_DAY),
 )

@@ -42,7 +42,7 @@ def _within_reach(stored: DataFrame, new: DataFrame, how: str) -> DataFrame:
 
 VISITS = Summary(
     "visits",
-    Layout("visit_month", month_start(utc_date("start_ts")), ("start_ts", "visitor")),
+    Layout("visit_month", month_start(utc_date("start_ts")), rebalance=True),
     combine=_join_spans,
     match=_within_reach,
 )

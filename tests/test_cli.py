@@ -1,6 +1,8 @@
 """The command line."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
@@ -45,3 +47,10 @@ def test_only_streams_can_be_kept_running(tiny_export):
 def test_a_merge_asks_for_the_table_to_merge_into(tiny_export):
     with pytest.raises(SystemExit, match="needs --target"):
         main(["run", "dim_customers_merge", tiny_export])
+
+
+def test_the_job_guide_gives_every_job_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)\n\n(.+)$", guide, re.MULTILINE) == [
+        (name, job.__doc__.splitlines()[0]) for name, job in all_jobs().items()
+    ]

@@ -7,7 +7,16 @@ from itertools import count
 import pytest
 
 from tallyhouse import AnalysisConfig, Warehouse
-from tallyhouse.analyses import categories, funnel, retention, returns, trading
+from tallyhouse.analyses import (
+    categories,
+    fulfillment,
+    funnel,
+    retention,
+    returns,
+    stock,
+    trading,
+    visits,
+)
 from tallyhouse.quality.ship_timing import ship_timing
 from tests.support import by_key, rows_of, write_export
 
@@ -224,3 +233,64 @@ def test_the_calendar_describes_every_day_up_to_the_analysis_date(shop):
     }
     assert not days[date(2022, 11, 19)]["is_peak_trading"]
     assert not days[date(2026, 9, 1)]["is_complete_month"]
+
+
+def unit(center, stocked, sold=None, cost=4):
+    place = {"product_id": 1, "product_distribution_center_id": center}
+    return {**place, "created_at": stocked, "sold_at": sold, "cost": cost}
+
+
+def test_stock_is_carried_through_quiet_months(shop):
+    units = [unit(1, "2026-05-10"), unit(1, "2026-05-20", "2026-07-01", cost=6)]
+    sold_before_stocked = unit(1, "2026-08-05", "2026-06-01")
+    warehouse = shop(products=[{}], inventory_items=[*units, sold_before_stocked])
+    history = stock.stock_by_month(
+        warehouse.stg_inventory_items, warehouse.stg_products, warehouse.config
+    )
+    figures = columns(history, "month_start", "units_sold", "units_on_hand", "stock_at_cost")
+    assert [row[1:] for row in figures] == [(0, 2, 10), (0, 2, 10), (1, 1, 4), (1, 1, 4)]
+
+
+def test_spare_stock_goes_to_the_warehouse_that_runs_out_first(shop):
+    sold = [unit(center, "2026-01-01", "2026-09-01") for center in (1, 1, 1, 2, 2)]
+    on_hand = [unit(center, "2026-01-01") for center in (1, 3, 3, 3)]
+    warehouse = shop(
+        products=[{"cost": 5}],
+        distribution_centers=[{}, {}, {}],
+        inventory_items=sold + on_hand,
+        order_items=[
+            line(1, 1, "2026-09-01", product_id=1, inventory_item_id=key) for key in range(1, 6)
+        ],
+    )
+    catalogue = (warehouse.stg_products, warehouse.stg_distribution_centers)
+    plan = stock.replenishment(warehouse.fact_inventory_snapshot, *catalogue)
+    needs = ("units_to_transfer", "units_to_buy", "purchase_cost")
+    assert columns(plan, "distribution_center_id", *needs) == [(1, 1, 1, 5), (2, 2, 0, 0)]
+
+
+def test_a_long_pause_is_an_exit_and_a_new_entry(shop):
+    pages = {"10:00": "home", "10:01": "search", "11:00": "home"}
+    events = [
+        {"user_id": 1, "created_at": f"2026-01-01 {time}", "event_type": page}
+        for time, page in pages.items()
+    ]
+    moves = rows_of(visits.page_transitions(shop(web_events=events).page_views))
+    assert {tuple(move.values()) for move in moves} == {
+        ("entry", "home", 2, None, 100),
+        ("home", "other", 1, 60, 50),
+        ("home", "exit", 1, None, 50),
+        ("other", "exit", 1, None, 100),
+    }
+
+
+def test_distance_is_measured_the_short_way_around_the_globe(shop):
+    journey = {"shipped_at": "2026-01-01", "delivered_at": "2026-01-03", "inventory_item_id": 1}
+    warehouse = shop(
+        shop_users=[{"created_at": "2025-01-01", "latitude": 0.0, "longitude": 170.0}],
+        distribution_centers=[{"latitude": 0.0, "longitude": -170.0}],
+        inventory_items=[unit(1, "2025-01-01")],
+        order_items=[line(1, 1, "2026-01-01", **journey)],
+    )
+    places = (warehouse.stg_users, warehouse.stg_distribution_centers)
+    bands = fulfillment.transit_by_distance(warehouse.lines, *places)
+    assert columns(bands, "from_km", "median_hours") == [(2000, 48)]

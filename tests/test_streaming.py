@@ -111,6 +111,12 @@ class TestLiveTable:
         assert add(3, (1, 1, 100)) == ({1: 111}, {1: 11})
         assert add(4, (1, 1, 1000)) == ({1: 1111}, {1: 1111})
 
+    def test_a_stream_that_has_lost_its_checkpoint_is_refused(self, add):
+        add(0, (1, 1, 1))
+        add(2, (1, 1, 1))
+        with pytest.raises(RuntimeError, match="back at batch 0"):
+            add(0, (1, 1, 1))
+
 
 def test_ids_are_recognised_across_batches_whatever_their_size(spark, tmp_path):
     run = StreamRun(spark, str(tmp_path), str(tmp_path), batches_per_merge=2)
