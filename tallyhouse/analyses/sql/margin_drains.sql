@@ -9,7 +9,8 @@ WITH past_year AS (
     UNION ALL
     SELECT 'Returns', sum(sale_price - unit_cost) FROM past_year WHERE is_returned
     UNION ALL
-    SELECT 'Discounts', sum(discount_amount) FROM past_year WHERE is_net_sale AND discount_amount > 0
+    SELECT 'Discounts', sum(discount_amount)
+    FROM past_year WHERE is_net_sale AND discount_amount > 0
 )
 SELECT drain, coalesce(cost, 0)::DOUBLE AS yearly_cost,
     100 * yearly_cost / (SELECT nullif(sum(gross_margin), 0) FROM past_year) AS pct_of_gross_margin,

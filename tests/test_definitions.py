@@ -74,7 +74,7 @@ def test_a_cancelled_order_is_not_a_first_order(shop):
     numbers = by_key(warehouse.fact_order_items, "order_item_id", "customer_order_seq")
     assert numbers == {1: None, 2: 1, 3: 1, 4: 2, 5: None}
     assert by_key(warehouse.fact_order_items, "order_item_id", "customer_type") == types
-    assert by_key(warehouse.lines, "order_item_id", "customer_type") == types
+    assert by_key(warehouse.lines_by_customer_type, "order_item_id", "customer_type") == types
 
 
 def test_a_customer_passes_through_every_segment(shop):
@@ -204,7 +204,7 @@ def test_comparisons_skip_empty_periods_unless_they_go_by_calendar(shop, by_cale
     lines = [line(1, n, day, price=n, product_id=1) for n, day in enumerate(days, 1)]
     warehouse = shop(order_items=lines, products=[{}])
     sales, products, config = warehouse.lines, warehouse.stg_products, warehouse.config
-    weeks = trading.weekly_review(sales, config, by_calendar)
+    weeks = trading.weekly_review(warehouse.lines_by_customer_type, config, by_calendar)
     months = categories.monthly_performance(sales, products, config, by_calendar)
     expected = {1: None, 2: 1, 3: after_gap}
     assert by_key(weeks, "net_revenue", "net_revenue_last_week") == expected

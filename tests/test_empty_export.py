@@ -22,6 +22,7 @@ ROWS_WITHOUT_DATA = {
     "marts_tests": 11,
     "marts_summary": 11,
     "kpi_scorecard": 4,
+    "margin_drains": 4,
     "daily_trade": 2817,
     "funnel_reach": 10,
     "regional_dc_case": 1,
