@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import is_in, mapped, named
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ranking import first_rows
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.scratch import checkpoint
@@ -120,7 +120,7 @@ class Baskets:
         )
         best = first_rows(scored, "bit, larger", "shared DESC, partner", limit + 1)
         return (
-            lookup(seats, best, "bit", "larger", how="inner")
+            lookup(seats, measured(best), "bit", "larger", how="inner")
             .where("item <> partner")
             .select("item", "partner", "shared")
         )
@@ -146,7 +146,7 @@ class Baskets:
             .where("links > 0")
         )
         totals = kind_links.groupBy("kind").agg(*named(links="sum(links)")).join(kinds, "kind")
-        members = lookup(items, totals, "mask", "baskets", how="inner")
+        members = lookup(items, measured(totals), "mask", "baskets", how="inner")
         edges = kind_links.select("kind", "partner_kind").union(members.select("kind", "item"))
         return edges.toDF("a", "b").where("a < b"), members.select("item", "links")
 
@@ -165,7 +165,7 @@ class Baskets:
 
     def _join_in_blocks(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         """Join on `key`, dealing a crowded key's left rows out over as many tasks as needed."""
-        crowded = (
+        crowded = measured(
             left.groupBy(key)
             .agg(*named(_blocks=f"ceil(count(*) / {self._block_size})"))
             .where("_blocks > 1")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured, of_length
 from tallyhouse.sources.scratch import checkpoint
 
 
@@ -15,22 +15,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     new hash per step, the graph shrinks by a constant factor on average, long chains included
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = checkpoint(edges)
-    steps = [_moves(edges, seed=0)]
-    while not (edges := checkpoint(_contract(edges, steps[-1]))).isEmpty():
-        steps.append(_moves(edges, seed=len(steps)))
-
-    ends = steps.pop()
-    for step in reversed(steps):
-        onward = ends.selectExpr("node AS moved_to", "moved_to AS ends_at")
+    edges, steps = checkpoint(edges), []
+    moves = checkpoint(_moves(edges, seed=0))
+    while nodes := moves.count():
+        steps.append((moves, nodes))
+        edges = checkpoint(_contract(edges, of_length(moves, nodes)))
+        moves = checkpoint(_moves(edges, seed=len(steps)))
+
+    ends = moves
+    for step, step_nodes in reversed(steps):
+        onward = of_length(ends, nodes).selectExpr("node AS moved_to", "moved_to AS ends_at")
         ends = lookup(step, onward, "moved_to").selectExpr(
             "node", "coalesce(ends_at, moved_to) AS moved_to"
         )
+        nodes = step_nodes
     ends = checkpoint(ends)
     components = ends.groupBy("moved_to").agg(
         *named(component="min(node)", component_size="count(*)")
     )
-    return lookup(ends, components, "moved_to").drop("moved_to")
+    return lookup(ends, measured(components), "moved_to").drop("moved_to")
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import checkpoint
+
+# A table of a few numbers per row takes some tens of megabytes at this length.
+BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join `table` on to `rows`, however many of the rows share one key or have none.
@@ -20,6 +25,21 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a narrow table now, so that a `lookup` in it is planned by its true length.
+
+    This matters where nearly all rows share a few keys. If Spark only finds the table small after
+    it has shuffled the rows, it no longer splits them, and runs just one task per key.
+    """
+    table = checkpoint(table)
+    return of_length(table, table.count())
+
+
+def of_length(table: DataFrame, row_count: int) -> DataFrame:
+    """Have a narrow table broadcast if it is short, and otherwise joined by a shuffle."""
+    return table.hint("broadcast" if row_count <= BROADCAST_ROWS else "merge")
+
+
 def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A "semi" or "anti" join in which null is a key value like any other."""
     wanted = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))

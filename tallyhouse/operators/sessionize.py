@@ -10,33 +10,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import id_bit, id_block, is_in, named
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import positions
 from tallyhouse.operators.skew import hot_keys
 
 HOT_ROWS = 50_000
 
+_PIECE = ["slot", "block", "visitor"]
 _IN_TIME_ORDER = "PARTITION BY visitor ORDER BY start_ts, end_ts"
 
 
-def activity_spans(events: DataFrame, gap: timedelta, **measures: str) -> DataFrame:
-    """Reduce events (`visitor`, `event_ts`) to spans that hold no pause longer than `gap`."""
-    return (
-        _with_slot(events, gap)
-        .groupBy("visitor", "slot")
-        .agg(*named(start_ts="min(event_ts)", end_ts="max(event_ts)", **measures))
-    )
-
-
 def counted_spans(events: DataFrame, gap: timedelta, **conditions: str) -> DataFrame:
-    """`activity_spans` with, per keyword, the number of distinct `event_id` that meet it."""
+    """Reduce events to spans that hold no pause longer than `gap`.
+
+    Each keyword adds the number of distinct `event_id` in a span that meet its condition.
+    """
     bit = id_bit("event_id")
     masks = {name: f"bit_or(if({condition}, {bit}, 0))" for name, condition in conditions.items()}
     counts = {name: f"sum(bit_count({name}))" for name in conditions}
     return (
-        _with_slot(events, gap)
-        .groupBy("visitor", "slot", *named(block=id_block("event_id")))
-        .agg(*named(start_ts="min(event_ts)", end_ts="max(event_ts)", **masks))
+        _spans(_in_pieces(events, gap, block=id_block("event_id")), **masks)
         .groupBy("visitor", "slot")
         .agg(*named(start_ts="min(start_ts)", end_ts="max(end_ts)", **counts))
     )
@@ -65,7 +57,7 @@ def sessionize(events: DataFrame, gap: timedelta, hot_rows: int = HOT_ROWS) -> D
         return _visitor_by_visitor(events, gap)
     is_hot = is_in("visitor", hot)
     ordinary = _visitor_by_visitor(events.where(f"NOT {is_hot}"), gap)
-    return ordinary.unionByName(_slot_by_slot(events.where(is_hot), gap))
+    return ordinary.unionByName(_slot_by_slot(events.where(is_hot), gap, max(hot_rows, 1)))
 
 
 def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -89,14 +81,18 @@ def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _slot_by_slot(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Find the visits from the slots; a page's number is its distance from its visit's first."""
+def _slot_by_slot(events: DataFrame, gap: timedelta, block_rows: int) -> DataFrame:
+    """Find the visits from the slots; a page's number is its distance from its visit's first.
+
+    A burst can fill a single slot, so slots are cut further into blocks of `block_rows` events.
+    """
     ordered = positions(events.distinct(), ["visitor", "event_ts", "event_id"], "position")
+    ordered = _in_pieces(ordered, gap, block=f"position div {block_rows}")
     visit = "OVER (PARTITION BY visitor, visit_number)"
-    slots = number_visits(activity_spans(ordered, gap, first="min(position)"), gap).selectExpr(
+    pieces = number_visits(_spans(ordered, first="min(position)"), gap).selectExpr(
         "*", f"min(first) {visit} AS first_page", f"min(start_ts) {visit} AS visit_start_ts"
     )
-    return lookup(_with_slot(ordered, gap), slots, "slot", "visitor").selectExpr(
+    return ordered.join(pieces, _PIECE).selectExpr(
         *events.columns,
         "visit_number",
         "position - first_page + 1 AS page_number",
@@ -104,9 +100,15 @@ def _slot_by_slot(events: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _with_slot(events: DataFrame, gap: timedelta) -> DataFrame:
+def _in_pieces(events: DataFrame, gap: timedelta, block: str) -> DataFrame:
     instant = "unix_micros(event_ts)"
-    return events.selectExpr("*", f"{instant} - pmod({instant}, {_micros(gap)}) AS slot")
+    slot = f"{instant} - pmod({instant}, {_micros(gap)})"
+    return events.select("*", *named(slot=slot, block=block))
+
+
+def _spans(events_in_pieces: DataFrame, **measures: str) -> DataFrame:
+    instants = named(start_ts="min(event_ts)", end_ts="max(event_ts)", **measures)
+    return events_in_pieces.groupBy(_PIECE).agg(*instants)
 
 
 def _micros(duration: timedelta) -> int:

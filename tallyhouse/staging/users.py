@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import clean_label, first_match, is_in, mapped, month_start, utc_date
+from tallyhouse.functions import (
+    clean_label,
+    first_match,
+    is_in,
+    mapped,
+    month_start,
+    named,
+    utc_date,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.staging.settings import is_paid, signup_channel, up_to_cutoff
 
@@ -26,6 +34,9 @@ REGIONS = {
     "Europe": ("United Kingdom", "France", "Germany", "Spain", "Belgium", "Poland", "Austria"),
 }
 
+# A few countries hold nearly all customers, so each is joined in this many parts.
+_COUNTRY_SALTS = 512
+
 
 def stage_users(shop_users: DataFrame, config: AnalysisConfig) -> DataFrame:
     """One row per customer. Countries too small to report on share the market Other."""
@@ -52,13 +63,16 @@ def stage_users(shop_users: DataFrame, config: AnalysisConfig) -> DataFrame:
             f"{is_paid('signup_channel')} AS signup_channel_is_paid",
         )
     )
+    salted = users.selectExpr("*", f"pmod(hash(user_id), {_COUNTRY_SALTS}) AS salt")
     markets = (
-        users.groupBy("country")
-        .count()
-        .where(f"count >= {MIN_MARKET_SIZE}")
-        .selectExpr("country", "country AS market")
+        salted.groupBy("country", "salt")
+        .agg(*named(customers="sum(count(*)) OVER (PARTITION BY country)"))
+        .where(f"customers >= {MIN_MARKET_SIZE}")
+        # Knowing that the keys are unique lets Spark drop the join if `market` is not used.
+        .dropDuplicates(["country", "salt"])
+        .selectExpr("country", "salt", "country AS market")
     )
     region = first_match({name: is_in("country", each) for name, each in REGIONS.items()}, OTHER)
-    return lookup(users, markets, "country").selectExpr(
+    return lookup(salted, markets, "salt", "country").selectExpr(
         *users.columns, f"coalesce(market, '{OTHER}') AS market", f"{region} AS region"
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse import Warehouse, session
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows
 from tests.support import settings
@@ -73,3 +74,18 @@ def test_shuffles_are_sized_by_the_input_unless_set(spark, tmp_path, monkeypatch
         spark.conf.unset(session.SHUFFLE_PARTITIONS)
         session.size_shuffles(spark, str(tmp_path))
         assert spark.conf.get(session.SHUFFLE_PARTITIONS) == "500"
+
+
+def test_markets_are_only_counted_for_reports_that_use_them(spark, tiny_export, final_plan):
+    assert "Join" not in final_plan(Warehouse(spark, tiny_export).stg_users.drop("market"))
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (9, "skew=true")])
+def test_a_measured_table_is_broadcast_only_up_to_a_length(
+    spark, final_plan, monkeypatch, limit, strategy
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    facts = spark.range(50_000, numPartitions=8).selectExpr("id div 49999 AS key", "xxhash64(id)")
+    rates = joins.measured(spark.range(10).selectExpr("id AS key", "id AS rate"))
+    with settings(spark, TOO_LARGE_TO_BROADCAST):
+        assert strategy in final_plan(lookup(facts, rates, "key"))
