@@ -1,5 +1,5 @@
 """The shop's standing questions, each a function from marts to a DataFrame.
 
-A parameter called `lines` takes the sales fact, with or without its order numbers. Windows
-without a partition appear only over summaries, such as one row per week, region or category.
+A parameter called `lines` takes the sales fact, or one of `Warehouse`'s cheaper stand-ins for it.
+Windows without a partition appear only over summaries, such as one row per week or category.
 """

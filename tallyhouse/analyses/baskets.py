@@ -1,4 +1,7 @@
-"""What is bought together. A basket is what was kept of one order."""
+"""What is bought together. A basket is what was kept of one order.
+
+Only `basket_sizes` counts lines. The rest treat a basket as a set, so copies of a line do no harm.
+"""
 
 from fractions import Fraction
 

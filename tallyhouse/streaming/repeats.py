@@ -17,7 +17,8 @@ _MASK_KEY = ["quarter", "week", "block"]
 
 def id_masks(name: str) -> Summary:
     """The `ids` seen in each week, as one bit mask per `block` of ids."""
-    return Summary(name, Layout("quarter", rebalance=True), _combine_masks, same_keys(*_MASK_KEY))
+    layout = Layout("quarter", rebalance=True)
+    return Summary(name, layout, _combine_masks, same_keys(*_MASK_KEY), fixed_partition=True)
 
 
 @dataclass(frozen=True)

@@ -19,13 +19,15 @@ class Summary:
 
     `combine` turns any mix of parts and whole rows into whole rows, each in the partition of one
     of its parts. `match(rows, parts, how)` is a "semi" or "anti" join that tells which of the
-    stored rows the parts can change.
+    stored rows the parts can change. With `fixed_partition`, those always lie in the parts' own
+    partitions, so a merge need not look for them in the others.
     """
 
     name: str
     layout: Layout
     combine: Callable[[DataFrame], DataFrame]
     match: Callable[[DataFrame, DataFrame, str], DataFrame]
+    fixed_partition: bool = False
 
     def revise(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         changed = self.combine(self.match(rows, parts, "semi").unionByName(parts))
@@ -78,7 +80,10 @@ class LiveTable:
         if newest <= _last_batch(self.merged.latest()):
             return
         rows, pending = self._rows_and_pending()
-        changed = partitions_of(self.merged, pending, self.summary.match(rows, pending, "semi"))
+        affected = [pending]
+        if not self.summary.fixed_partition:
+            affected.append(self.summary.match(rows, pending, "semi"))
+        changed = partitions_of(self.merged, *affected)
         revised = self.summary.revise(self.merged.read(changed), pending)
         self.merged.replace_partitions(revised, changed, _tag(newest))
         self.backlog.clear(_tag(newest))

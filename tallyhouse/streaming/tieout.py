@@ -29,6 +29,7 @@ BALANCES = Summary(
     Layout("quarter", "trunc(activity_date, 'quarter')", rebalance=True),
     combine=_add_up,
     match=same_keys(*_CUSTOMER_DAY),
+    fixed_partition=True,
 )
 
 
