@@ -12,15 +12,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. The graph is contracted until no edge is left:
     in each step every node moves to whichever of itself and its neighbours hashes lowest. With a
-    new hash per step, the graph shrinks by a constant factor on average, long chains included
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    new hash, the graph shrinks by a constant factor on average, long chains included (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). Each hash serves for two
+    steps, since that takes any star down to one node.
     """
     edges, steps = checkpoint(edges), []
     moves = checkpoint(_moves(edges, seed=0))
     while nodes := moves.count():
         steps.append((moves, nodes))
         edges = checkpoint(_contract(edges, of_length(moves, nodes)))
-        moves = checkpoint(_moves(edges, seed=len(steps)))
+        moves = checkpoint(_moves(edges, seed=len(steps) // 2))
 
     ends = moves
     for step, step_nodes in reversed(steps):
