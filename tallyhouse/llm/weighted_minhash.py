@@ -22,7 +22,8 @@ class WeightedMinHash:
 
     def samples(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash per sample of the key drawn and of the step of its weight on which it fell."""
-        keys, log_weights = scramble(keys), np.log(weights, dtype=np.float32)[:, None]
+        keys = scramble(keys.astype(np.uint64) ^ self._salts[0])
+        log_weights = np.log(weights, dtype=np.float32)[:, None]
         lowest = np.full(self._count, np.inf, np.float32)
         drawn, each = np.zeros(self._count, np.uint64), np.arange(self._count)
         for start in range(0, len(keys), _KEYS_AT_ONCE):
