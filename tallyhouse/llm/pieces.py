@@ -6,32 +6,38 @@ The cuts are those of the usual pattern, found for a whole batch from the kinds
 """
 
 import sys
+from functools import cache
 
 import numpy as np
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tallyhouse.llm.texts import TextBytes
 
 # The endings that form a piece together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_UTF_32 = "utf-32-le"
 
 
+@cache
 def character_kinds() -> np.ndarray:
-    """The kind of every Unicode code point."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-    characters = characters.decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    """The kind of every code point.
+
+    Each version of Unicode adds letters, so the tables are those of the library that the
+    vocabulary files are made for.
+    """
+    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode(_UTF_32)
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, all_others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+        kinds[_code_points(Replace(Regex(all_others), "").normalize_str(characters))] = kind
     return kinds
 
 
 def piece_edges(texts: TextBytes, kinds: np.ndarray) -> np.ndarray:
     """True at every byte where a piece starts, and once more at the very end."""
     first_bytes = np.flatnonzero(texts.data & 0xC0 != 0x80)
-    codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), "<u4")
+    codes = _code_points(texts.data.tobytes().decode())
     edges = np.zeros(len(texts.data) + 1, bool)
     edges[texts.offsets] = True
     opens_text, kind = edges[first_bytes], kinds.take(codes)
@@ -51,3 +57,7 @@ def piece_edges(texts: TextBytes, kinds: np.ndarray) -> np.ndarray:
 
     edges[first_bytes] = starts[:-1]
     return edges
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode(_UTF_32), "<u4")
