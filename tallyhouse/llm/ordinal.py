@@ -12,6 +12,10 @@ import numpy as np
 
 from tallyhouse.llm.arrays import row_sums
 
+# A feature's scale is this, plus whatever contrast it shows beyond so many standard errors.
+_BASE_SCALE = 0.3
+_STANDARD_ERRORS = 3
+
 
 class SparseRows(NamedTuple):
     columns: np.ndarray
@@ -35,13 +39,17 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most likely weights and thresholds, for `levels` from 0 up that all occur.
 
-    The rows come in `parts`, so that the working arrays stay small.
+    The rows come in `parts`, so that the working arrays stay small. The ridge is eased for features
+    that tell levels apart by themselves. Otherwise thousands of chance words would explain the
+    sample before the few telling ones got their weight (after Wang and Manning, 2012).
     """
+    scales = (_BASE_SCALE + _contrasts(parts, levels, width)).astype(np.float32)
+    parts = [part._replace(values=part.values * scales[part.columns]) for part in parts]
     at_or_below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds = np.log(at_or_below / (1 - at_or_below))
     start = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
     best = minimise(lambda at: penalised_loss(at, parts, levels, width, ridge), start, max_steps)
-    return best[:width], np.cumsum(_threshold_steps(best[width:]))
+    return best[:width] * scales, np.cumsum(_threshold_steps(best[width:]))
 
 
 def penalised_loss(
@@ -69,7 +77,7 @@ def penalised_loss(
     by_edge = np.bincount(levels, by_below, len(edges))
     by_edge += np.bincount(levels + 1, by_above, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, steps[1:])
-    return loss + ridge * (weights @ weights) / 2, np.concatenate([by_weight, by_step])
+    return loss + ridge * _dot(weights, weights) / 2, np.concatenate([by_weight, by_step])
 
 
 def minimise(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
@@ -81,11 +89,11 @@ def minimise(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarr
             move = length * direction
             with np.errstate(all="ignore"):
                 new_value, new_gradient = objective(point + move)
-            if new_value <= value + 1e-4 * (gradient @ move):
+            if new_value <= value + 1e-4 * _dot(gradient, move):
                 break
         else:
             return point
-        if move @ (change := new_gradient - gradient) > 0:
+        if _dot(move, change := new_gradient - gradient) > 0:
             history.append((move, change))
         point, gain, value, gradient = point + move, value - new_value, new_value, new_gradient
         if gain <= 1e-6 * max(value, 1):
@@ -93,17 +101,35 @@ def minimise(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarr
     return point
 
 
+def _contrasts(parts: list[SparseRows], levels: np.ndarray, width: int) -> np.ndarray:
+    """Per feature, the largest log ratio of how often it occurs below and above a threshold."""
+    rows = np.bincount(levels)
+    seen, ends = np.zeros((len(rows), width)), np.cumsum([len(part.offsets) - 1 for part in parts])
+    for part, own_levels in zip(parts, np.split(levels, ends)):
+        np.add.at(seen, (np.repeat(own_levels, np.diff(part.offsets)), part.columns), 1)
+    share = np.cumsum(rows)[:-1, None] / len(levels)
+    total, below = seen.sum(axis=0), np.cumsum(seen, axis=0)[:-1]
+    ratio = np.abs(np.log1p(below / share) - np.log1p((total - below) / (1 - share)))
+    errors = np.abs(below - share * total) / np.sqrt((total + 1) * share * (1 - share))
+    return (ratio * (1 - _STANDARD_ERRORS / np.maximum(errors, _STANDARD_ERRORS))).max(axis=0)
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Without BLAS, whose threads cost far more than they save here when the machine is busy."""
+    return np.einsum("i,i", one, other)
+
+
 def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1)
     result, shares = gradient.copy(), []
     for move, change in reversed(history):
-        shares.append((move @ result) / (move @ change))
+        shares.append(_dot(move, result) / _dot(move, change))
         result -= shares[-1] * change
     move, change = history[-1]
-    result *= (move @ change) / (change @ change)
+    result *= _dot(move, change) / _dot(change, change)
     for move, change in history:
-        result += (shares.pop() - (change @ result) / (move @ change)) * move
+        result += (shares.pop() - _dot(change, result) / _dot(move, change)) * move
     return result
 
 

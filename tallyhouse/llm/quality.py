@@ -1,8 +1,8 @@
 """Learn graded quality ratings from text, by ordinal regression on hashed features.
 
 A text is described by its words, by the shapes of its tokens (case, digits and punctuation), and by
-how often its phrases recur. Each feature's value is the square root of its share of its own kind,
-so long and short texts are on one scale.
+how often its phrases recur. A feature's value is the fourth root of its share of its own kind. That
+puts long and short texts on one scale, and still lets a single word count in a long one.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,8 @@ _SHAPES[ord("a") : ord("z") + 1] = _SHAPES[0x80:] = ord("a")
 _SHAPES[ord("0") : ord("9") + 1] = ord("0")
 
 _PHRASE_WORDS = 3
+# A text has few features of form and many words, which would otherwise drown them.
+_FORM_WEIGHT = 3
 _EXAMPLES_AT_ONCE = 2048
 
 
@@ -52,8 +54,8 @@ def train_quality_model(
     max_examples: int = 20_000,
     max_bytes: int = 48 * 2**20,
     features: int = 2**18,
-    ridge: float = 0.003,
-    max_steps: int = 150,
+    ridge: float = 0.1,
+    max_steps: int = 80,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model to `ratings`, whose numeric grades rise with quality.
@@ -135,12 +137,18 @@ def hashed_features(texts: pa.Array, width: int) -> SparseRows:
     repeats = arrays.count_in_rows(phrases, phrase_offsets)[1]
     recurrence = np.repeat(arrays.scramble(np.frexp(repeats)[1]), repeats)
 
+    kinds = (
+        (words, word_offsets, 1),
+        (*_shapes(texts), _FORM_WEIGHT),
+        (recurrence, phrase_offsets, _FORM_WEIGHT),
+    )
     cells, values = [], []
-    for hashes, offsets in ((words, word_offsets), _shapes(texts), (recurrence, phrase_offsets)):
+    for hashes, offsets, weight in kinds:
         cell = arrays.owners(offsets) * width + (hashes % width).view(np.int64)
         cell, counts = np.unique(cell, return_counts=True)
         cells.append(cell)
-        values.append(np.sqrt(counts / np.diff(offsets)[cell // width], dtype=np.float32))
+        shares = (counts / np.diff(offsets)[cell // width]).astype(np.float32)
+        values.append(weight * np.sqrt(np.sqrt(shares)))
     cells, values = np.concatenate(cells), np.concatenate(values)
     order = np.argsort(cells, kind="stable")
     rows, columns = np.divmod(cells[order], width)
