@@ -4,6 +4,9 @@ Every vector *lives* in its nearest cell and *visits* those of its `depth` neare
 number is not lower, so that a pair is looked at in one place only. `depth` is raised until the
 target recall is met. Cells are verified in tiles of bounded size, which report a count of links per
 vector and just enough of the links to connect them, never the pairs.
+
+A cell that is swollen by a group of near copies gets an *anchor*. Vectors within half the threshold
+angle of it are all linked with each other, so their links are counted without comparing them.
 """
 
 import math
@@ -24,6 +27,7 @@ from tallyhouse.llm.tiles import tiles_of_column, tiles_of_row
 from tallyhouse.llm.vectors import IS_FINITE, id_and_vector, to_matrix
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import checkpoint
 
 _FINDINGS = "node long, links long, root long"
@@ -121,8 +125,14 @@ def _search(vectors: DataFrame, settings: IndexSettings) -> tuple[DataFrame, flo
         return _tile_findings(tile, dimensions, settings.threshold)
 
     indexed = checkpoint(with_computed(vectors, F.col("vector"), cells_of, "cells array<int>"))
-    tiles = _tiles(indexed, settings.block_size).groupBy("cell", "tile")
-    return checkpoint(tiles.applyInArrow(verify, _FINDINGS)), recall
+    visits = indexed.selectExpr("posexplode(cells) AS (step, cell)", "node", "copies", "vector")
+    residents = visits.where("step = 0").groupBy("cell").count()
+    swollen = measured(residents.where(f"count > {settings.block_size}").select("cell"))
+    anchored = checkpoint(_anchored(lookup(visits, swollen, "cell", how="semi"), dimensions, settings))
+    visits = union_all([lookup(visits, swollen, "cell", how="anti"), anchored])
+    tiles = _tiles(visits, settings.block_size).groupBy("cell", "grid", "tile")
+    findings = tiles.applyInArrow(verify, _FINDINGS).union(_certain_findings(anchored))
+    return checkpoint(findings), recall
 
 
 def _sample(
@@ -212,28 +222,55 @@ def _true_links_by_step(
     return np.bincount(steps, links, reach + 1)
 
 
-def _tiles(indexed: DataFrame, block_size: int) -> DataFrame:
-    """Seat each cell's visitors and residents. A crowded cell becomes a grid of several tiles."""
-    visits = indexed.selectExpr("posexplode(cells) AS (step, cell)", "node", "copies", "vector")
-    crowded = (
-        visits.groupBy("cell")
-        .agg(
-            *named(
-                height=f"ceil(count(*) / {block_size})",
-                width=f"ceil(count_if(step = 0) / {block_size})",
-            )
-        )
-        .where("height > 1")
-    )
-    visits = lookup(visits, measured(crowded), "cell").fillna({"height": 1, "width": 1})
-    seat, grid = ("cell", "node", "copies", "vector"), ("node", "height", "width")
-    visitors = visits.where("width > 0").selectExpr(
-        *seat, f"explode({tiles_of_row(*grid)}) AS tile", "if(step = 0, 'home', 'guest') AS role"
+def _anchored(visits: DataFrame, dimensions: int, settings: IndexSettings) -> DataFrame:
+    """Add one of the cell's residents as `anchor`, and whether each vector is `close` to it."""
+    # The margin keeps every pair of close vectors clear of the threshold in spite of rounding.
+    least_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+
+    def is_close(pairs: pa.StructArray) -> Iterator[list]:
+        ones, others = (_units(to_matrix(side, dimensions)) for side in pairs.flatten())
+        yield [(ones * others).sum(axis=1) >= least_cosine]
+
+    drawn = named(drawn="min_by(struct(node, vector AS centre), xxhash64(node))")
+    visits = lookup(visits, visits.where("step = 0").groupBy("cell").agg(*drawn), "cell")
+    visits = with_computed(visits, F.struct("vector", "drawn.centre"), is_close, "close boolean")
+    return visits.withColumn("anchor", F.col("drawn.node")).drop("drawn")
+
+
+def _certain_findings(anchored: DataFrame) -> DataFrame:
+    """The links between the close visitors and the close residents of each cell."""
+    close = anchored.where("close").drop("vector")
+    sums = close.groupBy("cell").agg(
+        *named(visiting="sum(copies)", resident="sum(if(step = 0, copies, 0))")
     )
+    links = "if(step = 0, visiting - copies, resident) AS links"
+    return lookup(close, sums, "cell").selectExpr("node", links, "anchor AS root")
+
+
+def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
+    """Seat a cell's visitors and residents so that all meet, unless both are close to its anchor.
+
+    Close visitors have a `grid` of their own. A crowded grid is cut into several tiles.
+    """
+    seat = ("cell", "node", "copies", "vector")
+    visitors = visits.selectExpr(*seat, "if(close, 1, 0) AS grid", "if(step = 0, 'home', 'guest')")
     residents = visits.where("step = 0").selectExpr(
-        *seat, f"explode({tiles_of_column(*grid)}) AS tile", "'resident' AS role"
+        *seat, "explode(if(NOT close, array(0, 1), array(0)))", "'resident'"
+    )
+    seats = visitors.union(residents).toDF(*seat, "grid", "role")
+    sides = named(
+        height=f"ceil(count_if(role <> 'resident') / {block_size})",
+        width=f"ceil(count_if(role = 'resident') / {block_size})",
+    )
+    crowded = seats.groupBy("cell", "grid").agg(*sides).where("height > 1 OR width > 1")
+    place = ("node", "height", "width")
+    tiles = f"if(role = 'resident', {tiles_of_column(*place)}, {tiles_of_row(*place)})"
+    return (
+        lookup(seats, measured(crowded), "cell", "grid")
+        .fillna({"height": 1, "width": 1})
+        .where("height > 0 AND width > 0")
+        .selectExpr(*seats.columns, f"explode({tiles}) AS tile")
     )
-    return visitors.union(residents)
 
 
 def _tile_findings(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
