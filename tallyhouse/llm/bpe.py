@@ -40,7 +40,7 @@ class ByteBpe:
         self._byte_ids = np.array([ids[character] for character in shown], np.int32)
         self._rules = MergeRules([(ids[one], ids[other], ids[one + other]) for one, other in pairs])
         self._added = {each["content"].encode(): each["id"] for each in definition["added_tokens"]}
-        spelt = {number: token.translate(byte_of).encode("latin-1") for token, number in ids.items()}
+        spelt = {ids[token]: token.translate(byte_of).encode("latin-1") for token in ids}
         spelt |= {number: token for token, number in self._added.items()}
         # The last spelling is empty and stands for every id that the vocabulary lacks.
         self._spellings = pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)])
@@ -79,10 +79,10 @@ class ByteBpe:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _find_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The start and end of every added token, the longest first where several start together."""
+        """The start and end of every added token, the longest of any that start together."""
         pattern = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))))
         texts = zip(offsets[:-1].tolist(), offsets[1:].tolist()) if self._added else ()
-        spans = [found.span() for start, end in texts for found in pattern.finditer(data, start, end)]
+        spans = [found.span() for text in texts for found in pattern.finditer(data, *text)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
 

@@ -67,8 +67,8 @@ def embedding_duplicate_classes(
 
     Two vectors are linked if the index brings them together and their cosine, in double precision,
     reaches the threshold. Equal vectors always are. `component_id` is the smallest id that links
-    lead to, and that vector is `kept`. `recall` is the share of the sampled queries' true links that
-    the index finds, null if they have none.
+    lead to, and that vector is `kept`. `recall` is the share of the sampled queries' true links
+    that the index finds, null if they have none.
 
     A vector that is null or zero, has a null or non-finite component or has no id links with
     nothing and is kept. Shorter vectors are filled up with zeros. Ids are integers that stand for
@@ -128,8 +128,9 @@ def _search(vectors: DataFrame, settings: IndexSettings) -> tuple[DataFrame, flo
     visits = indexed.selectExpr("posexplode(cells) AS (step, cell)", "node", "copies", "vector")
     residents = visits.where("step = 0").groupBy("cell").count()
     swollen = measured(residents.where(f"count > {settings.block_size}").select("cell"))
-    anchored = checkpoint(_anchored(lookup(visits, swollen, "cell", how="semi"), dimensions, settings))
-    visits = union_all([lookup(visits, swollen, "cell", how="anti"), anchored])
+    ordinary, in_swollen = (lookup(visits, swollen, "cell", how=how) for how in ("anti", "semi"))
+    anchored = checkpoint(_anchored(in_swollen, dimensions, settings))
+    visits = union_all([ordinary, anchored])
     tiles = _tiles(visits, settings.block_size).groupBy("cell", "grid", "tile")
     findings = tiles.applyInArrow(verify, _FINDINGS).union(_certain_findings(anchored))
     return checkpoint(findings), recall

@@ -115,7 +115,8 @@ def train_language_classifier(
     if not 1 <= longest <= 6:
         raise ValueError("N-grams can be from 1 to 6 bytes long")
     labelled = (
-        docs.select(F.col(lang_col).cast("string").alias("lang"), valid_text(text_col).alias("text"))
+        docs.select(F.col(lang_col).cast("string"), valid_text(text_col))
+        .toDF("lang", "text")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
     )

@@ -135,4 +135,5 @@ def _keys(events: Events, rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarra
 def _layout(docs: DataFrame, text_col: str, shard_bytes: int) -> Layout:
     # A row takes room even if its text is empty.
     row_bytes = F.octet_length(text_or_empty(text_col)).cast("long") + 32
-    return Layout.fitting(docs.sparkSession, docs.agg(F.sum(row_bytes)).first()[0] or 0, shard_bytes)
+    all_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
+    return Layout.fitting(docs.sparkSession, all_bytes, shard_bytes)

@@ -65,7 +65,7 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and one that
     is listed twice has the larger weight. A null or negative size is 0. Repeated rows are separate
-    documents, as are rows without an id. The result does not depend on how the rows are partitioned.
+    documents, as are rows without an id. The result does not depend on the rows' partitioning.
     """
     if min(max_repeats, shards, block_size or 1) < 1 or budget_share < 0:
         raise ValueError("Repeats, shards and block size must be positive, and the budget too")
@@ -83,7 +83,8 @@ def mix_sources(
     )
     seats = _apportion(sources, round(budget / block_size), block_size, max_repeats, shards)
     docs = lookup(docs, measured(sources), "key")
-    pieces = _pieces(docs, block_size, max_repeats).join(_select_blocks(seats, seed), ["key", "block"])
+    selected = _select_blocks(seats, seed)
+    pieces = _pieces(docs, block_size, max_repeats).join(selected, ["key", "block"])
 
     taken = pieces.groupBy("position").agg(*named(taken="sum(tokens)"))
     source = "key[0] AS source"

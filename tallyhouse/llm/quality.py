@@ -66,9 +66,9 @@ def train_quality_model(
     """
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     texts = texts.selectExpr("*", "octet_length(text) AS bytes")
-    grades = ratings.select(F.col(id_col).alias("id"), F.col(grade_col).cast("double"))
+    grades = ratings.select(id_col, F.col(grade_col).cast("double")).toDF("id", "grade")
     chosen = (
-        lookup(texts.drop("text"), grades.toDF("id", "grade").dropna().distinct(), "id", how="inner")
+        lookup(texts.drop("text"), grades.dropna().distinct(), "id", how="inner")
         .where(f"bytes <= {max_bytes}")
         .distinct()
         .selectExpr("*", f"xxhash64({seed}, id, grade, bytes) AS draw")

@@ -135,7 +135,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         fingerprint("text").alias("digest"),
     )
     return minimax_shards(docs, recipe.SHARDS, "size", "digest").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *docs.columns[:3], "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -10,6 +10,7 @@ real edges. The result is then both feasible and optimal. Only built-in function
 """
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -77,11 +78,11 @@ class _Outline:
         return self._stretch(point)[0] == point
 
     def refine(self, points: Iterable[int]) -> None:
-        """Learn the last group in each of `fan_out` equal parts, per point, of the points' stretches."""
-        parts = {}
+        """Cut the points' stretches into `fan_out` parts per point; learn each one's last group."""
+        parts = Counter()
         for point in points:
             if not self.is_edge(point):
-                parts[self._stretch(point)] = parts.get(self._stretch(point), 0) + self._fan_out
+                parts[self._stretch(point)] += self._fan_out
         stretches = [
             {"stretch": number, "low": low, "high": high, "step": -((low - high) // count)}
             for number, ((low, high), count) in enumerate(sorted(parts.items()), 1)

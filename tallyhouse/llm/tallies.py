@@ -72,9 +72,8 @@ class Layout(NamedTuple):
             return _block_table(asked["shard"].to_numpy(), asked["bucket"].to_numpy(), found)
 
         table = table.selectExpr(f"pmod(key, {self.buckets}) AS bucket", "key", "double(value)")
-        return blocks.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(
-            answer, _BLOCKS
-        )
+        by_bucket = blocks.groupBy("bucket").cogroup(table.groupBy("bucket"))
+        return by_bucket.applyInArrow(answer, _BLOCKS)
 
     def _counted(self, shard: int, parts: Iterable[np.ndarray]) -> pa.Table:
         counted = [np.unique(part, return_counts=True) for part in parts]

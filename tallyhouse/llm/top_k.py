@@ -42,7 +42,7 @@ class Best(NamedTuple):
 
 
 def quantized(vector_col: str, scale: float) -> Column:
-    """`floor(scale * x)` of each component in double precision; null if that is no 64-bit number."""
+    """`floor(scale * x)` of each component in double precision; null if it does not fit 64 bits."""
     scaled = F.transform(F.col(vector_col), lambda x: x.cast("double") * scale)
     return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
@@ -70,9 +70,8 @@ def top_k_inner_products(
     height = max(math.ceil(queries.count() / query_block), 1)
     width = max(math.ceil(candidates.count() / candidate_block), 1)
     grid = ("vec_id", height, width)
-    seats = queries.selectExpr("*", f"explode({tiles_of_row(*grid)}) AS tile", "true AS asks").union(
-        candidates.selectExpr("*", f"explode({tiles_of_column(*grid)}) AS tile", "false AS asks")
-    )
+    asking = queries.selectExpr("*", f"explode({tiles_of_row(*grid)}) AS tile", "true AS asks")
+    seats = asking.union(candidates.selectExpr("*", f"explode({tiles_of_column(*grid)})", "false"))
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("vec_id")

@@ -14,7 +14,7 @@ IS_FINITE = "coalesce(forall(vector, x -> abs(x) < double('inf')), false)"
 
 def id_and_vector(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """`vec_id` and `vector`. Single precision stays so, since it takes half the shuffle."""
-    rows = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
+    rows = rows.select(F.col(id_col).cast("long"), vector_col).toDF("vec_id", "vector")
     if getattr(rows.schema["vector"].dataType, "elementType", None) == FloatType():
         return rows
     return rows.withColumn("vector", F.col("vector").cast("array<double>"))

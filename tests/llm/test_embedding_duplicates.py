@@ -40,7 +40,8 @@ def test_the_traversal_visits_cells_in_order_of_distance():
 def test_recall_for_pairs_close_to_the_threshold(spark):
     random = np.random.default_rng(1)
     originals = random.normal(size=(2000, 64))
-    vectors = np.vstack([originals, around(originals, random.uniform(0.4, 0.52, (2000, 1)), random)])
+    noise = random.uniform(0.4, 0.52, (2000, 1))
+    vectors = np.vstack([originals, around(originals, noise, random)])
     expected = true_links(vectors).sum(axis=1)
     rows = classes(spark, vectors, cell_size=8)
     found = np.array([row["n_links"] for row in rows])

@@ -48,7 +48,7 @@ def test_the_excess_of_full_sources_is_shared_again(mix):
 def test_quotas_are_those_of_awarding_one_block_at_a_time(mix):
     won, expected = Counter(), Counter()
     for seat in range(120):
-        bidders = [source for source in TARGETS if (won[source] + 1) * 50 <= 2 * SOURCE_SIZES[source]]
+        bidders = [it for it in TARGETS if (won[it] + 1) * 50 <= 2 * SOURCE_SIZES[it]]
         winner = min(bidders, key=lambda it: (-TARGETS[it] / (2 * won[it] + 1), it or ""))
         won[winner] += 1
         expected[seat // 30, winner] += 1
@@ -75,7 +75,8 @@ def test_the_seed_alone_decides_the_selection(docs, mix):
 def test_odd_rows_and_a_budget_beyond_the_supply(spark):
     rows = [(1, "a", 3), (1, "a", 3), (None, "a", 2), (2, "a", None), (3, "b", 9), (4, "c", 0)]
     weights = table(spark, [("a", 1.0), ("a", 2.0), ("b", None), ("c", 1.0), ("d", 1.0)], WEIGHTED)
-    found = rows_of(mix_sources(table(spark, rows, SIZED), weights, 9.0).documents.orderBy("doc_id"))
+    mix = mix_sources(table(spark, rows, SIZED), weights, budget_share=9.0)
+    found = rows_of(mix.documents.orderBy("doc_id"))
     expected = [(None, 8, 2), (1, 8, 3), (1, 8, 3), (2, 8, 0), (3, 0, 0), (4, 0, 0)]
     assert [(row["doc_id"], row["target"], row["taken"]) for row in found] == expected
 

@@ -38,8 +38,8 @@ def brute_force_classes(texts):
         return common > 0 and common >= 0.8 * (sum(one.values()) + sum(other.values()) - common)
 
     ids = range(len(texts))
-    pairs = combinations(ids, 2)
-    return components(ids, [(a, b) for a, b in pairs if texts[a] == texts[b] or alike(texts[a], texts[b])])
+    pairs = combinations(enumerate(texts), 2)
+    return components(ids, [(a, b) for (a, x), (b, y) in pairs if x == y or alike(x, y)])
 
 
 def edited(base, changes, chance, spare):

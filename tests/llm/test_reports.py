@@ -184,7 +184,8 @@ def test_stages_take_odd_rows_and_none(spark, tiny_export, name, stage):
     sample = recipe.read_table(spark, tiny_export, "documents")
     odd = [(-1 - at, text, None, None, None) for at, text in enumerate(ODD_TEXTS)] * 2
     odd.append((None, "no id", "en", "src0", 5))
-    given = with_clashes(sample.union(table(spark, odd, sample.schema)), "kept", "row", "score", "id")
+    given = sample.union(table(spark, odd, sample.schema))
+    given = with_clashes(given, "kept", "row", "score", "id")
     result = stage(spark, given, tiny_export)
     assert 100 < result.count() and (name == "tokens" or result.dtypes == given.dtypes)
     if name == "language":

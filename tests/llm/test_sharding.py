@@ -40,7 +40,7 @@ def totals(rows, by):
 def test_no_contiguous_cut_has_a_smaller_largest_shard(spark, shards, fan_out, hot_rows):
     chance = random.Random(shards)
     families = [chance.randrange(120) for _ in range(300)] + [60] * hot_rows
-    given = [(at, family, int(chance.paretovariate(1.5) * 20)) for at, family in enumerate(families)]
+    given = [(*row, int(chance.paretovariate(1.5) * 20)) for row in enumerate(families)]
     rows = sharded(spark, given, shards, fan_out=fan_out)
 
     in_order = sorted((family, doc_id) for doc_id, family, _ in given)

@@ -17,7 +17,7 @@ def ranked(result):
 @pytest.mark.parametrize("dimensions, largest", [(1, 1), (3, 2), (16, 30), (2, 2**30)])
 def test_the_threshold_algorithm_matches_brute_force(dimensions, largest):
     random = np.random.default_rng(dimensions)
-    queries, candidates = (random.integers(-largest, largest + 1, (n, dimensions)) for n in (40, 700))
+    queries, candidates = np.split(random.integers(-largest, largest + 1, (740, dimensions)), [40])
     for asked in (queries, queries[:1], queries[:1] * 0):
         scores, best = asked @ candidates.T, threshold_search(asked, candidates, 7)
         assert (best.rows == np.argsort(-scores, axis=1, kind="stable")[:, :7]).all()
