@@ -20,7 +20,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely junk or abusive than clean, as learned from the labelled documents."""
+    """Drop what is more likely junk or abusive than clean, as learned from the labels."""
     ratings = recipe.graded_ratings(recipe.read_table(spark, sf_dir, "labels"))
     model = train_quality_model(recipe.read_table(spark, sf_dir, "documents"), ratings)
     return grade_quality(_beside_text(docs), model, recipe.CLEAN).where("kept").select("row.*")
