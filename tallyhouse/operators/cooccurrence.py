@@ -1,11 +1,16 @@
 """Exact counts of the baskets that items share, even if one basket holds most of the catalogue.
 
-Pairing the items of a basket takes time in the square of its size, so the largest baskets, called
-bulk baskets here, are never paired. Each is given one bit instead, and every item a mask of the
-bulk baskets it is in. The bulk baskets that two items share are then the bits their masks share,
-and items with the same mask are interchangeable and can be handled as one.
+Pairing the items of a basket takes time in the square of its size. So large baskets with the same
+content are taken as one, with a weight, and the largest of those, called bulk baskets here, are not
+paired at all. Each is given one bit instead, and every item a mask of the bulk baskets it is in.
+The bulk baskets that two items share are then the bits their masks share, and items with the same
+mask are interchangeable and can be handled as one.
+
+Two steps remain quadratic: comparing the different masks, where bulk baskets overlap only in part,
+and pairing any large baskets for which no bit is left. Both are exact and spread evenly over tasks.
 """
 
+from collections import Counter
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -14,7 +19,7 @@ from tallyhouse.functions import is_in, mapped, named
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ranking import first_rows
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.skew import split_hot
 from tallyhouse.sources.scratch import checkpoint
 
 BLOCK_SIZE = 256
@@ -32,13 +37,21 @@ class Baskets:
         self, members: DataFrame, block_size: int = BLOCK_SIZE, mask_bits: int = MASK_BITS
     ):
         members = checkpoint(members.select("basket", "item").distinct())
-        largest = hot_keys(members, "basket", more_than=block_size, limit=mask_bits + 1)
-        bits = {basket: 1 << bit for bit, basket in enumerate(largest[:mask_bits])}
-
+        small, large = split_hot(members, "basket", more_than=block_size)
         self._block_size = block_size
-        self._bulk_baskets = len(bits)
-        self._ordinary = members.where(f"NOT {is_in('basket', bits)}")
-        self._ordinary_fit_a_block = len(largest) <= mask_bits
+        self._ordinary, self._ordinary_fit_a_block = small.selectExpr("*", "1L AS weight"), True
+        self._bulk_weights, bits = [], {}
+        if large is not None:
+            contents = checkpoint(_distinct_contents(large))
+            largest = contents.orderBy(["size", "basket"], ascending=False).take(mask_bits + 1)
+            bits = {row.basket: 1 << bit for bit, row in enumerate(largest[:mask_bits])}
+            self._bulk_weights = [row.weight for row in largest[:mask_bits]]
+            if len(largest) > mask_bits:
+                others = contents.where(f"NOT {is_in('basket', bits)}").drop("size")
+                others = lookup(large, measured(others), "basket", how="inner")
+                self._ordinary = self._ordinary.unionByName(others)
+                self._ordinary_fit_a_block = False
+
         self.count = members.select("basket").distinct().count()
         mask = f"bit_or(bigint({mapped('basket', bits, otherwise=0)}))" if bits else "0L"
         self.items = members.groupBy("item").agg(*named(baskets="count(*)", mask=mask))
@@ -48,12 +61,15 @@ class Baskets:
 
         Columns: item, partner, rank, shared, and both sides' baskets and partner_baskets.
         """
-        candidates = self._pairs().selectExpr(
+        candidates = self._pairs(self._ordinary).selectExpr(
             "stack(2, item, partner, partner, item) AS (item, partner)", "shared"
         )
-        if self._bulk_baskets:
+        if self._bulk_weights:
+            candidates = checkpoint(first_rows(candidates, "item", "shared DESC, partner", limit))
+            last_places = candidates.where(f"rank = {limit}").select("item", "shared")
             candidates = (
-                candidates.unionByName(self._best_in_bulk(limit))
+                candidates.drop("rank")
+                .unionByName(self._best_in_bulk(limit, last_places))
                 .groupBy("item", "partner")
                 .agg(*named(shared="max(shared)"))
             )
@@ -71,13 +87,15 @@ class Baskets:
             needed = f"CAST(baskets AS DECIMAL(38)) * partner_baskets * {min_lift.numerator}"
             return f"({shared} >= {min_shared} AND {observed} >= {needed})"
 
+        frequent = self.items.where(f"baskets >= {min_shared}")
+        pairs = self._pairs(lookup(self._ordinary, frequent, "item", how="semi"))
         links = checkpoint(
-            self._with_both_sides(self._pairs(), "baskets")
+            self._with_both_sides(pairs, "baskets")
             .where(f"{linked('shared')} AND NOT {linked('shared_bulk')}")
             .selectExpr("item AS a", "partner AS b")
         )
         edges, ends = links, links.selectExpr("explode(array(a, b)) AS item", "1L AS links")
-        if self._bulk_baskets >= min_shared:
+        if sum(self._bulk_weights) >= min_shared:
             bulk_edges, bulk_ends = self._links_in_bulk(min_shared, linked("shared_bulk"))
             edges, ends = edges.unionByName(bulk_edges), ends.unionByName(bulk_ends)
         return (
@@ -86,37 +104,55 @@ class Baskets:
             .join(ends.groupBy("item").agg(*named(links="sum(links)")), "item")
         )
 
-    def _pairs(self) -> DataFrame:
-        """Pairs that meet in an ordinary basket, lower item first, with all baskets `shared`."""
-        partners = self._ordinary.withColumnRenamed("item", "partner")
+    def _pairs(self, members: DataFrame) -> DataFrame:
+        """Pairs that meet among ordinary `members`, lower item first, with all baskets `shared`."""
+        partners = members.selectExpr("basket", "item AS partner")
         if self._ordinary_fit_a_block:
-            met = self._ordinary.join(partners, "basket")
+            met = members.join(partners, "basket")
         else:
-            met = self._join_in_blocks(self._ordinary, partners, "basket")
-        pairs = met.where("item < partner").groupBy("item", "partner").count()
+            met = self._join_in_blocks(members, partners, "basket")
+        met = met.where("item < partner")
+        pairs = met.groupBy("item", "partner").agg(*named(met="sum(weight)"))
         in_bulk = "0"
-        if self._bulk_baskets:
-            pairs, in_bulk = self._with_both_sides(pairs, "mask"), "bit_count(mask & partner_mask)"
+        if self._bulk_weights:
+            pairs = self._with_both_sides(pairs, "mask")
+            in_bulk = self._weight("mask & partner_mask")
         return pairs.selectExpr(
-            "item", "partner", f"{in_bulk} AS shared_bulk", f"count + {in_bulk} AS shared"
+            "item", "partner", f"{in_bulk} AS shared_bulk", f"met + {in_bulk} AS shared"
         )
 
-    def _best_in_bulk(self, limit: int) -> DataFrame:
+    def _weight(self, mask: str) -> str:
+        """The number of baskets that the bits of a mask stand for."""
+        bits = Counter()
+        for bit, weight in enumerate(self._bulk_weights):
+            bits[weight] |= 1 << bit
+        terms = (f"{weight}L * bit_count(({mask}) & {some}L)" for weight, some in bits.items())
+        return f"({' + '.join(terms)})"
+
+    def _best_in_bulk(self, limit: int, last_places: DataFrame) -> DataFrame:
         """Candidates among which are all top partners that an item meets only in bulk baskets.
 
         Within a bulk basket, items are grouped by the larger bulk baskets that also hold them.
         Counting this basket and the larger ones never overstates what two items share, and is
         exact in the smallest basket they share. A true top partner is therefore among the best
         `limit` there, not counting the item itself, and among the lowest items of its group.
+
+        An item need not look there if its last place so far beats all its bulk baskets together.
         """
-        seats = self._by_bulk_basket(self.items).selectExpr(
-            "item", "bit", "mask & (shiftleft(1L, bit) - 1) AS larger"
+        items = self.items.join(last_places, "item", "left")
+        seats = self._by_bulk_basket(items).selectExpr(
+            "item",
+            "bit",
+            "mask & (shiftleft(1L, bit) - 1) AS larger",
+            f"(shared > {self._weight('mask')}) IS NOT TRUE AS can_gain",
         )
         lowest = first_rows(seats, "bit, larger", "item", limit + 1)
-        groups = lowest.where("rank = 1").select("bit", "larger")
+        seats = seats.where("can_gain")
+        groups = seats.select("bit", "larger").distinct()
         offers = lowest.selectExpr("bit", "larger AS partner_larger", "item AS partner")
+        shared = self._weight("shiftleft(1L, bit) | (larger & partner_larger)")
         scored = self._join_in_blocks(groups, offers, "bit").selectExpr(
-            "bit", "larger", "partner", "1L + bit_count(larger & partner_larger) AS shared"
+            "bit", "larger", "partner", f"{shared} AS shared"
         )
         best = first_rows(scored, "bit, larger", "shared DESC, partner", limit + 1)
         return (
@@ -131,7 +167,7 @@ class Baskets:
         Items with the same mask and number of baskets are of one kind and have the same links.
         So kinds are linked instead of items, and each item is tied to the lowest of its kind.
         """
-        items = self.items.where(f"bit_count(mask) >= {min_shared}")
+        items = self.items.where(f"{self._weight('mask')} >= {min_shared}")
         kinds = checkpoint(
             items.groupBy("mask", "baskets").agg(*named(kind="min(item)", size="count(*)"))
         )
@@ -140,7 +176,7 @@ class Baskets:
         in_smallest_shared_basket = "shiftright(mask & partner_mask, bit) = 1"
         kind_links = checkpoint(
             self._join_in_blocks(seats, partners, "bit")
-            .selectExpr("*", "bit_count(mask & partner_mask) AS shared_bulk")
+            .selectExpr("*", f"{self._weight('mask & partner_mask')} AS shared_bulk")
             .where(f"{in_smallest_shared_basket} AND {linked}")
             .selectExpr("kind", "partner_kind", "partner_size - int(kind = partner_kind) AS links")
             .where("links > 0")
@@ -154,7 +190,7 @@ class Baskets:
         """Repeat each row for every `bit` set in its mask. Bit 0 is the largest basket."""
         return (
             masked.where("mask <> 0")
-            .selectExpr("*", f"explode(sequence(0, {self._bulk_baskets - 1})) AS bit")
+            .selectExpr("*", f"explode(sequence(0, {len(self._bulk_weights) - 1})) AS bit")
             .where("bit_get(mask, bit) = 1")
         )
 
@@ -176,3 +212,15 @@ class Baskets:
         left = lookup(left, crowded, key).selectExpr(*left.columns, own_block)
         right = lookup(right, crowded, key).selectExpr(*right.columns, every_block)
         return left.join(right, [key, "_block"]).drop("_block")
+
+
+def _distinct_contents(members: DataFrame) -> DataFrame:
+    """One `basket` per content, told by a 128-bit hash, with its `size` and `weight`."""
+    halves = {"low": "bit_xor(xxhash64(item))", "high": "bit_xor(xxhash64(1, item))"}
+    return (
+        members.groupBy("basket")
+        .agg(*named(size="count(*)", **halves))
+        .groupBy("size", *halves)
+        .agg(*named(basket="min(basket)", weight="count(*)"))
+        .drop(*halves)
+    )

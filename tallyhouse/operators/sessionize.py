@@ -9,9 +9,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import id_bit, id_block, is_in, named
+from tallyhouse.functions import id_bit, id_block, named
 from tallyhouse.operators.ranking import positions
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.skew import split_hot
 
 HOT_ROWS = 50_000
 
@@ -52,12 +52,9 @@ def sessionize(events: DataFrame, gap: timedelta, hot_rows: int = HOT_ROWS) -> D
     Events need a non-null `visitor` and `event_ts`, and an `event_id` that breaks ties. Ordinary
     visitors take a single shuffle. Those with over `hot_rows` events are shared among tasks.
     """
-    hot = hot_keys(events, "visitor", hot_rows)
-    if not hot:
-        return _visitor_by_visitor(events, gap)
-    is_hot = is_in("visitor", hot)
-    ordinary = _visitor_by_visitor(events.where(f"NOT {is_hot}"), gap)
-    return ordinary.unionByName(_slot_by_slot(events.where(is_hot), gap, max(hot_rows, 1)))
+    ordinary, hot = split_hot(events, "visitor", hot_rows)
+    visits = _visitor_by_visitor(ordinary, gap)
+    return visits if hot is None else visits.unionByName(_slot_by_slot(hot, gap, max(hot_rows, 1)))
 
 
 def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:

@@ -1,14 +1,22 @@
-"""Find the keys that are too large for one task."""
+"""Set apart the rows of keys that are too large for one task."""
 
 from pyspark.sql import DataFrame
 
-MAX_HOT_KEYS = 10_000
+from tallyhouse.operators.joins import lookup, of_length
+from tallyhouse.sources.scratch import checkpoint
 
 
-def hot_keys(rows: DataFrame, key: str, more_than: int, limit: int = MAX_HOT_KEYS) -> list:
-    """The values of `key` that occur in `more_than` rows, largest first and at most `limit`.
+def split_hot(rows: DataFrame, key: str, more_than: int) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary rows, and those whose `key` occurs in `more_than` rows, if there are any.
 
-    A key that the limit leaves out holds at most one part in `limit` of all rows.
+    There may be any number of hot keys. Their rows are computed once, since sharing them out among
+    tasks takes several passes.
     """
-    large = rows.groupBy(key).count().where(f"count > {more_than}")
-    return [row[key] for row in large.orderBy(["count", key], ascending=False).take(limit)]
+    hot = checkpoint(rows.groupBy(key).count().where(f"count > {more_than}").select(key))
+    if not (count := hot.count()):
+        return rows, None
+    ordinary, others = (
+        lookup(rows, of_length(hot, count), key, how=how).select(rows.columns)
+        for how in ("anti", "semi")
+    )
+    return ordinary, checkpoint(others)

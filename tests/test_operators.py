@@ -9,6 +9,7 @@ from itertools import count, permutations
 
 import pytest
 
+from tallyhouse.operators.as_of import carry_forward
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.quantiles import Quantile, duration_quantiles, monthly_amount_quantile
@@ -180,3 +181,26 @@ class TestBaskets:
         assert len({row[1] for row in expected}) > 1
         result = baskets.clusters(min_shared=2, min_lift=lift)
         assert tuples(result, "item", "cluster", "cluster_size", "links") == expected
+
+
+def test_a_hundred_equal_large_baskets_are_not_paired(spark):
+    # Pairing even one of them would make 400 million rows.
+    members = spark.range(100 * 20_000).selectExpr("id % 100 AS basket", "id div 100 AS item")
+    best = Baskets(members).top_partners(2)
+    assert tuples(best.groupBy("partner", "shared").count(), "partner", "shared", "count") == [
+        (0, 100, 19_999),
+        (1, 100, 19_999),
+        (2, 100, 2),
+    ]
+
+
+def test_values_are_carried_across_tasks_but_not_across_keys(spark, chance):
+    rows = [(chance.choice([0, 1, 1, 1, 1, 2]), step, None) for step in range(600)]
+    rows += [(0, 300.5, 7), (1, 20.5, 8), (1, 550.5, 9)]
+    expected, latest = [], {}
+    for key, step, value in sorted(rows):
+        latest[key] = latest.get(key) if value is None else value
+        expected.append((key, step, latest[key]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        filled = carry_forward(frame(spark, "key, step, value", rows), "key", ["step"], "value")
+    assert tuples(filled, "key", "step", "value") == expected
