@@ -1,40 +1,46 @@
 """Recommend products in stock that complete what each customer already owns.
 
+Two things are learned, and every kept purchase feeds both.
+
+The *fit* of one range with another comes from whole wardrobes, however many orders they took: the
+chance that a second product of someone who owns one from the first range is from the second. A
+customer's *taste* for a range is the mean fit from what they own, drawn towards the mix of the
+whole shop while they own little. It is shared among that range's products by their popularity.
+
 The *affinity* of one product for another is the chance of landing on the other when picking a
-random basket that holds the first, and then a random companion in it. A pair seen in a two-item
-basket therefore says much more than one seen in a bulk order. The *fit* of two ranges is the share
-of the first range's affinity that goes to the second, and discounts pairs that met by accident.
+random basket that holds the first, and then a random companion in it. Times the fit of their
+ranges, which discounts pairs that met by accident, that is the strength of a *pairing*.
 
-A product's score for a customer adds up affinity times fit over everything they have kept, with
-their latest purchases counting most, plus a little for being popular. Someone who has bought
-nothing is thus shown the best sellers.
+A product scores by its share of the customer's taste or by its strongest pairing with something
+they own, whichever is higher, and their latest purchases count most. Taking the strongest, not the
+sum, is what lets the best few be found exactly without scoring every partner for every owner.
+Someone who has bought nothing has the taste of the whole shop, and is shown the best sellers.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analyses.baskets import basket_lines
-from tallyhouse.functions import named, ratio
+from tallyhouse.functions import named
 from tallyhouse.marts.dimensions import PRODUCT_RANGE, with_product
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import first_rows, positions
+from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.ranking import first_rows, number_within
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import checkpoint
 
 RECOMMENDATIONS = 5
-# Weaker affinities are taken to be chance. A product's affinities add up to at most 1.
-MIN_AFFINITY = 0.02
+# In a larger basket, a purchase shares its vote among this many companions, drawn by hash.
+COMPANIONS = 16
 # Baskets without a companion that every product is assumed to have, so one sale proves little.
 PRIOR_BASKETS = 2
+# Purchases in the shop's overall mix that every customer is assumed to have made.
+PRIOR_PURCHASES = 3
 # A purchase made this long before the customer's latest one counts half as much.
 HALF_LIFE_DAYS = 180
-# What a product's share of everything that customers own adds to its score.
-POPULARITY_WEIGHT = 0.3
+# What a share of the customer's taste counts for, against a pairing.
+TASTE_WEIGHT = 0.3
 
-# A basket with more companions than this gives a pair under half the minimum affinity.
-_SMALL_BASKET = round(2 / MIN_AFFINITY)
-# Evidence is added up in whole points, so that the order of adding cannot change a ranking.
-_POINTS = 10**9
+# Shares are added up in whole points, so that the order of adding cannot change a ranking.
+_POINTS = 10**12
 _CHART_PAGE = 100
 
 
@@ -44,133 +50,189 @@ def recommend(
     products: DataFrame,
     units: DataFrame,
     limit: int = RECOMMENDATIONS,
+    companions: int = COMPANIONS,
 ) -> DataFrame:
     """For every customer, the `limit` best-scoring products in stock that they do not own yet.
 
-    `goes_with_product_id` is the owned product that speaks most for a recommendation, or null if
-    it is there for its popularity alone.
+    `goes_with_product_id` is the owned product whose pairing won a place on the list, or null if
+    the customer's taste did.
     """
-    kept = with_product(lines.where("is_net_sale"), products)
-    kept = checkpoint(kept.select("user_id", "order_id", "order_date", "product_id", "is_net_sale"))
+    ranges = products.selectExpr("product_id", f"xxhash64({', '.join(PRODUCT_RANGE)}) AS range")
+    kept = with_product(lines.where("is_net_sale"), ranges, "range")
+    kept = checkpoint(kept.select("user_id", "order_id", "order_date", "product_id", "range"))
     customers = users.select("user_id")
     owned = checkpoint(_wardrobes(kept, customers))
-    chart = _stock_by_popularity(units, products, owned)
-
-    rules = _weighted_by_fit(affinities(basket_lines(kept)), products)
-    rules = lookup(rules, chart.drop("position"), "product_id", how="inner")
-    votes = lookup(owned.withColumnRenamed("product_id", "owned_id"), rules, "owned_id")
-    evidence = [
-        votes.where("strength > 0").selectExpr("*", "bigint(recency * strength) AS points"),
-        _best_sellers(customers, owned, chart, limit),
-        owned.selectExpr("*", "true AS is_owned"),
+    catalogue = checkpoint(_with_popularity(ranges, units, owned))
+    fits = checkpoint(range_fits(owned, catalogue))
+
+    pairings = _pairings(affinities(kept, companions), catalogue, fits)
+    candidates = [
+        _by_pairing(owned, pairings, limit),
+        _by_taste(_tastes(customers, owned, fits), owned, catalogue, limit),
+        owned.selectExpr("user_id", "product_id", "true AS is_owned"),
     ]
-    learned = f"coalesce(sum(points), 0) / {_POINTS}"
     scored = (
-        union_all(evidence)
+        union_all(candidates)
         .groupBy("user_id", "product_id")
-        .agg(
-            *named(
-                score=f"{learned} + {POPULARITY_WEIGHT} * max(popularity)",
-                goes_with_product_id="max_by(owned_id, shiftleft(points, 32) + hash(owned_id))",
-                is_owned="max(is_owned)",
-            )
-        )
+        .agg(*named(best="max(struct(score, owned_id))", is_owned="max(is_owned)"))
         .where("is_owned IS NULL")
     )
-    return first_rows(scored, "user_id", "score DESC, product_id", limit).selectExpr(
+    return first_rows(scored, "user_id", "best.score DESC, product_id", limit).selectExpr(
         "user_id",
         "bigint(rank) AS recommendation_rank",
         "product_id",
-        "score",
-        "goes_with_product_id",
+        "best.score AS score",
+        "best.owned_id AS goes_with_product_id",
     )
 
 
-def affinities(lines: DataFrame) -> DataFrame:
-    """Every `affinity` of an `owned_id` for a `product_id` that reaches the minimum, exactly.
+def affinities(lines: DataFrame, companions: int = COMPANIONS) -> DataFrame:
+    """The `affinity` of every `owned_id` for each `product_id` that got a part of its votes.
 
-    Large baskets weigh too little to bring a pair up to the minimum by themselves. So only small
-    baskets are paired, and the large ones are then searched for just the pairs still in reach.
+    Each purchase in a basket of several casts one whole vote. The basket's products stand in a ring
+    in hashed order, and vote for those that follow them. That is all the others in a basket of up
+    to `companions + 1`, and an unbiased draw at a cost in line with its size in a larger one.
     """
-    members = lines.select("order_id", "product_id").distinct()
-    sizes = members.groupBy("order_id").agg(*named(companions="count(*) - 1"))
-    weight = f"{_POINTS} div nullif(companions, 0) AS weight"
-    members = checkpoint(lookup(members, sizes, "order_id").selectExpr("*", weight))
-    owners = members.withColumnRenamed("product_id", "owned_id")
-    full_weights = owners.groupBy("owned_id").agg(
-        *named(full_weight=f"(count(*) + {PRIOR_BASKETS}) * double({_POINTS})")
+    members = lines.where("order_id IS NOT NULL").select("order_id", "product_id").distinct()
+    members = members.selectExpr("*", "xxhash64(order_id, product_id) AS draw")
+    ring = checkpoint(number_within(members, "order_id", ["draw", "product_id"], "seat"))
+    sizes = ring.groupBy("order_id").agg(*named(size="count(*)")).where("size > 1")
+    votes = (
+        lookup(ring, sizes, "order_id", how="inner")
+        .selectExpr("*", f"least(size - 1, {companions}) AS shares")
+        .selectExpr("*", "explode(sequence(seat, seat + shares - 1)) AS step")
+        .selectExpr("order_id", "step % size + 1 AS seat", "product_id AS owned_id", "shares")
+        .join(ring, ["order_id", "seat"])
+        .groupBy("owned_id", "product_id")
+        .agg(*named(votes=_exact_sum("1 / shares")))
+    )
+    baskets = ring.groupBy(F.col("product_id").alias("owned_id")).count()
+    return lookup(votes, baskets, "owned_id").selectExpr(
+        "owned_id", "product_id", f"votes / (count + {PRIOR_BASKETS}) AS affinity"
     )
 
-    is_small = f"companions <= {_SMALL_BASKET}"
-    in_small = (
-        owners.where(is_small)
-        .join(members.where(is_small).select("order_id", "product_id"), "order_id")
-        .where("owned_id <> product_id")
-        .groupBy("owned_id", "product_id")
-        .agg(*named(weight="sum(CAST(weight AS DECIMAL(10)))"))
+
+def range_fits(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The `fit` of every `from_range` with every `range`. A null `from_range` is the whole shop.
+
+    A wardrobe of any size shrinks to a count per range before anything is paired. Each range also
+    casts one vote by the shop's overall mix, so that no fit is zero.
+    """
+    wardrobes = (
+        owned.groupBy("user_id", "range")
+        .count()
+        .groupBy("user_id")
+        .agg(*named(mix="collect_list(struct(range, count))", others="sum(count) - 1"))
+        .where("others > 0")
+        .selectExpr("*", "inline(mix) AS (from_range, voters)")
+        .selectExpr("*", "inline(mix)")
+        .selectExpr("from_range", "range", "voters * (count - int(range = from_range)) / others")
     )
-    could_reach = f"weight / full_weight + 1 / {_SMALL_BASKET} >= {MIN_AFFINITY}"
-    in_reach = checkpoint(lookup(in_small, full_weights, "owned_id").where(could_reach))
-    sought = lookup(owners.where(f"NOT {is_small}"), in_reach.drop("weight"), "owned_id")
-    in_large = sought.join(members.where(f"NOT {is_small}"), ["order_id", "product_id"], "semi")
-    return (
-        in_reach.union(in_large.select(in_reach.columns))
-        .groupBy("owned_id", "product_id")
-        .agg(*named(affinity="sum(weight) / max(full_weight)"))
-        .where(f"affinity >= {MIN_AFFINITY}")
+    shop = (
+        catalogue.groupBy("range")
+        .agg(*named(owners="sum(owners)"))
+        .agg(*named(mix="collect_list(struct(range, owners))", everyone="sum(owners)"))
+        .selectExpr("*", "explode(array_append(mix.range, bigint(NULL))) AS from_range")
+        .selectExpr("*", "inline(mix)")
+        .selectExpr("from_range", "range", "owners / everyone AS votes")
     )
+    points = f"sum(CAST(votes * {_POINTS} AS DECIMAL(28)))"
+    fit = f"double({points}) / double(sum({points}) OVER (PARTITION BY from_range))"
+    return shop.union(wardrobes).groupBy("from_range", "range").agg(*named(fit=fit))
 
 
 def _wardrobes(kept: DataFrame, customers: DataFrame) -> DataFrame:
     """The products that each customer owns, with a `recency` of 1 for their latest purchase."""
-    owned = kept.groupBy("user_id", "product_id").agg(*named(bought_on="max(order_date)"))
-    latest = kept.groupBy("user_id").agg(*named(latest="max(order_date)"))
+    owned = kept.groupBy("user_id", "product_id", "range").agg(*named(bought_on="max(order_date)"))
+    wardrobes = owned.groupBy("user_id").agg(*named(latest="max(bought_on)", owns="count(*)"))
     recency = f"pow(0.5, datediff(latest, bought_on) / {HALF_LIFE_DAYS}) AS recency"
-    dated = lookup(owned, latest.join(customers, "user_id"), "user_id", how="inner")
-    return dated.selectExpr("user_id", "product_id", recency)
-
-
-def _weighted_by_fit(rules: DataFrame, products: DataFrame) -> DataFrame:
-    """Each rule's `strength` in points: its affinity times the fit of the two products' ranges."""
-    ranges = products.selectExpr("product_id", f"struct({', '.join(PRODUCT_RANGE)}) AS to_range")
-    rules = lookup(rules, ranges, "product_id")
-    rules = checkpoint(lookup(rules, ranges.toDF("owned_id", "from_range"), "owned_id"))
-    flow = f"sum(CAST(affinity * {_POINTS} AS DECIMAL(10)))"
-    fits = rules.groupBy("from_range", "to_range").agg(
-        *named(fit=ratio(flow, f"sum({flow}) OVER (PARTITION BY from_range)"))
+    dated = lookup(owned, wardrobes.join(customers, "user_id"), "user_id", how="inner")
+    return dated.selectExpr("user_id", "product_id", "range", "owns", recency)
+
+
+def _with_popularity(ranges: DataFrame, units: DataFrame, owned: DataFrame) -> DataFrame:
+    """Every product's `owners`, counted from 1, its `share` of its range's, and `in_stock`."""
+    on_hand = units.where("is_on_hand").selectExpr("product_id", "true AS in_stock").distinct()
+    counted = (
+        ranges.join(owned.groupBy("product_id").count(), "product_id", "left")
+        .join(on_hand, "product_id", "left")
+        .selectExpr("product_id", "range", "in_stock", "1 + coalesce(count, 0) AS owners")
     )
-    return lookup(rules, fits, "from_range", "to_range").selectExpr(
-        "owned_id", "product_id", f"affinity * fit * {_POINTS} AS strength"
+    totals = counted.groupBy("range").agg(*named(in_range="sum(owners)"))
+    return lookup(counted, measured(totals), "range").selectExpr("*", "owners / in_range AS share")
+
+
+def _pairings(affinity: DataFrame, catalogue: DataFrame, fits: DataFrame) -> DataFrame:
+    """Every partner in stock of each `owned_id`, with its `strength` and its `position` by that."""
+    sources = catalogue.selectExpr("product_id AS owned_id", "range AS from_range")
+    pairs = with_product(affinity, catalogue.where("in_stock"), "range")
+    pairs = lookup(lookup(pairs, sources, "owned_id"), measured(fits), "from_range", "range")
+    pairs = checkpoint(pairs.selectExpr("owned_id", "product_id", "affinity * fit AS strength"))
+    return number_within(pairs, "owned_id", [F.desc("strength"), "product_id"], "position")
+
+
+def _by_pairing(owned: DataFrame, pairings: DataFrame, limit: int) -> DataFrame:
+    """So many of each owned product's partners that `limit` remain, whichever of them are owned."""
+    lengths = pairings.groupBy("owned_id").count()
+    owned = owned.selectExpr("user_id", "product_id AS owned_id", "recency", "owns")
+    wanted = lookup(owned, lengths, "owned_id", how="inner")
+    wanted = wanted.selectExpr("*", f"least(count, owns + {limit}) AS depth")
+    return _chart_tops(wanted, pairings, "owned_id").selectExpr(
+        "user_id", "product_id", "owned_id", "recency * strength AS score"
     )
 
 
-def _stock_by_popularity(units: DataFrame, products: DataFrame, owned: DataFrame) -> DataFrame:
-    """The products on hand, with their `popularity` and their `position` by it."""
-    on_hand = units.where("is_on_hand").select("product_id").distinct()
-    popularity = f"coalesce(count, 0) / {max(owned.count(), 1)} AS popularity"
-    in_stock = (
-        on_hand.join(products, "product_id")
-        .join(owned.groupBy("product_id").count(), "product_id", "left")
-        .selectExpr("product_id", popularity)
+def _tastes(customers: DataFrame, owned: DataFrame, fits: DataFrame) -> DataFrame:
+    """Every customer's `taste` for every range."""
+    # In an array, the null range that stands for the whole shop is a join key like any other.
+    weights = (
+        owned.groupBy("user_id", *named(origin="array(range)"))
+        .agg(*named(weight=_exact_sum("recency")))
+        .union(customers.selectExpr("user_id", "array(bigint(NULL))", f"{PRIOR_PURCHASES}D"))
     )
-    return positions(in_stock, [F.desc("popularity"), "product_id"], "position")
+    fits = measured(fits.selectExpr("array(from_range) AS origin", "range", "fit"))
+    taste = f"{_exact_sum('weight * fit')} / {_exact_sum('weight')}"
+    return lookup(weights, fits, "origin").groupBy("user_id", "range").agg(*named(taste=taste))
 
 
-def _best_sellers(
-    customers: DataFrame, owned: DataFrame, chart: DataFrame, limit: int
-) -> DataFrame:
-    """For each customer, so many best sellers that `limit` remain whichever of them they own.
+def _by_taste(tastes: DataFrame, owned: DataFrame, catalogue: DataFrame, limit: int) -> DataFrame:
+    """The most popular products of those ranges that can reach a customer's list.
 
-    No product further down the chart can make their list on popularity alone. A reseller may own
-    most of the chart, so it is dealt out to tasks a page at a time.
+    If they own nothing of a range, its best product is open to them. So a range is out of reach
+    once `limit` such ranges have a better best product.
     """
-    page_end = f"least(page_start + {_CHART_PAGE - 1}, depth)"
+    stocked = catalogue.where("in_stock").select("range", "product_id", "share")
+    chart = checkpoint(number_within(stocked, "range", [F.desc("share"), "product_id"], "position"))
+    leaders = chart.where("position = 1").drop("position").toDF("range", "leader", "best")
+    ahead = (
+        "PARTITION BY user_id ORDER BY taste * best DESC, leader"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     wanted = (
-        union_all([customers, owned])
-        .groupBy("user_id")
-        .agg(*named(depth=f"count(product_id) + {limit}"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {_CHART_PAGE}L)) AS page_start")
-        .repartition("user_id", "page_start")
-        .selectExpr("user_id", f"explode(sequence(page_start, {page_end})) AS position")
+        lookup(tastes, measured(leaders), "range", how="inner")
+        .join(owned.groupBy("user_id", "range").count(), ["user_id", "range"], "left")
+        .selectExpr("*", f"count_if(count IS NULL) OVER ({ahead}) AS open_ahead")
+        .where(f"open_ahead < {limit}")
+        .selectExpr("user_id", "range", "taste", f"coalesce(count, 0) + {limit} AS depth")
+    )
+    return _chart_tops(wanted, chart, "range").selectExpr(
+        "user_id", "product_id", f"{TASTE_WEIGHT} * (taste * share) AS score"
+    )
+
+
+def _chart_tops(wanted: DataFrame, charts: DataFrame, key: str) -> DataFrame:
+    """Join each row to the first `depth` positions of the chart of its `key`.
+
+    A reseller may own most of a chart, so it is dealt out to tasks a page at a time.
+    """
+    page_end = f"least(page_start + {_CHART_PAGE - 1}, depth)"
+    places = (
+        wanted.selectExpr("*", f"explode(sequence(1L, depth, {_CHART_PAGE}L)) AS page_start")
+        .repartition("user_id", key, "page_start")
+        .selectExpr("*", f"explode(sequence(page_start, {page_end})) AS position")
     )
-    return lookup(wanted, chart, "position", how="inner")
+    return lookup(places, charts, key, "position", how="inner")
+
+
+def _exact_sum(share: str) -> str:
+    return f"(double(sum(CAST(({share}) * {_POINTS} AS DECIMAL(28)))) / {_POINTS})"

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
 from tallyhouse.jobs import customers, marketing, merchandising, operations
+from tallyhouse.marts.dimensions import PRODUCT_RANGE
 from tallyhouse.models import recommendations
 from tallyhouse.models.cancellation_risk import score_orders
 from tallyhouse.models.classification import fit_probability
 from tallyhouse.models.demand import forecast_demand
 from tallyhouse.models.repeat_purchase import score_buyers
 from tallyhouse.plain_sql import statement
-from tests.support import by_key, frame, rows_of, run_sql
+from tests.support import by_key, frame, rows_of, run_sql, write_export
 
 
 def area_under_roc(rows, outcome, probability):
@@ -207,35 +208,61 @@ def scores_of_all_products(folder):
     del baskets[None]
 
     holding = Counter(product for basket in baskets.values() for product in basket)
-    affinity, flows = Counter(), defaultdict(Counter)
+    affinity = Counter()
     for basket in baskets.values():
         for a, b in permutations(basket, 2):
             affinity[a, b] += 1 / (len(basket) - 1) / (holding[a] + recommendations.PRIOR_BASKETS)
-    rules = {pair: it for pair, it in affinity.items() if it >= recommendations.MIN_AFFINITY}
-    for (a, b), strength in rules.items():
-        flows[ranges[a]][ranges[b]] += strength
-    for a, b in rules:
-        rules[a, b] *= flows[ranges[a]][ranges[b]] / flows[ranges[a]].total()
 
-    owners = Counter(product for own in owned.values() for product in own)
-    per_owner = recommendations.POPULARITY_WEIGHT / owners.total()
+    owners = Counter([*ranges, *(product for own in owned.values() for product in own)])
+    in_range = Counter(ranges[product] for product in owners.elements())
+    shop = {name: count / owners.total() for name, count in in_range.items()}
+    votes = defaultdict(lambda: Counter(shop))
+    for own in owned.values():
+        for a, b in permutations(own, 2):
+            votes[ranges[a]][ranges[b]] += 1 / (len(own) - 1)
+    fit = {(a, b): votes[a][b] / votes[a].total() for a in shop for b in shop}
 
     def scores(own):
         ages = {a: (max(own.values()) - day).days for a, day in own.items()}
         recency = {a: 0.5 ** (age / recommendations.HALF_LIFE_DAYS) for a, age in ages.items()}
-        return {
-            b: sum(recency[a] * rules.get((a, b), 0) for a in own) + per_owner * owners[b]
-            for b in in_stock - own.keys()
-        }
+        result = {}
+        for b in in_stock - own.keys():
+            fits = {a: recency[a] * fit[ranges[a], ranges[b]] for a in own}
+            prior = recommendations.PRIOR_PURCHASES
+            taste = (sum(fits.values()) + prior * shop[ranges[b]]) / (sum(recency.values()) + prior)
+            by_taste = recommendations.TASTE_WEIGHT * taste * owners[b] / in_range[ranges[b]]
+            result[b] = max([by_taste, *(fits[a] * affinity[a, b] for a in own)])
+        return result
 
     return owned, {user: scores(own) for user, own in owned.items()}
 
 
+def recommended_to_first_customer(spark, folder, categories, orders):
+    """The list of customer 0, where each order is a customer and their products."""
+    day = {"created_at": "2026-01-01"}
+    sales = [
+        {"order_id": order, "user_id": user, "product_id": product, "status": "Complete", **day}
+        for order, (user, products) in enumerate(orders)
+        for product in products
+    ]
+    source = write_export(
+        folder,
+        shop_users=[{"id": user, **day} for user in {user for user, _ in orders}],
+        products=[{"id": key, "category": name} for key, name in enumerate(categories)],
+        inventory_items=[{"id": key, "product_id": key, **day} for key in range(len(categories))],
+        order_items=[{"id": key, **sale} for key, sale in enumerate(sales)],
+    )
+    lists = merchandising.complete_the_look_recommendations(spark, source)
+    return rows_of(lists.where("user_id = 0").orderBy("recommendation_rank"))
+
+
 class TestRecommendations:
     def test_they_match_scoring_every_product_for_every_customer(self, spark, awkward_export):
         owned, scores = scores_of_all_products(awkward_export)
         lists = defaultdict(list)
-        result = merchandising.complete_the_look_recommendations(spark, awkward_export)
+        shop = Warehouse(spark, awkward_export)
+        tables = (shop.lines, shop.stg_users, shop.stg_products, shop.stg_inventory_items)
+        result = recommendations.recommend(*tables, companions=1000)
         for row in rows_of(result.orderBy("recommendation_rank")):
             lists[row["user_id"]].append(row)
 
@@ -246,16 +273,29 @@ class TestRecommendations:
             assert [scores[user].pop(row["product_id"]) for row in rows] == best
             assert {row["goes_with_product_id"] for row in rows} <= {*owned[user], None}
 
+    def test_purchases_in_separate_orders_outweigh_popularity(self, spark, tmp_path):
+        orders = [(0, [0]), *((user, [product]) for user in (1, 2) for product in (0, 1))]
+        orders += [(user, [2]) for user in range(3, 12)]
+        rows = recommended_to_first_customer(spark, tmp_path, ["Suits", "Ties", "Socks"], orders)
+        assert [row["product_id"] for row in rows] == [1, 2]
+
+    def test_a_very_large_basket_outweighs_popularity(self, spark, tmp_path):
+        orders = [(0, [0]), (1, range(150)), *((user, [150 + user % 5]) for user in range(2, 12))]
+        rows = recommended_to_first_customer(spark, tmp_path, ["Hats"] * 155, orders)
+        assert [row["goes_with_product_id"] for row in rows if row["product_id"] < 150] == [0] * 5
+
     def test_they_find_a_hidden_purchase_more_often_than_best_sellers_do(self, spark, large_export):
         shop = Warehouse(spark, large_export)
         latest = "max_by(product_id, struct(order_ts, order_item_id)) AS product_id"
         hidden = shop.lines.where("is_net_sale").groupBy("user_id").agg(F.expr(latest))
         visible = shop.lines.join(hidden, ["user_id", "product_id"], "anti")
 
-        def hits(lines):
-            stock = (shop.stg_products, shop.stg_inventory_items)
+        def hits(lines, products):
+            stock = (products, shop.stg_inventory_items)
             lists = recommendations.recommend(lines, shop.stg_users, *stock)
             return lists.join(hidden, ["user_id", "product_id"]).count()
 
+        # With no baskets and only one range, all that is left to go by is popularity.
         without_baskets = visible.withColumn("order_id", F.col("order_item_id"))
-        assert hits(visible) > 2 * hits(without_baskets) > 0
+        one_range = shop.stg_products.withColumns(dict.fromkeys(PRODUCT_RANGE, F.lit("All")))
+        assert hits(visible, shop.stg_products) > 2 * hits(without_baskets, one_range) > 0
