@@ -1,7 +1,7 @@
 """Tallyhouse: a retail data warehouse and its standing analyses, on Apache Spark."""
 
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import AnalysisConfig, BusinessSettings
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
 
-__all__ = ["AnalysisConfig", "Warehouse", "build_session"]
+__all__ = ["AnalysisConfig", "BusinessSettings", "Warehouse", "build_session"]

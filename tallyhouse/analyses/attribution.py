@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.value import AFFORDABLE_SHARE
+from tallyhouse.config import BusinessSettings
 from tallyhouse.functions import (
     first_match,
     literal,
@@ -138,7 +138,11 @@ def channel_agreement(touches: DataFrame) -> DataFrame:
     )
 
 
-def acquisition_ceilings(touches: DataFrame, value_curve: DataFrame) -> DataFrame:
+def acquisition_ceilings(
+    touches: DataFrame,
+    value_curve: DataFrame,
+    acquisition_share: float = BusinessSettings.acquisition_share,
+) -> DataFrame:
     """The most each channel may pay for a customer, on first-month and on first-year margin."""
     margins = {
         f"margin_month_{month}": f"max(if(month_index = {month}, cumulative_gross_margin, NULL))"
@@ -155,7 +159,7 @@ def acquisition_ceilings(touches: DataFrame, value_curve: DataFrame) -> DataFram
         customers="count(*)",
         **{f"avg_{margin}": mean(margin) for margin in margins},
         **{
-            f"max_cac_month_{month}": f"{AFFORDABLE_SHARE} * avg_margin_month_{month}"
+            f"max_cac_month_{month}": f"{acquisition_share} * avg_margin_month_{month}"
             for month in PAYBACK_MONTHS
         },
     )

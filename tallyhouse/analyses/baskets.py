@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.config import BusinessSettings
 from tallyhouse.functions import (
     capped_count,
     first_match,
@@ -26,8 +27,6 @@ from tallyhouse.operators.cooccurrence import Baskets
 ATTRACTING_LIFT = "1.2"
 REPELLING_LIFT = "0.8"
 TRUSTED_PAIR_ORDERS = 30
-TOP_PAIRS = 25
-TOP_PARTNERS = 5
 LINK_ORDERS = 2
 LARGE_BASKET = 4
 
@@ -95,7 +94,7 @@ def category_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def strongest_pairs(
-    pairs: DataFrame, min_orders: int = TRUSTED_PAIR_ORDERS, limit: int = TOP_PAIRS
+    pairs: DataFrame, min_orders: int = TRUSTED_PAIR_ORDERS, limit: int = BusinessSettings.top_pairs
 ) -> DataFrame:
     """The category pairs with the highest lift among those seen often enough to trust."""
     lift = rounded_ratio(
@@ -125,7 +124,9 @@ def strongest_pairs(
     )
 
 
-def bought_together(lines: DataFrame, products: DataFrame, limit: int = TOP_PARTNERS) -> DataFrame:
+def bought_together(
+    lines: DataFrame, products: DataFrame, limit: int = BusinessSettings.top_partners
+) -> DataFrame:
     """For every product, the products that most often share a basket with it."""
     baskets = _product_baskets(lines, products)
     lift = ratio(f"double(shared) * {baskets.count}", "double(baskets) * partner_baskets")

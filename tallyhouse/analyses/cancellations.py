@@ -39,6 +39,23 @@ CUTS = {
 _PRODUCT = ("category", "department", "brand", "price_band")
 _ORDER_DAY = ("user_id", "order_date", "order_id")
 _CUSTOMER = ("market", "region", "signup_channel", "age", "gender")
+LINE_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "user_id",
+    "order_date",
+    "order_month",
+    "bigint(year(order_date)) AS order_year",
+    "date_format(order_date, 'EEEE') AS order_day_name",
+    "is_cancelled",
+    "sale_price",
+    "order_position_all_orders",
+    *_PRODUCT,
+    "distribution_center_name",
+    *_CUSTOMER,
+    "items_in_order",
+    "order_value",
+)
 
 
 def describe_lines(
@@ -50,23 +67,7 @@ def describe_lines(
     key = ("coalesce(order_id, 0) AS order_key", f"struct({', '.join(_ORDER_DAY)}) AS order_day")
     order_days = _describe_order_days(lines, users).selectExpr("*", *key).drop(*_ORDER_DAY)
     described = lookup(lines.selectExpr("*", *key), order_days, "order_key", "order_day")
-    return with_center_name(described, centers).selectExpr(
-        "order_item_id",
-        "order_id",
-        "user_id",
-        "order_date",
-        "order_month",
-        "bigint(year(order_date)) AS order_year",
-        "date_format(order_date, 'EEEE') AS order_day_name",
-        "is_cancelled",
-        "sale_price",
-        "order_position_all_orders",
-        *_PRODUCT,
-        "distribution_center_name",
-        *_CUSTOMER,
-        "items_in_order",
-        "order_value",
-    )
+    return with_center_name(described, centers).selectExpr(*LINE_COLUMNS)
 
 
 def rates_by_cut(described: DataFrame, markets: int = TOP_MARKETS) -> DataFrame:

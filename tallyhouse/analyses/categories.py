@@ -1,5 +1,7 @@
 """Which categories are really growing, once the growth of the whole shop is taken out."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
@@ -23,40 +25,63 @@ MOMENTUM_MONTHS = 11
 # The buying advice, each with the lowest lead over the company's growth, in points, that earns it.
 BUYING_ADVICE = {"Buy deeper": 50, "Hold": 0, "Watch": -50}
 
+MONTHLY_MEASURES = {
+    "order_year": "bigint(year(order_month))",
+    "net_revenue": total("net_revenue"),
+    "gross_margin": total("gross_margin"),
+    "items_sold": "count(*)",
+    "customers": "count(DISTINCT user_id)",
+}
+
+
+class GrowthSteps(NamedTuple):
+    """The expressions that lead from monthly performance to `growth`, in the order they apply."""
+
+    totals: dict[str, str]
+    company: dict[str, str]
+    has_base: str
+    comparisons: dict[str, str]
+    columns: tuple[str, ...]
+
 
 def monthly_performance(
     lines: DataFrame, products: DataFrame, config: AnalysisConfig, by_calendar: bool = False
 ) -> DataFrame:
     """Net sales per range and complete month. Comparisons skip gaps, unless `by_calendar`."""
     sales = lines.where(f"is_net_sale AND order_month <= {literal(config.last_complete_month)}")
-    history = f"PARTITION BY {', '.join(PRODUCT_RANGE)} ORDER BY {month_number('order_month')}"
-    revenue = Series("net_revenue", history, by_calendar)
     return (
         with_product(sales, products, *PRODUCT_RANGE)
         .groupBy(*PRODUCT_RANGE, "order_month")
-        .agg(
-            *named(
-                order_year="bigint(year(order_month))",
-                net_revenue=total("net_revenue"),
-                gross_margin=total("gross_margin"),
-                items_sold="count(*)",
-                customers="count(DISTINCT user_id)",
-            )
-        )
-        .select(
-            "*",
-            *named(
-                net_revenue_same_month_last_year=revenue.earlier(12),
-                net_revenue_previous_month=revenue.earlier(1),
-                revenue_3_month_avg=revenue.trailing_mean(3),
-                pct_of_company_revenue=share_of_total("net_revenue", within="order_month"),
-            ),
-        )
+        .agg(*named(**MONTHLY_MEASURES))
+        .select("*", *named(**monthly_comparisons(by_calendar)))
     )
 
 
+def monthly_comparisons(by_calendar: bool) -> dict[str, str]:
+    history = f"PARTITION BY {', '.join(PRODUCT_RANGE)} ORDER BY {month_number('order_month')}"
+    revenue = Series("net_revenue", history, by_calendar)
+    return {
+        "net_revenue_same_month_last_year": revenue.earlier(12),
+        "net_revenue_previous_month": revenue.earlier(1),
+        "revenue_3_month_avg": revenue.trailing_mean(3),
+        "pct_of_company_revenue": share_of_total("net_revenue", within="order_month"),
+    }
+
+
 def growth(performance: DataFrame, config: AnalysisConfig) -> DataFrame:
     """Each category's growth over the comparison years against the company's, with advice."""
+    steps = growth_steps(config)
+    return (
+        performance.groupBy(PRODUCT_RANGE)
+        .agg(*named(**steps.totals))
+        .select("*", *named(**steps.company))
+        .where(steps.has_base)
+        .select("*", *named(**steps.comparisons))
+        .selectExpr(*steps.columns)
+    )
+
+
+def growth_steps(config: AnalysisConfig) -> GrowthSteps:
     first, _, last = config.comparison_years
     revenues = {
         f"revenue_{year}": total("net_revenue", where=f"order_year = {year}")
@@ -64,22 +89,18 @@ def growth(performance: DataFrame, config: AnalysisConfig) -> DataFrame:
     }
     then, now = f"revenue_{first}", f"revenue_{last}"
     advice = {name: f"lead >= {points}" for name, points in BUYING_ADVICE.items()}
-    return (
-        performance.groupBy(PRODUCT_RANGE)
-        .agg(*named(**revenues, margin=total("gross_margin", where=f"order_year = {last}")))
-        .select("*", *named(all_then=f"sum({then}) OVER ()", all_now=f"sum({now}) OVER ()"))
-        .where(f"{then} > 0")
-        .select(
-            "*",
-            *named(
-                own=rounded_ratio(f"100 * ({now} - {then})", then, places=1),
-                company=rounded_ratio("100 * (all_now - all_then)", "all_then", places=1),
-                lead="own - company",
-                share_then=percent(then, "all_then"),
-                share_now=percent(now, "all_now"),
-            ),
-        )
-        .selectExpr(
+    return GrowthSteps(
+        totals={**revenues, "margin": total("gross_margin", where=f"order_year = {last}")},
+        company={"all_then": f"sum({then}) OVER ()", "all_now": f"sum({now}) OVER ()"},
+        has_base=f"{then} > 0",
+        comparisons={
+            "own": rounded_ratio(f"100 * ({now} - {then})", then, places=1),
+            "company": rounded_ratio("100 * (all_now - all_then)", "all_then", places=1),
+            "lead": "own - company",
+            "share_then": percent(then, "all_then"),
+            "share_now": percent(now, "all_now"),
+        },
+        columns=(
             *PRODUCT_RANGE,
             *revenues,
             "double(own) AS growth_pct",
@@ -91,7 +112,7 @@ def growth(performance: DataFrame, config: AnalysisConfig) -> DataFrame:
             f"{percent('margin', now)} AS margin_pct_{last}",
             f"bigint(rank() OVER (ORDER BY {now} DESC)) AS rank_by_size",
             f"{first_match(advice, otherwise='Cut back')} AS buying_recommendation",
-        )
+        ),
     )
 
 

@@ -6,7 +6,7 @@ A parameter called `located` takes the result of `lines_by_market`.
 from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.metrics import CANCELLATION_RATE, RETURN_RATE
-from tallyhouse.config import YEAR_DAYS, AnalysisConfig
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig, BusinessSettings
 from tallyhouse.functions import (
     literal,
     money,
@@ -21,8 +21,8 @@ from tallyhouse.marts.dimensions import with_customer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import Quantile, duration_quantiles, median
 from tallyhouse.operators.reshape import stacked
+from tallyhouse.staging.orders import ordered_since
 
-TOP_MARKETS = 15
 # Years of demand that a new warehouse would hold: as the shop stocks today, and at 90 days.
 CURRENT_COVER_YEARS = "3.5"
 LEAN_COVER_YEARS = "0.25"
@@ -30,6 +30,26 @@ DISTANCE_BAND_KM = 1000
 EARTH_RADIUS_KM = 6371
 
 _TRANSIT = "hours_ship_to_delivery"
+SHIPMENT_COLUMNS = (
+    "order_item_id",
+    "user_id",
+    "region",
+    "market",
+    "country",
+    "order_date",
+    "bigint(year(order_date)) AS order_year",
+    "sale_price",
+    "net_revenue",
+    "gross_margin",
+    "is_cancelled",
+    "is_returned",
+    "is_net_sale",
+    _TRANSIT,
+    "hours_order_to_delivery",
+    "has_valid_ship_timeline",
+    "distribution_center_name",
+    "dc_state",
+)
 
 
 def lines_by_market(lines: DataFrame, users: DataFrame) -> DataFrame:
@@ -40,26 +60,7 @@ def lines_by_market(lines: DataFrame, users: DataFrame) -> DataFrame:
 def describe_shipments(located: DataFrame, centers: DataFrame) -> DataFrame:
     """Each line beside its market and the warehouse that its unit left from."""
     centers = centers.select("distribution_center_id", "distribution_center_name", "dc_state")
-    return lookup(located, centers, "distribution_center_id").selectExpr(
-        "order_item_id",
-        "user_id",
-        "region",
-        "market",
-        "country",
-        "order_date",
-        "bigint(year(order_date)) AS order_year",
-        "sale_price",
-        "net_revenue",
-        "gross_margin",
-        "is_cancelled",
-        "is_returned",
-        "is_net_sale",
-        _TRANSIT,
-        "hours_order_to_delivery",
-        "has_valid_ship_timeline",
-        "distribution_center_name",
-        "dc_state",
-    )
+    return lookup(located, centers, "distribution_center_id").selectExpr(*SHIPMENT_COLUMNS)
 
 
 def by_region(located: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def by_region(located: DataFrame) -> DataFrame:
 
 
 def market_growth(
-    located: DataFrame, config: AnalysisConfig, markets: int = TOP_MARKETS
+    located: DataFrame, config: AnalysisConfig, markets: int = BusinessSettings.top_markets
 ) -> DataFrame:
     """The largest markets of the last complete year, with their growth in whole currency units."""
     first, _, last = config.comparison_years
@@ -124,8 +125,8 @@ def market_growth(
 def new_warehouse_case(
     located: DataFrame,
     config: AnalysisConfig,
-    region: str = "Asia Pacific",
-    home_region: str = "North America",
+    region: str = BusinessSettings.region,
+    home_region: str = BusinessSettings.home_region,
 ) -> DataFrame:
     """One row: a year's demand in `region`, the stock it needs, and its wait compared with home."""
     waits = duration_quantiles(
@@ -134,8 +135,8 @@ def new_warehouse_case(
         away=median(f"if(region = {literal(region)}, {_TRANSIT}, NULL)"),
         home=median(f"if(region = {literal(home_region)}, {_TRANSIT}, NULL)"),
     )
-    since = literal(config.trailing_start(YEAR_DAYS))
-    demand = located.where(f"region = {literal(region)} AND order_date >= {since}").agg(
+    past_year = ordered_since(located, config.trailing_start(YEAR_DAYS))
+    demand = past_year.where(f"region = {literal(region)}").agg(
         *named(
             region=literal(region),
             customers_last_12m="count(DISTINCT user_id)",

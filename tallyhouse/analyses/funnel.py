@@ -39,26 +39,27 @@ _VERSUS_SITE = f"{_CONVERSION} - {percent(f'sum({_PURCHASES}) OVER ()', 'sum(cou
 _DEEPEST_STEP = first_match(
     {FUNNEL_STEPS[step]: STEP_FLAGS[step] for step in reversed(_STEPS_AFTER_LANDING)}, otherwise=1
 )
+SESSION_COLUMNS = (
+    "session_id",
+    "session_date",
+    "session_month",
+    "channel",
+    "channel_is_paid",
+    "browser",
+    "is_signed_in",
+    "user_id",
+    "event_count",
+    "session_seconds",
+    *STEP_FLAGS.values(),
+    "items_purchased",
+    f"bigint({_DEEPEST_STEP}) AS deepest_step",
+    f"{mapped('deepest_step', EXITS)} AS where_they_left",
+)
 
 
 def label_sessions(sessions: DataFrame) -> DataFrame:
     """The session fact, with the deepest step of each session and where the shopper left."""
-    return sessions.selectExpr(
-        "session_id",
-        "session_date",
-        "session_month",
-        "channel",
-        "channel_is_paid",
-        "browser",
-        "is_signed_in",
-        "user_id",
-        "event_count",
-        "session_seconds",
-        *STEP_FLAGS.values(),
-        "items_purchased",
-        f"bigint({_DEEPEST_STEP}) AS deepest_step",
-        f"{mapped('deepest_step', EXITS)} AS where_they_left",
-    )
+    return sessions.selectExpr(*SESSION_COLUMNS)
 
 
 def step_reach(sessions: DataFrame) -> DataFrame:

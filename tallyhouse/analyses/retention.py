@@ -12,6 +12,7 @@ from tallyhouse.functions import (
     ratio,
     total,
 )
+from tallyhouse.marts.sales import customer_orders
 from tallyhouse.operators.quantiles import duration_quantiles, median
 from tallyhouse.operators.reshape import stacked, union_all
 
@@ -97,11 +98,13 @@ def repeat_rates(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
 
 
 def due_a_nudge(lines: DataFrame, users: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Known customers whose only order so far is one to two months old."""
+    """Known customers whose only order is one to two months old. A returned order is an order."""
     earliest, latest = NUDGE_DAYS
     return (
-        _first_years(lines)
-        .where("gap IS NULL")
+        customer_orders(lines, revenue=total("net_revenue"))
+        .groupBy("user_id")
+        .agg(*named(orders="count(*)", first_day="min(order_date)", revenue="max(revenue)"))
+        .where("orders = 1")
         .selectExpr(
             "user_id",
             "first_day AS first_order_date",

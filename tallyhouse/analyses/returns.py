@@ -10,22 +10,22 @@ from tallyhouse.marts.dimensions import with_customer, with_product
 from tallyhouse.marts.sales import customer_orders
 from tallyhouse.operators.ranking import rank_descending
 
-_PRODUCT = ("product_id", "product_name", "category", "department", "brand", "price_band")
+PRODUCT_COLUMNS = ("product_id", "product_name", "category", "department", "brand", "price_band")
+PRODUCT_MEASURES = {
+    "items_shipped": "count_if(NOT is_cancelled)",
+    "items_returned": "count_if(is_returned)",
+    "items_cancelled": "count_if(is_cancelled)",
+    "return_rate_pct": RETURN_RATE,
+    **totals("net_revenue", "gross_margin", "revenue_lost_to_return"),
+    **totals("margin_lost_to_return", "revenue_lost_to_cancellation"),
+    "avg_days_to_return": mean("days_delivered_to_return"),
+}
 
 
 def by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Returns and cancellations of each product that was ever ordered, with what they cost."""
-    measures = {
-        "items_shipped": "count_if(NOT is_cancelled)",
-        "items_returned": "count_if(is_returned)",
-        "items_cancelled": "count_if(is_cancelled)",
-        "return_rate_pct": RETURN_RATE,
-        **totals("net_revenue", "gross_margin", "revenue_lost_to_return"),
-        **totals("margin_lost_to_return", "revenue_lost_to_cancellation"),
-        "avg_days_to_return": mean("days_delivered_to_return"),
-    }
-    sold = lines.groupBy("product_id").agg(*named(**measures))
-    return sold.join(products, "product_id").selectExpr(*_PRODUCT, *measures)
+    sold = lines.groupBy("product_id").agg(*named(**PRODUCT_MEASURES))
+    return sold.join(products, "product_id").selectExpr(*PRODUCT_COLUMNS, *PRODUCT_MEASURES)
 
 
 def by_category(product_returns: DataFrame) -> DataFrame:

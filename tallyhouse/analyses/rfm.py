@@ -52,6 +52,34 @@ CAMPAIGNS = {
     "Lost": "Newsletter only",
 }
 
+_PRIORITY = mapped("rfm_segment", {each.name: each.campaign_priority for each in SEGMENTS})
+SCORE_LABELS = {
+    "rfm_total": "r_score + f_score + m_score",
+    "rfm_cell": "string(100 * r_score + 10 * f_score + m_score)",
+    "rfm_segment": first_match({each.name: each.rule for each in SEGMENTS}),
+    "campaign_priority": f"bigint({_PRIORITY})",
+}
+BUYER_RATIOS = {
+    "return_rate_pct": percent("items_returned", "items_shipped"),
+    "avg_order_value": ratio("monetary_value", "frequency_orders"),
+}
+
+
+def buyer_measures(config: AnalysisConfig) -> dict[str, str]:
+    """The aggregates over a customer's lines that they are scored by."""
+    last_order = "max(order_date) FILTER (WHERE is_net_sale)"
+    return {
+        "first_order_date": "min(order_date) FILTER (WHERE is_net_sale)",
+        "last_order_date": last_order,
+        "recency_days": f"bigint(datediff({literal(config.as_of)}, {last_order}))",
+        "frequency_orders": KEPT_ORDERS,
+        "monetary_value": total("net_revenue"),
+        "gross_margin": total("gross_margin"),
+        "items_cancelled": "count_if(is_cancelled)",
+        "items_returned": "count_if(is_returned)",
+        "items_shipped": "count_if(NOT is_cancelled)",
+    }
+
 
 def score_customers(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     """One row per buyer, scored from 1 to 5 against all others on each count, 5 being best."""
@@ -62,15 +90,7 @@ def score_customers(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
         f_score=["frequency_orders", "-recency_days", "user_id"],
         m_score=["100 * monetary_value", "user_id"],
     )
-    return scored.select(
-        "*",
-        *named(
-            rfm_total="r_score + f_score + m_score",
-            rfm_cell="string(100 * r_score + 10 * f_score + m_score)",
-            rfm_segment=first_match({each.name: each.rule for each in SEGMENTS}),
-            campaign_priority=f"bigint({_priority('rfm_segment')})",
-        ),
-    )
+    return scored.select("*", *named(**SCORE_LABELS))
 
 
 def segment_summary(scored: DataFrame) -> DataFrame:
@@ -104,32 +124,11 @@ def campaign_list(scored: DataFrame) -> DataFrame:
     return positions(contacts, order, "contact_order")
 
 
-def _priority(segment: str) -> str:
-    return mapped(segment, {each.name: each.campaign_priority for each in SEGMENTS})
-
-
 def _buyers(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
-    last_order = "max(order_date) FILTER (WHERE is_net_sale)"
     return (
         lines.where("user_id IS NOT NULL")
         .groupBy("user_id")
-        .agg(
-            *named(
-                first_order_date="min(order_date) FILTER (WHERE is_net_sale)",
-                last_order_date=last_order,
-                recency_days=f"bigint(datediff({literal(config.as_of)}, {last_order}))",
-                frequency_orders=KEPT_ORDERS,
-                monetary_value=total("net_revenue"),
-                gross_margin=total("gross_margin"),
-                items_cancelled="count_if(is_cancelled)",
-                items_returned="count_if(is_returned)",
-                items_shipped="count_if(NOT is_cancelled)",
-            )
-        )
+        .agg(*named(**buyer_measures(config)))
         .where("frequency_orders > 0")
-        .selectExpr(
-            "*",
-            f"{percent('items_returned', 'items_shipped')} AS return_rate_pct",
-            f"{ratio('monetary_value', 'frequency_orders')} AS avg_order_value",
-        )
+        .select("*", *named(**BUYER_RATIOS))
     )

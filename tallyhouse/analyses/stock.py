@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.config import YEAR_DAYS, AnalysisConfig
+from tallyhouse.config import YEAR_DAYS, AnalysisConfig, BusinessSettings
 from tallyhouse.functions import (
     capped_count,
     first_match,
@@ -26,12 +26,9 @@ from tallyhouse.operators.reshape import stacked
 from tallyhouse.operators.stretches import each_month, to_stretches
 from tallyhouse.sources.scratch import checkpoint
 
-# What it costs to hold stock for a year, as a share of what the stock cost.
-HOLDING_COST_RATE = 0.25
 DEMAND_PERIODS_PER_YEAR = 4
 OLD_STOCK_DAYS = 730
 OLDEST_AGE_BAND = 4
-CLEARANCE_LINES = 500
 
 # What to do with a line that traps cash; the first that fits applies.
 CLEARANCE_ACTIONS = {
@@ -45,15 +42,24 @@ _TRAPS_CASH = is_in("stock_status", (DEAD_STOCK, OVERSTOCKED))
 _PRODUCT = ("product_name", "category", "department", "brand", "price_band")
 
 
-def holding_cost(stock_value: str) -> str:
-    return f"{HOLDING_COST_RATE} * double({stock_value})"
+def holding_cost(stock_value: str, holding_rate: float) -> str:
+    return f"{holding_rate} * double({stock_value})"
 
 
-def stock_position(snapshot: DataFrame, products: DataFrame, centers: DataFrame) -> DataFrame:
+def stock_position(
+    snapshot: DataFrame,
+    products: DataFrame,
+    centers: DataFrame,
+    holding_rate: float = BusinessSettings.holding_rate,
+) -> DataFrame:
     """Each stock line of a known product, with its retail value, turns and holding cost."""
     stock = with_center_name(with_product(snapshot, products, *_PRODUCT, "retail_price"), centers)
+    return stock.selectExpr(*position_columns(holding_rate))
+
+
+def position_columns(holding_rate: float) -> tuple[str, ...]:
     yearly_demand = f"{DEMAND_PERIODS_PER_YEAR} * units_sold_90d"
-    return stock.selectExpr(
+    return (
         "snapshot_date",
         "product_id",
         *_PRODUCT,
@@ -69,11 +75,13 @@ def stock_position(snapshot: DataFrame, products: DataFrame, centers: DataFrame)
         "days_of_cover",
         "stock_status",
         f"{ratio(yearly_demand, 'units_on_hand')} AS annualised_turns",
-        f"{holding_cost('stock_value_at_cost')} AS annual_holding_cost",
+        f"{holding_cost('stock_value_at_cost', holding_rate)} AS annual_holding_cost",
     )
 
 
-def stock_by_category(position: DataFrame) -> DataFrame:
+def stock_by_category(
+    position: DataFrame, holding_rate: float = BusinessSettings.holding_rate
+) -> DataFrame:
     """The stock position per category and department, with the years that it would last."""
     is_dead = f"stock_status = '{DEAD_STOCK}'"
     yearly_demand = f"{DEMAND_PERIODS_PER_YEAR} * sum(units_sold_90d)"
@@ -81,7 +89,7 @@ def stock_by_category(position: DataFrame) -> DataFrame:
         *named(
             units_on_hand="sum(units_on_hand)",
             stock_at_cost=total("stock_value_at_cost"),
-            annual_holding_cost=holding_cost("sum(stock_value_at_cost)"),
+            annual_holding_cost=holding_cost("sum(stock_value_at_cost)", holding_rate),
             units_sold_90d="sum(units_sold_90d)",
             revenue_90d=total("net_revenue_90d"),
             years_of_supply=ratio("sum(units_on_hand)", yearly_demand),
@@ -92,7 +100,7 @@ def stock_by_category(position: DataFrame) -> DataFrame:
     )
 
 
-def clearance_list(position: DataFrame, lines: int = CLEARANCE_LINES) -> DataFrame:
+def clearance_list(position: DataFrame, lines: int = BusinessSettings.clearance_lines) -> DataFrame:
     """The dead and overstocked lines that hold most cash, each with what to do about it."""
     candidates = checkpoint(position.where(_TRAPS_CASH))
     trapped_cash = candidates.selectExpr("sum(stock_value_at_cost)").scalar()
@@ -147,7 +155,9 @@ def cash_concentration(position: DataFrame) -> DataFrame:
     )
 
 
-def stock_ageing(units: DataFrame, products: DataFrame) -> DataFrame:
+def stock_ageing(
+    units: DataFrame, products: DataFrame, holding_rate: float = BusinessSettings.holding_rate
+) -> DataFrame:
     """Stock on hand by whole years held and price band, for setting markdowns by rule."""
     on_hand = with_product(units.where("is_on_hand"), products, "price_band", "retail_price")
     years = capped_count(f"days_in_stock div {YEAR_DAYS}", OLDEST_AGE_BAND)
@@ -156,7 +166,7 @@ def stock_ageing(units: DataFrame, products: DataFrame) -> DataFrame:
             units_on_hand="count(*)",
             stock_at_cost=total("unit_cost"),
             stock_at_retail=total("retail_price"),
-            annual_holding_cost=holding_cost(total("unit_cost")),
+            annual_holding_cost=holding_cost(total("unit_cost"), holding_rate),
             pct_of_total_stock_value=share_of_total(total("unit_cost")),
             break_even_markdown_pct=percent(
                 "sum(retail_price - unit_cost)", total("retail_price", "unit_cost IS NOT NULL")

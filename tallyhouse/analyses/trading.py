@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.metrics import KEPT_ORDERS, LOSSES, TRADE_MEASURES, totals
 from tallyhouse.analyses.stock import holding_cost
-from tallyhouse.config import RECENT_WEEKS, YEAR_DAYS, AnalysisConfig
+from tallyhouse.config import RECENT_WEEKS, YEAR_DAYS, AnalysisConfig, BusinessSettings
 from tallyhouse.functions import (
     Series,
     literal,
@@ -19,6 +19,7 @@ from tallyhouse.functions import (
 )
 from tallyhouse.operators.quantiles import duration_quantiles, median
 from tallyhouse.operators.reshape import stacked, union_all
+from tallyhouse.staging.orders import ordered_since
 
 WEEKS_PER_YEAR = 52
 BOARD_QUARTERS = 12
@@ -26,28 +27,32 @@ BOARD_QUARTERS = 12
 EXCEPTION_SIGMAS = 3
 
 REVENUE_BY_CUSTOMER_TYPE = ("revenue_from_new_customers", "revenue_from_returning_customers")
+_IS_NEW, _IS_RETURNING = "customer_type = 'New'", "customer_type = 'Returning'"
+WEEKLY_MEASURES = {
+    **TRADE_MEASURES,
+    "revenue_from_new_customers": total("net_revenue", where=_IS_NEW),
+    "revenue_from_returning_customers": total("net_revenue", where=_IS_RETURNING),
+    "orders": KEPT_ORDERS,
+    "active_customers": "count(DISTINCT user_id) FILTER (WHERE is_net_sale)",
+    "new_customers": f"count(DISTINCT user_id) FILTER (WHERE is_net_sale AND {_IS_NEW})",
+}
 
 
 def weekly_review(lines: DataFrame, config: AnalysisConfig, by_calendar: bool = False) -> DataFrame:
     """One row per complete week with trade. Comparisons skip empty weeks, unless `by_calendar`."""
-    lines = _in_complete_weeks(lines, config)
+    lines = _by_complete_week(lines, config)
     delivery = duration_quantiles(
         lines, ["week_start"], median_hours_ship_to_delivery=median("hours_ship_to_delivery")
     )
-    is_new, is_returning = "customer_type = 'New'", "customer_type = 'Returning'"
-    weeks = lines.groupBy("week_start").agg(
-        *named(
-            **TRADE_MEASURES,
-            revenue_from_new_customers=total("net_revenue", where=is_new),
-            revenue_from_returning_customers=total("net_revenue", where=is_returning),
-            orders=KEPT_ORDERS,
-            active_customers="count(DISTINCT user_id) FILTER (WHERE is_net_sale)",
-            new_customers=f"count(DISTINCT user_id) FILTER (WHERE is_net_sale AND {is_new})",
-        )
-    )
+    weeks = lines.groupBy("week_start").agg(*named(**WEEKLY_MEASURES))
+    weeks = weeks.join(delivery, "week_start", "left")
+    return weeks.selectExpr(*review_columns(config, by_calendar))
+
+
+def review_columns(config: AnalysisConfig, by_calendar: bool) -> tuple[str, ...]:
     revenue = Series("net_revenue", "ORDER BY floor(unix_date(week_start) / 7)", by_calendar)
     last_week, last_year = revenue.earlier(1), revenue.earlier(WEEKS_PER_YEAR)
-    return weeks.join(delivery, "week_start", "left").selectExpr(
+    return (
         "week_start",
         "net_revenue",
         "gross_margin",
@@ -146,9 +151,9 @@ def scorecard(weeks: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
-def scorecard_months(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Only the months that the scorecard needs, so that a stored fact's others are not read."""
-    return lines.where(f"order_month >= {literal(_scorecard_start(config).replace(day=1))}")
+def scorecard_lines(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Only the weeks that the scorecard needs, so that earlier lines are not costed."""
+    return ordered_since(lines, _scorecard_start(config))
 
 
 def daily_trade(lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def loss_exceptions(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     usual = percent(f"sum(lost_items) {year_before}", f"sum(items) {year_before}")
     standard_error = "sqrt(usual_pct * (100 - usual_pct) / items)"
     return (
-        _in_complete_weeks(lines, config)
+        _by_complete_week(lines, config)
         .groupBy("week_start")
         .agg(*named(**TRADE_MEASURES))
         .selectExpr("week_start", stacked(["measure", "lost_items", "items"], losses))
@@ -206,12 +211,17 @@ def loss_exceptions(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
-def margin_drains(lines: DataFrame, units: DataFrame, config: AnalysisConfig) -> DataFrame:
+def margin_drains(
+    lines: DataFrame,
+    units: DataFrame,
+    config: AnalysisConfig,
+    holding_rate: float = BusinessSettings.holding_rate,
+) -> DataFrame:
     """What holding stock, cancellations, returns and discounts each cost in a year, ranked."""
-    past_year = lines.where(f"order_date >= {literal(config.trailing_start(YEAR_DAYS))}")
+    past_year = ordered_since(lines, config.trailing_start(YEAR_DAYS))
     stock = units.where("is_on_hand").selectExpr("unit_cost AS cost_on_hand")
     drains = {
-        "Holding stock": holding_cost(total("cost_on_hand")),
+        "Holding stock": holding_cost(total("cost_on_hand"), holding_rate),
         "Cancellations": total("sale_price - unit_cost", where="is_cancelled"),
         "Returns": total("margin_lost_to_return"),
         "Discounts": total("discount_amount", where="is_net_sale AND discount_amount > 0"),
@@ -230,13 +240,17 @@ def margin_drains(lines: DataFrame, units: DataFrame, config: AnalysisConfig) ->
     )
 
 
+def in_complete_weeks(config: AnalysisConfig) -> str:
+    first, last = literal(config.calendar_start), literal(config.last_complete_week_end)
+    return f"order_date BETWEEN {first} AND {last}"
+
+
 def _scorecard_start(config: AnalysisConfig) -> date:
     return config.recent_weeks_start - timedelta(weeks=RECENT_WEEKS)
 
 
-def _in_complete_weeks(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
-    period = f"{literal(config.calendar_start)} AND {literal(config.last_complete_week_end)}"
-    lines = lines.where(f"order_date BETWEEN {period}")
+def _by_complete_week(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+    lines = lines.where(in_complete_weeks(config))
     return lines.selectExpr("*", f"{week_start('order_date')} AS week_start")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import AnalysisConfig, BusinessSettings
 from tallyhouse.functions import (
     literal,
     mean,
@@ -18,8 +18,6 @@ from tallyhouse.operators.stretches import each_month, to_stretches
 from tallyhouse.sources.scratch import checkpoint
 
 CURVE_MONTHS = 24
-# The share of a customer's margin that may be spent on acquiring them.
-AFFORDABLE_SHARE = 0.7
 
 
 def value_curve(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -27,7 +25,11 @@ def value_curve(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
     return _curve(_tenure_stretches(lines), config)
 
 
-def value_summary(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+def value_summary(
+    lines: DataFrame,
+    config: AnalysisConfig,
+    acquisition_share: float = BusinessSettings.acquisition_share,
+) -> DataFrame:
     """The typical customer's value at each month of tenure, over those who have got that far."""
     observed = _curve(checkpoint(_tenure_stretches(lines)), config).where("is_observed")
     medians = monthly_amount_quantile(
@@ -49,7 +51,7 @@ def value_summary(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
         "median_cumulative_margin",
         "avg_cumulative_orders",
         f"{percent('margin', 'max(margin) OVER ()')} AS pct_of_24_month_value",
-        f"{AFFORDABLE_SHARE} * margin AS max_affordable_cac",
+        f"{acquisition_share} * margin AS max_affordable_cac",
     )
 
 

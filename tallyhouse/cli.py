@@ -2,20 +2,26 @@
 
 import argparse
 import inspect
+import json
 import logging
 import re
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import AnalysisConfig, BusinessSettings
 from tallyhouse.jobs import all_jobs, streams
 from tallyhouse.plans.warehouse import TABLES, VIEWS, Warehouse
 from tallyhouse.session import build_session, size_shuffles
 from tallyhouse.sources.reports import write_csv
 from tallyhouse.sources.tables import Table
 
+# The options that only some jobs have.
+_JOB_OPTIONS = ("database", "salt", "scenarios", "spend_folder")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -29,20 +35,28 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    job, options = all_jobs()[args.job], _dates(args)
+    job, options = all_jobs()[args.job], _shared_options(args)
+    parameters, is_stream = inspect.signature(job).parameters, job.__module__ == streams.__name__
     if args.target:
         options["target"] = args.target
-    elif "target" in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} needs --target, the folder that holds the stored table")
+    elif "target" in parameters:
+        raise SystemExit(f"{args.job} needs --target, the folder that holds what it updates")
     if args.every:
-        if job.__module__ != streams.__name__:
+        if not is_stream:
             raise SystemExit(f"--every applies to streaming jobs only, not to {args.job}")
         options["interval"] = args.every
+    if args.set and is_stream:
+        raise SystemExit("No business setting applies to a streaming job")
+    for name in _JOB_OPTIONS:
+        if (value := getattr(args, name)) is not None:
+            if name not in parameters:
+                raise SystemExit(f"{args.job} takes no {name.replace('_', ' ')}")
+            options[name] = value
     _deliver(job(_session(args), args.folder, **options), args)
 
 
 def _run_sql(args: argparse.Namespace) -> None:
-    warehouse = Warehouse(_session(args), args.folder, **_dates(args))
+    warehouse = Warehouse(_session(args), args.folder, **_shared_options(args))
     for name in set(re.findall(r"\w+", args.query.lower())) & {*TABLES, *VIEWS}:
         warehouse.publish(name)
     _deliver(warehouse.spark.sql(args.query), args)
@@ -59,8 +73,26 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return spark
 
 
-def _dates(args: argparse.Namespace) -> dict:
-    return {"config": AnalysisConfig(args.as_of)} if args.as_of else {}
+def _shared_options(args: argparse.Namespace) -> dict:
+    dates = {"config": AnalysisConfig(args.as_of)} if args.as_of else {}
+    return dates | ({"settings": BusinessSettings(**dict(args.set))} if args.set else {})
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    kinds = {field.name: field.type for field in fields(BusinessSettings)}
+    if name not in kinds or (kinds[name] is bool and value not in ("true", "false")):
+        known = ", ".join(f"{name} ({kind.__name__})" for name, kind in kinds.items())
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE with one of {known}")
+    return name, value == "true" if kinds[name] is bool else kinds[name](value)
+
+
+def _scenarios(path: str) -> dict[str, BusinessSettings]:
+    return {name: BusinessSettings(**given) for name, given in json.loads(_content(path)).items()}
+
+
+def _content(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8").strip()
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -83,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--target", help="folder for what the job stores or exports")
     run.add_argument("--every", help='keep a streaming job running, e.g. "5 minutes"')
+    run.add_argument("--database", help="database of the catalog to publish to")
+    run.add_argument("--salt-file", dest="salt", type=_content, help="file with the secret salt")
+    run.add_argument("--scenarios", type=_scenarios, help="JSON file of settings by scenario name")
+    run.add_argument("--spend-folder", help="folder that holds marketing_spend.parquet")
 
     sql = commands.add_parser("sql", help="run Spark SQL over the tables and views")
     sql.set_defaults(command=_run_sql)
@@ -91,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, sql):
         command.add_argument("folder", help="an export, or a built warehouse")
         command.add_argument("--as-of", type=date.fromisoformat, help="analysis date, YYYY-MM-DD")
+        command.add_argument(
+            "--set", type=_setting, action="append", help="business setting, e.g. holding_rate=0.18"
+        )
         output = command.add_mutually_exclusive_group()
         output.add_argument("--show", type=int, default=40, help="rows of the result to print")
         output.add_argument("--csv", help="new folder to write the result to")

@@ -1,4 +1,4 @@
-"""The analysis date, and every reporting period that follows from it."""
+"""The analysis date with every period that follows from it, and the business assumptions."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
@@ -64,3 +64,25 @@ class AnalysisConfig:
     def trailing_start(self, days: int) -> date:
         """The first day of the period of `days` days that ends on the analysis date."""
         return self.as_of - timedelta(days=days - 1)
+
+
+@dataclass(frozen=True)
+class BusinessSettings:
+    """The assumptions that reports make. No stored table depends on them."""
+
+    # What it costs to hold stock for a year, as a share of what the stock cost.
+    holding_rate: float = 0.25
+    # The share of a customer's margin that may be spent on acquiring them.
+    acquisition_share: float = 0.7
+    # The region for which a new warehouse is considered, and the one it is compared with.
+    region: str = "Asia Pacific"
+    home_region: str = "North America"
+    # The lengths of the ranked lists.
+    clearance_lines: int = 500
+    top_markets: int = 15
+    top_pairs: int = 25
+    top_partners: int = 5
+    # Whether "last year" and the like go by the calendar, or skip the periods without trade.
+    calendar_offsets: bool = False
+    # Whether a line that ships less than an hour before it is ordered counts as invalid too.
+    strict_timing: bool = False

@@ -1,8 +1,8 @@
 """Everything that can be run by name.
 
 A job is called as `job(spark, folder, **options)` and returns a DataFrame. `folder` is an export or
-a built warehouse, and the options are those of `Warehouse`: the analysis dates as `config`, and as
-`target` the folder for whatever the job stores or exports.
+a built warehouse, and the options are those of `Warehouse`: the analysis dates as `config`, the
+business `settings`, and as `target` the folder for whatever the job stores or exports.
 """
 
 import inspect
@@ -17,13 +17,24 @@ from tallyhouse.jobs import (
     merchandising,
     operations,
     quality,
+    sharing,
     streams,
     trading,
 )
 
 Job = Callable[..., DataFrame]
 
-GROUPS = (build, quality, trading, customers, merchandising, marketing, operations, streams)
+GROUPS = (
+    build,
+    quality,
+    sharing,
+    trading,
+    customers,
+    merchandising,
+    marketing,
+    operations,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Job]:

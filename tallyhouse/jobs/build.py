@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.marts import refresh
-from tallyhouse.plans.build import build, store_tables
-from tallyhouse.plans.warehouse import LAYERS, Warehouse
+from tallyhouse.plans.build import build, lines_before_and_after, store_tables
+from tallyhouse.plans.warehouse import LAYERS, Warehouse, last_build
 from tallyhouse.quality.marts import check_history
 from tallyhouse.quality.profile import load_summary
 from tallyhouse.quality.smoke import SMOKE_TESTED, smoke_test
@@ -19,6 +19,15 @@ def warehouse_build(spark: SparkSession, folder: str, **options) -> DataFrame:
     return build(Warehouse(spark, folder, **options))
 
 
+def warehouse_refresh(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
+    """Move the warehouse under the target on to a newer export and date, all tables at once."""
+    if not last_build(spark, target):
+        raise ValueError(f"There is no built warehouse under {target} to refresh")
+    before = Warehouse(spark, target)
+    build(Warehouse(spark, folder, target=target, **options))
+    return lines_before_and_after(before, Warehouse(spark, target))
+
+
 def raw_load(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Copy the export unchanged into the raw layer, and confirm each copy's size and dates."""
     shop = Warehouse(spark, folder, **options)
@@ -100,8 +109,8 @@ def fact_inventory_snapshot(spark: SparkSession, folder: str, **options) -> Data
 
 
 def fact_order_items_merge(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
-    """Merge an export's order lines into the sales fact that is stored under the target."""
-    shop = Warehouse(spark, folder, target=target, **options)
+    """Merge an export's order lines into a sales fact that is stored by itself under the target."""
+    shop = _for_single_table(spark, folder, target, **options)
     merged = refresh.merge_order_lines(
         shop.table("fact_order_items"),
         shop.order_items,
@@ -129,8 +138,8 @@ def fact_order_items_merge(spark: SparkSession, folder: str, target: str, **opti
 
 
 def dim_customers_merge(spark: SparkSession, folder: str, target: str, **options) -> DataFrame:
-    """Move the customer dimension that is stored under the target on to the analysis date."""
-    shop = Warehouse(spark, folder, target=target, **options)
+    """Move a customer dimension stored by itself under the target on to the analysis date."""
+    shop = _for_single_table(spark, folder, target, **options)
     dimension = shop.table("dim_customers")
     merged = refresh.merge_spells(dimension, shop.dim_customers)
     for test in check_history(dimension.read(), require_current=True).where("NOT passed").collect():
@@ -147,3 +156,9 @@ def dim_customers_merge(spark: SparkSession, folder: str, target: str, **options
         "last_order_date",
         "merge_action",
     )
+
+
+def _for_single_table(spark: SparkSession, folder: str, target: str, **options) -> Warehouse:
+    if last_build(spark, target):
+        raise ValueError(f"The tables under {target} have to move together; use warehouse_refresh")
+    return Warehouse(spark, folder, target=target, **options)

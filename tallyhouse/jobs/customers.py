@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analyses import lifecycle, retention, rfm, value
+from tallyhouse.analyses import lifecycle, retention, rfm
 from tallyhouse.marts.customers import estimated_vip_lines, monthly_segments
 from tallyhouse.models.classification import model_quality
 from tallyhouse.models.repeat_purchase import score_buyers
@@ -85,8 +85,7 @@ def customer_value_curve(spark: SparkSession, folder: str, **options) -> DataFra
 
 def value_curve_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """What a customer is worth by each month of tenure, and what may be paid to acquire one."""
-    shop = Warehouse(spark, folder, **options)
-    return value.value_summary(shop.lines, shop.config)
+    return Warehouse(spark, folder, **options).value_curve_summary
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str, **options) -> DataFrame:

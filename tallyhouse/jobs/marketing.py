@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analyses import attribution, funnel, visits
+from tallyhouse.analyses import attribution, funnel, interest, payback, visits
 from tallyhouse.models.journeys import removal_effects
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.export import read_table
 
 
 def attribution_by_customer(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -36,8 +37,20 @@ def channel_agreement(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def acquisition_ceiling_by_channel(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The most that each channel may pay for a customer, given what its customers go on to earn."""
+    return _acquisition_ceilings(Warehouse(spark, folder, **options))
+
+
+def channel_payback(
+    spark: SparkSession, folder: str, spend_folder: str | None = None, **options
+) -> DataFrame:
+    """Each channel's monthly cost per new customer against its ceiling, and when it paid back.
+
+    `spend_folder` holds `marketing_spend` if `folder` does not, as with a built warehouse.
+    """
     shop = Warehouse(spark, folder, **options)
-    return attribution.acquisition_ceilings(shop.attribution_by_customer, shop.customer_value_curve)
+    charges = read_table(spark, spend_folder or folder, "marketing_spend")
+    curve, ceilings = shop.customer_value_curve, _acquisition_ceilings(shop)
+    return payback.channel_payback(charges, curve, shop.stg_users, ceilings, shop.config)
 
 
 def channel_reach_approx(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -70,6 +83,12 @@ def ordered_funnel(spark: SparkSession, folder: str, **options) -> DataFrame:
     return funnel.ordered_funnel(Warehouse(spark, folder, **options).page_views)
 
 
+def cart_recovery(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Every abandoned cart with that customer's next purchase, to tell delayed from lost sales."""
+    shop = Warehouse(spark, folder, **options)
+    return interest.cart_recovery(shop.page_views, shop.lines)
+
+
 def sessionize_events(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every page view with its visit and place in it, where 30 idle minutes end a visit."""
     return visits.page_sequence(Warehouse(spark, folder, **options).page_views)
@@ -78,3 +97,8 @@ def sessionize_events(spark: SparkSession, folder: str, **options) -> DataFrame:
 def page_transitions(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The paths that visits really take: which kind of page follows which, and how soon."""
     return visits.page_transitions(Warehouse(spark, folder, **options).page_views)
+
+
+def _acquisition_ceilings(shop: Warehouse) -> DataFrame:
+    touches, share = shop.attribution_by_customer, shop.settings.acquisition_share
+    return attribution.acquisition_ceilings(touches, shop.customer_value_curve, share)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analyses import baskets, categories, stock
+from tallyhouse.analyses import baskets, categories, interest, stock
 from tallyhouse.config import months_after
 from tallyhouse.models import demand
 from tallyhouse.models.recommendations import recommend
@@ -17,12 +17,12 @@ def stock_position(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def stock_by_category(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The cash that each category holds in stock, and how many years that stock would last."""
-    return stock.stock_by_category(Warehouse(spark, folder, **options).stock_position)
+    return Warehouse(spark, folder, **options).stock_by_category
 
 
 def clearance_list(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The 500 dead or overstocked lines that hold most cash, with an action for each."""
-    return stock.clearance_list(Warehouse(spark, folder, **options).stock_position)
+    return Warehouse(spark, folder, **options).clearance_list
 
 
 def trapped_cash_concentration(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -33,7 +33,8 @@ def trapped_cash_concentration(spark: SparkSession, folder: str, **options) -> D
 def stock_ageing(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stock by age and price band, with the deepest markdown that still recovers its cost."""
     shop = Warehouse(spark, folder, **options)
-    return stock.stock_ageing(shop.stg_inventory_items, shop.dim_products)
+    rate = shop.settings.holding_rate
+    return stock.stock_ageing(shop.stg_inventory_items, shop.dim_products, rate)
 
 
 def stock_by_month(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -53,7 +54,7 @@ def stock_vs_growth(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stock beside growth, to find categories that hold much cash while losing ground."""
     shop = Warehouse(spark, folder, **options)
     return stock.stock_against_growth(
-        stock.stock_by_category(shop.stock_position),
+        shop.stock_by_category,
         shop.category_growth,
         shop.stg_inventory_items,
         shop.stg_products,
@@ -61,6 +62,13 @@ def stock_vs_growth(spark: SparkSession, folder: str, **options) -> DataFrame:
     )
 
 
+def product_interest(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Each product's views and carts, to tell stock that is not seen from what is not wanted."""
+    shop = Warehouse(spark, folder, **options)
+    units = shop.stg_inventory_items
+    return interest.product_interest(shop.page_views, shop.lines, units, shop.stg_products)
+
+
 def category_performance(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Publish each category's monthly sales against its own past and the whole shop."""
     return Warehouse(spark, folder, **options).publish("category_performance")
@@ -98,13 +106,15 @@ def basket_pairs(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def basket_top_pairs(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The 25 strongest category pairs with enough orders to trust, and whether to bundle them."""
-    return baskets.strongest_pairs(Warehouse(spark, folder, **options).basket_pairs)
+    shop = Warehouse(spark, folder, **options)
+    return baskets.strongest_pairs(shop.basket_pairs, limit=shop.settings.top_pairs)
 
 
 def products_bought_together(spark: SparkSession, folder: str, **options) -> DataFrame:
     """For every product, the five most often bought with it, to prompt a second item."""
     shop = Warehouse(spark, folder, **options)
-    return baskets.bought_together(shop.line_outlines, shop.stg_products)
+    partners = shop.settings.top_partners
+    return baskets.bought_together(shop.line_outlines, shop.stg_products, partners)
 
 
 def product_affinity_clusters(spark: SparkSession, folder: str, **options) -> DataFrame:

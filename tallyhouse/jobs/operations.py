@@ -74,13 +74,12 @@ def fulfillment_by_region(spark: SparkSession, folder: str, **options) -> DataFr
 def market_growth(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The fifteen largest markets and their five-year growth."""
     shop = Warehouse(spark, folder, **options)
-    return fulfillment.market_growth(shop.lines_by_market, shop.config)
+    return fulfillment.market_growth(shop.lines_by_market, shop.config, shop.settings.top_markets)
 
 
 def regional_dc_case(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The demand, stock and delivery gap that a warehouse in Asia Pacific would serve."""
-    shop = Warehouse(spark, folder, **options)
-    return fulfillment.new_warehouse_case(shop.lines_by_market, shop.config)
+    return Warehouse(spark, folder, **options).regional_dc_case
 
 
 def fulfillment_sla(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import checks
 from tallyhouse.quality.marts import check_marts, summarise_marts
 from tallyhouse.quality.profile import profile
-from tallyhouse.quality.ship_timing import ship_timing
+from tallyhouse.quality.schema import warn_of_drift
 
 _TESTED_TABLES = (
     "stg_order_items",
@@ -19,8 +19,11 @@ _TESTED_TABLES = (
 
 
 def raw_schema_verify(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """List the columns in the export's files, and whether each is what the jobs expect."""
-    return Warehouse(spark, folder, **options).export_schemas
+    """List the columns in all of the export's files, and report any that are not as declared."""
+    shop = Warehouse(spark, folder, **options)
+    drift = shop.export_report("schema_drift", shop.schema_drift, "table_name", "column_name")
+    warn_of_drift(drift)
+    return shop.export_schemas
 
 
 def raw_profile(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -74,7 +77,7 @@ def dq_dimension_values(spark: SparkSession, folder: str, **options) -> DataFram
 def ship_timing_investigation(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Export where, when and by how much lines ship before they are ordered."""
     shop = Warehouse(spark, folder, **options)
-    report = ship_timing(shop.order_items, shop.dim_products, shop.config)
+    report = shop.ship_timing_investigation
     return shop.export_report("ship_timing_investigation", report, "section", "item")
 
 

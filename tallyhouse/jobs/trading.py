@@ -1,9 +1,13 @@
 """Jobs for the leadership team: how trade is going."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analyses import trading
+from tallyhouse.config import BusinessSettings
 from tallyhouse.plans.dashboard import publish_dashboard
+from tallyhouse.plans.scenarios import STANDING_SCENARIOS, compare_scenarios
 from tallyhouse.plans.warehouse import Warehouse
 
 
@@ -32,7 +36,7 @@ def new_vs_returning_by_quarter(spark: SparkSession, folder: str, **options) ->
 def kpi_scorecard(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Revenue, orders, margin and returning share: the last twelve weeks against those before."""
     shop = Warehouse(spark, folder, **options)
-    lines = trading.scorecard_months(shop.lines_by_customer_type, shop.config)
+    lines = trading.scorecard_lines(shop.lines_by_customer_type, shop.config)
     return trading.scorecard(trading.weekly_review(lines, shop.config), shop.config)
 
 
@@ -51,9 +55,20 @@ def weekly_loss_exceptions(spark: SparkSession, folder: str, **options) -> DataF
 def margin_drains(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stock, cancellations, returns and discounts, ranked by the margin they cost in a year."""
     shop = Warehouse(spark, folder, **options)
-    return trading.margin_drains(shop.lines, shop.stg_inventory_items, shop.config)
+    rate = shop.settings.holding_rate
+    return trading.margin_drains(shop.lines, shop.stg_inventory_items, shop.config, rate)
 
 
 def dashboard_publish(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Publish the dashboard's views, store its seven elements, and return its charts."""
     return publish_dashboard(Warehouse(spark, folder, **options))
+
+
+def planning_scenarios(
+    spark: SparkSession,
+    folder: str,
+    scenarios: Mapping[str, BusinessSettings] = STANDING_SCENARIOS,
+    **options,
+) -> DataFrame:
+    """Export six reports under each named set of business settings, and compare their headlines."""
+    return compare_scenarios(Warehouse(spark, folder, **options), scenarios)

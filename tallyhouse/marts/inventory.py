@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import first_match, literal, money, named, ratio, rounded_ratio, total
+from tallyhouse.staging.orders import ordered_since
 
 DEMAND_DAYS = 90
 MIN_COVER_DAYS = 14
@@ -26,7 +27,8 @@ def inventory_snapshot(units: DataFrame, lines: DataFrame, config: AnalysisConfi
         )
     )
     demand = (
-        lines.where(f"is_net_sale AND order_date >= {literal(config.trailing_start(DEMAND_DAYS))}")
+        ordered_since(lines, config.trailing_start(DEMAND_DAYS))
+        .where("is_net_sale")
         .groupBy(STOCK_LINE)
         .agg(*named(sold="count(*)", revenue=total("net_revenue")))
     )

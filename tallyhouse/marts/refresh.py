@@ -14,7 +14,7 @@ from tallyhouse.operators.merge import merge_into
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Table
-from tallyhouse.staging.orders import stage_order_items
+from tallyhouse.staging.orders import COSTING, stage_order_items, with_costing
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
@@ -35,12 +35,15 @@ def merge_order_lines(
 ) -> DataFrame:
     """Merge a full or partial export of order lines into the stored sales fact.
 
-    Only new and changed lines are costed. A late or newly cancelled order shifts the numbers of
-    its customer's other orders, so the affected customers are renumbered too. Returns the stored
-    rows afterwards, with a `merge_action` that says what the export did to each.
+    Stored lines are costed again where their unit or product has changed, so `units` and `products`
+    must be complete. A late or newly cancelled order shifts the numbers of its customer's other
+    orders, so the affected customers are renumbered too. Returns the stored rows afterwards, with a
+    `merge_action` that says what the export's own lines did to each.
     """
     stored = fact.read()
     changes = checkpoint(_changed_lines(order_items, stored, config))
+    recosted = _recosted_lines(stored, order_items.columns, units, products)
+    changes = union_all([changes, checkpoint(recosted.join(changes, "id", "anti"))])
     actions = changes.selectExpr("id AS order_item_id", "merge_action")
 
     customers = changes.selectExpr("explode(array(user_id, stored.user_id)) AS user_id").distinct()
@@ -90,7 +93,7 @@ def merge_spells(dimension: Table, spells: DataFrame) -> DataFrame:
 
 def _changed_lines(order_items: DataFrame, stored: DataFrame, config: AnalysisConfig) -> DataFrame:
     """The export's lines that differ from the fact, with the `stored` version and the action."""
-    as_exported = ", ".join(f"{_FACT_NAMES.get(c, c)} AS {c}" for c in order_items.columns)
+    as_exported = ", ".join(_as_exported(order_items.columns))
     known = stored.selectExpr("order_item_id AS id", f"struct({as_exported}) AS stored")
     in_period = f"coalesce(created_at <= {literal(config.cutoff)}, false)"
     differs = " OR ".join(f"{c} IS DISTINCT FROM stored.{c}" for c in order_items.columns)
@@ -109,6 +112,23 @@ def _changed_lines(order_items: DataFrame, stored: DataFrame, config: AnalysisCo
     )
 
 
+def _recosted_lines(
+    stored: DataFrame, source_columns: list[str], units: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The stored lines, as they were exported, that today's stock and catalogue cost otherwise."""
+    costing = f"struct({', '.join(COSTING)})"
+    lines = stored.selectExpr(*_as_exported(source_columns), f"{costing} AS stored_costing")
+    return (
+        with_costing(lines, units, products)
+        .where(f"stored_costing IS DISTINCT FROM {costing}")
+        .selectExpr(*source_columns, f"'{UNCHANGED}' AS merge_action")
+    )
+
+
+def _as_exported(source_columns: list[str]) -> list[str]:
+    return [f"{_FACT_NAMES.get(column, column)} AS {column}" for column in source_columns]
+
+
 def _with_actions(table: Table, actions: DataFrame, keys: list[str]) -> DataFrame:
     rows = table.read()
     return rows.join(actions, keys, "left").selectExpr(

@@ -9,8 +9,11 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import literal
+from tallyhouse.marts.inventory import STOCK_LINE
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.warehouse import LAYERS, Warehouse
+from tallyhouse.quality.schema import warn_of_drift
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import export
 
@@ -44,14 +47,18 @@ def build(warehouse: Warehouse) -> DataFrame:
     Each table is tagged with the files, dates and code that it was built from, and a later run
     keeps the tables whose tag still holds. So a stopped build resumes, and a new catalogue does not
     rewrite the clickstream. Quality findings and failed tests are stored, and do not stop a build.
+    Readers see the previous build until this one has finished.
     """
     if warehouse.is_stored("order_items"):
         raise ValueError(f"{warehouse.folder} is a built warehouse; a build starts from an export")
     tags = _tags(warehouse)
     whole_build = _digest(*tags.values())
-    warehouse.store("export_schemas", whole_build)
+    for schema_check in ("export_schemas", "schema_drift"):
+        warehouse.store(schema_check, whole_build)
+    warn_of_drift(warehouse.schema_drift)
     store_tables(warehouse, INPUTS, tags)
     warehouse.store("marts_tests", whole_build)
+    warehouse.finish_build()
     return union_all(
         getattr(warehouse, name).selectExpr(
             f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "count(*) AS row_count"
@@ -61,6 +68,39 @@ def build(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def lines_before_and_after(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Every line of a refreshed warehouse with a value from each mart, and its money beforehand."""
+    lines = after.fact_order_items.select(
+        "order_item_id",
+        "user_id",
+        *STOCK_LINE,
+        "order_date",
+        "item_status",
+        "customer_order_seq",
+        "net_revenue",
+        "gross_margin",
+        "discount_amount",
+    )
+    earlier = before.fact_order_items.selectExpr(
+        "order_item_id",
+        "gross_margin AS earlier_gross_margin",
+        "discount_amount AS earlier_discount_amount",
+    )
+    calendar = after.dim_date.withColumnRenamed("date_key", "order_date")
+    lookups = (
+        (after.dim_products, ["product_id"], ["retail_price"]),
+        (after.dim_customers_current, ["user_id"], ["segment"]),
+        (after.rfm_segments, ["user_id"], ["recency_days"]),
+        (after.attribution_by_customer, ["user_id"], ["sessions_before_purchase"]),
+        (after.fact_inventory_snapshot, STOCK_LINE, ["stock_status"]),
+        (calendar, ["order_date"], ["is_complete_month"]),
+        (earlier, earlier.columns[:1], earlier.columns[1:]),
+    )
+    for table, keys, values in lookups:
+        lines = lookup(lines, table.select(*keys, *values), *keys).select(*lines.columns, *values)
+    return lines
+
+
 def store_tables(
     warehouse: Warehouse, names: Collection[str], tags: Mapping[str, str] | None = None
 ) -> None:

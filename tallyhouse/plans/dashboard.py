@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.analyses import retention, trading
 from tallyhouse.analyses.stock import holding_cost
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import BusinessSettings
 from tallyhouse.functions import literal, named
 from tallyhouse.operators.reshape import stacked, union_all
 from tallyhouse.plans.warehouse import Warehouse
@@ -25,7 +25,7 @@ CHARTS = ("weekly_trend", "segments", "trapped_cash", "growth")
 
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     """Publish the views, store one table per dashboard element, and return the `CHARTS` stacked."""
-    elements_by_view = _elements(warehouse.config)
+    elements_by_view = _elements(warehouse)
 
     def table(element: str) -> Table:
         return Table(warehouse.spark, files.join(warehouse.target, "dashboard", element))
@@ -45,17 +45,17 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _elements(config: AnalysisConfig) -> dict[str, dict[str, Callable[[DataFrame], DataFrame]]]:
+def _elements(shop: Warehouse) -> dict[str, dict[str, Callable[[DataFrame], DataFrame]]]:
     """For each view, the dashboard elements that are drawn from it."""
     return {
         "weekly_business_review": {
-            "kpi_scorecard": lambda weeks: trading.scorecard(weeks, config),
+            "kpi_scorecard": lambda weeks: trading.scorecard(weeks, shop.config),
             "weekly_trend": _weekly_trend,
             "new_vs_returning_by_quarter": trading.new_vs_returning,
         },
         "cohort_retention": {"retention_triangle": retention.retention_triangle},
         "rfm_segments": {"segments": _segments},
-        "stock_position": {"trapped_cash": _trapped_cash},
+        "stock_position": {"trapped_cash": lambda stock: _trapped_cash(stock, shop.settings)},
         "category_growth": {"growth": _growth},
     }
 
@@ -69,10 +69,10 @@ def _segments(customers: DataFrame) -> DataFrame:
     return _chart(customers.groupBy("rfm_segment").agg(*measures))
 
 
-def _trapped_cash(stock: DataFrame) -> DataFrame:
+def _trapped_cash(stock: DataFrame, settings: BusinessSettings) -> DataFrame:
     measures = named(
         stock_value_at_cost="sum(stock_value_at_cost)",
-        annual_holding_cost=holding_cost("sum(stock_value_at_cost)"),
+        annual_holding_cost=holding_cost("sum(stock_value_at_cost)", settings.holding_rate),
         units_sold_90d="sum(units_sold_90d)",
     )
     return _chart(

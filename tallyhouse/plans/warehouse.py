@@ -1,5 +1,7 @@
 """Every table and view of the warehouse by name, and what each is made from."""
 
+import copy
+import json
 from collections.abc import Callable
 from functools import cached_property, wraps
 from threading import Lock
@@ -20,16 +22,17 @@ from tallyhouse.analyses import (
     trading,
     value,
 )
-from tallyhouse.config import AnalysisConfig
+from tallyhouse.config import AnalysisConfig, BusinessSettings
 from tallyhouse.marts import customers, dimensions, inventory, sales, sessions
-from tallyhouse.quality import checks
+from tallyhouse.quality import checks, schema
 from tallyhouse.quality.marts import check_marts
-from tallyhouse.quality.schema import verify_schemas
+from tallyhouse.quality.ship_timing import ship_timing
 from tallyhouse.sources import export, files
 from tallyhouse.sources.reports import export_csv
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import checkpoint, scratch_folder
 from tallyhouse.sources.tables import Layout, Table
-from tallyhouse.staging import catalogue, events, orders, settings, users
+from tallyhouse.staging import catalogue, events, orders, users
+from tallyhouse.staging.settings import analysis_dates, channel_map
 
 LAYERS = {
     "raw": tuple(export.SCHEMAS),
@@ -52,10 +55,12 @@ LAYERS = {
         "fact_inventory_snapshot",
     ),
     "settings": ("analysis_config", "stg_channel_map"),
-    "audit": ("export_schemas", "data_quality_report", "marts_tests"),
+    "audit": ("export_schemas", "schema_drift", "data_quality_report", "marts_tests"),
 }
 TABLES = {name: layer for layer, names in LAYERS.items() for name in names}
 LAYOUTS = {
+    "stg_order_items": Layout("order_month", rebalance=True),
+    "stg_events": Layout("event_month", rebalance=True),
     "dim_customers": customers.DIMENSION_LAYOUT,
     "fact_order_items": sales.FACT_LAYOUT,
     "fact_sessions": sessions.FACT_LAYOUT,
@@ -78,13 +83,24 @@ VIEWS = (
 )
 
 
+def last_build(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The commit of each table when the last build under a folder ended; empty if none has."""
+    builds = _builds(spark, folder)
+    name = builds.last_name("*.json")
+    return json.loads(builds.read_text(name)) if name else {}
+
+
+def _builds(spark: SparkSession, folder: str) -> files.Folder:
+    return files.Folder(spark, files.join(folder, "builds"))
+
+
 def _table(derive: Callable[["Warehouse"], DataFrame]) -> cached_property:
     """A property that reads the stored table of its name, or derives it if none is stored."""
 
     @wraps(derive)
     def read_or_derive(self: "Warehouse") -> DataFrame:
         name = derive.__name__
-        return self.table(name).read() if self.is_stored(name) else derive(self)
+        return self._read(name) if self.is_stored(name) else derive(self)
 
     return cached_property(read_or_derive)
 
@@ -94,7 +110,8 @@ class Warehouse:
 
     `folder` is either an export, or the target of a finished build. From an export, everything is
     derived on demand, and Spark drops the columns and joins that a query does not use. From a
-    build, the stored tables are read, under the dates that they were built for.
+    build, the stored tables are read as the last finished build left them and under its dates, so
+    a build that is under way or has stopped halfway does not show.
 
     Whatever is stored or exported goes under `target`. That defaults to the build's own folder, or
     for an export to a new folder in the cluster's shared checkpoint folder.
@@ -106,14 +123,17 @@ class Warehouse:
         folder: str,
         config: AnalysisConfig | None = None,
         target: str | None = None,
+        settings: BusinessSettings = BusinessSettings(),
     ):
         self.spark = spark
         self.folder = folder
         self.config = config or AnalysisConfig()
+        self.settings = settings
         self._target = target
         self._target_lock = Lock()
         self._stored_in: dict[str, str] = {}
-        if self._table_in(folder, "marts_tests").exists():
+        self._built_at = last_build(spark, folder)
+        if self._built_at:
             self._open_build(config)
 
     @property
@@ -141,6 +161,27 @@ class Warehouse:
         vars(self).pop(name, None)
         return getattr(self, name)
 
+    def finish_build(self) -> None:
+        """Make all tables under `target`, as they now are, the warehouse that readers open."""
+        commits = {name: self._table_in(self.target, name).latest().number for name in TABLES}
+        if commits != last_build(self.spark, self.target):
+            builds = _builds(self.spark, self.target)
+            builds.create_text(f"{sum(commits.values()):010d}.json", json.dumps(commits))
+
+    def compute_once(self, *names: str) -> None:
+        """Derive these tables now, unless they are stored, for several reports to share."""
+        for name in names:
+            if not self.is_stored(name):
+                setattr(self, name, checkpoint(getattr(self, name)))
+
+    def under(self, settings: BusinessSettings) -> "Warehouse":
+        """The same tables and target, with the views and reports made under other settings."""
+        other = copy.copy(self)
+        other.settings, other._target = settings, self.target
+        for view in VIEWS:
+            vars(other).pop(view, None)
+        return other
+
     def publish(self, name: str) -> DataFrame:
         """Make a table or view available to Spark SQL by its name, replacing an earlier one."""
         rows = getattr(self, name)
@@ -155,12 +196,14 @@ class Warehouse:
         path = files.join(root, TABLES[name], name)
         return Table(self.spark, path, LAYOUTS.get(name, Layout()))
 
+    def _read(self, name: str) -> DataFrame:
+        table = self.table(name)
+        is_built = self._built_at and self._stored_in[name] == self.folder
+        return table.read(commit=table.commit(self._built_at[name]) if is_built else None)
+
     def _open_build(self, wanted: AnalysisConfig | None) -> None:
         self._stored_in = dict.fromkeys(TABLES, self.folder)
         self._target = self._target or self.folder
-        # A build writes these two first and last. In between, old and new tables would not agree.
-        if self.table("export_schemas").latest().tag != self.table("marts_tests").latest().tag:
-            raise RuntimeError(f"{self.folder} is half rebuilt; let its build finish, or resume it")
         dates = self.analysis_config.first()
         self.config = AnalysisConfig(dates.as_of_date, dates.calendar_start)
         if wanted not in (None, self.config):
@@ -200,9 +243,17 @@ class Warehouse:
     def web_events(self) -> DataFrame:
         return export.read_table(self.spark, self.folder, "web_events")
 
+    @cached_property
+    def schema_variants(self) -> DataFrame:
+        return schema.schema_variants(self.raw)
+
     @_table
     def export_schemas(self) -> DataFrame:
-        return verify_schemas(self.spark, self.raw)
+        return schema.list_columns(self.schema_variants)
+
+    @_table
+    def schema_drift(self) -> DataFrame:
+        return schema.schema_drift(self.schema_variants)
 
     @_table
     def data_quality_report(self) -> DataFrame:
@@ -212,11 +263,11 @@ class Warehouse:
 
     @_table
     def analysis_config(self) -> DataFrame:
-        return settings.analysis_dates(self.spark, self.config)
+        return analysis_dates(self.spark, self.config)
 
     @_table
     def stg_channel_map(self) -> DataFrame:
-        return settings.channel_map(self.spark)
+        return channel_map(self.spark)
 
     @_table
     def stg_users(self) -> DataFrame:
@@ -347,8 +398,8 @@ class Warehouse:
 
     @cached_property
     def stock_position(self) -> DataFrame:
-        centers = self.stg_distribution_centers
-        return stock.stock_position(self.fact_inventory_snapshot, self.dim_products, centers)
+        centers, rate = self.stg_distribution_centers, self.settings.holding_rate
+        return stock.stock_position(self.fact_inventory_snapshot, self.dim_products, centers, rate)
 
     @cached_property
     def attribution_by_customer(self) -> DataFrame:
@@ -360,7 +411,8 @@ class Warehouse:
 
     @cached_property
     def category_performance(self) -> DataFrame:
-        return categories.monthly_performance(self.lines, self.stg_products, self.config)
+        products, by_calendar = self.stg_products, self.settings.calendar_offsets
+        return categories.monthly_performance(self.lines, products, self.config, by_calendar)
 
     @cached_property
     def category_growth(self) -> DataFrame:
@@ -376,7 +428,8 @@ class Warehouse:
 
     @cached_property
     def weekly_business_review(self) -> DataFrame:
-        return trading.weekly_review(self.lines_by_customer_type, self.config)
+        by_calendar = self.settings.calendar_offsets
+        return trading.weekly_review(self.lines_by_customer_type, self.config, by_calendar)
 
     @cached_property
     def lines_by_market(self) -> DataFrame:
@@ -390,3 +443,27 @@ class Warehouse:
     def cancellation_items(self) -> DataFrame:
         centers = self.stg_distribution_centers
         return cancellations.describe_lines(self.lines, self.dim_products, centers, self.stg_users)
+
+    # Reports that planning scenarios compare
+
+    @property
+    def stock_by_category(self) -> DataFrame:
+        return stock.stock_by_category(self.stock_position, self.settings.holding_rate)
+
+    @property
+    def clearance_list(self) -> DataFrame:
+        return stock.clearance_list(self.stock_position, self.settings.clearance_lines)
+
+    @property
+    def value_curve_summary(self) -> DataFrame:
+        return value.value_summary(self.lines, self.config, self.settings.acquisition_share)
+
+    @property
+    def regional_dc_case(self) -> DataFrame:
+        regions = (self.settings.region, self.settings.home_region)
+        return fulfillment.new_warehouse_case(self.lines_by_market, self.config, *regions)
+
+    @property
+    def ship_timing_investigation(self) -> DataFrame:
+        strict = self.settings.strict_timing
+        return ship_timing(self.order_items, self.dim_products, self.config, strict)

@@ -1,47 +1,93 @@
 """Compare the schemas that the raw files really have with the declared ones.
 
 Reading with a declared schema turns a missing column into nulls without complaint, so this is
-the only place where a renamed or dropped column shows.
+the only place where a renamed or dropped column shows, even if just one file of a table has it.
 """
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.reshape import constant_table
+from tallyhouse.functions import first_match, literal, named
+from tallyhouse.operators.reshape import constant_table, union_all
 from tallyhouse.sources.export import SCHEMAS, RawTables
-from tallyhouse.sources.files import stored_fields
+from tallyhouse.sources.footers import columns_by_file
+from tallyhouse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_LISTING_COLUMNS = (
-    "table_name",
-    "ordinal_position",
-    "column_name",
-    "data_type",
-    "is_nullable",
-    "matches_declared",
-    "table_columns",
-)
-
-
-def verify_schemas(spark: SparkSession, raw: RawTables) -> DataFrame:
-    """One row per stored column, from file footers. Warns of declared columns that are missing."""
-    rows = [row for table, frame in raw.items() for row in _describe(table, stored_fields(frame))]
-    listing = constant_table(spark, _LISTING_COLUMNS, rows)
-    return listing.withColumn("ordinal_position", listing.ordinal_position.cast("bigint"))
-
-
-def _describe(table: str, fields: list[StructField]) -> Iterator[tuple]:
-    declared = SCHEMAS[table]
-    stored = {field.name: field.dataType.simpleString() for field in fields}
-    if missing := [column for column in declared if column not in stored]:
-        log.warning("%s lacks declared columns: %s", table, ", ".join(missing))
-
-    summary = ", ".join(f"{name}:{kind}" for name, kind in stored.items())
-    for position, field in enumerate(fields, start=1):
-        kind = stored[field.name]
-        is_declared = declared.get(field.name) == kind
-        yield table, position, field.name, kind, field.nullable, is_declared, summary
+
+def schema_variants(raw: RawTables) -> DataFrame:
+    """Each table's different lists of `columns`, with how many `files` have it and one of them."""
+    described = union_all(
+        columns_by_file(table).selectExpr("*", f"{literal(name)} AS table_name")
+        for name, table in raw.items()
+    )
+    return checkpoint(
+        described.groupBy("table_name", "columns").agg(
+            *named(files="count(*)", example_file="min(file)")
+        )
+    )
+
+
+def list_columns(variants: DataFrame) -> DataFrame:
+    """One row per name and type of column that any file has, from the `schema_variants`.
+
+    The columns of a table's commonest schema come first. One that some files lack allows nulls.
+    """
+    in_order = "PARTITION BY table_name ORDER BY place"
+    everywhere = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        variants.selectExpr("*", "sum(files) OVER (PARTITION BY table_name) AS all_files")
+        .selectExpr("*", "posexplode(columns) AS (position, stored)")
+        .groupBy("table_name", *named(column_name="stored.name", data_type="stored.type"))
+        .agg(
+            *named(
+                place="min(struct(-files, example_file, position))",
+                is_nullable="bool_or(stored.nullable) OR sum(files) < max(all_files)",
+            )
+        )
+        .join(_declared(variants.sparkSession), ["table_name", "column_name"], "left")
+        .selectExpr(
+            "table_name",
+            f"bigint(row_number() OVER ({in_order})) AS ordinal_position",
+            "column_name",
+            "data_type",
+            "is_nullable",
+            "data_type <=> declared_type AS matches_declared",
+            f"array_join(collect_list(column_name || ':' || data_type) OVER ({everywhere}), ', ')"
+            " AS table_columns",
+        )
+        .orderBy(F.array_position(F.lit(list(SCHEMAS)), F.col("table_name")), "ordinal_position")
+    )
+
+
+def schema_drift(variants: DataFrame) -> DataFrame:
+    """Every column that is missing, retyped or undeclared in some `files`, with one of those."""
+    declared = _declared(variants.sparkSession)
+    stored = variants.selectExpr("*", "inline(columns) AS (column_name, stored_type, nullable)")
+    absent = variants.join(declared, "table_name").where(
+        "NOT array_contains(columns.name, column_name)"
+    )
+    problems = {"missing": "stored_type IS NULL", "undeclared": "declared_type IS NULL"}
+    return (
+        union_all([stored.join(declared, ["table_name", "column_name"], "left"), absent])
+        .where("stored_type IS DISTINCT FROM declared_type")
+        .selectExpr("*", f"{first_match(problems, otherwise='retyped')} AS problem")
+        .groupBy("table_name", "column_name", "problem", "declared_type", "stored_type")
+        .agg(*named(files="sum(files)", example_file="min(example_file)"))
+    )
+
+
+def warn_of_drift(drift: DataFrame) -> None:
+    """Log each table's missing columns, since every job will read them as nulls."""
+    names = "array_join(sort_array(collect_list(column_name)), ', ')"
+    missing = drift.where("problem = 'missing'").groupBy("table_name").agg(*named(names=names))
+    for table, columns in missing.collect():
+        log.warning("%s lacks declared columns: %s", table, columns)
+
+
+def _declared(spark: SparkSession) -> DataFrame:
+    rows = [(table, *column) for table, columns in SCHEMAS.items() for column in columns.items()]
+    return constant_table(spark, ["table_name", "column_name", "declared_type"], rows)

@@ -5,9 +5,10 @@ first column of a table is never null. Rows that share it are copies of each oth
 `order_headers`, where they can be different versions of an order. Nothing else is assumed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
@@ -105,13 +106,24 @@ SCHEMAS = {
     },
 }
 
+# The accounts' marketing charges lie beside the export under the same rules, but are no part of it.
+ALL_SCHEMAS = SCHEMAS | {
+    "marketing_spend": {
+        "id": "bigint",
+        "charged_at": "timestamp",
+        "traffic_source": "string",
+        "campaign": "string",
+        "amount": PRICE,
+    }
+}
+
 
 def table_path(folder: str, table: str) -> str:
     return files.join(folder, f"{table}.parquet")
 
 
 def declared_schema(table: str) -> str:
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+    return ", ".join(f"{column} {kind}" for column, kind in ALL_SCHEMAS[table].items())
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -124,8 +136,14 @@ def stream_table(
     """The table's files, present and future, as a stream."""
     # A stream cannot be pointed at a plain file, but a pattern matches a file and a folder alike.
     pattern = files.join(folder, f"{{{table}}}.parquet")
+    return stream_files(spark, pattern, declared_schema(table), max_files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, pattern: str, schema: str | StructType, max_files_per_batch: int
+) -> DataFrame:
     return (
-        spark.readStream.schema(declared_schema(table))
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_batch)
         # By default a file that is moved in a week after it was written would be passed over.
         .option("maxFileAge", "36500d")
@@ -133,11 +151,13 @@ def stream_table(
     )
 
 
-def fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
+def fingerprints(
+    spark: SparkSession, folder: str, tables: Iterable[str] = SCHEMAS
+) -> dict[str, str]:
     """Per table, text that changes when a file is added, removed or rewritten. Reads no rows."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
     return {
         table: reader.load(table_path(folder, table)).selectExpr(digest).first()[0]
-        for table in SCHEMAS
+        for table in tables
     }

@@ -8,8 +8,7 @@ from contextlib import closing
 from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -29,6 +28,10 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(_hadoop_settings(spark))
 
+    def full_path(self) -> str:
+        """The path with its file system and from its root, which means the same to any reader."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names in this folder or a subfolder, without hidden and marker files."""
         folder = self._child(inside)
@@ -91,23 +94,5 @@ class RunFolder(Folder):
             self._own_names.remove(name)
 
 
-def stored_fields(table: DataFrame) -> list[StructField]:
-    """The columns in the footer of the first Parquet file that a DataFrame reads.
-
-    Spark's reader calls every column nullable, so that is taken from the footer itself.
-    """
-    spark, file_uris = table.sparkSession, table._jdf.inputFiles()
-    if not file_uris:
-        return []
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file_uris[0]))
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    file = parquet.util.HadoopInputFile.fromPath(path, _hadoop_settings(spark))
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        footer = reader.getFileMetaData().getSchema().getFields()
-        required = {each.getName() for each in footer if each.getRepetition().name() == "REQUIRED"}
-    fields = spark.read.parquet(path.toString()).schema
-    return [StructField(each.name, each.dataType, each.name not in required) for each in fields]
-
-
 def _hadoop_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()

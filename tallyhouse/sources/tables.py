@@ -11,7 +11,7 @@ A table has one writer at a time and any number of readers.
 
 import json
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from tallyhouse.sources import files
 
 LOAD_PREFIX = "load="
 
+_GROUP_OF_APPENDS = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -73,7 +75,10 @@ class Table:
 
     def latest(self) -> Commit | None:
         name = self._commits.last_name("*.json")
-        return Commit(**json.loads(self._commits.read_text(name))) if name else None
+        return self.commit(int(name.removesuffix(".json"))) if name else None
+
+    def commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self._commits.read_text(_commit_name(number))))
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -83,6 +88,10 @@ class Table:
         latest = self.latest()
         return tag is not None and latest is not None and latest.tag == tag
 
+    def partitions(self) -> set[str]:
+        """The values of the partitions that hold rows."""
+        return set(map(_partition_value, self._current().folders))
+
     def read(
         self, partitions: Collection[str] | None = None, commit: Commit | None = None
     ) -> DataFrame:
@@ -108,7 +117,22 @@ class Table:
         self._write(rows, tag, replaced_partitions=partitions)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, tag, replaced_partitions=())
+        """Add rows, in no more files than their size calls for.
+
+        In a table without partitions, every 16th write takes in the 15 before it, every 256th the
+        15 such groups before those, and so on. So the list of folders grows with the logarithm of
+        the writes, and so does the number of times that a row is rewritten.
+        """
+        previous = self.latest()
+        if previous is None or self.layout.partition_by:
+            return self._write(rows.hint("rebalance"), tag, replaced_partitions=())
+        kept, number = len(previous.folders), previous.number + 1
+        while number % _GROUP_OF_APPENDS == 0:
+            kept, number = max(kept - _GROUP_OF_APPENDS + 1, 0), number // _GROUP_OF_APPENDS
+        if absorbed := previous.folders[kept:]:
+            rows = rows.unionByName(self.read(commit=replace(previous, folders=absorbed)))
+        folders = previous.folders[:kept] + self._write_files(rows.hint("rebalance"))
+        self._commit(previous, tag, rows.schema.jsonValue(), folders)
 
     def clear(self, tag: str | None = None) -> None:
         previous = self._current()
@@ -118,7 +142,8 @@ class Table:
         """Folders that the table no longer reads, for the platform's retention job to expire.
 
         A writer tidies up after itself, but never removes what another run wrote. Call this
-        while nothing is writing: an unfinished write is listed too.
+        only when no write or build is under way or stopped halfway, since an unfinished write is
+        listed too, and so is what readers of the previous build still use.
         """
         live = set(self._current().folders)
         live_loads = {folder.split("/")[0] for folder in live}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import id_block, mapped, month_start, named, utc_date
+from tallyhouse.functions import mapped, month_start, utc_date
 from tallyhouse.staging.settings import is_paid, up_to_cutoff, visit_channel
 
 # The event types of the site, numbered in the order in which a shopper meets them.
@@ -39,16 +39,8 @@ def clean_page_views(web_events: DataFrame, config: AnalysisConfig) -> DataFrame
 
 
 def stage_events(web_events: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Each page view once, cleaned.
-
-    Copies are dropped a block of 64 ids at a time, which keeps views that arrived together next to
-    each other. The stored table compresses better that way, and shrinks more before a shuffle.
-    """
-    row = ", ".join(column for column in web_events.columns if column != "ip_address")
-    distinct = (
-        up_to_cutoff(web_events, config)
-        .groupBy(*named(block=id_block("id")))
-        .agg(*named(views=f"collect_set(struct({row}))"))
-        .selectExpr("inline(views)")
-    )
-    return clean_page_views(distinct, config)
+    """Each page view once, cleaned."""
+    # Copies agree in every column. Naming more of them lets filters on those reach the scan, while
+    # the columns left out are only read if they are used.
+    compared = ["id", "user_id", "session_id", "event_type", "created_at"]
+    return clean_page_views(web_events.dropDuplicates(compared), config)

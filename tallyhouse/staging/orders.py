@@ -5,10 +5,12 @@ gross revenue only. Any other known status makes it a *net sale*. A line without
 its money, but is counted neither as sold nor as lost.
 """
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
-from tallyhouse.functions import money, month_start, utc_date, whole_units_between
+from tallyhouse.functions import literal, money, month_start, utc_date, whole_units_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.staging.settings import up_to_cutoff
 
@@ -16,6 +18,8 @@ IS_CANCELLED = "status = 'Cancelled'"
 IS_RETURNED = "status = 'Returned'"
 IS_NET_SALE = f"NOT ({IS_CANCELLED} OR {IS_RETURNED})"
 MILESTONES = ("shipped_at", "delivered_at", "returned_at")
+# What a line takes from its unit and its product.
+COSTING = ("distribution_center_id", "unit_cost", "discount_amount")
 
 _ORDER_CALENDAR = (
     "created_at AS order_ts",
@@ -60,17 +64,32 @@ def distinct_lines(order_items: DataFrame, config: AnalysisConfig) -> DataFrame:
     return up_to_cutoff(order_items, config).dropDuplicates(["id", "status", "created_at"])
 
 
+def ordered_since(lines: DataFrame, first_day: date) -> DataFrame:
+    """The lines from a day on, said so that an export's scan and a stored table's can both skip."""
+    instant, month = datetime.combine(first_day, time(), timezone.utc), first_day.replace(day=1)
+    return lines.where(f"order_ts >= {literal(instant)} AND order_month >= {literal(month)}")
+
+
+def with_costing(lines: DataFrame, units: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the `COSTING`. A line costs what its own unit cost, or else the product's list cost."""
+    units = units.selectExpr("inventory_item_id", "distribution_center_id", "unit_cost AS own_cost")
+    products = products.select("product_id", "list_cost", "retail_price")
+    return lookup(lookup(lines, units, "inventory_item_id"), products, "product_id").selectExpr(
+        *lines.columns,
+        "distribution_center_id",
+        "coalesce(own_cost, list_cost) AS unit_cost",
+        f"{money('retail_price - sale_price')} AS discount_amount",
+    )
+
+
 def stage_order_items(lines: DataFrame, units: DataFrame, products: DataFrame) -> DataFrame:
     """Cost and time `distinct_lines`, given the staged units and products.
 
-    A line costs what its own unit cost, or else the product's list cost. A leg of its journey that
-    ends before it starts has no duration, so that a faulty clock cannot flatter delivery times.
+    A leg of a line's journey that ends before it starts has no duration, so that a faulty clock
+    cannot flatter delivery times.
     """
-    units = units.selectExpr("inventory_item_id", "distribution_center_id", "unit_cost AS own_cost")
-    products = products.select("product_id", "list_cost", "retail_price")
-    costed = lookup(lookup(lines, units, "inventory_item_id"), products, "product_id")
     not_kept = "is_cancelled OR is_returned"
-    return costed.selectExpr(
+    return with_costing(lines, units, products).selectExpr(
         "id AS order_item_id",
         "order_id",
         "user_id",
@@ -81,13 +100,13 @@ def stage_order_items(lines: DataFrame, units: DataFrame, products: DataFrame) -
         *_ORDER_CALENDAR,
         *MILESTONES,
         f"{money('sale_price')} AS sale_price",
-        "coalesce(own_cost, list_cost) AS unit_cost",
+        "unit_cost",
         *_STATUS_FLAGS,
         _NET_SALE_FLAG,
         f"{money('if(is_cancelled, 0, sale_price)')} AS gross_revenue",
         f"{money(f'if({not_kept}, 0, sale_price)')} AS net_revenue",
         f"{money(f'if({not_kept}, 0, sale_price - unit_cost)')} AS gross_margin",
-        f"{money('retail_price - sale_price')} AS discount_amount",
+        "discount_amount",
         "shipped_at IS NULL OR shipped_at >= created_at AS has_valid_ship_timeline",
         f"{_leg_hours('created_at', 'shipped_at')} AS hours_order_to_ship",
         f"{_leg_hours('shipped_at', 'delivered_at')} AS hours_ship_to_delivery",

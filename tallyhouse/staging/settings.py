@@ -34,6 +34,12 @@ def visit_channel(traffic_source: str) -> str:
     return mapped(traffic_source, {each.on_site: each.name for each in CHANNELS}, UNKNOWN)
 
 
+def any_channel(traffic_source: str) -> str:
+    """The channel of a source that may go by either of its names."""
+    names = {source: each.name for each in CHANNELS for source in (each.at_signup, each.on_site)}
+    return mapped(traffic_source, names, UNKNOWN)
+
+
 def is_paid(channel: str) -> str:
     return is_in(channel, (each.name for each in CHANNELS if each.is_paid))
 

@@ -46,6 +46,8 @@ COUNTRIES += ["España", "Espan\N{COMBINING TILDE}a", "\N{EM SPACE}Japan", "chin
 CATEGORIES = ["Denim", "denim", "\N{NO-BREAK SPACE}Denim ", "Piqué", "Robes, Wraps", "Zips", " "]
 SOURCES = ["Search", "Adwords", "Organic", "Facebook", "Email", "Display", "YouTube", "email", ""]
 PAGES = ["home", "department", "cancel", "Purchase"] + ["product", "cart", "purchase"] * 2
+ADDRESSES = ["/product/{}"] * 4 + ["/product/{}?a=?"]
+ADDRESSES += ["/product/0{}", "/product/{}\n", "/Product/{}"]
 CENTERS = ["Aston OH", "Old Mill  NC", "Depot", " NV", "Trailing ", "", None, "Two\nLines\tTX"]
 
 
@@ -171,7 +173,7 @@ def awkward_tables(seed):
                 }
             )
 
-    return {
+    tables = {
         "shop_users": spoiled(users),
         "order_headers": spoiled(headers),
         "order_items": lines,
@@ -180,3 +182,11 @@ def awkward_tables(seed):
         "distribution_centers": centers,
         "web_events": spoiled([{"id": key - 200, **row} for key, row in enumerate(events)]),
     }
+    addresses = [pick(ADDRESSES).format(some_key(PRODUCTS)) for _ in events]
+    for event in tables["web_events"]:
+        event["uri"] = addresses[event["id"]] if event["id"] % 25 else None
+    charges = [
+        {"id": key, "charged_at": moment(), "traffic_source": pick(SOURCES), "amount": pick(PRICES)}
+        for key in range(400)
+    ]
+    return tables | {"marketing_spend": spoiled(charges)}

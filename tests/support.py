@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.sources.export import PRICE, SCHEMAS
+from tallyhouse.sources.export import ALL_SCHEMAS, PRICE
 from tallyhouse.sources.tables import Table
 
 ARROW_TYPES = {
@@ -38,10 +38,10 @@ def add_file(folder, table, rows):
             return at(value)
         return Decimal(str(value)) if kind == PRICE and value is not None else value
 
-    assert all(row.keys() <= SCHEMAS[table].keys() for row in rows)
+    assert all(row.keys() <= ALL_SCHEMAS[table].keys() for row in rows)
     columns = {
         name: pa.array([cell(row.get(name), kind) for row in rows], ARROW_TYPES[kind])
-        for name, kind in SCHEMAS[table].items()
+        for name, kind in ALL_SCHEMAS[table].items()
     }
     directory = Path(folder, f"{table}.parquet")
     directory.mkdir(parents=True, exist_ok=True)
@@ -50,7 +50,7 @@ def add_file(folder, table, rows):
 
 def write_export(folder, **tables):
     """Write an export in which the tables that are not given are empty."""
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         add_file(folder, table, tables.get(table, []))
     return str(folder)
 
@@ -70,10 +70,10 @@ def by_key(result, key, value):
     return {row[key]: row[value] for row in rows_of(result)}
 
 
-def run_sql(folder, sql):
-    """Run DuckDB SQL over an export."""
+def run_sql(folder, sql, also=()):
+    """Run DuckDB SQL over an export, and any other tables in its folder that are named."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in (*ALL_SCHEMAS, *also):
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")

@@ -27,9 +27,12 @@ TESTED_ELSEWHERE = {
     "data_quality_report",
     "dim_customers_merge",
     "fact_order_items_merge",
+    "planning_scenarios",
     "raw_schema_verify",
     "repeat_purchase_model",
     "vip_cutoff_approx",
+    "warehouse_publish",
+    "warehouse_refresh",
 }
 
 

@@ -1,6 +1,7 @@
 """The build: what it stores, how it resumes, and that reports read the stored tables alike."""
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
@@ -57,6 +58,18 @@ def test_jobs_run_on_a_built_warehouse(spark, awkward_export, built, name):
     assert_same_rows(rows_of(result), run_sql(awkward_export, statement(name)))
 
 
+@pytest.mark.parametrize("name", ["kpi_scorecard", "margin_drains", "regional_dc_case"])
+def test_recent_trade_is_read_from_recent_partitions(spark, built, capsys, name):
+    all_jobs()[name](spark, built).explain("formatted")
+    assert re.search(r"PartitionFilters: .*order_month#\d+ >= 202[56]", capsys.readouterr().out)
+
+
+def test_a_single_table_of_a_built_warehouse_cannot_be_merged(spark, awkward_export, built):
+    for merge in (build.fact_order_items_merge, build.dim_customers_merge):
+        with pytest.raises(ValueError, match="use warehouse_refresh"):
+            merge(spark, awkward_export, built)
+
+
 def test_personal_details_stay_in_the_raw_layer(built):
     files = [file for layer in ("staging", "marts") for file in Path(built, layer).rglob("part-*")]
     assert files
@@ -97,8 +110,9 @@ def test_a_new_analysis_date_rebuilds_the_tables(spark, tmp_path):
     assert build_for(earlier) == (earlier, 1)
     with stopped_at("dim_customers"):
         build_for(later)
-    with pytest.raises(RuntimeError, match="half rebuilt"):
-        Warehouse(spark, target)
+    meanwhile = Warehouse(spark, target)
+    assert (meanwhile.config.as_of, meanwhile.stg_users.count()) == (earlier, 1)
+    assert meanwhile.table("stg_users").read().count() == 2
     assert build_for(later) == (later, 2)
 
 

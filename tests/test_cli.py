@@ -39,6 +39,18 @@ def test_sql_sees_views_by_name(tiny_export, capsys):
     assert "100.0" in capsys.readouterr().out
 
 
+def test_business_settings_reach_the_job(tiny_export, capsys):
+    main(["run", "regional_dc_case", tiny_export, "--set", "region=Europe"])
+    assert "|Europe|" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "regional_dc_case", tiny_export, "--set", "strict_timing=maybe"])
+
+
+def test_an_option_of_another_job_is_refused(tiny_export):
+    with pytest.raises(SystemExit, match="takes no database"):
+        main(["run", "stg_users", tiny_export, "--database", "shop"])
+
+
 def test_only_streams_can_be_kept_running(tiny_export):
     with pytest.raises(SystemExit, match="streaming jobs only"):
         main(["run", "stg_users", tiny_export, "--every", "1 minute"])

@@ -26,12 +26,20 @@ ROWS_WITHOUT_DATA = {
     "daily_trade": 2817,
     "funnel_reach": 10,
     "regional_dc_case": 1,
+    "planning_scenarios": 2,
+    "warehouse_publish": 363,
+}
+# The jobs that update something, and the job that first stores it.
+STORED_BY = {
+    "fact_order_items_merge": "fact_order_items",
+    "dim_customers_merge": "dim_customers",
+    "warehouse_refresh": "warehouse_build",
 }
 
 
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_runs_on_empty_tables(spark, empty_export, tmp_path, name):
-    if name.endswith("_merge"):
-        all_jobs()[name.removesuffix("_merge")](spark, empty_export, target=str(tmp_path))
+    if name in STORED_BY:
+        all_jobs()[STORED_BY[name]](spark, empty_export, target=str(tmp_path))
     result = all_jobs()[name](spark, empty_export, target=str(tmp_path))
     assert len(rows_of(result)) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse import Warehouse, session
+from tallyhouse.jobs import trading
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows
@@ -59,6 +60,31 @@ def test_sessions_are_built_without_reading_page_addresses(spark, tiny_export, f
     assert "uri" not in columns and "ip_address" not in columns
 
 
+def test_recent_trade_is_bounded_at_the_scan(spark, tiny_export, final_plan):
+    since = {
+        "2026-03-30": trading.kpi_scorecard(spark, tiny_export),
+        "2025-09-18": trading.margin_drains(spark, tiny_export),
+        "2026-06-20": Warehouse(spark, tiny_export).fact_inventory_snapshot,
+    }
+    with settings(spark, {"spark.sql.datetime.java8API.enabled": "true"}):
+        for day, report in since.items():
+            assert f"GreaterThanOrEqual(created_at,{day}T00:00" in final_plan(report)
+
+
+def test_a_build_takes_demand_from_the_recent_staged_months(spark, tiny_export, final_plan):
+    shop = Warehouse(spark, tiny_export)
+    shop.store("stg_order_items")
+    plan = final_plan(shop.fact_inventory_snapshot)
+    assert re.search(r"PartitionFilters: .*order_month#\d+ >= 2026-06-01", plan)
+
+
+def test_filters_and_columns_of_staged_events_reach_the_scan(spark, tiny_export, final_plan):
+    purchases = Warehouse(spark, tiny_export).stg_events.where("event_type = 'purchase'")
+    plan = final_plan(purchases.select("event_id"))
+    (columns,) = set(re.findall("ReadSchema.*", plan))
+    assert "EqualTo(event_type,purchase)" in plan and "uri" not in columns
+
+
 def test_a_month_of_the_stored_fact_is_read_from_its_partition(spark, tiny_export, final_plan):
     fact = Warehouse(spark, tiny_export).store("fact_order_items")
     plan = final_plan(fact.where("order_month = DATE '2025-12-01'"))

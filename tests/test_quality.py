@@ -6,11 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse import Warehouse
 from tallyhouse.jobs import quality
 from tallyhouse.plain_sql import statement
 from tallyhouse.quality.marts import check_history, check_marts
+from tallyhouse.sources import footers
 from tallyhouse.sources.export import SCHEMAS
-from tests.support import assert_same_rows, by_key, frame, rows_of, run_sql, write_export
+from tests.support import add_file, assert_same_rows, by_key, frame, rows_of, run_sql, write_export
 
 
 @pytest.mark.parametrize("export", ["sample_export", "awkward_export"])
@@ -47,7 +49,31 @@ def test_a_drifted_schema_is_reported(spark, tmp_path, caplog):
         (2, "latitude", "string", True, False, summary),
         (3, "zone", "int", True, False, summary),
     ]
-    assert "distribution_centers lacks declared columns: name, longitude" in caplog.text
+    assert "distribution_centers lacks declared columns: longitude, name" in caplog.text
+
+
+@pytest.mark.parametrize(("odd_file", "arrow_can_open"), [(0, True), (1, False), (2, True)])
+def test_drift_shows_whichever_file_has_it(spark, tmp_path, monkeypatch, odd_file, arrow_can_open):
+    monkeypatch.setattr(footers, "_arrow_can_open", lambda _: arrow_can_open)
+    folder = write_export(tmp_path / "an export")
+    for _ in range(2):
+        add_file(folder, "order_items", [])
+    file = f"{folder}/order_items.parquet/000{odd_file}.parquet"
+    usual = pq.read_table(file)
+    drifted = usual.rename_columns({"sale_price": "price"})
+    drifted = drifted.set_column(2, "user_id", usual["status"])
+    pq.write_table(drifted, file, use_deprecated_int96_timestamps=True, store_schema=False)
+
+    shop = Warehouse(spark, folder)
+    drift = rows_of(shop.schema_drift.orderBy("column_name"))
+    assert [(row["column_name"], row["problem"], row["files"]) for row in drift] == [
+        ("price", "undeclared", 1),
+        ("sale_price", "missing", 1),
+        ("user_id", "retyped", 1),
+    ]
+    assert all(row["example_file"].endswith(f"000{odd_file}.parquet") for row in drift)
+    odd_columns = shop.export_schemas.where("NOT matches_declared")
+    assert by_key(odd_columns, "ordinal_position", "column_name") == {12: "user_id", 13: "price"}
 
 
 @pytest.fixture

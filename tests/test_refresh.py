@@ -8,6 +8,7 @@ import pytest
 from tallyhouse import AnalysisConfig, Warehouse
 from tallyhouse.jobs import build
 from tallyhouse.plain_sql import statement
+from tallyhouse.plans.warehouse import LAYERS
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, stopped_at, write_export
 
@@ -52,6 +53,46 @@ def test_merging_revised_lines_equals_a_rebuild(spark, awkward_export, tmp_path)
     assert_same_rows(rows_of(stored(spark, earlier, target, "fact_order_items")), rebuilt)
 
 
+def test_a_late_unit_and_a_new_price_reach_lines_that_did_not_change(spark, tmp_path):
+    sale = {"id": 1, "product_id": 1, "inventory_item_id": 1, "status": "Complete"}
+    first = write_export(
+        tmp_path / "first",
+        order_items=[{**sale, "sale_price": 10, "created_at": "2026-03-01"}],
+        products=[{"id": 1, "cost": 4, "retail_price": 10}],
+    )
+    later = write_export(
+        tmp_path / "later",
+        inventory_items=[{"id": 1, "cost": 9, "created_at": "2026-02-01"}],
+        products=[{"id": 1, "cost": 4, "retail_price": 12}],
+    )
+    target = str(tmp_path / "built")
+    assert build.fact_order_items(spark, first, target=target).first().gross_margin == 6
+    (merged,) = rows_of(build.fact_order_items_merge(spark, later, target))
+    assert (merged["gross_margin"], merged["merge_action"]) == (1, "unchanged")
+    assert stored(spark, later, target, "fact_order_items").first().discount_amount == 2
+
+
+def test_a_refreshed_warehouse_equals_a_clean_build(spark, awkward_export, tmp_path):
+    tables = awkward_tables(seed=1)
+    tables["inventory_items"] = [unit for unit in tables["inventory_items"] if unit["id"] % 5]
+    tables["products"] = [{**product, "retail_price": 77} for product in tables["products"]]
+    earlier, target = write_export(tmp_path / "export", **tables), str(tmp_path / "built")
+    build.warehouse_build(spark, earlier, config=AnalysisConfig(date(2026, 6, 30)), target=target)
+    margins = by_key(Warehouse(spark, target).fact_order_items, "order_item_id", "gross_margin")
+
+    with stopped_at("marts_tests"):
+        build.warehouse_refresh(spark, awkward_export, target)
+    lines = rows_of(build.warehouse_refresh(spark, awkward_export, target))
+    assert all(row["earlier_gross_margin"] == margins.get(row["order_item_id"]) for row in lines)
+    assert any(row["earlier_gross_margin"] not in (None, row["gross_margin"]) for row in lines)
+    assert min(row["recency_days"] or 0 for row in lines) == 0
+
+    shop = Warehouse(spark, target)
+    assert len(lines) == shop.fact_order_items.count()
+    for name in (*LAYERS["marts"][1:], "marts_tests", "rfm_segments", "weekly_business_review"):
+        assert_same_rows(rows_of(getattr(shop, name)), run_sql(awkward_export, statement(name)))
+
+
 def test_a_late_order_renumbers_its_customer_and_spares_other_months(spark, tmp_path):
     def line(key, user, day):
         return {"id": key, "order_id": key, "user_id": user, "created_at": day, "status": "Shipped"}

@@ -103,3 +103,13 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     assert set(Path(shared).glob("*/rdd-*")) - before
     assert kept.count() == 10
     assert scratch_folder(spark).startswith(shared)
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables._GROUP_OF_APPENDS", 3)
+    table, folders = Table(spark, str(tmp_path / "landed")), []
+    for batch in range(20):
+        table.append(spark.range(batch, batch + 1, numPartitions=1))
+        folders.append(len(table.latest().folders))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
+    assert sorted(row.id for row in table.read().collect()) == list(range(20))
