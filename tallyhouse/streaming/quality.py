@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, month_start, named, utc_date
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.quality.checks import LINE_CHECKS
 from tallyhouse.quality.subjects import flag_future
+from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import add_to_totals, append_batch
 
@@ -13,22 +15,28 @@ from tallyhouse.streaming.sinks import add_to_totals, append_batch
 def monitor_order_lines(run: StreamRun) -> DataFrame:
     """Land every line, copy failing ones to a review table, and return failures per month."""
     arrivals = run.read("order_items")
-    failures = ", ".join(f"if({check.fails}, {literal(check.name)}, NULL)" for check in LINE_CHECKS)
-    checked = flag_future(arrivals, run.config).selectExpr(
-        *arrivals.columns, f"array_compact(array({failures})) AS failed_checks"
-    )
     landed = run.table("landed_order_items")
     review = run.table("order_items_for_review")
     monthly = run.table("monthly_line_failures")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(landed, batch.drop("failed_checks"), batch_id)
-        append_batch(review, batch.where("size(failed_checks) > 0"), batch_id)
-        keys = ["order_month", "check_name", "severity"]
-        add_to_totals(monthly, _monthly_failures(batch), keys, batch_id)
+        with cached(_checked(batch, run.dates())) as lines:
+            append_batch(landed, lines.drop("failed_checks"), batch_id)
+            append_batch(review, lines.where("size(failed_checks) > 0"), batch_id)
+            keys = ["order_month", "check_name", "severity"]
+            add_to_totals(monthly, _monthly_failures(lines), keys, batch_id)
+
+    run.process("quality_monitor", arrivals, store)
+    if monthly.exists():
+        return monthly.read()
+    return _monthly_failures(_checked(run.empty_batch(arrivals), run.dates()))
 
-    run.process("quality_monitor", checked, store)
-    return monthly.read() if monthly.exists() else _monthly_failures(run.empty_batch(checked))
+
+def _checked(lines: DataFrame, config: AnalysisConfig) -> DataFrame:
+    failures = ", ".join(f"if({check.fails}, {literal(check.name)}, NULL)" for check in LINE_CHECKS)
+    return flag_future(lines, config).selectExpr(
+        *lines.columns, f"array_compact(array({failures})) AS failed_checks"
+    )
 
 
 def _monthly_failures(checked: DataFrame) -> DataFrame:

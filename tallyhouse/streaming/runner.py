@@ -1,17 +1,25 @@
 """What all streams share: where they read and write, and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.sources import export, files
 from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.staging.settings import up_to_cutoff
+from tallyhouse.streaming.gate import DateGate
 from tallyhouse.streaming.repeats import SeenIds, id_masks
 from tallyhouse.streaming.sinks import LiveTable, Summary
 
 BatchWriter = Callable[[DataFrame, int], None]
+DatedBatchWriter = Callable[[DataFrame, int, AnalysisConfig], None]
+
+# How often a running stream looks for waiting rows that have become due.
+_RELEASE_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -19,19 +27,28 @@ class StreamRun:
     """Streams from the export folder `source` into tables under `target`.
 
     By default a stream takes in the files that are there and returns; run it again with the same
-    target to take in later ones. With an `interval` such as "5 minutes" it keeps running.
+    target to take in later ones. With an `interval` such as "5 minutes" it keeps running, and
+    unless a `config` pins it, its analysis date is then always the present UTC day.
     """
 
     spark: SparkSession
     source: str
     target: str
-    config: AnalysisConfig = AnalysisConfig()
+    config: AnalysisConfig | None = None
     max_files_per_batch: int = 1000
     batches_per_merge: int = 50
     interval: str | None = None
 
-    def read(self, table: str) -> DataFrame:
-        return export.stream_table(self.spark, self.source, table, self.max_files_per_batch)
+    def dates(self) -> AnalysisConfig:
+        """The analysis dates that hold at this moment."""
+        if self.config is None and self.interval:
+            return AnalysisConfig(datetime.now(timezone.utc).date())
+        return self.config or AnalysisConfig()
+
+    def read(self, table: str, unused: Collection[str] = ()) -> DataFrame:
+        """A table's arriving rows. The `unused` columns are null, and so never read or kept."""
+        rows = export.stream_table(self.spark, self.source, table, self.max_files_per_batch)
+        return rows.withColumns({it: F.lit(None).cast(rows.schema[it].dataType) for it in unused})
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         return Table(self.spark, files.join(self.target, "streams", name), layout)
@@ -44,7 +61,34 @@ class StreamRun:
     def seen_ids(self, name: str, id_column: str, day_column: str) -> SeenIds:
         return SeenIds(self.live_table(id_masks(f"{name}_seen")), id_column, day_column)
 
-    def process(self, name: str, stream: DataFrame, store: BatchWriter) -> None:
+    def process_to_date(self, name: str, stream: DataFrame, store: DatedBatchWriter) -> None:
+        """`process` the rows created by the analysis date. Later ones wait until it reaches them.
+
+        `store` also gets the batch's dates, and must be ready to see a row more than once.
+        """
+        released = files.join(self.target, "streams", f"{name}_released")
+        gate = DateGate(self.table(f"{name}_waiting"), released)
+        again = export.stream_files(
+            self.spark, files.join(released, "*"), stream.schema, self.max_files_per_batch
+        )
+
+        def store_due(batch: DataFrame, batch_id: int) -> None:
+            config = gate.admit(batch, batch_id, self.dates())
+            store(up_to_cutoff(batch, config), batch_id, config)
+
+        def release() -> None:
+            gate.release(self.dates())
+
+        release()
+        self.process(name, stream.union(again), store_due, meanwhile=release)
+
+    def process(
+        self,
+        name: str,
+        stream: DataFrame,
+        store: BatchWriter,
+        meanwhile: Callable[[], None] = lambda: None,
+    ) -> None:
         """Call `store` with each batch and its number. After a stop, the last may come again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
@@ -54,7 +98,8 @@ class StreamRun:
             .start()
         )
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_RELEASE_SECONDS):
+                meanwhile()
         finally:
             query.stop()
 

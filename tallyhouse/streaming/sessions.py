@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.config import AnalysisConfig
 from tallyhouse.marts.sessions import (
     ARRIVAL_DETAILS,
     FACT_COLUMNS,
@@ -16,7 +17,7 @@ from tallyhouse.streaming.sinks import Summary, same_keys
 
 SESSIONS = Summary("fact_sessions", FACT_LAYOUT, join_fragments, same_keys("session_id"))
 
-_NOT_IN_SESSIONS = ("uri", "postal_code", "event_month", "channel_is_paid", "is_signed_in")
+_NOT_IN_SESSIONS = ("ip_address", "postal_code", "uri")
 
 
 def maintain_sessions(run: StreamRun) -> DataFrame:
@@ -24,16 +25,16 @@ def maintain_sessions(run: StreamRun) -> DataFrame:
 
     A late event can move a session into an earlier month, and it still has just one row.
     """
-    views = clean_page_views(run.read("web_events"), run.config).drop(*_NOT_IN_SESSIONS)
+    views = run.read("web_events", unused=_NOT_IN_SESSIONS)
     table = run.live_table(SESSIONS)
     seen = run.seen_ids("session_events", "event_id", "event_date")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with seen.unseen(batch, batch_id) as new_views:
+    def store(batch: DataFrame, batch_id: int, config: AnalysisConfig) -> None:
+        with seen.unseen(clean_page_views(batch, config), batch_id) as new_views:
             table.add(counted_sessions(new_views, *ARRIVAL_DETAILS), batch_id)
 
-    run.process("sessions", views, store)
+    run.process_to_date("sessions", views, store)
     if not table.exists():
-        return session_fact(run.empty_batch(views))
+        return session_fact(clean_page_views(run.empty_batch(views), run.dates()))
     table.merge()
     return table.read().select(*FACT_COLUMNS)

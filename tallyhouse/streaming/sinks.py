@@ -1,6 +1,6 @@
 """Ways to store a stream's batches, each of which ignores a batch that is replayed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ class Summary:
     `combine` turns any mix of parts and whole rows into whole rows, each in the partition of one
     of its parts. `match(rows, parts, how)` is a "semi" or "anti" join that tells which of the
     stored rows the parts can change. With `fixed_partition`, those always lie in the parts' own
-    partitions, so a merge need not look for them in the others.
+    partitions, so a merge need not look for them in the others. `earliest_partition` is an
+    expression for the first one in which it has to look on a part's account.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Summary:
     combine: Callable[[DataFrame], DataFrame]
     match: Callable[[DataFrame, DataFrame, str], DataFrame]
     fixed_partition: bool = False
+    earliest_partition: str | None = None
 
     def revise(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         changed = self.combine(self.match(rows, parts, "semi").unionByName(parts))
@@ -60,6 +62,12 @@ class LiveTable:
         rows, pending = self._rows_and_pending()
         return rows if pending is None else self.summary.revise(rows, pending)
 
+    def read_changed_by(self, parts: DataFrame) -> DataFrame:
+        """The whole rows that some added parts belong to, from their `fixed_partition` alone."""
+        rows, pending = self._rows_and_pending(partitions_of(self.merged, parts))
+        stored = rows if pending is None else rows.unionByName(pending)
+        return self.summary.combine(self.summary.match(stored, parts, "semi"))
+
     def read_parts(self) -> DataFrame:
         """Everything that was added, without the cost of combining it."""
         rows, pending = self._rows_and_pending()
@@ -81,6 +89,10 @@ class LiveTable:
             return
         rows, pending = self._rows_and_pending()
         affected = [pending]
+        if earliest := self.summary.earliest_partition:
+            since = pending.selectExpr(f"string(min({earliest}))").first()[0]
+            reached = [value for value in self.merged.partitions() if since and value >= since]
+            rows = self.merged.read(reached)
         if not self.summary.fixed_partition:
             affected.append(self.summary.match(rows, pending, "semi"))
         changed = partitions_of(self.merged, *affected)
@@ -88,14 +100,16 @@ class LiveTable:
         self.merged.replace_partitions(revised, changed, _tag(newest))
         self.backlog.clear(_tag(newest))
 
-    def _rows_and_pending(self) -> tuple[DataFrame, DataFrame | None]:
+    def _rows_and_pending(
+        self, partitions: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The merged rows, and the parts of any later batches.
 
         The backlog is pinned first, and the merged table's tag says which batches it holds. So no
         part is missed or counted twice if a merge runs meanwhile, or was stopped halfway.
         """
         backlog, merged = self.backlog.latest(), self.merged.latest()
-        rows = self.merged.read(commit=merged)
+        rows = self.merged.read(partitions, merged)
         if _last_batch(backlog) <= _last_batch(merged):
             return rows, None
         pending = self.backlog.read(commit=backlog).where(f"_batch > {_last_batch(merged)}")
@@ -103,9 +117,9 @@ class LiveTable:
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table, in no more files than their size calls for."""
+    """Add a batch's rows to a table."""
     if not _already_has(table, batch_id):
-        table.append(rows.hint("rebalance"), _tag(batch_id))
+        table.append(rows, _tag(batch_id))
 
 
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:

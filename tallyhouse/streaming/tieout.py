@@ -6,10 +6,12 @@ side may be months late. Settled balances are kept, since a later row can open t
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import named, utc_date
+from tallyhouse.operators.merge import merge_into
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout
 from tallyhouse.staging.events import IS_PURCHASE
-from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import Summary, same_keys
 
@@ -34,40 +36,38 @@ BALANCES = Summary(
 
 
 def maintain_mismatches(run: StreamRun) -> DataFrame:
-    """Keep and return the customers and days on which the two streams disagree."""
-    purchases = _side(run.read("web_events").where(IS_PURCHASE), run, is_event=True)
-    arrivals = purchases.union(_side(run.read("order_items"), run, is_event=False))
+    """Keep and return the customers and days on which the two streams disagree.
+
+    Each batch opens, changes or settles the mismatches that it touches, so the table is current
+    whenever it is read.
+    """
+    purchases = _side(run.read("web_events").where(IS_PURCHASE), is_event=True)
+    arrivals = purchases.union(_side(run.read("order_items"), is_event=False))
     seen_events = run.seen_ids("tieout_events", "id", "activity_date")
     seen_lines = run.seen_ids("tieout_lines", "id", "activity_date")
-    balances, mismatches = run.live_table(BALANCES), run.table("open_purchase_mismatches")
-
-    def list_mismatches() -> None:
-        """Bring the stored list level with the balances whenever those have been merged."""
-        tag = balances.merged.latest().tag
-        if not mismatches.is_tagged(tag):
-            still_open = balances.merged.read().where("difference <> 0")
-            mismatches.replace(still_open.hint("rebalance"), tag)
+    balances = run.live_table(BALANCES)
+    mismatches = run.table("open_purchase_mismatches", BALANCES.layout)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int, _: AnalysisConfig) -> None:
         with (
             seen_events.unseen(batch.where("is_event"), batch_id) as events,
             seen_lines.unseen(batch.where("NOT is_event"), batch_id) as lines,
+            cached(_balances(events.union(lines))) as parts,
         ):
-            balances.add(_balances(events.union(lines)), batch_id)
-        list_mismatches()
+            balances.add(parts, batch_id)
+            if mismatches.exists():
+                touched = balances.read_changed_by(parts)
+                merge_into(mismatches, touched, _CUSTOMER_DAY, delete_when="difference = 0")
+            else:
+                mismatches.replace(parts.where("difference <> 0"))
 
-    run.process("purchase_tieout", arrivals, store)
-    if not balances.exists():
-        return _balances(run.empty_batch(arrivals))
-    balances.merge()
-    list_mismatches()
-    return mismatches.read()
+    run.process_to_date("purchase_tieout", arrivals, store)
+    return mismatches.read() if mismatches.exists() else _balances(run.empty_batch(arrivals))
 
 
-def _side(rows: DataFrame, run: StreamRun, is_event: bool) -> DataFrame:
-    return up_to_cutoff(rows, run.config).selectExpr(
-        "id", "user_id", f"{utc_date('created_at')} AS activity_date", f"{is_event} AS is_event"
-    )
+def _side(rows: DataFrame, is_event: bool) -> DataFrame:
+    day = f"{utc_date('created_at')} AS activity_date"
+    return rows.selectExpr("id", "user_id", "created_at", day, f"{is_event} AS is_event")
 
 
 def _balances(arrivals: DataFrame) -> DataFrame:

@@ -1,16 +1,23 @@
-"""Weekly revenue, margin and losses, kept current from the stream of order lines."""
+"""Weekly revenue, margin and losses, kept current from the stream of order lines.
+
+A line whose unit is not in stock yet is costed at the list cost, but its margin is *provisional*.
+Such lines are remembered, and costed again whenever the stock or the analysis date has changed.
+"""
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.analyses.metrics import LOSSES, TRADE_MEASURES
-from tallyhouse.functions import literal, named, utc_date, week_start
+from tallyhouse.config import AnalysisConfig
+from tallyhouse.functions import literal, money, named, total, utc_date, week_start
 from tallyhouse.marts.sales import with_losses
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.tables import Table
 from tallyhouse.staging.orders import IS_NET_SALE, distinct_lines, stage_order_items
-from tallyhouse.staging.settings import up_to_cutoff
+from tallyhouse.streaming.costs import Costs
 from tallyhouse.streaming.runner import StreamRun
-from tallyhouse.streaming.sinks import add_to_totals
+from tallyhouse.streaming.sinks import add_to_totals, append_batch
 
 _ORDER_DATE = utc_date("created_at")
 _MAKES_AN_ORDER = f"order_id IS NOT NULL AND {IS_NET_SALE}"
@@ -22,26 +29,42 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     Distinct orders cannot be added up from batch to batch. So the orders seen in each week are
     remembered just as the lines are, and a batch adds those that it is the first to bring.
     """
-    arrivals = up_to_cutoff(run.read("order_items"), run.config)
-    table = run.table("weekly_trade")
+    arrivals = run.read("order_items")
+    table, provisional = run.table("weekly_trade"), run.table("provisional_lines")
+    margins = run.table("provisional_margins")
     seen_lines = run.seen_ids("weekly_lines", "id", _ORDER_DATE)
     seen_orders = run.seen_ids("weekly_orders", "order_id", _ORDER_DATE)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int, config: AnalysisConfig) -> None:
+        costs = Costs(run, config)
+        units, products = costs.for_lines(batch)
         with (
-            seen_lines.unseen(batch, batch_id) as lines,
+            seen_lines.unseen(batch, batch_id) as new_lines,
             seen_orders.unseen(batch.where(_MAKES_AN_ORDER), batch_id) as first_sales,
         ):
-            add_to_totals(table, _increments(lines, first_sales, run), ["week_start"], batch_id)
+            lines = distinct_lines(new_lines, config)
+            awaiting = lines.where("inventory_item_id IS NOT NULL")
+            awaiting = lookup(awaiting, units, "inventory_item_id", how="anti")
+            append_batch(provisional, awaiting.selectExpr("*", f"{batch_id}L AS batch"), batch_id)
+            # Read back, so that a replay marks the same lines even if their units have come since.
+            marks = provisional.read().where(f"batch = {batch_id}")
+            marks = marks.selectExpr("id AS order_item_id", "true AS is_provisional")
+            staged = stage_order_items(lines, units, products).join(marks, "order_item_id", "left")
+            add_to_totals(table, _increments(staged, first_sales), ["week_start"], batch_id)
+        _cost_again(table, provisional, margins, costs)
 
-    run.process("weekly_trade", arrivals, store)
+    run.process_to_date("weekly_trade", arrivals, store)
+    costs = Costs(run, run.dates())
     if table.exists():
+        _cost_again(table, provisional, margins, costs)
         weeks = table.read()
     else:
-        weeks = _increments(run.empty_batch(arrivals), run.empty_batch(arrivals), run)
+        none = run.empty_batch(arrivals)
+        staged = stage_order_items(none, *costs.for_lines(none))
+        weeks = _increments(staged.selectExpr("*", "false AS is_provisional"), none)
     return weeks.selectExpr(
         "week_start",
-        f"week_start < {literal(run.config.last_complete_week_end)} AS is_complete",
+        f"week_start < {literal(run.dates().last_complete_week_end)} AS is_complete",
         "items_ordered",
         "items_sold",
         "items_cancelled",
@@ -53,20 +76,33 @@ def maintain_weekly_trade(run: StreamRun) -> DataFrame:
     )
 
 
-def _increments(lines: DataFrame, first_sales: DataFrame, run: StreamRun) -> DataFrame:
-    def referenced(staged: DataFrame, key: str) -> DataFrame:
-        """Only the rows that this batch needs. For a small batch, the rest is never shuffled."""
-        return staged.join(lines.select(key).distinct(), key, "semi")
-
-    shop = Warehouse(run.spark, run.source, run.config)
-    units = referenced(shop.stg_inventory_items, "inventory_item_id")
-    products = referenced(shop.stg_products, "product_id")
+def _increments(staged_lines: DataFrame, first_sales: DataFrame) -> DataFrame:
+    provisional_margin = total("gross_margin", where="is_provisional")
     trade = (
-        with_losses(stage_order_items(distinct_lines(lines, run.config), units, products))
+        with_losses(staged_lines)
         .groupBy(*named(week_start=week_start("order_date")))
-        .agg(*named(**TRADE_MEASURES))
+        .agg(*named(**TRADE_MEASURES, provisional_margin=provisional_margin))
     )
     orders = first_sales.groupBy(*named(week_start=week_start(_ORDER_DATE))).agg(
         *named(orders="count(DISTINCT order_id)")
     )
     return union_all([trade, orders])
+
+
+def _cost_again(weeks: Table, provisional: Table, margins: Table, costs: Costs) -> None:
+    """Put today's provisional margins in place of the stored ones, once per version of costs."""
+    if margins.is_tagged(costs.version):
+        return
+    lines, stored = provisional.read(), weeks.read()
+    today = checkpoint(
+        stage_order_items(lines, *costs.for_lines(lines))
+        .groupBy(*named(week_start=week_start("order_date")))
+        .agg(*named(margin=total("gross_margin")))
+    )
+    revised = {
+        "gross_margin": money("gross_margin - provisional_margin + coalesce(margin, 0)"),
+        "provisional_margin": money("coalesce(margin, 0)"),
+    }
+    columns = named(**{name: revised.get(name, name) for name in stored.columns})
+    weeks.replace(stored.join(today, "week_start", "left").select(columns), weeks.latest().tag)
+    margins.replace(today, costs.version)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analyses.visits import VISIT_TIMEOUT, visitor_events
+from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import month_start, named, utc_date
 from tallyhouse.operators.sessionize import counted_spans, number_visits
 from tallyhouse.sources.tables import Layout
@@ -40,27 +41,44 @@ def _within_reach(stored: DataFrame, new: DataFrame, how: str) -> DataFrame:
     return stored.join(reach, F.expr("visitor = _visitor AND end_ts >= _since"), how)
 
 
+_REACHES_BACK_TO = f"start_ts - INTERVAL {VISIT_TIMEOUT.total_seconds()} SECONDS"
+# Visits lie with the month in which they end, so that new page views never reach earlier months.
 VISITS = Summary(
     "visits",
-    Layout("visit_month", month_start(utc_date("start_ts")), rebalance=True),
+    Layout("end_month", month_start(utc_date("end_ts")), rebalance=True),
     combine=_join_spans,
     match=_within_reach,
+    earliest_partition=month_start(utc_date(_REACHES_BACK_TO)),
+)
+
+_NOT_IN_VISITS = (
+    "sequence_number",
+    "ip_address",
+    "city",
+    "state",
+    "postal_code",
+    "browser",
+    "traffic_source",
+    "uri",
 )
 
 
 def maintain_visits(run: StreamRun) -> DataFrame:
     """Fold new page views into the stored visits, and return those, open ones included."""
-    events = visitor_events(clean_page_views(run.read("web_events"), run.config))
+    views = run.read("web_events", unused=_NOT_IN_VISITS)
     table = run.live_table(VISITS)
     seen = run.seen_ids("visit_events", "event_id", utc_date("event_ts"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with seen.unseen(batch, batch_id) as new_events:
+    def store(batch: DataFrame, batch_id: int, config: AnalysisConfig) -> None:
+        with seen.unseen(visitor_events(clean_page_views(batch, config)), batch_id) as new_events:
             table.add(_visits(new_events), batch_id)
 
-    run.process("visits", events, store)
+    run.process_to_date("visits", views, store)
     table.merge()
-    visits = table.read() if table.exists() else _visits(run.empty_batch(events))
+    if table.exists():
+        visits = table.read()
+    else:
+        visits = _visits(visitor_events(clean_page_views(run.empty_batch(views), run.dates())))
     return visits.withColumnsRenamed({"start_ts": "visit_start_ts", "end_ts": "visit_end_ts"})
 
 

@@ -1,15 +1,20 @@
 """Streams must end up with the batch result, whatever the order, batching and interruptions."""
 
 import os
-from datetime import date
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
 
+from tallyhouse import AnalysisConfig
 from tallyhouse.jobs import streams
 from tallyhouse.plain_sql import statement
 from tallyhouse.sources.export import read_table
 from tallyhouse.sources.tables import Layout
+from tallyhouse.streaming import runner
+from tallyhouse.streaming.costs import Costs
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import Summary, same_keys
 from tests.awkward import awkward_tables
@@ -50,7 +55,8 @@ def live_table_stops(name, ids):
         (streams.stream_visits, live_table_stops("visits", "visit_events"), "visits"),
         (
             streams.stream_purchase_tieout,
-            live_table_stops("purchase_balances", "tieout_lines") + around(MISMATCHES),
+            around("purchase_balances_backlog", MISMATCHES, "tieout_lines_seen_backlog")
+            + around("purchase_tieout_waiting", "purchase_balances"),
             MISMATCHES,
         ),
         (streams.stream_weekly_trade, around(TRADE, "weekly_orders_seen_backlog"), TRADE),
@@ -72,6 +78,85 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, tmp_path, job,
     assert_same_rows(rows_of(job(spark, source, **options)), run_sql(source, statement(expected)))
 
 
+@pytest.mark.parametrize(
+    ("job", "stop", "expected"),
+    [
+        (streams.stream_fact_sessions, "fact_sessions", "current_sessions"),
+        (streams.stream_visits, "visits", "visits"),
+        (streams.stream_purchase_tieout, MISMATCHES, MISMATCHES),
+        (streams.stream_weekly_trade, TRADE, TRADE),
+    ],
+)
+def test_resuming_with_a_later_date_equals_a_fresh_run(
+    spark, awkward_export, tmp_path, job, stop, expected
+):
+    earlier = {"target": str(tmp_path), "config": AnalysisConfig(date(2025, 3, 5))}
+    with stopped_at(stop, after_commit=True):
+        job(spark, awkward_export, **earlier)
+    resumed = job(spark, awkward_export, target=str(tmp_path))
+    assert_same_rows(rows_of(resumed), run_sql(awkward_export, statement(expected)))
+    with pytest.raises(ValueError, match="cannot go back"):
+        job(spark, awkward_export, **earlier)
+
+
+def test_a_running_stream_is_current_after_every_batch_and_follows_the_clock(
+    spark, tmp_path, monkeypatch
+):
+    class Clock(datetime):
+        reading = at("2031-05-05 12:00")
+
+        @classmethod
+        def now(cls, tz=None):
+            return cls.reading
+
+    monkeypatch.setattr(runner, "datetime", Clock)
+    monkeypatch.setattr(runner, "_RELEASE_SECONDS", 1)
+    source, target = tmp_path / "export", str(tmp_path / "built")
+    table = StreamRun(spark, str(source), target).table(MISMATCHES)
+    today, tomorrow = Clock.reading, Clock.reading + timedelta(days=1)
+
+    def comes_to(differences):
+        deadline = time.monotonic() + 180
+        while not (table.exists() and by_key(table.read(), "user_id", "difference") == differences):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    add_file(source, "web_events", [view(1, today, event_type="purchase")])
+    days = {1: today, 2: today, 3: tomorrow}
+    lines = [{"id": user, "user_id": user, "created_at": day} for user, day in days.items()]
+    add_file(tmp_path, "order_items", lines)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            streams.stream_purchase_tieout, spark, str(source), target=target, interval="1 second"
+        )
+        try:
+            comes_to({1: 1})
+            (tmp_path / "order_items.parquet").rename(source / "order_items.parquet")
+            comes_to({2: -1})
+            Clock.reading = tomorrow
+            comes_to({2: -1, 3: -1})
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_batch_reads_only_its_ranges_of_a_cost_table_that_is_kept(spark, tmp_path, capsys):
+    units = [{"id": key, "cost": key, "created_at": "2026-01-01"} for key in range(2000)]
+    run = StreamRun(spark, write_export(tmp_path / "export", inventory_items=units), str(tmp_path))
+    lines = frame(spark, "inventory_item_id, product_id", [(3, 1), (5, 1), (1900, 1), (2000, 1)])
+
+    def costs():
+        found = Costs(run, run.dates()).for_lines(lines)[0]
+        found.explain("formatted")
+        version = run.table("inventory_items_costs").latest().number
+        return sorted(row.unit_cost for row in found.collect()), version
+
+    assert costs() == costs() == ([3, 5, 1900], 1)
+    assert "LessThanOrEqual(inventory_item_id,5)" in capsys.readouterr().out
+    add_file(run.source, "inventory_items", [{**units[7], "id": 2000}])
+    assert costs() == ([3, 5, 7, 1900], 2)
+
+
 class TestLiveTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -169,8 +254,8 @@ def arrive(spark, tmp_path):
     return deliver
 
 
-def view(key, time, **more):
-    return {"id": key, "user_id": 1, "session_id": "s", "created_at": time, **more}
+def view(key, instant, **more):
+    return {"id": key, "user_id": 1, "session_id": "s", "created_at": instant, **more}
 
 
 def test_a_late_view_bridges_two_visits_across_a_month_end(arrive):
