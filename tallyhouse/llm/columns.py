@@ -26,6 +26,14 @@ def fingerprint(name: str) -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(name), 256), 1, 32))
 
 
+def may_be_lowest(draw: Column, wanted: int, population: int | Column) -> Column:
+    """Whether a 64-bit hash could well be among the `wanted` lowest in a population of them.
+
+    About twice as many pass, so a sample can be picked from them without sorting the population.
+    """
+    return draw / 2.0**64 + 0.5 <= (2 * wanted + 64) / F.greatest(F.lit(population), F.lit(1))
+
+
 def with_computed(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Iterable[Sequence]], schema: str
 ) -> DataFrame:

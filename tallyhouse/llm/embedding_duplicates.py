@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
 from tallyhouse.llm.arrays import offsets_of, to_lists
-from tallyhouse.llm.columns import broadcast_model, with_computed
+from tallyhouse.llm.columns import broadcast_model, may_be_lowest, with_computed
 from tallyhouse.llm.multi_index import MultiIndex
 from tallyhouse.llm.tiles import tiles_of_column, tiles_of_row
 from tallyhouse.llm.vectors import IS_FINITE, id_and_vector, to_matrix
@@ -141,8 +141,7 @@ def _sample(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids and unit vectors of the rows that hash lowest."""
     draw = F.xxhash64(F.lit(settings.seed), "node")
-    # Without this filter, every task would send a whole sample of its own to be merged.
-    is_low = draw / 2.0**64 + 0.5 <= (2 * settings.sample_size + 64) / count
+    is_low = may_be_lowest(draw, settings.sample_size, count)
     lowest = vectors.where(is_low).orderBy(draw).limit(settings.sample_size).toArrow()
     return lowest["node"].to_numpy(), _units(to_matrix(lowest["vector"], dimensions))
 

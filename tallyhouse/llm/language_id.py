@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import from_lists, matrix_to_lists, owners, starts_run
-from tallyhouse.llm.columns import broadcast_model, valid_text, with_computed
+from tallyhouse.llm.columns import broadcast_model, may_be_lowest, valid_text, with_computed
 from tallyhouse.llm.texts import BOUNDARY, TextBytes, slices
-from tallyhouse.operators.ranking import first_rows
+from tallyhouse.operators.ranking import number_within
 from tallyhouse.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -107,30 +107,19 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn from the rows that have a language and a text with a letter in it.
 
-    At most `max_examples` different texts are used, whole. They are drawn by `seed`, in equal
-    numbers from each language that has enough, and copies count once. The landmarks are passages
+    At most `max_examples` different texts are used, whole. They are drawn by `seed`, with an equal
+    quota for each language, and copies count once. The landmarks are passages
     from as many of them, at least one per language. Without any such row, the classifier calls
     every text `und`.
     """
     if not 1 <= longest <= 6:
         raise ValueError("N-grams can be from 1 to 6 bytes long")
-    labelled = (
-        docs.select(F.col(lang_col).cast("string"), valid_text(text_col))
-        .toDF("lang", "text")
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
-    )
-    draws = checkpoint(labelled.select("lang", "draw").distinct())
-    languages = sorted(row.lang for row in draws.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > min(MAX_LANGUAGES, max_examples):
-        raise ValueError(f"{lang_col} has too many different values to be a language")
+    docs = docs.select(F.col(lang_col).cast("string"), valid_text(text_col)).toDF("lang", "text")
+    examples = _examples(docs.where("lang IS NOT NULL"), max_examples, seed)
+    languages = sorted(row.lang for row in examples.where("rank = 1").select("lang").collect())
     if not languages:
         return LanguageClassifier((), Landmarks([], longest), np.zeros((0, 0)))
 
-    chosen = first_rows(draws, "lang", "draw", max_examples // len(languages))
-    examples = checkpoint(
-        labelled.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    )
     start = f"1 + int(pmod(draw, greatest(length(text) - {_LANDMARK_CHARS}, 0) + 1))"
     passages = examples.where(F.col("rank") <= max(landmarks // len(languages), 1)).selectExpr(
         f"substring(text, {start}, {_LANDMARK_CHARS})"
@@ -161,6 +150,24 @@ def identify_language(
     )
 
 
+def _examples(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """Each language's part of the sample, with each text's `draw` and its `rank` by that."""
+    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > min(MAX_LANGUAGES, max_examples):
+        raise ValueError("The language column has too many different values")
+    quota = max_examples // max(len(sizes), 1)
+    size_of = F.create_map(*(F.lit(it) for row in sizes for it in row)).cast("map<string, long>")
+    candidates = checkpoint(
+        labelled.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
+        .where(may_be_lowest(F.col("draw"), quota, size_of[F.col("lang")]))
+        .where(F.col("text").rlike(r"\p{L}"))
+        .dropDuplicates(["lang", "draw"])
+    )
+    # Only the draws are ranked, so that a language's texts need not meet in one task.
+    ranks = number_within(candidates.drop("text"), "lang", ["draw"], "rank")
+    return candidates.join(F.broadcast(ranks.where(f"rank <= {quota}")), ["lang", "draw"])
+
+
 def _normal_equations(examples: DataFrame, basis: Landmarks, languages: list[str]) -> np.ndarray:
     """`K' [K Y]`, for the examples' kernels `K` with the landmarks and their 0/1 targets `Y`."""
     shared = broadcast_model(examples.sparkSession, basis)

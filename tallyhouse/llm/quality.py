@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.columns import broadcast_model, valid_text, with_computed
+from tallyhouse.llm.columns import broadcast_model, may_be_lowest, valid_text, with_computed
 from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link, logistic
 from tallyhouse.llm.texts import NOT_SPACE, TextBytes, plain_words, shingles, slices
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import checkpoint
 
 # What each byte stands for in a token's shape. Punctuation and white space stand for themselves.
 _SHAPES = np.arange(256, dtype=np.uint8)
@@ -67,11 +68,14 @@ def train_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     texts = texts.selectExpr("*", "octet_length(text) AS bytes")
     grades = ratings.select(id_col, F.col(grade_col).cast("double")).toDF("id", "grade")
-    chosen = (
+    rated = checkpoint(
         lookup(texts.drop("text"), grades.dropna().distinct(), "id", how="inner")
         .where(f"bytes <= {max_bytes}")
         .distinct()
         .selectExpr("*", f"xxhash64({seed}, id, grade, bytes) AS draw")
+    )
+    chosen = (
+        rated.where(may_be_lowest(F.col("draw"), max_examples, rated.count()))
         .orderBy("draw")
         .limit(max_examples)
         .selectExpr("*", "sum(bytes) OVER (ORDER BY draw) AS bytes_so_far")
