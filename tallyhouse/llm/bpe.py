@@ -28,7 +28,7 @@ _BYTES_AT_ONCE = 2**22
 class ByteBpe:
     """A tokenizer. Added tokens, such as the end-of-text mark, are recognised inside texts."""
 
-    def __init__(self, definition: dict):
+    def __init__(self, definition: dict, kinds: np.ndarray):
         _check_supported(definition)
         stand_ins = map(chr, count(0x100))
         shown = [chr(byte) if byte in _PRINTABLE_BYTES else next(stand_ins) for byte in range(256)]
@@ -36,7 +36,7 @@ class ByteBpe:
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
 
-        self._kinds = character_kinds()
+        self._kinds = kinds
         self._byte_ids = np.array([ids[character] for character in shown], np.int32)
         self._rules = MergeRules([(ids[one], ids[other], ids[one + other]) for one, other in pairs])
         self._added = {each["content"].encode(): each["id"] for each in definition["added_tokens"]}
@@ -45,11 +45,6 @@ class ByteBpe:
         # The last spelling is empty and stands for every id that the vocabulary lacks.
         self._spellings = pa.array([spelt.get(number, b"") for number in range(max(spelt) + 2)])
 
-    @classmethod
-    def from_file(cls, path: str) -> "ByteBpe":
-        """Read the file where the application runs. Executors get it by broadcast."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = TextBytes.of(texts)
         added = self._find_added(data, offsets)
@@ -86,6 +81,11 @@ class ByteBpe:
         return np.array(spans, np.int64).reshape(-1, 2)
 
 
+def load_tokenizer(path: str) -> ByteBpe:
+    """Read a vocabulary file where the application runs. Executors get it by broadcast."""
+    return ByteBpe(json.loads(Path(path).read_text(encoding="utf-8")), character_kinds())
+
+
 def encode(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") -> DataFrame:
     """Add each row's `token_ids`: nothing added, cut or padded, and none for a null text."""
     shared = broadcast_model(docs.sparkSession, tokenizer)
@@ -103,9 +103,11 @@ def decode(rows: DataFrame, tokenizer: ByteBpe, ids_col: str = "token_ids") -> D
     UTF-8 become U+FFFD.
     """
     shared = broadcast_model(rows.sparkSession, tokenizer)
-    return with_computed(
-        rows, F.col(ids_col), lambda ids: [[shared.value.decode(ids)]], "decoded string"
-    )
+
+    def run(token_ids: pa.Array) -> Iterator[list]:
+        return ([shared.value.decode(part)] for part in slices(token_ids))
+
+    return with_computed(rows, F.col(ids_col), run, "decoded string")
 
 
 def round_trip(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") -> DataFrame:

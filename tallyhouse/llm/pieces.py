@@ -6,7 +6,6 @@ The cuts are those of the usual pattern, found for a whole batch from the kinds
 """
 
 import sys
-from functools import cache
 
 import numpy as np
 from tokenizers import Regex
@@ -20,7 +19,6 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _UTF_32 = "utf-32-le"
 
 
-@cache
 def character_kinds() -> np.ndarray:
     """The kind of every code point.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import first_match
-from tallyhouse.llm.bpe import ByteBpe
+from tallyhouse.llm.bpe import ByteBpe, load_tokenizer
 from tallyhouse.llm.mixing import Mix, mix_sources, word_count
 from tallyhouse.operators.ranking import positions
 from tallyhouse.sources import files
@@ -47,4 +47,4 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def standard_tokenizer(folder: str | None = None) -> ByteBpe:
     """The house vocabulary, from `folder` or else the one that TOKENIZER_DIR names."""
-    return ByteBpe.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

@@ -86,9 +86,10 @@ class TextBytes(NamedTuple):
 def slices(
     texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES, max_rows: int = 4096
 ) -> Iterator[pa.Array]:
-    """Cut a batch between texts. A text of over `max_bytes` is a slice by itself."""
+    """Cut a batch between texts, or lists. One of over `max_bytes` is a slice by itself."""
     texts = whole(texts)
-    offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
+    lengths = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    offsets, start = offsets_of(lengths.fill_null(0).to_numpy()), 0
     while start < len(texts):
         fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1 - start
         count = int(np.clip(fitting, 1, max_rows))

@@ -1,6 +1,8 @@
 import json
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe
@@ -88,6 +91,18 @@ def test_an_empty_table(spark, ours):
     assert rows_of(bpe.round_trip(documents(spark, []), ours)) == []
 
 
-def test_options_that_would_change_the_ids_are_refused(library):
+def test_options_that_would_change_the_ids_are_refused(library, tmp_path):
+    file = tmp_path / "tokenizer.json"
+    file.write_text(json.dumps(json.loads(library.to_str()) | {"normalizer": {"type": "NFC"}}))
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.ByteBpe(json.loads(library.to_str()) | {"normalizer": {"type": "NFC"}})
+        bpe.load_tokenizer(str(file))
+
+
+def test_a_worker_needs_neither_this_package_nor_the_tokenizers_library(ours, tmp_path):
+    worker = """
+import pickle, sys, pyarrow
+sys.modules.update(tallyhouse=None, tokenizers=None)
+print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(["a"])).to_pylist())"""
+    sent = cloudpickle.dumps(ours)
+    reply = subprocess.check_output([sys.executable, "-c", worker], input=sent, cwd=tmp_path)
+    assert reply.strip() == b"[[64]]"
