@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analyses.metrics import CANCELLATION_RATE
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import (
     capped_count,
@@ -10,6 +9,7 @@ from tallyhouse.functions import (
     literal,
     mean,
     named,
+    percent,
     share_of_total,
     total,
 )
@@ -21,19 +21,21 @@ from tallyhouse.operators.reshape import stacked
 
 TOP_MARKETS = 8
 
-# The ways in which lines are cut, and each line's value in each.
-CUTS = {
+# The ways in which lines are cut, by their order or by their goods, and the value in each.
+ORDER_CUTS = {
     "overall": "'all'",
     "order_position": capped_count("order_position_all_orders", 3),
     "items_in_order": capped_count("items_in_order", 4),
     "region": "region",
     "market": "market",
     "signup_channel": "signup_channel",
+    "day_of_week": "date_format(order_date, 'EEEE')",
+    "year": "string(year(order_date))",
+}
+GOODS_CUTS = {
     "price_band": "price_band",
     "department": "department",
     "warehouse": "distribution_center_name",
-    "day_of_week": "order_day_name",
-    "year": "string(order_year)",
 }
 
 _PRODUCT = ("category", "department", "brand", "price_band")
@@ -70,20 +72,39 @@ def describe_lines(
     return with_center_name(described, centers).selectExpr(*LINE_COLUMNS)
 
 
-def rates_by_cut(described: DataFrame, markets: int = TOP_MARKETS) -> DataFrame:
-    """The cancellation rate in every cut, from one pass. A wide spread points to a cause."""
+def rates_by_cut(
+    lines: DataFrame,
+    products: DataFrame,
+    centers: DataFrame,
+    users: DataFrame,
+    markets: int = TOP_MARKETS,
+) -> DataFrame:
+    """The cancellation rate in every cut. A wide spread points to a cause.
+
+    No cut needs both the order and the goods, so lines are counted by each before they are joined.
+    """
+    lines = with_product(lines, products, *_PRODUCT)
+    losses = {"cancelled": "count_if(is_cancelled)", "lost": total("sale_price", "is_cancelled")}
+    by_goods = lines.groupBy("price_band", "department", "distribution_center_id").agg(
+        *named(items="count(*)", **losses)
+    )
+
+    def in_each(cuts: dict[str, str], counts: DataFrame) -> DataFrame:
+        rows = ((literal(cut), value) for cut, value in cuts.items())
+        return counts.selectExpr("items", *losses, stacked(["cut", "value"], rows))
+
     by_size = "row_number() OVER (PARTITION BY cut ORDER BY items DESC, value NULLS FIRST)"
     rate, in_cut = "cancellation_rate_pct", "OVER (PARTITION BY cut)"
-    cuts = stacked(["cut", "value"], ((literal(cut), value) for cut, value in CUTS.items()))
     return (
-        described.selectExpr("is_cancelled", "sale_price", cuts)
+        in_each(ORDER_CUTS, _describe_order_days(lines, users, **losses))
+        .union(in_each(GOODS_CUTS, with_center_name(by_goods, centers)))
         .groupBy("cut", "value")
         .agg(
             *named(
-                items="count(*)",
-                cancelled="count_if(is_cancelled)",
-                cancellation_rate_pct=CANCELLATION_RATE,
-                revenue_lost=total("sale_price", where="is_cancelled"),
+                items="sum(items)",
+                cancelled="sum(cancelled)",
+                cancellation_rate_pct=percent("sum(cancelled)", "sum(items)"),
+                revenue_lost=total("lost"),
             )
         )
         .selectExpr("*", f"{by_size} AS size_rank")
@@ -132,9 +153,10 @@ def scope(lines: DataFrame, products: DataFrame, config: AnalysisConfig) -> Data
     )
 
 
-def _describe_order_days(lines: DataFrame, users: DataFrame) -> DataFrame:
+def _describe_order_days(lines: DataFrame, users: DataFrame, **measures: str) -> DataFrame:
     """Per customer, day and order: who ordered, the whole order, and its place among theirs."""
-    days = lines.groupBy(*_ORDER_DAY).agg(*named(items="count(*)", value=total("sale_price")))
+    measures |= {"items": "count(*)", "value": total("sale_price")}
+    days = lines.groupBy(*_ORDER_DAY).agg(*named(**measures))
     # The fact's order numbers skip cancelled orders, so they would make first orders look safe.
     days = number_within(days, "user_id", ORDER_SEQUENCE, "order_position_all_orders")
     orders = days.groupBy("order_id").agg(

@@ -43,7 +43,9 @@ def cancellation_items(spark: SparkSession, folder: str, **options) -> DataFrame
 
 def cancellation_cuts(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The cancellation rate cut eleven ways, with how far it spreads in each."""
-    return cancellations.rates_by_cut(Warehouse(spark, folder, **options).cancellation_items)
+    shop = Warehouse(spark, folder, **options)
+    centers = shop.stg_distribution_centers
+    return cancellations.rates_by_cut(shop.lines, shop.dim_products, centers, shop.stg_users)
 
 
 def cancellation_scope(spark: SparkSession, folder: str, **options) -> DataFrame:

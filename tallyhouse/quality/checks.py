@@ -6,7 +6,8 @@ INFO describes how the shop works. To add a check, add it to one of the families
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -25,30 +26,33 @@ BLOCKER, WATCH, INFO = "BLOCKER", "WATCH", "INFO"
 
 @dataclass(frozen=True)
 class Check:
-    """Each row of `subject` that meets `fails` counts as `weight` failures."""
+    """Each row of `subject` that meets `fails` counts as `weight` failures.
+
+    The subject may also name a kind of key. Its rows are then those of `subjects.key_tally`.
+    """
 
     name: str
     severity: str
     note: str
-    subject: Subject
+    subject: Subject | str
     fails: str
     weight: str = "1"
 
 
-def _orphans(name: str, severity: str, note: str, keys: Subject, weight: str = "uses") -> Check:
+def _orphans(name: str, severity: str, note: str, keys: str, weight: str = "uses") -> Check:
     return Check(name, severity, note, keys, fails="owners = 0", weight=weight)
 
 
-def _repeated(name: str, what: str, keys: Subject) -> Check:
+def _repeated(name: str, what: str, keys: str) -> Check:
     return Check(name, BLOCKER, f"{what} keys found in several rows", keys, fails="owners > 1")
 
 
 REFERENTIAL_INTEGRITY = (
-    _orphans("item_without_order", BLOCKER, "Lines with no order header", subjects.order_keys),
-    _orphans("item_without_user", BLOCKER, "Lines with no known customer", subjects.user_keys),
-    _orphans("item_without_product", BLOCKER, "Lines with no known product", subjects.product_keys),
-    _orphans("item_without_unit", BLOCKER, "Lines with no known stock unit", subjects.unit_keys),
-    _orphans("product_without_center", WATCH, "Products with no warehouse", subjects.center_keys),
+    _orphans("item_without_order", BLOCKER, "Lines with no order header", "order"),
+    _orphans("item_without_user", BLOCKER, "Lines with no known customer", "user"),
+    _orphans("item_without_product", BLOCKER, "Lines with no known product", "product"),
+    _orphans("item_without_unit", BLOCKER, "Lines with no known stock unit", "unit"),
+    _orphans("product_without_center", WATCH, "Products with no warehouse", "center"),
     Check(
         "anonymous_events",
         INFO,
@@ -59,16 +63,16 @@ REFERENTIAL_INTEGRITY = (
 )
 
 UNIQUE_KEYS = (
-    _repeated("duplicate_user", "Customer", subjects.user_keys),
-    _repeated("duplicate_order", "Order", subjects.order_keys),
-    _repeated("duplicate_item", "Order line", subjects.line_keys),
-    _repeated("duplicate_product", "Product", subjects.product_keys),
-    _repeated("duplicate_unit", "Stock unit", subjects.unit_keys),
+    _repeated("duplicate_user", "Customer", "user"),
+    _repeated("duplicate_order", "Order", "order"),
+    _repeated("duplicate_item", "Order line", "line"),
+    _repeated("duplicate_product", "Product", "product"),
+    _repeated("duplicate_unit", "Stock unit", "unit"),
     Check(
         "unit_sold_twice",
         BLOCKER,
         "Stock units that more than one order line claims",
-        subjects.unit_keys,
+        "unit",
         fails="uses > 1",
     ),
 )
@@ -78,15 +82,15 @@ HEADERS_AGAINST_LINES = (
         "line_count_mismatch",
         WATCH,
         "Headers that claim more or fewer lines than the order has",
-        subjects.claimed_line_counts,
+        subjects.header_claims,
         fails="num_of_item <> coalesce(lines, 0)",
     ),
     Check(
         "status_mismatch",
         WATCH,
         "Headers with a status that none of the order's lines has",
-        subjects.claimed_statuses,
-        fails="lines > 0 AND lines_in_status IS NULL",
+        subjects.header_claims,
+        fails="of_status AND lines > 0 AND lines_in_status IS NULL",
     ),
     Check(
         "purchase_events_vs_items",
@@ -152,7 +156,7 @@ TIMESTAMPS = (
         "future_items_without_order",
         INFO,
         "Future lines whose header has not been exported yet",
-        subjects.order_keys,
+        "order",
         weight="future_uses",
     ),
     Check(
@@ -272,8 +276,12 @@ LINE_CHECKS = tuple(check for check in ALL_CHECKS if check.subject is subjects.o
 
 def run_checks(checks: Sequence[Check], raw: RawTables, config: AnalysisConfig) -> DataFrame:
     """One row per check, with its number of failures. Checks of one subject share one pass."""
-    by_subject = defaultdict(list)
+    kinds = {check.subject for check in checks if isinstance(check.subject, str)}
+    all_keys, by_subject = partial(subjects.key_tally, kinds=kinds), defaultdict(list)
     for check in checks:
+        if check.subject in kinds:
+            fails = f"kind = {literal(check.subject)} AND ({check.fails})"
+            check = replace(check, subject=all_keys, fails=fails)
         by_subject[check.subject].append(check)
     return union_all(
         _count_failures(subject(raw, config), its_checks)

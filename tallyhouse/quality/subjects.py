@@ -1,13 +1,13 @@
 """The views of the raw tables that quality checks are phrased against."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.reshape import stacked, union_all
 from tallyhouse.sources.export import RawTables
 from tallyhouse.staging.events import IS_PURCHASE
 
@@ -15,6 +15,22 @@ Subject = Callable[[RawTables, AnalysisConfig], DataFrame]
 
 COPIED_ATTRIBUTES = ("category", "brand", "department")
 
+# The kind of key in each table's own key and in its references.
+_KEY_COLUMNS = {
+    "order_items": {
+        "id": "line",
+        "order_id": "order",
+        "user_id": "user",
+        "product_id": "product",
+        "inventory_item_id": "unit",
+    },
+    "order_headers": {"order_id": "order"},
+    "shop_users": {"id": "user"},
+    "products": {"id": "product", "distribution_center_id": "center"},
+    "inventory_items": {"id": "unit"},
+    "distribution_centers": {"id": "center"},
+}
+
 
 def flag_future(rows: DataFrame, config: AnalysisConfig) -> DataFrame:
     return rows.selectExpr("*", f"created_at > {literal(config.cutoff)} AS is_future")
@@ -56,61 +72,49 @@ def purchases_and_lines(raw: RawTables, _: AnalysisConfig) -> DataFrame:
     return purchases.union(raw["order_items"].selectExpr("-1 AS sign"))
 
 
-def claimed_line_counts(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    return _header_claims(raw, "num_of_item")
-
-
-def claimed_statuses(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    by_status = raw["order_items"].groupBy("order_id", "status")
-    statuses = by_status.agg(*named(lines_in_status="count(*)"))
-    return _header_claims(raw, "status").join(statuses, ["order_id", "status"], "left")
-
-
-def line_keys(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    return raw["order_items"].groupBy("id").agg(*named(owners="count(*)"))
-
-
-def order_keys(raw: RawTables, config: AnalysisConfig) -> DataFrame:
-    uses = order_lines(raw, config).selectExpr("order_id AS id", "is_future")
-    owners = raw["order_headers"].selectExpr("order_id AS id")
-    return _key_tally(owners, uses, future_uses="count_if(is_future)")
-
-
-def user_keys(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    return _key_tally(raw["shop_users"], raw["order_items"].selectExpr("user_id AS id"))
-
+def header_claims(raw: RawTables, _: AnalysisConfig) -> DataFrame:
+    """Each different `status` and `num_of_item` that an order's headers claim, one to a row.
 
-def product_keys(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    return _key_tally(raw["products"], raw["order_items"].selectExpr("product_id AS id"))
-
-
-def unit_keys(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    uses = raw["order_items"].selectExpr("inventory_item_id AS id")
-    return _key_tally(raw["inventory_items"], uses)
-
-
-def center_keys(raw: RawTables, _: AnalysisConfig) -> DataFrame:
-    uses = raw["products"].selectExpr("distribution_center_id AS id")
-    return _key_tally(raw["distribution_centers"], uses)
-
-
-def _key_tally(owners: DataFrame, uses: DataFrame, **measures: str) -> DataFrame:
-    """Per `id`, the rows that have it as their key (`owners`) and that refer to it (`uses`).
-
-    Counting both sides in one aggregation finds repeated keys and broken references alike. Unlike
-    a join, it shrinks a much-used key to one row per task before the shuffle.
+    Beside it are the order's `lines` and `lines_in_status`, both null if there are none.
     """
+    claims = [("true", "status", "NULL"), ("false", "NULL", "num_of_item")]
+    headers = raw["order_headers"].selectExpr(
+        "order_id", "true AS is_claim", stacked(["of_status", "status", "num_of_item"], claims)
+    )
+    lines = raw["order_items"].selectExpr("order_id", "true AS of_status", "status")
     return (
-        union_all([owners.selectExpr("id", "true AS is_owner"), uses])
-        .groupBy("id")
-        .agg(*named(owners="count(is_owner)", uses="count_if(is_owner IS NULL)", **measures))
+        union_all([headers, lines])
+        .groupBy("order_id", "of_status", "status", "num_of_item")
+        .agg(*named(claims="count(is_claim)", here="count_if(is_claim IS NULL)"))
+        .selectExpr(
+            "*",
+            "nullif(sum(here) OVER (PARTITION BY order_id), 0) AS lines",
+            "nvl2(status, nullif(here, 0), NULL) AS lines_in_status",
+        )
+        .where("claims > 0")
     )
 
 
-def _header_claims(raw: RawTables, claim: str) -> DataFrame:
-    """Each distinct value that an order's headers give a column, with the order's `lines`."""
-    lines = raw["order_items"].groupBy("order_id").agg(*named(lines="count(*)"))
-    return lookup(raw["order_headers"].select("order_id", claim).distinct(), lines, "order_id")
+def key_tally(raw: RawTables, config: AnalysisConfig, kinds: Collection[str]) -> DataFrame:
+    """Per `kind` and `id`, the rows that have it as their key (`owners`) and refer to it (`uses`).
+
+    Counting both sides in one aggregation finds repeated keys and broken references alike, from one
+    scan of each table. Unlike a join, it shrinks a much-used key to one row per task before the
+    shuffle.
+    """
+    mentions = []
+    for table, columns in _KEY_COLUMNS.items():
+        own_key = raw[table].columns[0]
+        is_future = f"created_at > {literal(config.cutoff)}" if table == "order_items" else "false"
+        wanted = [
+            (literal(kind), column, literal(column == own_key), is_future)
+            for column, kind in columns.items()
+            if kind in kinds
+        ]
+        if wanted:
+            mentions.append(raw[table].selectExpr(stacked(["kind", "id", "own", "late"], wanted)))
+    counts = named(owners="count_if(own)", uses="count_if(NOT own)", future_uses="count_if(late)")
+    return union_all(mentions).groupBy("kind", "id").agg(*counts)
 
 
 def _with_catalogue(rows: DataFrame, raw: RawTables, *columns: str) -> DataFrame:
