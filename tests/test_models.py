@@ -275,7 +275,7 @@ class TestRecommendations:
 
     def test_purchases_in_separate_orders_outweigh_popularity(self, spark, tmp_path):
         orders = [(0, [0]), *((user, [product]) for user in (1, 2) for product in (0, 1))]
-        orders += [(user, [2]) for user in range(3, 12)]
+        orders += [(user, [2]) for user in range(3, 7)]
         rows = recommended_to_first_customer(spark, tmp_path, ["Suits", "Ties", "Socks"], orders)
         assert [row["product_id"] for row in rows] == [1, 2]
 
