@@ -7,7 +7,8 @@ more in a shuffle than one entry per shard, and shards and buckets keep their si
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import starts_run, sum_by_key
+from tallyhouse.llm.arrays import ranges, starts_run, sum_by_key, whole
+from tallyhouse.llm.texts import TextBytes
 
 # Gives the 64-bit keys of some rows, one part after another.
 KeysOf = Callable[[pa.Table | pa.RecordBatch], Iterable[np.ndarray]]
 
 _BLOCKS = "shard long, bucket long, keys binary, numbers binary"
 _SMALLEST_SHARD_BYTES = 2**19
+_NO_KEYS = np.empty(0, np.int64)
 
 
 class Layout(NamedTuple):
@@ -64,27 +67,27 @@ class Layout(NamedTuple):
         """For every block, those of its keys that `table` (`key`, `value`) has, with the values."""
 
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            index, values = pd.Index(known["key"].to_numpy()), known["value"].to_numpy()
-            found = []
-            for keys in _unpacked(asked["keys"], np.int64):
-                at = index.get_indexer(keys)
-                found.append((keys[at >= 0], values[at[at >= 0]]))
-            return _block_table(asked["shard"].to_numpy(), asked["bucket"].to_numpy(), found)
+            keys, offsets = _unpacked(asked["keys"], np.int64)
+            at = pd.Index(known["key"].to_numpy()).get_indexer(keys)
+            found = np.flatnonzero(at >= 0)
+            values, offsets = known["value"].to_numpy()[at[found]], np.searchsorted(found, offsets)
+            return _blocks(asked["shard"], asked["bucket"], keys[found], values, offsets)
 
         table = table.selectExpr(f"pmod(key, {self.buckets}) AS bucket", "key", "double(value)")
         by_bucket = blocks.groupBy("bucket").cogroup(table.groupBy("bucket"))
         return by_bucket.applyInArrow(answer, _BLOCKS)
 
     def _counted(self, shard: int, parts: Iterable[np.ndarray]) -> pa.Table:
-        counted = [np.unique(part, return_counts=True) for part in parts]
-        keys, counts = (_joined([pair[side] for pair in counted], np.int64) for side in (0, 1))
+        counted = [np.unique(part, return_counts=True) for part in chain([_NO_KEYS], parts)]
+        keys, counts = map(np.concatenate, zip(*counted))
         counted.clear()
         keys, counts = sum_by_key(keys, counts)
         buckets = (keys % self.buckets).astype(np.min_scalar_type(self.buckets))
         order = np.argsort(buckets, kind="stable")
-        firsts = np.flatnonzero(starts_run(buckets[order]))
-        contents = ((keys[part], counts[part]) for part in np.split(order, firsts)[1:])
-        return _block_table(np.full(len(firsts), shard), buckets[order[firsts]], contents)
+        keys, counts, buckets = keys[order], counts[order], buckets[order]
+        firsts = np.flatnonzero(starts_run(buckets))
+        shards, buckets = np.full(len(firsts), shard), buckets[firsts].astype(np.int64)
+        return _blocks(shards, buckets, keys, counts, np.append(firsts, len(keys)))
 
 
 def totals(blocks: DataFrame, at_least: int = 1) -> DataFrame:
@@ -109,32 +112,38 @@ class Answers:
         return self._values[self._index.get_indexer(keys)]
 
 
-def _block_table(shards: np.ndarray, buckets: np.ndarray, contents: Iterable[tuple]) -> pa.Table:
-    packed = [(_packed(keys), _packed(numbers)) for keys, numbers in contents]
-    return pa.table(
-        {
-            "shard": pa.array(shards, pa.int64()),
-            "bucket": pa.array(buckets, pa.int64()),
-            "keys": pa.array([keys for keys, _ in packed], pa.binary()),
-            "numbers": pa.array([numbers for _, numbers in packed], pa.binary()),
-        }
-    )
+def _blocks(
+    shards: Sequence, buckets: Sequence, keys: np.ndarray, numbers: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
+    columns = [shards, buckets, _packed(keys, offsets), _packed(numbers, offsets)]
+    return pa.table(columns, ["shard", "bucket", "keys", "numbers"])
 
 
 def _contents(blocks: pa.Table, number_type: type) -> tuple[np.ndarray, np.ndarray]:
-    keys = _joined(_unpacked(blocks["keys"], np.int64), np.int64)
-    return keys, _joined(_unpacked(blocks["numbers"], number_type), number_type)
+    return _unpacked(blocks["keys"], np.int64)[0], _unpacked(blocks["numbers"], number_type)[0]
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle compresses far better."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Per block all first bytes, then all second bytes and so on, which compresses far better."""
+    data = np.empty(8 * len(numbers), np.uint8)
+    for byte, places in enumerate(_byte_places(offsets)):
+        data[places] = numbers.view(np.uint8)[byte::8]
+    return TextBytes(data, 8 * offsets).to_arrow().cast(pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray, number_type: type) -> Iterator[np.ndarray]:
-    for cell in column:
-        yield np.frombuffer(cell.as_py(), np.uint8).reshape(8, -1).T.ravel().view(number_type)
+def _unpacked(column: pa.ChunkedArray, number_type: type) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = TextBytes.of(whole(column))
+    numbers = np.empty(len(data), np.uint8)
+    for byte, places in enumerate(_byte_places(offsets // 8)):
+        numbers[byte::8] = data.take(places)
+    return numbers.view(number_type), offsets // 8
 
 
-def _joined(parts: Iterable[np.ndarray], number_type: type) -> np.ndarray:
-    return np.concatenate([np.empty(0, number_type), *parts])
+def _byte_places(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """Where every number's first byte lies when packed, then its second and so on."""
+    lengths = np.diff(offsets)
+    places = ranges(8 * offsets[:-1], lengths)
+    strides = np.repeat(lengths.astype(np.int32), lengths)
+    for _ in range(8):
+        yield places
+        places += strides
