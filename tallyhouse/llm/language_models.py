@@ -43,9 +43,19 @@ class LanguageModel(NamedTuple):
     columns: str
 
 
-def count_events(docs: DataFrame, events: Events, text_col: str = "text") -> DataFrame:
+def layout_for(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> Layout:
+    """Measure the texts. Each step below does so itself, unless it is given the result."""
+    # A row takes room even if its text is empty.
+    row_bytes = F.octet_length(text_or_empty(text_col)).cast("long") + 32
+    all_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
+    return Layout.fitting(docs.sparkSession, all_bytes, shard_bytes)
+
+
+def count_events(
+    docs: DataFrame, events: Events, text_col: str = "text", layout: Layout | None = None
+) -> DataFrame:
     """The `count` of every event `key` over all texts, those of repeated rows included."""
-    layout = _layout(docs, text_col, SHARD_BYTES)
+    layout = layout or layout_for(docs, text_col)
     texts = docs.select(valid_text(text_col).alias("text"))
     return checkpoint(totals(layout.blocks_by_batch(texts, partial(_keys, events))))
 
@@ -55,14 +65,14 @@ def score_texts(
     models: Sequence[LanguageModel],
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_bytes: int = SHARD_BYTES,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """For every row, its integer id as `doc_id` and the columns of all models.
 
     The texts are shuffled once, however many models there are. A null text is scored as an empty
     one, which consists of its end alone. Ids may be null or repeated; each row gets its own result.
     """
-    layout = _layout(docs, text_col, shard_bytes)
+    layout = layout or layout_for(docs, text_col)
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), valid_text(text_col).alias("text")
     ).withColumn("shard", layout.shard_of("doc_id", "text"))
@@ -90,9 +100,9 @@ def score_texts(
     return texts.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(score, schema)
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def count_words(docs: DataFrame, text_col: str = "text", layout: Layout | None = None) -> DataFrame:
     """The counts for `unigram_model`. Words are told apart by a 64-bit hash."""
-    return count_events(docs, _word_events, text_col)
+    return count_events(docs, _word_events, text_col, layout)
 
 
 def unigram_model(counts: DataFrame, smoothing: float = 0.1) -> LanguageModel:
@@ -130,10 +140,3 @@ def _word_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _keys(events: Events, rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     return (events(texts)[0] for texts in slices(rows["text"], _COUNTING_BYTES))
-
-
-def _layout(docs: DataFrame, text_col: str, shard_bytes: int) -> Layout:
-    # A row takes room even if its text is empty.
-    row_bytes = F.octet_length(text_or_empty(text_col)).cast("long") + 32
-    all_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
-    return Layout.fitting(docs.sparkSession, all_bytes, shard_bytes)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, ranges, row_sums, starts_run, sum_by_key
 from tallyhouse.llm.language_models import LanguageModel, count_events
+from tallyhouse.llm.tallies import Layout
 from tallyhouse.llm.texts import TextBytes
 
 DEFAULT_ORDER = 4
@@ -29,14 +30,17 @@ _EVENTS_PER_TASK = 50_000
 
 
 def count_contexts(
-    docs: DataFrame, order: int = DEFAULT_ORDER, text_col: str = "text"
+    docs: DataFrame,
+    order: int = DEFAULT_ORDER,
+    text_col: str = "text",
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Train on all texts: count every byte, and every text's end, after its last `order` bytes.
 
     The result is a plain table (`key`, `count`) that can be stored. The union of two such tables is
     the model of both corpora.
     """
-    return count_events(docs, partial(_events, order=_checked(order)), text_col)
+    return count_events(docs, partial(_events, order=_checked(order)), text_col, layout)
 
 
 def ppm_model(counts: DataFrame, order: int = DEFAULT_ORDER) -> LanguageModel:

@@ -12,7 +12,7 @@ from tallyhouse.llm import bpe, recipe
 from tallyhouse.llm.columns import fingerprint, text_or_empty
 from tallyhouse.llm.embedding_duplicates import embedding_duplicate_classes
 from tallyhouse.llm.language_id import identify_language, train_language_classifier
-from tallyhouse.llm.language_models import count_words, score_texts, unigram_model
+from tallyhouse.llm.language_models import count_words, layout_for, score_texts, unigram_model
 from tallyhouse.llm.license_templates import BASE_PHRASES, NAMES, NOTICES
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.near_duplicates import near_duplicate_classes
@@ -98,9 +98,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     A tenth of the documents are held out from training.
     """
     docs, held_out = read_table(spark, folder, "documents"), _fold(10) == 0
-    training = docs.where(~held_out.eqNullSafe(True))
-    models = [unigram_model(count_words(training)), ppm_model(count_contexts(training))]
-    scores = score_texts(docs, models)
+    training, layout = docs.where(~held_out.eqNullSafe(True)), layout_for(docs)
+    words, contexts = count_words(training, layout=layout), count_contexts(training, layout=layout)
+    scores = score_texts(docs, [unigram_model(words), ppm_model(contexts)], layout=layout)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.llm.language_models import count_words, score_texts, unigram_model
 from tallyhouse.llm.ppm import count_contexts, ppm_model
+from tallyhouse.llm.tallies import Layout
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import rows_of
 
@@ -44,6 +45,7 @@ def scribbles(seed, count):
     return ["".join(chance.choices("aabbcAé \n", k=chance.randint(0, 50))) for _ in range(count)]
 
 
+SPREAD = Layout(shards=5, buckets=11)
 TRAINING = [*scribbles(1, 60), *scribbles(1, 5), None, prose(1, 300)]
 SCORED = [*TRAINING[:20], *scribbles(2, 30), *ODD_TEXTS, prose(2, 400) * 150]
 
@@ -66,7 +68,7 @@ def test_a_case_worked_by_hand(spark):
 def test_ppm_matches_the_plain_model(spark, order):
     model = ppm_model(count_contexts(documents(spark, TRAINING), order), order)
     docs = with_clashes(documents(spark, SCORED), "shard", "score", "key")
-    rows = rows_of(score_texts(docs, [model], shard_bytes=100_000).orderBy("doc_id"))
+    rows = rows_of(score_texts(docs, [model], layout=SPREAD).orderBy("doc_id"))
     plain = PlainPpm(TRAINING, order)
     assert [row["score"] for row in rows] == pytest.approx(list(map(plain.score, SCORED)))
 
@@ -78,7 +80,7 @@ def test_the_baseline_matches_plain_counting(spark):
     counts = Counter(token for text in TRAINING for token in tokens(text))
     smoothed_total = counts.total() + 0.1 * (len(counts) + 1)
     model = unigram_model(count_words(documents(spark, TRAINING)))
-    rows = rows_of(score_texts(documents(spark, SCORED), [model], shard_bytes=100_000))
+    rows = rows_of(score_texts(documents(spark, SCORED), [model], layout=SPREAD))
     assert len(rows) == len(SCORED)
     for row in rows:
         seen = [counts[token] for token in tokens(SCORED[row["doc_id"]])]
