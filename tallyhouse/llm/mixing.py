@@ -112,7 +112,7 @@ def _targets(
     weight = F.col("weight")
     limit = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
 
-    # `rate` is the tokens per unit of weight. Each round passes on the excess of the full sources.
+    # `rate` is the tokens per unit of weight. Each pass hands on the excess of the full sources.
     rate = 0.0
     while True:
         is_full = limit <= weight * rate

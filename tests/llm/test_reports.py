@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm import recipe, reports
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.license_templates import BASE_PHRASES
 from tallyhouse.plain_sql import statement
 from tests.llm.support import ODD_TEXTS, table, with_clashes
@@ -136,6 +137,11 @@ def test_nearest_embeddings_match_their_sql(spark, sample_export):
     assert_same_rows(rows_of(reports.nearest_embeddings(spark, sample_export)), expected)
 
 
+def test_a_report_runs_from_the_command_line(spark, sample_export, docs, tmp_path):
+    main(["license_findings", sample_export, str(tmp_path / "found")])
+    assert by_id(read(tmp_path, "found")).keys() == docs.keys()
+
+
 def test_the_mix_meets_its_targets(report):
     rows, taken = [row for row, _ in report(reports.source_mix, native=True)], Counter()
     for row in rows:
