@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 source tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyhouse.llm.language_id import UNDETERMINED, identify_language, train_la
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality import grade_quality, train_quality_model
 from tallyhouse.operators.joins import measured
+from tallyhouse.session import build_session, size_shuffles
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -86,6 +89,20 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder that holds the documents and their labels")
+    parser.add_argument("target", help="folder to write each stage's result under")
+    args = parser.parse_args()
+    spark = build_session()
+    size_shuffles(spark, args.folder)
+    run(spark, args.folder, args.target)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The whole `row` in one column, where the columns that an operator adds cannot replace any."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    main()
