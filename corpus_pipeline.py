@@ -1,7 +1,8 @@
 """Turn raw documents into token ids for training: filter, remove near duplicates, mix, encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return the columns that they were given.
+source tables. All but the last return the columns that they were given, unchanged and whatever they
+are called. Texts of any length are processed whole, and no documents give no rows.
 """
 
 import argparse
@@ -23,28 +24,45 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely junk or abusive than clean, as learned from the labels."""
+    """Drop what is more likely junk or abusive than clean, as learned from the labels.
+
+    Each row is judged by its text alone, null as empty, so repeated rows stay or go together. An
+    even chance is enough to stay. Without usable labels, nothing is dropped.
+    """
     ratings = recipe.graded_ratings(recipe.read_table(spark, sf_dir, "labels"))
     model = train_quality_model(recipe.read_table(spark, sf_dir, "documents"), ratings)
     return grade_quality(_beside_text(docs), model, recipe.CLEAN).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that no one language of the corpus accounts for."""
-    identified = identify_language(_beside_text(docs), train_language_classifier(docs))
+    """Drop texts without letters, and those that no one language of the corpus accounts for.
+
+    Null and empty texts go. A row's own `lang` teaches the classifier but does not decide its fate,
+    so it may be null, and repeated rows stay or go together. If no row has a language, nothing can
+    be learned, and only the texts without letters go.
+    """
+    classifier = train_language_classifier(docs)
+    if not classifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(_beside_text(docs), classifier)
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return identified.where(is_clear).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from every group of copies and near copies."""
+    """Keep the document with the smallest id from every group of copies and near copies.
+
+    Null and empty texts are one group. Of repeated rows one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the house mix takes it: not at all, once or twice.
 
-    Texts stay whole, so the one document per source that the mix takes in part is rounded.
+    Texts stay whole, so the one document per source that the mix takes in part is rounded, up from
+    a half. Texts without words go. Null is a source like any other. Rows that share an id, or have
+    none, are each given as often as they are taken on average.
     """
     copies = (
         recipe.standard_mix(docs)
@@ -60,7 +78,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for every row of the mix."""
+    """One row of token ids for every row of the mix, repeats included. A null text has no ids."""
     return bpe.encode(docs, recipe.standard_tokenizer()).selectExpr(
         "doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids"
     )
