@@ -195,5 +195,7 @@ def test_stages_take_odd_rows_and_none(spark, tiny_export, name, stage):
     result = stage(spark, given, tiny_export)
     assert 100 < result.count() and (name == "tokens" or result.dtypes == given.dtypes)
     if name == "language":
+        unlabelled = stage(spark, table(spark, odd[:-1], sample.schema), tiny_export)
+        assert unlabelled.count() == 12
         assert result.where("text IS NULL OR text LIKE '1234%'").isEmpty()
     assert stage(spark, given.where("false"), tiny_export).isEmpty()
