@@ -10,7 +10,7 @@ A table has one writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,13 +108,13 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(rows, tag, replaced_partitions=None)
+        self._write(rows, tag, stays=lambda folder: False)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
     ) -> None:
         """Swap the given partitions for `rows`, leaving the files of all others as they are."""
-        self._write(rows, tag, replaced_partitions=partitions)
+        self._write(rows, tag, stays=lambda folder: _partition_value(folder) not in partitions)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows, in no more files than their size calls for.
@@ -123,16 +123,12 @@ class Table:
         15 such groups before those, and so on. So the list of folders grows with the logarithm of
         the writes, and so does the number of times that a row is rewritten.
         """
-        previous = self.latest()
-        if previous is None or self.layout.partition_by:
-            return self._write(rows.hint("rebalance"), tag, replaced_partitions=())
-        kept, number = len(previous.folders), previous.number + 1
-        while number % _GROUP_OF_APPENDS == 0:
-            kept, number = max(kept - _GROUP_OF_APPENDS + 1, 0), number // _GROUP_OF_APPENDS
-        if absorbed := previous.folders[kept:]:
+        previous, absorbed = self.latest(), []
+        if previous and not self.layout.partition_by:
+            absorbed = previous.folders[::-1][: _writes_absorbed_by(previous.number + 1)]
+        if absorbed:
             rows = rows.unionByName(self.read(commit=replace(previous, folders=absorbed)))
-        folders = previous.folders[:kept] + self._write_files(rows.hint("rebalance"))
-        self._commit(previous, tag, rows.schema.jsonValue(), folders)
+        self._write(rows.hint("rebalance"), tag, stays=lambda folder: folder not in absorbed)
 
     def clear(self, tag: str | None = None) -> None:
         previous = self._current()
@@ -162,16 +158,9 @@ class Table:
     def _partition_folders(self, load: str) -> list[str]:
         return [files.join(load, name) for name in self._data.names(load)]
 
-    def _write(
-        self, rows: DataFrame, tag: str | None, replaced_partitions: Collection[str] | None
-    ) -> None:
+    def _write(self, rows: DataFrame, tag: str | None, stays: Callable[[str], bool]) -> None:
         previous = self.latest() or Commit(0, None, {}, [])
-        kept = [
-            folder
-            for folder in previous.folders
-            if replaced_partitions is not None
-            and _partition_value(folder) not in replaced_partitions
-        ]
+        kept = list(filter(stays, previous.folders))
         self._commit(previous, tag, rows.schema.jsonValue(), kept + self._write_files(rows))
 
     def _commit(self, previous: Commit, tag: str | None, schema: dict, folders: list[str]) -> None:
@@ -192,6 +181,11 @@ class Table:
         return self._partition_folders(load) if partition_by else [load]
 
 
+def _writes_absorbed_by(number: int) -> int:
+    groups, rest = divmod(number, _GROUP_OF_APPENDS)
+    return 0 if rest else _GROUP_OF_APPENDS - 1 + _writes_absorbed_by(groups)
+
+
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -55,11 +55,15 @@ def live_table_stops(name, ids):
         (streams.stream_visits, live_table_stops("visits", "visit_events"), "visits"),
         (
             streams.stream_purchase_tieout,
-            around("purchase_balances_backlog", MISMATCHES, "tieout_lines_seen_backlog")
-            + around("purchase_tieout_waiting", "purchase_balances"),
+            around("purchase_tieout_waiting", "purchase_balances_backlog", MISMATCHES)
+            + around("tieout_lines_seen_backlog", "purchase_balances"),
             MISMATCHES,
         ),
-        (streams.stream_weekly_trade, around(TRADE, "weekly_orders_seen_backlog"), TRADE),
+        (
+            streams.stream_weekly_trade,
+            around("provisional_lines", TRADE, "weekly_orders_seen_backlog"),
+            TRADE,
+        ),
         (streams.stream_quality_monitor, around(FAILURES), FAILURES),
     ],
 )
