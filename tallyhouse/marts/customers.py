@@ -45,7 +45,7 @@ SEGMENT_RULES = {
 }
 
 # Current spells share one partition, and closed ones lie with the year in which they ended.
-DIMENSION_LAYOUT = Layout("valid_to_year", derived_as="year(valid_to)")
+DIMENSION_LAYOUT = Layout("valid_to_year", derived_as="year(valid_to)", rebalance=True)
 CUSTOMER_ATTRIBUTES = (
     "age",
     "gender",
