@@ -27,7 +27,7 @@ ROWS_WITHOUT_DATA = {
     "funnel_reach": 10,
     "regional_dc_case": 1,
     "planning_scenarios": 2,
-    "warehouse_publish": 363,
+    "warehouse_publish": 360,
 }
 # The jobs that update something, and the job that first stores it.
 STORED_BY = {
