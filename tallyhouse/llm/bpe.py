@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a published vocabulary in `tokenizer.json` form.
 
-Neither direction shuffles. Within a few megabytes of text each distinct piece is merged only once.
+Neither direction shuffles. Within a megabyte of text each distinct piece is merged only once.
 """
 
 import json
@@ -22,7 +22,7 @@ from tallyhouse.llm.texts import TextBytes, slices
 
 # Vocabulary files show these bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**20
 
 
 class ByteBpe:
