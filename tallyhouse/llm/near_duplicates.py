@@ -51,7 +51,7 @@ class MinHashSettings:
     bands: int = 25
     band_size: int = 5
     seed: int = 0
-    shard_bytes: int = 12 * 2**20
+    shard_bytes: int = 8 * 2**20
     tile_load: int = 2**18
 
     def __post_init__(self):
