@@ -33,7 +33,7 @@ _PROFILES = (
     "node long, total double, novelty double, load long, "
     "bands array<long>, shingles array<long>, weights array<float>"
 )
-_SMALLEST_LOAD = 512
+_SMALLEST_LOAD = 1024
 # Weights are single-precision, so a similarity right on the threshold may come out just below it.
 _ROUNDING = 1e-7
 
