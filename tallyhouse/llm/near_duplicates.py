@@ -73,9 +73,10 @@ def near_duplicate_classes(
     """One row per document: `doc_id`, `class_id`, `kept`, `copy_of` and `n_rows`.
 
     Texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold. A
-    shingle weighs `(1 + ln tf) * (1 + ln((1 + n) / (1 + df)))`. `n` and `df` cover the whole corpus
-    with equal texts counted once, so that copying a text does not part it from its near copies.
-    Words are compared without case and ASCII punctuation.
+    shingle weighs `(1 + ln tf) * (1 + log((1 + n) / (1 + df)))`, where `n` and `df` cover the whole
+    corpus. Equal texts count once, and that logarithm is to the base `1 + n`, so the rarest shingle
+    weighs at most twice the commonest. Otherwise the more near copies a text had, the less alike
+    they would look. Words are compared without case and ASCII punctuation.
 
     `class_id` is the smallest id that links lead to, and that document is `kept`. `copy_of` is the
     smallest id with the very same text. A text of fewer words than a shingle is one shingle. One
@@ -192,7 +193,7 @@ def _signed(
 ) -> pa.Table:
     keys, counts, offsets = _counted_shingles(word_lists, settings.shingle_words)
     frequency = np.maximum(frequencies[keys], 1)
-    rarity = 1 + np.log((1 + text_count) / (1 + frequency))
+    rarity = 1 + np.log((1 + text_count) / (1 + frequency)) / np.log(1 + text_count)
     weights = ((1 + np.log(counts)) * rarity).astype(np.float32)
     is_shared = frequency > 1
     shared, own = (arrays.row_sums(weights * mask, offsets) for mask in (is_shared, ~is_shared))

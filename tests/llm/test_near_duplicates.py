@@ -26,7 +26,8 @@ def brute_force_classes(texts):
     texts = [text or "" for text in texts]
     counts = {text: shingles(text) for text in texts}
     frequency = Counter(shingle for each in counts.values() for shingle in each)
-    rarity = {key: 1 + math.log((1 + len(counts)) / (1 + df)) for key, df in frequency.items()}
+    corpus = 1 + len(counts)
+    rarity = {key: 1 + math.log(corpus / (1 + df), corpus) for key, df in frequency.items()}
     weights = {
         text: {key: (1 + math.log(tf)) * rarity[key] for key, tf in each.items()}
         for text, each in counts.items()
@@ -93,6 +94,24 @@ def test_a_large_group_in_many_tiles_loses_no_link(spark):
     assert by_key(classes, "doc_id", "class_id") == expected
 
 
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_corpus(spark):
+    chance = random.Random(3)
+    copies = [edited(words(0, 150), 1, chance, [f"change{number}"]) for number in range(400)]
+    docs = documents(spark, copies + [prose(seed, 20) for seed in range(1, 801)])
+    classes = by_key(near_duplicate_classes(docs), "doc_id", "class_id")
+    assert classes == {doc_id: doc_id if doc_id >= 400 else 0 for doc_id in range(1200)}
+
+
+def test_a_passage_that_many_share_counts_for_less(spark):
+    def classes(sharers):
+        texts = [f"{prose(0, 104)} {prose(seed, 11)}" for seed in range(1, sharers + 1)]
+        docs = documents(spark, texts + [prose(seed, 20) for seed in range(sharers + 1, 101)])
+        return near_duplicate_classes(docs).where("kept").count()
+
+    # Unweighted, any two of these have 100 of their 122 shingles in common.
+    assert (classes(sharers=2), classes(sharers=50)) == (99, 100)
+
+
 def test_dropping_keeps_one_row_of_a_class_and_all_columns(spark):
     text = prose(1, 100)
     rows = [(5, text), (5, text), (7, f"{text} more"), (8, None), (9, ""), (None, text)]
