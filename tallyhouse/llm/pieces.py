@@ -25,10 +25,13 @@ def character_kinds() -> np.ndarray:
     Each version of Unicode adds letters, so the tables are those of the library that the
     vocabulary files are made for.
     """
-    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode(_UTF_32)
+    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, all_others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        kinds[_code_points(Replace(Regex(all_others), "").normalize_str(characters))] = kind
+    # In parts, since the library takes over a hundred bytes for each character.
+    for part in np.array_split(codes, 128):
+        characters = part.tobytes().decode(_UTF_32)
+        for kind, all_others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+            kinds[_code_points(Replace(Regex(all_others), "").normalize_str(characters))] = kind
     return kinds
 
 
