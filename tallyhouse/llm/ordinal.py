@@ -34,6 +34,38 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def fit_calibrated(
+    folds: list[list[SparseRows]], levels: np.ndarray, width: int, ridge: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit to all folds, then set the steepness and the thresholds by how unseen rows are placed.
+
+    With more features than rows, a fit places its own rows far better than new ones, which drift
+    towards the commonest level. So each fold is also placed by a fit to the others (after Platt,
+    1999). The plain fit stands if a fold lacks a level, or if those places do not rise with it.
+    """
+
+    def fit_without(left_out: int | None) -> tuple[np.ndarray, np.ndarray]:
+        parts = [part for number, fold in enumerate(folds) if number != left_out for part in fold]
+        return fit_cumulative_link(parts, levels[fold_of != left_out], width, ridge, max_steps)
+
+    sizes = [sum(len(part.offsets) - 1 for part in fold) for fold in folds]
+    fold_of = np.repeat(np.arange(len(folds)), sizes)
+    weights, thresholds = fit_without(None)
+    if len(set(zip(fold_of, levels))) < len(folds) * (len(thresholds) + 1):
+        return weights, thresholds
+
+    unseen = []
+    for number, fold in enumerate(folds):
+        own_weights, own_thresholds = fit_without(number)
+        positions = np.concatenate([part.times(own_weights) for part in fold])
+        # Each fit has a line of its own. Its thresholds tell how that lies on the common one.
+        unseen.append(positions + np.interp(positions, own_thresholds, thresholds - own_thresholds))
+    rows = np.arange(len(levels) + 1)
+    placed = SparseRows(np.zeros(len(levels), np.int32), np.concatenate(unseen), rows)
+    (steepness,), calibrated = fit_cumulative_link([placed], levels, 1, ridge, max_steps)
+    return (weights * steepness, calibrated) if steepness > 0 else (weights, thresholds)
+
+
 def fit_cumulative_link(
     parts: list[SparseRows], levels: np.ndarray, width: int, ridge: float, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -43,26 +75,32 @@ def fit_cumulative_link(
     that tell levels apart by themselves. Otherwise thousands of chance words would explain the
     sample before the few telling ones got their weight (after Wang and Manning, 2012).
     """
-    scales = (_BASE_SCALE + _contrasts(parts, levels, width)).astype(np.float32)
-    parts = [part._replace(values=part.values * scales[part.columns]) for part in parts]
+    scales = _BASE_SCALE + _contrasts(parts, levels, width)
     at_or_below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds = np.log(at_or_below / (1 - at_or_below))
     start = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
-    best = minimise(lambda at: penalised_loss(at, parts, levels, width, ridge), start, max_steps)
+    problem = (parts, levels, width, ridge, scales)
+    best = minimise(lambda at: penalised_loss(at, *problem), start, max_steps)
     return best[:width] * scales, np.cumsum(_threshold_steps(best[width:]))
 
 
 def penalised_loss(
-    parameters: np.ndarray, parts: list[SparseRows], levels: np.ndarray, width: int, ridge: float
+    parameters: np.ndarray,
+    parts: list[SparseRows],
+    levels: np.ndarray,
+    width: int,
+    ridge: float,
+    scales: np.ndarray | float = 1.0,
 ) -> tuple[float, np.ndarray]:
     """The negative log likelihood with a ridge penalty, and its gradient.
 
-    After the weights come the first threshold and the logarithm of each gap, which keeps the
-    thresholds in order.
+    The weights are in units of `scales`. After them come the first threshold and the logarithm of
+    each gap, which keeps the thresholds in order.
     """
     weights, steps = parameters[:width], _threshold_steps(parameters[width:])
     edges = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
-    positions = np.concatenate([part.times(weights) for part in parts])
+    scaled = weights * scales
+    positions = np.concatenate([part.times(scaled) for part in parts])
     below, above = edges[levels] - positions, edges[levels + 1] - positions
     # logistic(above) - logistic(below), as a product whose factors cannot cancel.
     spread = -np.expm1(below - above)
@@ -71,9 +109,10 @@ def penalised_loss(
     by_below = logistic(below) + (1 - spread) / spread
     by_above = -logistic(-above) - (1 - spread) / spread
     ends = np.cumsum([len(part.offsets) - 1 for part in parts])
-    by_weight = ridge * weights
+    by_scaled = np.zeros(width)
     for part, by_position in zip(parts, np.split(-by_below - by_above, ends)):
-        by_weight += part.transposed_times(by_position, width)
+        by_scaled += part.transposed_times(by_position, width)
+    by_weight = by_scaled * scales + ridge * weights
     by_edge = np.bincount(levels, by_below, len(edges))
     by_edge += np.bincount(levels + 1, by_above, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, steps[1:])

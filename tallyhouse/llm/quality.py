@@ -1,22 +1,24 @@
 """Learn graded quality ratings from text, by ordinal regression on hashed features.
 
-A text is described by its words, by the shapes of its tokens (case, digits and punctuation), and by
-how often its phrases recur. A feature's value is the fourth root of its share of its own kind. That
-puts long and short texts on one scale, and still lets a single word count in a long one.
+A text is described by its words and their stems, by the shapes of its tokens (case, digits and
+punctuation), and by how often its phrases recur. A feature's value is a root of its share of its
+kind. That puts long and short texts on one scale, and still lets a few words count in a long one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import broadcast_model, may_be_lowest, valid_text, with_computed
-from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link, logistic
-from tallyhouse.llm.texts import NOT_SPACE, TextBytes, plain_words, shingles, slices
+from tallyhouse.llm.ordinal import SparseRows, fit_calibrated, logistic
+from tallyhouse.llm.texts import ALPHANUMERIC, NOT_SPACE, TextBytes, shingles, slices
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import checkpoint
 
@@ -27,9 +29,14 @@ _SHAPES[ord("a") : ord("z") + 1] = _SHAPES[0x80:] = ord("a")
 _SHAPES[ord("0") : ord("9") + 1] = ord("0")
 
 _PHRASE_WORDS = 3
-# A text has few features of form and many words, which would otherwise drown them.
-_FORM_WEIGHT = 3
-_EXAMPLES_AT_ONCE = 2048
+# A short and a long stem carry what was learned of a word over to its other forms and compounds.
+_STEM_BYTES = (4, 7)
+# The factor and power that turn a share into a value. A text has few features of form and many of
+# wording, which would drown them at the same power.
+_WORDING, _FORM = (4, 0.5), (3, 0.25)
+_FOLDS = 3
+_SAMPLE_TASKS = 16
+_EXAMPLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,8 @@ def train_quality_model(
 
     It is fitted on a sample of whole rated texts, drawn by `seed`: at most `max_examples` of them,
     and at most `max_bytes` in all. Ratings without a grade or a document are ignored. Repeated rows
-    count once, and a document with several different grades is an example of each.
+    count once, and a document with several different grades is an example of each. The thresholds
+    are calibrated by cross-validation, unless a grade is too rare to occur in every fold.
     """
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     texts = texts.selectExpr("*", "octet_length(text) AS bytes")
@@ -86,18 +94,21 @@ def train_quality_model(
         for columns, values, offsets in (hashed_features(each, features) for each in slices(batch)):
             yield arrays.to_lists(columns, offsets), arrays.to_lists(values, offsets)
 
-    sample = texts.join(F.broadcast(chosen), ["id", "bytes"]).dropDuplicates(["draw"])
+    sample = (
+        texts.join(F.broadcast(chosen), ["id", "bytes"])
+        .dropDuplicates(["draw"])
+        .repartition(_SAMPLE_TASKS, "draw")
+        .sortWithinPartitions("draw")
+    )
     sample = with_computed(sample, F.col("text"), describe, "slots array<int>, sizes array<float>")
-    examples = sample.select("draw", "grade", "slots", "sizes").toArrow().sort_by("draw")
+    examples = sample.select("grade", "slots", "sizes").toArrow()
 
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(features))
-    parts = [
-        SparseRows(arrays.from_lists(batch["slots"])[0], *arrays.from_lists(batch["sizes"]))
-        for batch in examples.to_batches(_EXAMPLES_AT_ONCE)
-    ]
-    weights, thresholds = fit_cumulative_link(parts, levels, features, ridge, max_steps)
+    edges = np.linspace(0, len(examples), _FOLDS + 1, dtype=int)
+    folds = [_in_parts(examples[start:end]) for start, end in pairwise(edges)]
+    weights, thresholds = fit_calibrated(folds, levels, features, ridge, max_steps)
     return QualityModel(grades, thresholds, weights)
 
 
@@ -136,23 +147,29 @@ def grade_quality(
 
 def hashed_features(texts: pa.Array, width: int) -> SparseRows:
     """The features of each text, hashed into `width` columns."""
-    words, word_offsets = plain_words(texts)
-    phrases, phrase_offsets = shingles(words, word_offsets, _PHRASE_WORDS)
+    lowered = TextBytes.of(pc.utf8_lower(texts))
+    spans = lowered.words(ALPHANUMERIC)
+    words = lowered.hashes(spans)
+    phrases, phrase_offsets = shingles(words, spans.offsets, _PHRASE_WORDS)
     repeats = arrays.count_in_rows(phrases, phrase_offsets)[1]
     recurrence = np.repeat(arrays.scramble(np.frexp(repeats)[1]), repeats)
 
+    shapes, shape_offsets = _shapes(texts)
+    stems = map(spans.stems, _STEM_BYTES)
+    # Each kind's hashes, their offsets, and the offsets of the whole that they are a share of.
     kinds = (
-        (words, word_offsets, 1),
-        (*_shapes(texts), _FORM_WEIGHT),
-        (recurrence, phrase_offsets, _FORM_WEIGHT),
+        (words, spans.offsets, spans.offsets, _WORDING),
+        *((arrays.scramble(lowered.hashes(s)), s.offsets, spans.offsets, _WORDING) for s in stems),
+        (shapes, shape_offsets, shape_offsets, _FORM),
+        (recurrence, phrase_offsets, phrase_offsets, _FORM),
     )
     cells, values = [], []
-    for hashes, offsets, weight in kinds:
+    for hashes, offsets, whole, (factor, power) in kinds:
         cell = arrays.owners(offsets) * width + (hashes % width).view(np.int64)
         cell, counts = np.unique(cell, return_counts=True)
         cells.append(cell)
-        shares = (counts / np.diff(offsets)[cell // width]).astype(np.float32)
-        values.append(weight * np.sqrt(np.sqrt(shares)))
+        shares = (counts / np.diff(whole)[cell // width]).astype(np.float32)
+        values.append(factor * shares**power)
     cells, values = np.concatenate(cells), np.concatenate(values)
     order = np.argsort(cells, kind="stable")
     rows, columns = np.divmod(cells[order], width)
@@ -160,6 +177,13 @@ def hashed_features(texts: pa.Array, width: int) -> SparseRows:
     return SparseRows(columns.astype(np.int32), values[order], offsets)
 
 
+def _in_parts(examples: pa.Table) -> list[SparseRows]:
+    return [
+        SparseRows(arrays.from_lists(batch["slots"])[0], *arrays.from_lists(batch["sizes"]))
+        for batch in examples.to_batches(_EXAMPLES_AT_ONCE)
+    ]
+
+
 def _shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and offsets of the tokens with every run cut to one sign: `Buy!!!` becomes `Aa!`."""
     data, offsets = TextBytes.of(texts)

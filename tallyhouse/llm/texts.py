@@ -27,6 +27,12 @@ class Words(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
 
+    def stems(self, length: int) -> "Words":
+        """The first `length` bytes of every word that has more."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        starts = self.starts[longer]
+        return Words(starts, starts + length, np.searchsorted(longer, self.offsets))
+
 
 class TextBytes(NamedTuple):
     """The UTF-8 bytes of several texts, end to end."""

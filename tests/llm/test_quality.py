@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyhouse.llm.ordinal import SparseRows, fit_cumulative_link, penalised_loss
+from tallyhouse.llm.ordinal import SparseRows, fit_calibrated, fit_cumulative_link, penalised_loss
 from tallyhouse.llm.quality import grade_quality, train_quality_model
 from tests.llm.support import ODD_TEXTS, documents, table, with_clashes, words
 from tests.support import rows_of
@@ -38,9 +38,11 @@ def model(rated):
     return train_quality_model(*rated)
 
 
-def test_the_gradient_matches_differences():
+@pytest.mark.parametrize("scales", [1.0, np.array([0.3, 1, 4])], ids=["plain", "scaled"])
+def test_the_gradient_matches_differences(scales):
     random = np.random.default_rng(0)
-    problem = ([dense(random.normal(size=(n, 3))) for n in (7, 13)], np.arange(20) % 4, 3, 0.5)
+    parts = [dense(random.normal(size=(n, 3))) for n in (7, 13)]
+    problem = (parts, np.arange(20) % 4, 3, 0.5, scales)
     at = random.normal(size=6)
     slopes = [
         (penalised_loss(at + step, *problem)[0] - penalised_loss(at - step, *problem)[0]) / 2e-6
@@ -57,6 +59,44 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.07)
 
 
+def test_calibration_makes_an_overfitted_model_more_likely_on_new_rows():
+    random = np.random.default_rng(2)
+    features = random.normal(size=(3300, 200))
+    levels = np.searchsorted([-3, -1.5], 2 * features[:, 0] + random.logistic(size=3300))
+    parts = [dense(rows) for rows in np.split(features[:300], 3)]
+
+    def loss_on_new_rows(weights, thresholds):
+        at = np.concatenate([weights, thresholds[:1], np.log(np.diff(thresholds))])
+        return penalised_loss(at, [dense(features[300:])], levels[300:], 200, ridge=0)[0]
+
+    problem = (levels[:300], 200, 0.01, 200)
+    calibrated = loss_on_new_rows(*fit_calibrated([[part] for part in parts], *problem))
+    assert calibrated < loss_on_new_rows(*fit_cumulative_link(parts, *problem)) / 2
+
+
+def test_a_level_too_rare_for_every_fold_leaves_the_plain_fit():
+    parts = [dense(np.array(rows)) for rows in ([[-1.0], [1.0]], [[2.0]], [[3.0]])]
+    problem = (np.array([0, 1, 1, 1]), 1, 0.1, 50)
+    fitted = np.concatenate(fit_calibrated([[part] for part in parts], *problem))
+    assert fitted == pytest.approx(np.concatenate(fit_cumulative_link(parts, *problem)))
+
+
+def test_fewer_ratings_than_folds_still_give_a_model(spark):
+    docs = documents(spark, [text_of_grade(1, 0), text_of_grade(4, 1)])
+    two = train_quality_model(docs, table(spark, [(0, 1), (1, 4)], RATING))
+    rows = rows_of(grade_quality(docs, two, min_grade=4).orderBy("doc_id"))
+    assert [row["kept"] for row in rows] == [False, True]
+
+
+def test_a_new_form_of_a_telling_word_is_known_by_its_stem(spark):
+    # Made up for the test: no two texts have the same form of the stand-in for abuse.
+    texts = [text_of_grade(3 + n % 2, n).replace("rudeword", f"rudeword{n}") for n in range(160)]
+    docs, ratings = documents(spark, texts), [(n, 3 + n % 2) for n in range(120)]
+    learned = train_quality_model(docs, table(spark, ratings, RATING))
+    rows = rows_of(grade_quality(docs.where("doc_id >= 120"), learned, 4).orderBy("doc_id"))
+    assert [row["kept"] for row in rows] == [False, True] * 20
+
+
 def test_unseen_texts_get_their_grade(spark, model):
     grades = [GRADES[at % 3] for at in range(90)]
     docs = documents(spark, map(text_of_grade, grades, range(1000, 1090)))
