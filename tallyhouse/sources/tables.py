@@ -31,13 +31,15 @@ class Layout:
     else a value that is `derived_as` an expression and not shown to readers. `cluster_by` orders
     the rows within a partition. It should end in the table's key, so that a value which dominates
     the table can still be divided between tasks. Without it, `rebalance` merely gathers each
-    partition's rows into well-sized files, which saves the pass that samples the ranges.
+    partition's rows into well-sized files, which saves the pass that samples the ranges. Few
+    `page_rows` suit a table from which single rows are looked up.
     """
 
     partition_by: str | None = None
     derived_as: str | None = None
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = False
+    page_rows: int | None = None
 
     @property
     def partition_value(self) -> str | None:
@@ -177,6 +179,8 @@ class Table:
         load = self._data.new_subfolder(LOAD_PREFIX)
         partition_by = self.layout.partition_by
         writer = self.layout.arrange(rows).write
+        if self.layout.page_rows:
+            writer = writer.option("parquet.page.row.count.limit", self.layout.page_rows)
         writer.parquet(files.join(self.path, load), partitionBy=partition_by)
         return self._partition_folders(load) if partition_by else [load]
 

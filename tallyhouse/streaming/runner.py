@@ -12,6 +12,7 @@ from tallyhouse.sources import export, files
 from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.staging.settings import up_to_cutoff
 from tallyhouse.streaming.gate import DateGate
+from tallyhouse.streaming.index import INDEX_LAYOUT, PartitionIndex
 from tallyhouse.streaming.repeats import SeenIds, id_masks
 from tallyhouse.streaming.sinks import LiveTable, Summary
 
@@ -56,7 +57,10 @@ class StreamRun:
     def live_table(self, summary: Summary) -> LiveTable:
         merged = self.table(summary.name, summary.layout)
         backlog = self.table(f"{summary.name}_backlog")
-        return LiveTable(summary, merged, backlog, self.batches_per_merge)
+        index = None
+        if key := summary.indexed_by:
+            index = PartitionIndex(merged, key, self.table(f"{summary.name}_index", INDEX_LAYOUT))
+        return LiveTable(summary, merged, backlog, self.batches_per_merge, index)
 
     def seen_ids(self, name: str, id_column: str, day_column: str) -> SeenIds:
         return SeenIds(self.live_table(id_masks(f"{name}_seen")), id_column, day_column)

@@ -15,7 +15,9 @@ from tallyhouse.staging.events import clean_page_views
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import Summary, same_keys
 
-SESSIONS = Summary("fact_sessions", FACT_LAYOUT, join_fragments, same_keys("session_id"))
+SESSIONS = Summary(
+    "fact_sessions", FACT_LAYOUT, join_fragments, same_keys("session_id"), indexed_by="session_id"
+)
 
 _NOT_IN_SESSIONS = ("ip_address", "postal_code", "uri")
 

@@ -9,6 +9,7 @@ from tallyhouse.functions import named
 from tallyhouse.operators.joins import match_keys
 from tallyhouse.operators.merge import partitions_of
 from tallyhouse.sources.tables import Commit, Layout, Table
+from tallyhouse.streaming.index import PartitionIndex
 
 _TAG_PREFIX = "batch "
 
@@ -21,7 +22,8 @@ class Summary:
     of its parts. `match(rows, parts, how)` is a "semi" or "anti" join that tells which of the
     stored rows the parts can change. With `fixed_partition`, those always lie in the parts' own
     partitions, so a merge need not look for them in the others. `earliest_partition` is an
-    expression for the first one in which it has to look on a part's account.
+    expression for the first one in which it has to look on a part's account. Where they can lie
+    anywhere, `indexed_by` names the key by which they are found.
     """
 
     name: str
@@ -30,6 +32,7 @@ class Summary:
     match: Callable[[DataFrame, DataFrame, str], DataFrame]
     fixed_partition: bool = False
     earliest_partition: str | None = None
+    indexed_by: str | None = None
 
     def revise(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         changed = self.combine(self.match(rows, parts, "semi").unionByName(parts))
@@ -54,6 +57,7 @@ class LiveTable:
     merged: Table
     backlog: Table
     batches_per_merge: int
+    index: PartitionIndex | None = None
 
     def exists(self) -> bool:
         return self.merged.exists()
@@ -77,6 +81,8 @@ class LiveTable:
         """Add the summary of one batch."""
         if not self.exists():
             self.merged.replace(parts, _tag(batch_id))
+            if self.index:
+                self.index.catch_up()
         elif not _already_has(self.merged, batch_id):
             append_batch(self.backlog, parts.selectExpr("*", f"{batch_id}L AS _batch"), batch_id)
         if batch_id % self.batches_per_merge == 0:
@@ -87,19 +93,27 @@ class LiveTable:
         newest = _last_batch(self.backlog.latest())
         if newest <= _last_batch(self.merged.latest()):
             return
-        rows, pending = self._rows_and_pending()
+        _, pending = self._rows_and_pending(partitions=())
         affected = [pending]
-        if earliest := self.summary.earliest_partition:
-            since = pending.selectExpr(f"string(min({earliest}))").first()[0]
-            reached = [value for value in self.merged.partitions() if since and value >= since]
-            rows = self.merged.read(reached)
         if not self.summary.fixed_partition:
+            rows = self.merged.read(self._partitions_reached_by(pending))
             affected.append(self.summary.match(rows, pending, "semi"))
         changed = partitions_of(self.merged, *affected)
         revised = self.summary.revise(self.merged.read(changed), pending)
         self.merged.replace_partitions(revised, changed, _tag(newest))
+        if self.index:
+            self.index.add(self.summary.match(self.merged.read(changed), pending, "semi"))
         self.backlog.clear(_tag(newest))
 
+    def _partitions_reached_by(self, parts: DataFrame) -> set[str]:
+        """Where the merged rows that some parts can change may lie."""
+        if self.index:
+            return self.index.partitions_for(parts)
+        if earliest := self.summary.earliest_partition:
+            since = parts.selectExpr(f"string(min({earliest}))").first()[0]
+            return {value for value in self.merged.partitions() if since and value >= since}
+        return self.merged.partitions()
+
     def _rows_and_pending(
         self, partitions: Collection[str] | None = None
     ) -> tuple[DataFrame, DataFrame | None]:

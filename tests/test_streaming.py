@@ -12,8 +12,8 @@ from tallyhouse import AnalysisConfig
 from tallyhouse.jobs import streams
 from tallyhouse.plain_sql import statement
 from tallyhouse.sources.export import read_table
-from tallyhouse.sources.tables import Layout
-from tallyhouse.streaming import runner
+from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.streaming import index, runner
 from tallyhouse.streaming.costs import Costs
 from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.streaming.sinks import Summary, same_keys
@@ -162,14 +162,15 @@ def test_a_batch_reads_only_its_ranges_of_a_cost_table_that_is_kept(spark, tmp_p
 
 
 class TestLiveTable:
-    @pytest.fixture
-    def table(self, spark, tmp_path):
+    @pytest.fixture(params=[None, "id"], ids=["scanned", "indexed"])
+    def table(self, spark, tmp_path, request):
         def add_up(parts):
             totals = parts.groupBy("id").agg({"month": "min", "units": "sum"})
             return totals.select("id", "min(month)", "sum(units)").toDF(*parts.columns)
 
         run = StreamRun(spark, str(tmp_path), str(tmp_path), batches_per_merge=2)
-        return run.live_table(Summary("stock", Layout("month"), add_up, same_keys("id")))
+        stock = Summary("stock", Layout("month"), add_up, same_keys("id"), indexed_by=request.param)
+        return run.live_table(stock)
 
     @pytest.fixture
     def add(self, spark, table):
@@ -200,6 +201,34 @@ class TestLiveTable:
         assert add(3, (1, 1, 100)) == ({1: 111}, {1: 11})
         assert add(4, (1, 1, 1000)) == ({1: 1111}, {1: 1111})
 
+    def test_a_row_that_a_stopped_merge_moved_is_found_again(self, table, add):
+        add(0, (1, 5, 1))
+        with stopped_at("stock", after_commit=True):
+            add(2, (1, 3, 10), (2, 4, 2))
+        assert add(4, (1, 7, 100), (2, 8, 20)) == ({1: 111, 2: 22},) * 2
+        assert table.read().count() == 2
+
+    @pytest.mark.parametrize("table", ["id"], indirect=True)
+    @pytest.mark.parametrize("new_ids", [index.LISTED_KEYS - 1, index.LISTED_KEYS])
+    def test_an_index_spares_a_merge_the_other_partitions(self, spark, table, monkeypatch, new_ids):
+        def add(batch_id, rows):
+            table.add(frame(spark, "id, month, units", rows), batch_id)
+
+        def noting_files(stored, *args, read=Table.read, **kwargs):
+            rows = read(stored, *args, **kwargs)
+            opened.extend(rows.inputFiles())
+            return rows
+
+        add(0, [(month, month, 1) for month in range(3, 9)])
+        add(2, [(5, 2, 10)])
+        opened = []
+        with monkeypatch.context() as patched:
+            patched.setattr(Table, "read", noting_files)
+            add(4, [(5, 9, 100), *((100 + key, 9, 1) for key in range(new_ids))])
+        folders = {path.split("/")[-2] for path in opened if "month=" in path}
+        assert folders == {"month=2", "month=9"}
+        assert rows_of(table.read().where("id = 5")) == [{"id": 5, "month": 2, "units": 111}]
+
     def test_a_stream_that_has_lost_its_checkpoint_is_refused(self, add):
         add(0, (1, 1, 1))
         add(2, (1, 1, 1))
