@@ -20,7 +20,7 @@ from tallyhouse.functions import (
     total,
 )
 from tallyhouse.marts.sales import customer_orders
-from tallyhouse.operators.quantiles import Quantile, monthly_amount_quantile
+from tallyhouse.operators.quantiles import Quantile, stretch_amount_quantile
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.stretches import each_month, to_stretches
 from tallyhouse.sources.scratch import checkpoint
@@ -156,20 +156,20 @@ def estimated_vip_lines(history: DataFrame) -> DataFrame:
     """Each month's VIP line to within 0.1 percent in rank, from a sketch and in a single pass."""
     estimate = f"percentile_approx(cum_net_revenue, {VIP_PERCENTILE / 100}, {SKETCH_ACCURACY})"
     return (
-        _spenders_by_month(history)
+        each_month(_spenders(history))
         .groupBy("month")
         .agg(*named(spenders="count(*)", vip_cutoff=money(estimate)))
         .selectExpr(f"{month_from_number('month')} AS month_start", "spenders", "vip_cutoff")
     )
 
 
-def _spenders_by_month(history: DataFrame) -> DataFrame:
-    return each_month(history.where("cum_net_revenue > 0"))
+def _spenders(history: DataFrame) -> DataFrame:
+    return history.where("cum_net_revenue > 0")
 
 
 def _with_segment(months: DataFrame, history: DataFrame) -> DataFrame:
-    spenders, line = _spenders_by_month(history), Quantile("cum_net_revenue", VIP_PERCENTILE)
-    one_per_month = monthly_amount_quantile(spenders, "month", line, "vip_cutoff")
+    line = Quantile("cum_net_revenue", VIP_PERCENTILE)
+    one_per_month = stretch_amount_quantile(_spenders(history), line, "vip_cutoff")
     return months.join(F.broadcast(one_per_month), "month", "left").selectExpr(
         "*",
         f"{month_from_number('month')} AS month_start",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import magnitude, named
+from tallyhouse.operators.stretches import each_month, to_stretches
 
 
 class Quantile(NamedTuple):
@@ -70,21 +71,52 @@ def monthly_amount_quantile(
     second pass counts single amounts in that class only. `rows` is read twice, so it should be
     cheap to produce. What is broadcast has one row per month.
     """
-    amounts = rows.where(f"{quantile.value} IS NOT NULL").selectExpr(
-        month, f"{quantile.value} AS _value", f"{magnitude(quantile.value)} AS _size_class"
+    amounts = _classed_amounts(rows, quantile.value, month)
+    holding = _holding_class(amounts.groupBy(month, "_size_class").count(), month, quantile.percent)
+    return _at_position(amounts.join(F.broadcast(holding), [month, "_size_class"]), month, name)
+
+
+def stretch_amount_quantile(stretches: DataFrame, quantile: Quantile, name: str) -> DataFrame:
+    """The `monthly_amount_quantile` of stretches, without spelling out their months.
+
+    A stretch adds one to its size class in its first month, and takes it off after its last. It is
+    then repeated only for the months in which the quantile lies in its class.
+    """
+    amounts = _classed_amounts(
+        stretches.where("first_month <= last_month"), quantile.value, "first_month", "last_month"
+    )
+    ends = "stack(2, first_month, 1, last_month + 1, -1) AS (first_month, step)"
+    changes = (
+        amounts.selectExpr("_size_class", ends)
+        .groupBy("_size_class", "first_month")
+        .agg(*named(step="sum(step)"))
+    )
+    counts = to_stretches(changes, "_size_class", until="NULL", count="sum(step)")
+    holding = _holding_class(each_month(counts.where("count > 0")), "month", quantile.percent)
+    in_class = amounts.join(F.broadcast(holding), "_size_class")
+    return _at_position(in_class.where("month BETWEEN first_month AND last_month"), "month", name)
+
+
+def _classed_amounts(rows: DataFrame, value: str, *kept: str) -> DataFrame:
+    return rows.where(f"{value} IS NOT NULL").selectExpr(
+        *kept, f"{value} AS _value", f"{magnitude(value)} AS _size_class"
     )
-    position = f"({quantile.percent} * sum(count) OVER (PARTITION BY {month}) + 99) div 100"
+
+
+def _holding_class(counts: DataFrame, month: str, percent: int) -> DataFrame:
+    """Per month, the size class in which the quantile lies, and its `_position` in that class."""
+    position = f"({percent} * sum(count) OVER (PARTITION BY {month}) + 99) div 100"
     smaller = f"sum(count) OVER (PARTITION BY {month} ORDER BY _size_class) - count"
-    holding_class = (
-        amounts.groupBy(month, "_size_class")
-        .count()
-        .selectExpr("*", f"{position} - ({smaller}) AS _position")
+    return (
+        counts.selectExpr("*", f"{position} - ({smaller}) AS _position")
         .where("_position BETWEEN 1 AND count")
-        .drop("count")
+        .select(month, "_size_class", "_position")
     )
+
+
+def _at_position(amounts: DataFrame, month: str, name: str) -> DataFrame:
     return (
-        amounts.join(F.broadcast(holding_class), [month, "_size_class"])
-        .groupBy(month, "_position", "_value")
+        amounts.groupBy(month, "_position", "_value")
         .count()
         .selectExpr("*", f"sum(count) OVER (PARTITION BY {month} ORDER BY _value) AS _reached")
         .where("_reached >= _position")

@@ -12,7 +12,12 @@ import pytest
 from tallyhouse.operators.as_of import carry_forward
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.quantiles import Quantile, duration_quantiles, monthly_amount_quantile
+from tallyhouse.operators.quantiles import (
+    Quantile,
+    duration_quantiles,
+    monthly_amount_quantile,
+    stretch_amount_quantile,
+)
 from tallyhouse.operators.ranking import ntiles, number_within, positions, rank_descending
 from tallyhouse.operators.sessionize import sessionize
 from tests.support import frame, rows_of, settings
@@ -105,6 +110,21 @@ def test_amount_quantiles_are_exact_within_a_size_class(spark, chance, percent):
     assert tuples(result, "*") == [(m, quantile(own, percent)) for m, own in groups.items()]
 
 
+@pytest.mark.parametrize("percent", [50, 90, 100])
+def test_quantiles_of_stretches_equal_those_of_their_months(spark, chance, percent):
+    stretches, months = [(60, 62, None)], defaultdict(list)
+    for _ in range(300):
+        first = chance.choice([0, 40]) + chance.randrange(12)
+        last = first + chance.randrange(-2, 9)
+        spend = Decimal(chance.choice([-50_000, 0, 900_000]) + chance.randrange(40)) / 100
+        stretches.append((first, last, spend))
+        for month in range(first, last + 1):
+            months[month].append(spend)
+    rows = frame(spark, "first_month, last_month, spend", stretches)
+    result = stretch_amount_quantile(rows, Quantile("spend", percent), "line")
+    assert tuples(result, "*") == sorted((m, quantile(own, percent)) for m, own in months.items())
+
+
 @pytest.mark.parametrize("hot_rows", [0, 150, 10_000], ids=["all hot", "one hot", "none hot"])
 def test_sessionize_gives_the_same_visits_to_hot_and_ordinary_visitors(spark, chance, hot_rows):
     gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
