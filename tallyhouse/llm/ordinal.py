@@ -15,6 +15,7 @@ from tallyhouse.llm.arrays import row_sums
 # A feature's scale is this, plus whatever contrast it shows beyond so many standard errors.
 _BASE_SCALE = 0.3
 _STANDARD_ERRORS = 3
+MAX_WEIGHTS = 2**13
 
 
 class SparseRows(NamedTuple):
@@ -29,13 +30,24 @@ class SparseRows(NamedTuple):
         terms = np.repeat(per_row, np.diff(self.offsets)) * self.values
         return np.bincount(self.columns, terms, width)
 
+    def renumbered(self, numbers: np.ndarray) -> "SparseRows":
+        """Give each column its new number, and leave out those whose number is negative."""
+        columns = numbers.take(self.columns)
+        kept = np.flatnonzero(columns >= 0)
+        return SparseRows(columns[kept], self.values[kept], np.searchsorted(kept, self.offsets))
+
 
 def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
 def fit_calibrated(
-    folds: list[list[SparseRows]], levels: np.ndarray, width: int, ridge: float, max_steps: int
+    folds: list[list[SparseRows]],
+    levels: np.ndarray,
+    width: int,
+    ridge: float,
+    max_steps: int,
+    max_weights: int = MAX_WEIGHTS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit to all folds, then set the steepness and the thresholds by how unseen rows are placed.
 
@@ -46,7 +58,8 @@ def fit_calibrated(
 
     def fit_without(left_out: int | None) -> tuple[np.ndarray, np.ndarray]:
         parts = [part for number, fold in enumerate(folds) if number != left_out for part in fold]
-        return fit_cumulative_link(parts, levels[fold_of != left_out], width, ridge, max_steps)
+        own_levels = levels[fold_of != left_out]
+        return fit_cumulative_link(parts, own_levels, width, ridge, max_steps, max_weights)
 
     sizes = [sum(len(part.offsets) - 1 for part in fold) for fold in folds]
     fold_of = np.repeat(np.arange(len(folds)), sizes)
@@ -67,21 +80,33 @@ def fit_calibrated(
 
 
 def fit_cumulative_link(
-    parts: list[SparseRows], levels: np.ndarray, width: int, ridge: float, max_steps: int
+    parts: list[SparseRows],
+    levels: np.ndarray,
+    width: int,
+    ridge: float,
+    max_steps: int,
+    max_weights: int = MAX_WEIGHTS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most likely weights and thresholds, for `levels` from 0 up that all occur.
 
-    The rows come in `parts`, so that the working arrays stay small. The ridge is eased for features
-    that tell levels apart by themselves. Otherwise thousands of chance words would explain the
-    sample before the few telling ones got their weight (after Wang and Manning, 2012).
+    The rows come in `parts`, so that the working arrays stay small. Only the `max_weights` features
+    that most surely tell levels apart by themselves get a weight, and the ridge is eased for the
+    clearest. Otherwise thousands of chance words would explain the sample before the few telling
+    ones got their weight (after Wang and Manning, 2012).
     """
-    scales = _BASE_SCALE + _contrasts(parts, levels, width)
+    contrasts, errors = _contrasts(parts, levels, width)
+    chosen = np.argsort(-errors, kind="stable")[:max_weights]
+    count, scales, numbers = len(chosen), _BASE_SCALE + contrasts[chosen], np.full(width, -1)
+    numbers[chosen] = np.arange(count)
+
     at_or_below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds = np.log(at_or_below / (1 - at_or_below))
-    start = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
-    problem = (parts, levels, width, ridge, scales)
+    start = np.concatenate([np.zeros(count), thresholds[:1], np.log(np.diff(thresholds))])
+    problem = ([part.renumbered(numbers) for part in parts], levels, count, ridge, scales)
     best = minimise(lambda at: penalised_loss(at, *problem), start, max_steps)
-    return best[:width] * scales, np.cumsum(_threshold_steps(best[width:]))
+    weights = np.zeros(width)
+    weights[chosen] = best[:count] * scales
+    return weights, np.cumsum(_threshold_steps(best[count:]))
 
 
 def penalised_loss(
@@ -140,17 +165,22 @@ def minimise(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarr
     return point
 
 
-def _contrasts(parts: list[SparseRows], levels: np.ndarray, width: int) -> np.ndarray:
-    """Per feature, the largest log ratio of how often it occurs below and above a threshold."""
+def _contrasts(parts: list[SparseRows], levels: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Per feature, the largest log ratio of how often it occurs below and above a threshold.
+
+    Second comes by how many standard errors those counts differ from chance.
+    """
     rows = np.bincount(levels)
     seen, ends = np.zeros((len(rows), width)), np.cumsum([len(part.offsets) - 1 for part in parts])
     for part, own_levels in zip(parts, np.split(levels, ends)):
-        np.add.at(seen, (np.repeat(own_levels, np.diff(part.offsets)), part.columns), 1)
+        cells = np.repeat(own_levels * width, np.diff(part.offsets)) + part.columns
+        np.add.at(seen.reshape(-1), cells, 1.0)
     share = np.cumsum(rows)[:-1, None] / len(levels)
     total, below = seen.sum(axis=0), np.cumsum(seen, axis=0)[:-1]
     ratio = np.abs(np.log1p(below / share) - np.log1p((total - below) / (1 - share)))
     errors = np.abs(below - share * total) / np.sqrt((total + 1) * share * (1 - share))
-    return (ratio * (1 - _STANDARD_ERRORS / np.maximum(errors, _STANDARD_ERRORS))).max(axis=0)
+    beyond_chance = 1 - _STANDARD_ERRORS / np.maximum(errors, _STANDARD_ERRORS)
+    return (ratio * beyond_chance).max(axis=0), errors.max(axis=0)
 
 
 def _dot(one: np.ndarray, other: np.ndarray) -> float:

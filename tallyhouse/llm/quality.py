@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import broadcast_model, may_be_lowest, valid_text, with_computed
-from tallyhouse.llm.ordinal import SparseRows, fit_calibrated, logistic
+from tallyhouse.llm.ordinal import MAX_WEIGHTS, SparseRows, fit_calibrated, logistic
 from tallyhouse.llm.texts import ALPHANUMERIC, NOT_SPACE, TextBytes, shingles, slices
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import checkpoint
@@ -62,6 +62,7 @@ def train_quality_model(
     max_examples: int = 20_000,
     max_bytes: int = 48 * 2**20,
     features: int = 2**18,
+    max_weights: int = MAX_WEIGHTS,
     ridge: float = 0.1,
     max_steps: int = 80,
     seed: int = 0,
@@ -70,8 +71,10 @@ def train_quality_model(
 
     It is fitted on a sample of whole rated texts, drawn by `seed`: at most `max_examples` of them,
     and at most `max_bytes` in all. Ratings without a grade or a document are ignored. Repeated rows
-    count once, and a document with several different grades is an example of each. The thresholds
-    are calibrated by cross-validation, unless a grade is too rare to occur in every fold.
+    count once, and a document with several different grades is an example of each.
+
+    Of the hashed `features`, the `max_weights` most telling get a weight. The thresholds are
+    calibrated by cross-validation, unless a grade is too rare to occur in every fold.
     """
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
     texts = texts.selectExpr("*", "octet_length(text) AS bytes")
@@ -108,7 +111,7 @@ def train_quality_model(
         return QualityModel(grades, np.zeros(0), np.zeros(features))
     edges = np.linspace(0, len(examples), _FOLDS + 1, dtype=int)
     folds = [_in_parts(examples[start:end]) for start, end in pairwise(edges)]
-    weights, thresholds = fit_calibrated(folds, levels, features, ridge, max_steps)
+    weights, thresholds = fit_calibrated(folds, levels, features, ridge, max_steps, max_weights)
     return QualityModel(grades, thresholds, weights)
 
 

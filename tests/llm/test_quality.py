@@ -59,6 +59,15 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.07)
 
 
+def test_only_the_most_telling_features_get_a_weight():
+    present = np.random.default_rng(3).random((600, 50)) < 0.3
+    levels = 1 + present[:, 7] - present[:, 31]
+    row, column = np.nonzero(present)
+    rows = SparseRows(column, np.ones(len(row)), np.searchsorted(row, np.arange(601)))
+    weights, _ = fit_cumulative_link([rows], levels, 50, ridge=0.1, max_steps=50, max_weights=2)
+    assert np.flatnonzero(weights).tolist() == [7, 31] and weights[7] > 0 > weights[31]
+
+
 def test_calibration_makes_an_overfitted_model_more_likely_on_new_rows():
     random = np.random.default_rng(2)
     features = random.normal(size=(3300, 200))
