@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
 from tallyhouse.marts.dimensions import PRODUCT_RANGE, with_product
+from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ranking import first_rows, number_within
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import checkpoint
 
 RECOMMENDATIONS = 5
-# In a larger basket, a purchase shares its vote among this many companions, drawn by hash.
-COMPANIONS = 16
 # Baskets without a companion that every product is assumed to have, so one sale proves little.
 PRIOR_BASKETS = 2
 # Purchases in the shop's overall mix that every customer is assumed to have made.
@@ -42,6 +41,7 @@ TASTE_WEIGHT = 0.3
 # Shares are added up in whole points, so that the order of adding cannot change a ranking.
 _POINTS = 10**12
 _CHART_PAGE = 100
+_AFFINITY = f"votes / (baskets + {PRIOR_BASKETS})"
 
 
 def recommend(
@@ -50,7 +50,6 @@ def recommend(
     products: DataFrame,
     units: DataFrame,
     limit: int = RECOMMENDATIONS,
-    companions: int = COMPANIONS,
 ) -> DataFrame:
     """For every customer, the `limit` best-scoring products in stock that they do not own yet.
 
@@ -65,12 +64,16 @@ def recommend(
     catalogue = checkpoint(_with_popularity(ranges, units, owned))
     fits = checkpoint(range_fits(owned, catalogue))
 
-    pairings = _pairings(affinities(kept, companions), catalogue, fits)
+    ordered = kept.where("order_id IS NOT NULL")
+    baskets = Baskets(ordered.selectExpr("order_id AS basket", "product_id AS item"))
+    pairings = _pairings(_affinities(baskets), catalogue, fits)
     candidates = [
         _by_pairing(owned, pairings, limit),
         _by_taste(_tastes(customers, owned, fits), owned, catalogue, limit),
         owned.selectExpr("user_id", "product_id", "true AS is_owned"),
     ]
+    if baskets.has_bulk:
+        candidates.append(_by_bulk_pairing(owned, baskets, catalogue, fits, limit))
     scored = (
         union_all(candidates)
         .groupBy("user_id", "product_id")
@@ -86,32 +89,6 @@ def recommend(
     )
 
 
-def affinities(lines: DataFrame, companions: int = COMPANIONS) -> DataFrame:
-    """The `affinity` of every `owned_id` for each `product_id` that got a part of its votes.
-
-    Each purchase in a basket of several casts one whole vote. The basket's products stand in a ring
-    in hashed order, and vote for those that follow them. That is all the others in a basket of up
-    to `companions + 1`, and an unbiased draw at a cost in line with its size in a larger one.
-    """
-    members = lines.where("order_id IS NOT NULL").select("order_id", "product_id").distinct()
-    members = members.selectExpr("*", "xxhash64(order_id, product_id) AS draw")
-    ring = checkpoint(number_within(members, "order_id", ["draw", "product_id"], "seat"))
-    sizes = ring.groupBy("order_id").agg(*named(size="count(*)")).where("size > 1")
-    votes = (
-        lookup(ring, sizes, "order_id", how="inner")
-        .selectExpr("*", f"least(size - 1, {companions}) AS shares")
-        .selectExpr("*", "explode(sequence(seat, seat + shares - 1)) AS step")
-        .selectExpr("order_id", "step % size + 1 AS seat", "product_id AS owned_id", "shares")
-        .join(ring, ["order_id", "seat"])
-        .groupBy("owned_id", "product_id")
-        .agg(*named(votes=_exact_sum("1 / shares")))
-    )
-    baskets = ring.groupBy(F.col("product_id").alias("owned_id")).count()
-    return lookup(votes, baskets, "owned_id").selectExpr(
-        "owned_id", "product_id", f"votes / (count + {PRIOR_BASKETS}) AS affinity"
-    )
-
-
 def range_fits(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The `fit` of every `from_range` with every `range`. A null `from_range` is the whole shop.
 
@@ -162,6 +139,16 @@ def _with_popularity(ranges: DataFrame, units: DataFrame, owned: DataFrame) -> D
     return lookup(counted, measured(totals), "range").selectExpr("*", "owners / in_range AS share")
 
 
+def _affinities(baskets: Baskets) -> DataFrame:
+    """The `affinity` of every `owned_id` for each `product_id` that it met in an ordinary basket.
+
+    Each purchase in a basket of several casts one vote, shared equally among all its companions.
+    """
+    return lookup(baskets.votes(), baskets.items, "item").selectExpr(
+        "item AS owned_id", "partner AS product_id", f"{_AFFINITY} AS affinity"
+    )
+
+
 def _pairings(affinity: DataFrame, catalogue: DataFrame, fits: DataFrame) -> DataFrame:
     """Every partner in stock of each `owned_id`, with its `strength` and its `position` by that."""
     sources = catalogue.selectExpr("product_id AS owned_id", "range AS from_range")
@@ -182,6 +169,57 @@ def _by_pairing(owned: DataFrame, pairings: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _by_bulk_pairing(
+    owned: DataFrame, baskets: Baskets, catalogue: DataFrame, fits: DataFrame, limit: int
+) -> DataFrame:
+    """Every pairing from bulk baskets alone that can reach a list, without pairing the products.
+
+    Products of one range in the same bulk baskets are of one `kind` and get the same votes there,
+    so kinds are paired instead. If a customer owns nothing of a kind, its leader is open to them.
+    So a kind is out of reach behind `limit` such kinds, as is a product behind `limit` open ones
+    of its kind. A pair that also met in an ordinary basket scores higher in `_by_pairing`.
+    """
+    members = baskets.items.where("mask <> 0").withColumnRenamed("item", "product_id")
+    members = members.join(catalogue.select("product_id", "range", "in_stock"), "product_id")
+    lowest = named(kind="min(product_id)", leader="min(product_id) FILTER (WHERE in_stock)")
+    kinds = checkpoint(members.groupBy("mask", "range").agg(*lowest))
+    members = lookup(members, measured(kinds), "mask", "range")
+    members = checkpoint(members.select("product_id", "kind", "baskets", "in_stock"))
+    chart = _kind_pairings(baskets, kinds, fits)
+
+    # Of a customer's products of one kind, the same one makes the strongest pairing with any other.
+    pull = f"recency / (baskets + {PRIOR_BASKETS}) AS pull"
+    voter = f"max(struct({pull}, product_id AS owned_id, recency, baskets))"
+    held = checkpoint(
+        lookup(owned, members, "product_id", how="inner")
+        .groupBy("user_id", "kind")
+        .agg(*named(voter=voter, owns="count(in_stock)"))
+    )
+    voters = held.selectExpr("user_id", "kind AS from_kind", "voter.*")
+    voters = lookup(voters, held.groupBy("user_id").agg(*named(kinds="count(*)")), "user_id")
+    voters = lookup(voters, chart.groupBy("from_kind").count(), "from_kind", how="inner")
+    voters = voters.selectExpr("*", f"least(count, kinds + {limit}) AS depth")
+    wanted = (
+        _chart_tops(voters, chart, "from_kind")
+        .groupBy("user_id", "kind")
+        .agg(*named(best=f"max(struct(recency * ({_AFFINITY} * fit) AS score, owned_id))"))
+        .join(held, ["user_id", "kind"], "left")
+        .selectExpr("user_id", "kind", "best.*", f"coalesce(owns, 0) + {limit} AS depth")
+    )
+    stocked = members.where("in_stock").select("kind", "product_id")
+    stocked = number_within(stocked, "kind", ["product_id"], "position")
+    return _chart_tops(wanted, stocked, "kind").select("user_id", "product_id", "owned_id", "score")
+
+
+def _kind_pairings(baskets: Baskets, kinds: DataFrame, fits: DataFrame) -> DataFrame:
+    """Every `kind` in stock that each `from_kind` met, with `votes`, `fit` and its `position`."""
+    sources = kinds.selectExpr("mask", "kind AS from_kind", "range AS from_range")
+    pairs = baskets.bulk_votes(sources, kinds.where("leader IS NOT NULL"))
+    pairs = lookup(pairs, measured(fits), "from_range", "range").drop("from_range", "range")
+    pairs = checkpoint(pairs.selectExpr("*", "votes * fit AS strength"))
+    return checkpoint(number_within(pairs, "from_kind", [F.desc("strength"), "leader"], "position"))
+
+
 def _tastes(customers: DataFrame, owned: DataFrame, fits: DataFrame) -> DataFrame:
     """Every customer's `taste` for every range."""
     # In an array, the null range that stands for the whole shop is a join key like any other.

@@ -25,6 +25,10 @@ from tallyhouse.sources.scratch import checkpoint
 BLOCK_SIZE = 256
 MASK_BITS = 63
 
+# Votes are added up in whole points, so that the order of adding cannot change them.
+_VOTE_POINTS = 10**12
+_IN_SMALLEST_SHARED_BASKET = "shiftright(mask & partner_mask, bit) = 1"
+
 
 class Baskets:
     """Co-occurrence over `members`: rows of a non-null integer `basket` and `item`.
@@ -40,12 +44,15 @@ class Baskets:
         small, large = split_hot(members, "basket", more_than=block_size)
         self._block_size = block_size
         self._ordinary, self._ordinary_fit_a_block = small.selectExpr("*", "1L AS weight"), True
-        self._bulk_weights, bits = [], {}
+        self._bulk_weights, self._bulk_points, bits = [], [], {}
         if large is not None:
             contents = checkpoint(_distinct_contents(large))
             largest = contents.orderBy(["size", "basket"], ascending=False).take(mask_bits + 1)
             bits = {row.basket: 1 << bit for bit, row in enumerate(largest[:mask_bits])}
             self._bulk_weights = [row.weight for row in largest[:mask_bits]]
+            self._bulk_points = [
+                row.weight * round(_VOTE_POINTS / (row.size - 1)) for row in largest[:mask_bits]
+            ]
             if len(largest) > mask_bits:
                 others = contents.where(f"NOT {is_in('basket', bits)}").drop("size")
                 others = lookup(large, measured(others), "basket", how="inner")
@@ -56,6 +63,36 @@ class Baskets:
         mask = f"bit_or(bigint({mapped('basket', bits, otherwise=0)}))" if bits else "0L"
         self.items = members.groupBy("item").agg(*named(baskets="count(*)", mask=mask))
 
+    @property
+    def has_bulk(self) -> bool:
+        return bool(self._bulk_weights)
+
+    def votes(self) -> DataFrame:
+        """The `votes` of each `item` for every `partner` that it meets in an ordinary basket.
+
+        Every basket that holds both, bulk or not, gives `1 / (size - 1)`. The pairs that meet in
+        bulk baskets alone come from `bulk_votes`.
+        """
+        sizes = self._ordinary.groupBy("basket").count().where("count > 1")
+        points = f"CAST(rint({_VOTE_POINTS} / (count - 1)) AS DECIMAL(13)) AS points"
+        members = lookup(self._ordinary, sizes.selectExpr("basket", points), "basket", how="inner")
+        members = checkpoint(members.selectExpr("basket", "item", "weight * points AS weight"))
+        return self._pairs(members, self._bulk_points).selectExpr(
+            "stack(2, item, partner, partner, item) AS (item, partner)",
+            f"double(shared) / {_VOTE_POINTS} AS votes",
+        )
+
+    def bulk_votes(self, groups: DataFrame, partners: DataFrame) -> DataFrame:
+        """Pair the rows whose `mask` shares a bulk basket, with the `votes` of all such baskets."""
+        partners = self._by_bulk_basket(partners).withColumnRenamed("mask", "partner_mask")
+        points = self._weight("mask & partner_mask", self._bulk_points)
+        return (
+            self._join_in_blocks(self._by_bulk_basket(groups), partners, "bit")
+            .where(_IN_SMALLEST_SHARED_BASKET)
+            .selectExpr("*", f"double({points}) / {_VOTE_POINTS} AS votes")
+            .drop("bit", "mask", "partner_mask")
+        )
+
     def top_partners(self, limit: int) -> DataFrame:
         """Each item's `limit` most frequent partners, with ties going to the lower partner.
 
@@ -104,7 +141,7 @@ class Baskets:
             .join(ends.groupBy("item").agg(*named(links="sum(links)")), "item")
         )
 
-    def _pairs(self, members: DataFrame) -> DataFrame:
+    def _pairs(self, members: DataFrame, bulk_weights: list[int] | None = None) -> DataFrame:
         """Pairs that meet among ordinary `members`, lower item first, with all baskets `shared`."""
         partners = members.selectExpr("basket", "item AS partner")
         if self._ordinary_fit_a_block:
@@ -116,15 +153,15 @@ class Baskets:
         in_bulk = "0"
         if self._bulk_weights:
             pairs = self._with_both_sides(pairs, "mask")
-            in_bulk = self._weight("mask & partner_mask")
+            in_bulk = self._weight("mask & partner_mask", bulk_weights)
         return pairs.selectExpr(
             "item", "partner", f"{in_bulk} AS shared_bulk", f"met + {in_bulk} AS shared"
         )
 
-    def _weight(self, mask: str) -> str:
-        """The number of baskets that the bits of a mask stand for."""
+    def _weight(self, mask: str, weights: list[int] | None = None) -> str:
+        """The number of baskets that the bits of a mask stand for, or their sum of `weights`."""
         bits = Counter()
-        for bit, weight in enumerate(self._bulk_weights):
+        for bit, weight in enumerate(weights or self._bulk_weights):
             bits[weight] |= 1 << bit
         terms = (f"{weight}L * bit_count(({mask}) & {some}L)" for weight, some in bits.items())
         return f"({' + '.join(terms)})"
@@ -173,11 +210,10 @@ class Baskets:
         )
         seats = self._by_bulk_basket(kinds)
         partners = seats.selectExpr("bit", *(f"{c} AS partner_{c}" for c in kinds.columns))
-        in_smallest_shared_basket = "shiftright(mask & partner_mask, bit) = 1"
         kind_links = checkpoint(
             self._join_in_blocks(seats, partners, "bit")
             .selectExpr("*", f"{self._weight('mask & partner_mask')} AS shared_bulk")
-            .where(f"{in_smallest_shared_basket} AND {linked}")
+            .where(f"{_IN_SMALLEST_SHARED_BASKET} AND {linked}")
             .selectExpr("kind", "partner_kind", "partner_size - int(kind = partner_kind) AS links")
             .where("links > 0")
         )

@@ -205,7 +205,7 @@ def scores_of_all_products(folder):
         if line["product_id"] in ranges:
             owned.get(line["user_id"], {})[line["product_id"]] = line["order_date"]
             baskets[line["order_id"]].add(line["product_id"])
-    del baskets[None]
+    baskets.pop(None, None)
 
     holding = Counter(product for basket in baskets.values() for product in basket)
     affinity = Counter()
@@ -262,7 +262,7 @@ class TestRecommendations:
         lists = defaultdict(list)
         shop = Warehouse(spark, awkward_export)
         tables = (shop.lines, shop.stg_users, shop.stg_products, shop.stg_inventory_items)
-        result = recommendations.recommend(*tables, companions=1000)
+        result = recommendations.recommend(*tables)
         for row in rows_of(result.orderBy("recommendation_rank")):
             lists[row["user_id"]].append(row)
 
@@ -273,16 +273,62 @@ class TestRecommendations:
             assert [scores[user].pop(row["product_id"]) for row in rows] == best
             assert {row["goes_with_product_id"] for row in rows} <= {*owned[user], None}
 
+    @pytest.mark.parametrize(
+        "large",
+        [
+            [range(150)],
+            [range(150), range(300), range(300), range(100, 400), [*range(50), *range(180, 400)]],
+        ],
+        ids=["paired", "bulk"],
+    )
+    def test_every_companion_in_a_large_basket_gets_its_vote(self, spark, tmp_path, large):
+        orders = [*enumerate(large), (5, range(0, 400, 9)), (6, range(40))]
+        orders += [(7 + n % 40, [n * 7 % 400, n * 31 % 410][: 1 + n % 2]) for n in range(60)]
+        sales = [
+            {"order_id": order, "user_id": user, "product_id": product, "created_at": day}
+            for order, (user, products) in enumerate(orders)
+            for product in products
+            for day in [f"2026-0{1 + order % 7}-01"]
+        ]
+        day = {"created_at": "2026-01-01"}
+        source = write_export(
+            tmp_path,
+            shop_users=[{"id": user, **day} for user in {user for user, _ in orders}],
+            products=[{"id": key, "category": f"Range {key % 4}"} for key in range(2000)],
+            inventory_items=[{"id": n, "product_id": n, **day} for n in range(410) if n % 11],
+            order_items=[{"id": n, "status": "Complete", **sale} for n, sale in enumerate(sales)],
+        )
+        owned, scores = scores_of_all_products(source)
+        result = merchandising.complete_the_look_recommendations(spark, source)
+        lists = defaultdict(list)
+        for row in rows_of(result.orderBy("recommendation_rank")):
+            lists[row["user_id"]].append((row["product_id"], row["score"]))
+            assert row["goes_with_product_id"] in {*owned[row["user_id"]], None}
+
+        def best(user):
+            ranked = sorted(scores[user].items(), key=lambda it: (-round(it[1], 14), it[0]))
+            return [(product, pytest.approx(score, rel=1e-8)) for product, score in ranked[:5]]
+
+        assert sum(lists[user] == best(user) for user in owned) == len(owned) > 40
+
     def test_purchases_in_separate_orders_outweigh_popularity(self, spark, tmp_path):
         orders = [(0, [0]), *((user, [product]) for user in (1, 2) for product in (0, 1))]
         orders += [(user, [2]) for user in range(3, 7)]
         rows = recommended_to_first_customer(spark, tmp_path, ["Suits", "Ties", "Socks"], orders)
         assert [row["product_id"] for row in rows] == [1, 2]
 
-    def test_a_very_large_basket_outweighs_popularity(self, spark, tmp_path):
+    def test_one_very_large_basket_is_too_thin_to_outweigh_popularity(self, spark, tmp_path):
         orders = [(0, [0]), (1, range(150)), *((user, [150 + user % 5]) for user in range(2, 12))]
         rows = recommended_to_first_customer(spark, tmp_path, ["Hats"] * 155, orders)
+        # A companion scores 1 / 149 / 4, and a best seller 0.3 * 3 / 316.
+        assert [row["product_id"] for row in rows] == [150, 151, 152, 153, 154]
+
+    def test_a_repeated_very_large_basket_outweighs_popularity(self, spark, tmp_path):
+        orders = [(0, [0]), *((user, [150 + user % 5]) for user in range(2, 12))]
+        orders += [(1, range(150))] * 3
+        rows = recommended_to_first_customer(spark, tmp_path, ["Hats"] * 155, orders)
         assert [row["goes_with_product_id"] for row in rows if row["product_id"] < 150] == [0] * 5
+        assert [row["score"] for row in rows] == pytest.approx([3 / 149 / 6] * 5)
 
     def test_they_find_a_hidden_purchase_more_often_than_best_sellers_do(self, spark, large_export):
         shop = Warehouse(spark, large_export)
