@@ -6,6 +6,10 @@ The highest quotients win, and are dealt to the shards in that order. So each sh
 quota per source that follows the weights, and rounding never adds up across shards. The quotas are
 then filled with the source's blocks in seeded order.
 
+Whole blocks cannot serve a source whose target is less than one, or more than it has of them. Such
+a source is seated first, with its target to the token and a shorter last block. So is any source
+that is taken in full. The others bid for the rest.
+
 No step gathers a source in one task, and the sources themselves may be too many to collect.
 """
 
@@ -81,7 +85,8 @@ def mix_sources(
     block_size = block_size or int(
         min(max(budget // _FEWEST_DEFAULT_BLOCKS, 1), _LONGEST_DEFAULT_BLOCK)
     )
-    seats = _apportion(sources, round(budget / block_size), block_size, max_repeats, shards)
+    sources = _with_offers(sources, block_size, max_repeats)
+    seats = _apportion(sources, block_size, shards)
     docs = lookup(docs, measured(sources), "key")
     selected = _select_blocks(seats, seed)
     pieces = _pieces(docs, block_size, max_repeats).join(selected, ["key", "block"])
@@ -127,42 +132,61 @@ def _targets(
     return targets, (settled or 0) + (open_weight or 0) * rate
 
 
-def _apportion(
-    sources: DataFrame, house: int, block_size: int, max_repeats: int, shards: int
-) -> DataFrame:
+def _with_offers(sources: DataFrame, block_size: int, max_repeats: int) -> DataFrame:
+    """Add the tokens that each source has on `offer`, and whether it `is_seated` with them all."""
+    due = "bigint(round(target))"
+    in_whole_blocks = f"(source_size * {max_repeats} DIV {block_size}) * {block_size}"
+    return sources.selectExpr(
+        "*", f"{due} > 0 AND ({due} < {block_size} OR {due} >= {in_whole_blocks}) AS is_seated"
+    ).selectExpr("*", f"if(is_seated OR target = 0, {due}, {in_whole_blocks}) AS offer")
+
+
+def _apportion(sources: DataFrame, block_size: int, shards: int) -> DataFrame:
     """One row per block of the mix: the source that won it, as its `turn`-th, and its `shard`."""
+    seated, contested = sources.selectExpr(
+        "sum(offer) FILTER (WHERE is_seated)", "sum(target) FILTER (WHERE NOT is_seated)"
+    ).first()
+    house = round((contested or 0) / block_size)
+    tokens = (seated or 0) + house * block_size
+
     # A large source's turns are listed in runs, by many tasks.
     run = 4096
+    size = f"least(offer - turn * {block_size}, {block_size}) AS size"
     bids = (
-        sources.selectExpr("*", f"source_size * {max_repeats} DIV {block_size} AS blocks")
-        .where("target > 0 AND blocks > 0")
-        .selectExpr("key", "target", "blocks", f"explode(sequence(0, blocks - 1, {run})) AS first")
+        sources.where("offer > 0")
+        .selectExpr("*", f"(offer + {block_size - 1}) DIV {block_size} AS blocks")
+        .selectExpr("*", f"explode(sequence(0, blocks - 1, {run})) AS first")
         .repartition(sources.sparkSession.sparkContext.defaultParallelism, "key", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {run}, blocks) - 1)) AS turn")
-        .selectExpr("key", "turn", "target / (2 * turn + 1) AS quotient")
-    )
-    return checkpoint(
-        positions(bids, [F.desc("quotient"), "key"], "seat")
-        .where(f"seat <= {house}")
-        .selectExpr("key", "turn", f"int((seat - 1) * {shards} DIV {max(house, 1)}) AS shard")
+        .selectExpr("key", "turn", "is_seated", size, "-target / (2 * turn + 1) AS minus_quotient")
     )
+    order = ["minus_quotient", "key"]
+    won = positions(bids.where("NOT is_seated"), order, "seat").where(f"seat <= {house}")
+    # Shards are cut by tokens, so that short blocks do not leave some of them nearly empty.
+    seats = end_to_end(bids.where("is_seated").unionByName(won.drop("seat")), order)
+    shard = f"int(start * {shards} DIV {max(tokens, 1)}) AS shard"
+    return checkpoint(seats.selectExpr("key", "turn", "size", shard))
 
 
 def _select_blocks(seats: DataFrame, seed: int) -> DataFrame:
-    """Fill a source's `n` seats with its first `n` blocks, drawn in seeded order."""
-    blocks = seats.selectExpr("key", "turn AS block", f"xxhash64({seed}, key, turn) AS draw")
-    drawn = number_within(blocks, "key", ["draw", "block"], "number")
-    return drawn.selectExpr("key", "block", "number - 1 AS turn").join(seats, ["key", "turn"])
+    """Fill a source's `n` seats with its first `n` blocks, in seeded order but a short one last."""
+    draw = f"xxhash64({seed}, key, turn) AS draw"
+    blocks = seats.selectExpr("key", "turn AS block", "size", draw)
+    drawn = number_within(blocks, "key", [F.desc("size"), "draw", "block"], "number")
+    drawn = drawn.selectExpr("key", "block", "number - 1 AS turn")
+    return drawn.join(seats.drop("size"), ["key", "turn"])
 
 
 def _pieces(docs: DataFrame, block_size: int, max_repeats: int) -> DataFrame:
-    """Every part of a document that lies in one block of its source, in every repeat."""
-    blocks = f"sequence(low DIV {block_size}, (low + size - 1) DIV {block_size})"
+    """Every part of a document that lies in one block of its source's offer, in every repeat."""
+    blocks = f"sequence(low DIV {block_size}, (low + length - 1) DIV {block_size})"
     return (
         docs.where("size > 0")
         .selectExpr("*", f"explode(sequence(0, {max_repeats - 1})) AS repeat")
         .selectExpr("*", "start - source_start + repeat * source_size AS low")
+        .where("low < offer")
+        .selectExpr("*", "least(size, offer - low) AS length")
         .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr("*", f"greatest(block * {block_size} - low, 0) AS first_token")
-        .selectExpr("*", f"least((block + 1) * {block_size} - low, size) - first_token AS tokens")
+        .selectExpr("*", f"least((block + 1) * {block_size} - low, length) - first_token AS tokens")
     )

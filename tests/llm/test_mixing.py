@@ -81,6 +81,31 @@ def test_odd_rows_and_a_budget_beyond_the_supply(spark):
     assert [(row["doc_id"], row["target"], row["taken"]) for row in found] == expected
 
 
+def test_sources_smaller_than_a_block_are_taken_in_full_beside_a_hot_one(spark):
+    sizes = {f"small {n}": 1 + 10 * n for n in range(300)}
+    rows = [("hot", 100_000)] * 1000 + list(sizes.items())
+    docs = table(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)], SIZED)
+    weights = table(spark, [(source, 1.0) for source in ["hot", *sizes]], WEIGHTED)
+    mix = mix_sources(docs, weights, 1.5, max_repeats=2)
+    taken = dict(mix.documents.groupBy("source").sum("taken").collect())
+    assert mix.block_size == 2048
+    assert sum(taken[source] for source in sizes) == 2 * sum(sizes.values())
+    assert all(taken[source] == 2 * size for source, size in sizes.items())
+    budget = 1.5 * sum(size for _, size in rows)
+    assert sum(taken.values()) == pytest.approx(budget, abs=1024)
+    shards = [tokens for _, tokens in mix.pieces.groupBy("shard").sum("tokens").collect()]
+    assert shards == pytest.approx([sum(taken.values()) / 16] * 16, abs=2048)
+
+
+@pytest.mark.parametrize("size", [10, 30, 46])
+def test_targets_that_whole_blocks_cannot_serve_are_met_below_the_cap_too(spark, size):
+    docs = table(spark, [(n, f"source {n // 2}", size // 2) for n in range(80)], SIZED)
+    weights = docs.selectExpr("source", "1D AS weight")
+    mix = mix_sources(docs, weights, 1.5, max_repeats=2, block_size=50)
+    taken = [tokens for _, tokens in mix.documents.groupBy("source").sum("taken").collect()]
+    assert Counter(taken) == {1.5 * size: 40}
+
+
 def test_an_empty_table(spark):
     empty = mixed(table(spark, [], SIZED))
     assert rows_of(empty.documents) == rows_of(empty.pieces) == rows_of(empty.quotas) == []
