@@ -152,17 +152,15 @@ def identify_language(
 
 def _examples(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """Each language's part of the sample, with each text's `draw` and its `rank` by that."""
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
+    usable = usable.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
+    sizes = usable.select("lang", "draw").distinct().groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > min(MAX_LANGUAGES, max_examples):
         raise ValueError("The language column has too many different values")
     quota = max_examples // max(len(sizes), 1)
     size_of = F.create_map(*(F.lit(it) for row in sizes for it in row)).cast("map<string, long>")
-    candidates = checkpoint(
-        labelled.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
-        .where(may_be_lowest(F.col("draw"), quota, size_of[F.col("lang")]))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .dropDuplicates(["lang", "draw"])
-    )
+    candidates = usable.where(may_be_lowest(F.col("draw"), quota, size_of[F.col("lang")]))
+    candidates = checkpoint(candidates.dropDuplicates(["lang", "draw"]))
     # Only the draws are ranked, so that a language's texts need not meet in one task.
     ranks = number_within(candidates.drop("text"), "lang", ["draw"], "rank")
     return candidates.join(F.broadcast(ranks.where(f"rank <= {quota}")), ["lang", "draw"])

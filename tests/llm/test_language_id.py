@@ -68,6 +68,15 @@ def test_training_does_not_depend_on_partitioning(examples, classifier):
     assert again.weights == pytest.approx(classifier.weights)
 
 
+@pytest.mark.parametrize("filler", ["text", "string(id)"], ids=["copies", "no letters"])
+def test_unusable_rows_do_not_crowd_texts_out_of_the_sample(spark, filler):
+    rows = [(prose(n, 40, letters), lang) for lang, letters in ALPHABETS.items() for n in range(20)]
+    crowd = spark.range(20_000).crossJoin(table(spark, rows[:1], LABELLED))
+    docs = table(spark, rows, LABELLED).union(crowd.selectExpr(filler, "lang"))
+    trained = train_language_classifier(docs, max_examples=60, landmarks=60)
+    assert (trained.landmarks.count, trained.languages) == (60, ("east", "north", "south"))
+
+
 def test_without_examples_nothing_is_determined(spark):
     untrained = train_language_classifier(table(spark, [], LABELLED))
     (row,) = rows_of(identify_language(documents(spark, ["some words"]), untrained))
