@@ -17,6 +17,11 @@ sum, is what lets the best few be found exactly without scoring every partner fo
 Someone who has bought nothing has the taste of the whole shop, and is shown the best sellers.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +46,10 @@ TASTE_WEIGHT = 0.3
 # Shares are added up in whole points, so that the order of adding cannot change a ranking.
 _POINTS = 10**12
 _CHART_PAGE = 100
+# A tile of tastes has about so many weights, and at most about so many fits.
+_TILE_WEIGHTS = 50_000
+_TILE_FITS = 4_000_000
+_TERMS_AT_ONCE = 500_000
 _AFFINITY = f"votes / (baskets + {PRIOR_BASKETS})"
 
 
@@ -69,7 +78,7 @@ def recommend(
     pairings = _pairings(_affinities(baskets), catalogue, fits)
     candidates = [
         _by_pairing(owned, pairings, limit),
-        _by_taste(_tastes(customers, owned, fits), owned, catalogue, limit),
+        _by_taste(customers, owned, fits, catalogue, limit),
         owned.selectExpr("user_id", "product_id", "true AS is_owned"),
     ]
     if baskets.has_bulk:
@@ -220,42 +229,116 @@ def _kind_pairings(baskets: Baskets, kinds: DataFrame, fits: DataFrame) -> DataF
     return checkpoint(number_within(pairs, "from_kind", [F.desc("strength"), "leader"], "position"))
 
 
-def _tastes(customers: DataFrame, owned: DataFrame, fits: DataFrame) -> DataFrame:
-    """Every customer's `taste` for every range."""
-    # In an array, the null range that stands for the whole shop is a join key like any other.
-    weights = (
-        owned.groupBy("user_id", *named(origin="array(range)"))
-        .agg(*named(weight=_exact_sum("recency")))
-        .union(customers.selectExpr("user_id", "array(bigint(NULL))", f"{PRIOR_PURCHASES}D"))
+def _by_taste(
+    customers: DataFrame, owned: DataFrame, fits: DataFrame, catalogue: DataFrame, limit: int
+) -> DataFrame:
+    """The most popular products of those ranges that can reach a customer's list."""
+    stocked = catalogue.where("in_stock").select("range", "product_id", "share")
+    chart = checkpoint(number_within(stocked, "range", [F.desc("share"), "product_id"], "position"))
+    return _chart_tops(_tastes(customers, owned, fits, chart, limit), chart, "range").selectExpr(
+        "user_id", "product_id", f"{TASTE_WEIGHT} * (taste * share) AS score"
     )
-    fits = measured(fits.selectExpr("array(from_range) AS origin", "range", "fit"))
-    taste = f"{_exact_sum('weight * fit')} / {_exact_sum('weight')}"
-    return lookup(weights, fits, "origin").groupBy("user_id", "range").agg(*named(taste=taste))
 
 
-def _by_taste(tastes: DataFrame, owned: DataFrame, catalogue: DataFrame, limit: int) -> DataFrame:
-    """The most popular products of those ranges that can reach a customer's list.
+def _tastes(
+    customers: DataFrame, owned: DataFrame, fits: DataFrame, chart: DataFrame, limit: int
+) -> DataFrame:
+    """Every customer's `taste` for each range in reach of their list, and the `depth` in reach.
 
-    If they own nothing of a range, its best product is open to them. So a range is out of reach
-    once `limit` such ranges have a better best product.
+    Tastes are the product of two matrices: the customers' weights per range of origin, and the fits
+    from there. A task multiplies one tile of it, a `party` of customers by a `band` of ranges, so
+    every taste is worked out but only the few in reach become rows.
     """
-    stocked = catalogue.where("in_stock").select("range", "product_id", "share")
-    chart = checkpoint(number_within(stocked, "range", [F.desc("share"), "product_id"], "position"))
-    leaders = chart.where("position = 1").drop("position").toDF("range", "leader", "best")
-    ahead = (
-        "PARTITION BY user_id ORDER BY taste * best DESC, leader"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    weights = (
+        owned.groupBy("user_id", *named(from_range="range"))
+        .agg(*named(weight=_exact_sum("recency"), owns="count(*)"))
+        .union(customers.selectExpr("user_id", "bigint(NULL)", f"{PRIOR_PURCHASES}D", "0L"))
     )
-    wanted = (
-        lookup(tastes, measured(leaders), "range", how="inner")
-        .join(owned.groupBy("user_id", "range").count(), ["user_id", "range"], "left")
-        .selectExpr("*", f"count_if(count IS NULL) OVER ({ahead}) AS open_ahead")
-        .where(f"open_ahead < {limit}")
-        .selectExpr("user_id", "range", "taste", f"coalesce(count, 0) + {limit} AS depth")
+    fit_count = fits.count()
+    bands = 1 + fit_count // _TILE_FITS
+    # Every party gets a copy of the fits, so parties are larger where those are many.
+    party_size = max(_TILE_WEIGHTS, fit_count // bands // 4)
+    parties = 1 + (customers.count() + owned.count()) // party_size
+
+    shares = (f"coalesce(max(share) FILTER (WHERE position = {n + 1}), 0)" for n in range(limit))
+    heads = (
+        chart.where(f"position <= {limit}")
+        .groupBy("range")
+        .agg(*named(leader="min_by(product_id, position)", shares=f"array({', '.join(shares)})"))
     )
-    return _chart_tops(wanted, chart, "range").selectExpr(
-        "user_id", "product_id", f"{TASTE_WEIGHT} * (taste * share) AS score"
+    by_leader = "sort_array(collect_list(struct(leader, range, shares, fit)))"
+    fits = (
+        lookup(fits, measured(heads), "range", how="inner")
+        .groupBy("from_range", *named(band=f"pmod(range, {bands})"))
+        .agg(*named(cells=by_leader))
+        .selectExpr(
+            "from_range",
+            "band",
+            "cells.fit",
+            "if(from_range IS NULL, cells, NULL) AS heads",
+            f"explode(sequence(0L, {parties - 1}L)) AS party",
+        )
     )
+    weights = weights.selectExpr(
+        "*",
+        f"pmod(xxhash64(user_id), {parties}) AS party",
+        f"explode(sequence(0L, {bands - 1}L)) AS band",
+    )
+    tiles = weights.groupBy("party", "band").cogroup(fits.groupBy("party", "band"))
+    schema = "user_id long, range long, taste double, depth long"
+    return tiles.applyInArrow(_in_reach(limit), schema)
+
+
+def _in_reach(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The work on one tile of `_tastes`.
+
+    If a customer owns nothing of a range, its best product is open to them. So a range is out of
+    reach once `limit` such ranges have a better best product, as is any product that scores less.
+    """
+
+    def multiply(weights: pa.Table, fits: pa.Table) -> pa.Table:
+        names = ["user_id", "range", "taste", "depth"]
+        if not (weights.num_rows and fits.num_rows):
+            return pa.table([np.empty(0, kind) for kind in ("i8", "i8", "f8", "i8")], names)
+        fit = pc.list_flatten(fits["fit"]).to_numpy().reshape(fits.num_rows, -1)
+        heads = pa.Table.from_struct_array(pc.list_flatten(fits["heads"]))
+        ranges = heads["range"].to_numpy()
+        shares = pc.list_flatten(heads["shares"]).to_numpy().reshape(-1, limit)
+
+        weights = weights.sort_by([("user_id", "ascending"), ("from_range", "ascending")])
+        user, weight, owns = (weights[name].to_numpy() for name in ("user_id", "weight", "owns"))
+        origin = pc.index_in(weights["from_range"], fits["from_range"]).to_numpy()
+        column = pc.index_in(weights["from_range"], heads["range"]).fill_null(-1).to_numpy()
+        starts = np.unique(user, return_index=True)[1]
+        step = max(1, _TERMS_AT_ONCE * len(starts) // (len(user) * len(ranges)))
+
+        found = []
+        for rows in np.split(np.arange(len(user)), starts[step::step]):
+            users, first, whose = np.unique(user[rows], return_index=True, return_inverse=True)
+            points, total = (
+                np.add.reduceat(np.floor(terms * _POINTS + 0.5), first) / _POINTS
+                for terms in (weight[rows, None] * fit[origin[rows]], weight[rows, None])
+            )
+            taste = points / total
+            # The spare last column takes what is owned outside this tile's ranges.
+            held = np.zeros((len(users), len(ranges) + 1), np.int64)
+            held[whose, column[rows]] = owns[rows]
+
+            best = taste * shares[:, 0]
+            order = np.argsort(-best, kind="stable")
+            is_open = np.take_along_axis(held, order, 1) == 0
+            in_reach = is_open.cumsum(1) - is_open < limit
+            to_beat = np.take_along_axis(best, order, 1).min(1, where=in_reach, initial=np.inf)
+            to_beat[is_open.sum(1) < limit] = 0
+
+            who, what = in_reach.nonzero()[0], order[in_reach]
+            scores = TASTE_WEIGHT * (taste[who, what, None] * shares[what])
+            passing = (scores >= TASTE_WEIGHT * to_beat[who, None]).sum(1)
+            depth = np.where(passing < limit, passing, held[who, what] + limit)
+            found.append(pa.table([users[who], ranges[what], taste[who, what], depth], names))
+        return pa.concat_tables(found)
+
+    return multiply
 
 
 def _chart_tops(wanted: DataFrame, charts: DataFrame, key: str) -> DataFrame:

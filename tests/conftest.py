@@ -7,6 +7,12 @@ from tallyhouse import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_export
 
+# Query plans would make up most of the event log, and the tests only read the tasks' figures.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+    for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +25,11 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
             # Far from UTC, so that any date taken in the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

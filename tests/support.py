@@ -1,6 +1,10 @@
 """Helpers for writing small exports and comparing results."""
 
+import json
 import math
+import time
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -106,6 +110,34 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def workload(spark):
+    """What the tasks of a block shuffled and wrote, filled in from the event log when it ends."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def logged_so_far():
+        # The log is written behind the jobs but in order, so a last job shows when it is complete.
+        start, marker, deadline = log.stat().st_size, uuid.uuid4().hex, time.time() + 60
+        spark.sparkContext.setJobDescription(marker)
+        spark.range(1, numPartitions=1).collect()
+        spark.sparkContext.setJobDescription(None)
+        while (place := _read_from(log, start).find(marker.encode())) < 0:
+            assert time.time() < deadline
+            time.sleep(0.05)
+        return start + place
+
+    totals, start = Counter(), logged_so_far()
+    yield totals
+    for line in _read_from(log, start, logged_so_far() - start).splitlines():
+        if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
+            if task := json.loads(line).get("Task Metrics"):
+                fetched = task["Shuffle Read Metrics"]["Total Records Read"]
+                totals["most_rows_fetched"] = max(totals["most_rows_fetched"], fetched)
+                totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                totals["bytes_written"] += task["Output Metrics"]["Bytes Written"]
+
+
 @contextmanager
 def stopped_at(table_name, after_commit=False):
     """Run a block that is cut short when it has written a table's files, or just committed them."""
@@ -123,6 +155,12 @@ def stopped_at(table_name, after_commit=False):
             yield
 
 
+def _read_from(path, start, length=-1):
+    with path.open("rb") as file:
+        file.seek(start)
+        return file.read(length)
+
+
 def _in_utc(value):
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc).replace(tzinfo=None)

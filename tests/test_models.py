@@ -19,7 +19,7 @@ from tallyhouse.models.classification import fit_probability
 from tallyhouse.models.demand import forecast_demand
 from tallyhouse.models.repeat_purchase import score_buyers
 from tallyhouse.plain_sql import statement
-from tests.support import by_key, frame, rows_of, run_sql, write_export
+from tests.support import by_key, frame, rows_of, run_sql, workload, write_export
 
 
 def area_under_roc(rows, outcome, probability):
@@ -311,6 +311,36 @@ class TestRecommendations:
 
         assert sum(lists[user] == best(user) for user in owned) == len(owned) > 40
 
+    @pytest.mark.parametrize("tile_fits", [4_000_000, 8_000], ids=["one band", "three bands"])
+    def test_many_ranges_are_all_scored_without_a_row_per_customer_and_range(
+        self, spark, tmp_path, monkeypatch, tile_fits
+    ):
+        monkeypatch.setattr(recommendations, "_TILE_FITS", tile_fits, raising=False)
+        monkeypatch.setattr(recommendations, "_TILE_WEIGHTS", 1, raising=False)
+        users, ranges, day = 3000, 150, {"created_at": "2026-01-01"}
+        sales = [
+            {"user_id": n % 290, "product_id": n * n % 601, "created_at": f"2026-0{1 + n % 7}-01"}
+            for n in range(900)
+        ]
+        source = write_export(
+            tmp_path,
+            shop_users=[{"id": user, **day} for user in range(users)],
+            products=[{"id": n, "category": f"Range {min(n // 3, ranges)}"} for n in range(601)],
+            inventory_items=[{"id": n, "product_id": n, **day} for n in range(601) if n % 11],
+            order_items=[{"id": n, "status": "Complete", **sale} for n, sale in enumerate(sales)],
+        )
+        with workload(spark) as work:
+            result = rows_of(merchandising.complete_the_look_recommendations(spark, source))
+        assert 0 < work["rows_shuffled"] < users * ranges
+
+        _, scores = scores_of_all_products(source)
+        best = {user: sorted(each.values(), reverse=True)[:5] for user, each in scores.items()}
+        assert len(result) == 5 * users
+        for row in result:
+            expected = pytest.approx(best[row["user_id"]][row["recommendation_rank"] - 1], rel=1e-8)
+            assert row["score"] == expected
+            assert scores[row["user_id"]].pop(row["product_id"]) == expected
+
     def test_purchases_in_separate_orders_outweigh_popularity(self, spark, tmp_path):
         orders = [(0, [0]), *((user, [product]) for user in (1, 2) for product in (0, 1))]
         orders += [(user, [2]) for user in range(3, 7)]
