@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import files
 
 LOAD_PREFIX = "load="
+# Version 2 pages store ids and instants as differences, which take a fraction of the space.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _GROUP_OF_APPENDS = 16
 
@@ -178,7 +180,7 @@ class Table:
     def _write_files(self, rows: DataFrame) -> list[str]:
         load = self._data.new_subfolder(LOAD_PREFIX)
         partition_by = self.layout.partition_by
-        writer = self.layout.arrange(rows).write
+        writer = self.layout.arrange(rows).write.options(**PARQUET_OPTIONS)
         if self.layout.page_rows:
             writer = writer.option("parquet.page.row.count.limit", self.layout.page_rows)
         writer.parquet(files.join(self.path, load), partitionBy=partition_by)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -113,3 +114,13 @@ def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
         folders.append(len(table.latest().folders))
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
     assert sorted(row.id for row in table.read().collect()) == list(range(20))
+
+
+def test_rising_ids_and_instants_take_little_space_and_stay_plain_parquet(spark, tmp_path):
+    table, count = Table(spark, str(tmp_path)), 100_000
+    ids = spark.range(count, numPartitions=1)
+    table.replace(ids.selectExpr("id", "timestamp_seconds(id) AS ts"))
+    (file,) = data_files(table)
+    assert file.stat().st_size < count
+    assert pq.ParquetFile(file).read()["id"].to_pylist() == list(range(count))
+    assert table.read().where("unix_seconds(ts) = id").count() == count
