@@ -60,7 +60,8 @@ LAYERS = {
 TABLES = {name: layer for layer, names in LAYERS.items() for name in names}
 LAYOUTS = {
     "stg_order_items": Layout("order_month", rebalance=True),
-    "stg_events": Layout("event_month", rebalance=True),
+    # Page views keep the export's order. Gathering them by month would shuffle every one.
+    "stg_events": Layout(),
     "dim_customers": customers.DIMENSION_LAYOUT,
     "fact_order_items": sales.FACT_LAYOUT,
     "fact_sessions": sessions.FACT_LAYOUT,

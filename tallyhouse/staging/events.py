@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import mapped, month_start, utc_date
+from tallyhouse.operators.copies import drop_copies
 from tallyhouse.staging.settings import is_paid, up_to_cutoff, visit_channel
 
 # The event types of the site, numbered in the order in which a shopper meets them.
@@ -14,8 +15,8 @@ IS_PURCHASE = "event_type = 'purchase'"
 def clean_page_views(web_events: DataFrame, config: AnalysisConfig) -> DataFrame:
     """The staged columns of every page view, copies included. Also works on a stream.
 
-    Removing copies means shuffling the largest table there is. Jobs that copies cannot mislead,
-    such as those that only take a minimum or maximum, start from here instead.
+    Removing copies takes more passes over the largest table there is. Jobs that copies cannot
+    mislead, such as those that only take a minimum or maximum, start from here instead.
     """
     return up_to_cutoff(web_events, config).selectExpr(
         "id AS event_id",
@@ -43,4 +44,4 @@ def stage_events(web_events: DataFrame, config: AnalysisConfig) -> DataFrame:
     # Copies agree in every column. Naming more of them lets filters on those reach the scan, while
     # the columns left out are only read if they are used.
     compared = ["id", "user_id", "session_id", "event_type", "created_at"]
-    return clean_page_views(web_events.dropDuplicates(compared), config)
+    return clean_page_views(drop_copies(web_events, compared), config)
