@@ -66,9 +66,15 @@ _OVER_EVENTS = {name: f"{combine}({value})" for name, (combine, value) in _MEASU
 _OVER_PARTS = {name: f"{combine}({name})" for name, (combine, _) in _MEASURES.items()}
 
 
-def session_fact(page_views: DataFrame) -> DataFrame:
-    """Every session, with how it arrived, how long it lasted and what it reached."""
-    return counted_sessions(page_views, *ARRIVAL_DETAILS).selectExpr(*FACT_COLUMNS)
+def session_fact(page_views: DataFrame, has_copies: bool = True) -> DataFrame:
+    """Every session, with how it arrived, how long it lasted and what it reached.
+
+    Views that are known to hold no copies can simply be counted, which saves a shuffle.
+    """
+    if has_copies:
+        return counted_sessions(page_views, *ARRIVAL_DETAILS).selectExpr(*FACT_COLUMNS)
+    counts = {"event_count": "count(*)", "items_purchased": f"count_if({IS_PURCHASE})"}
+    return session_outlines(page_views, *ARRIVAL_DETAILS, **counts).selectExpr(*FACT_COLUMNS)
 
 
 def counted_sessions(page_views: DataFrame, *arrival_details: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tallyhouse.analyses import (
 )
 from tallyhouse.config import AnalysisConfig, BusinessSettings
 from tallyhouse.marts import customers, dimensions, inventory, sales, sessions
+from tallyhouse.operators.copies import Distinct, drop_copies, shuffle_out_copies
 from tallyhouse.quality import checks, schema
 from tallyhouse.quality.marts import check_marts
 from tallyhouse.quality.ship_timing import ship_timing
@@ -202,6 +203,10 @@ class Warehouse:
         is_built = self._built_at and self._stored_in[name] == self.folder
         return table.read(commit=table.commit(self._built_at[name]) if is_built else None)
 
+    def _distinct(self, raw_table: str) -> Distinct:
+        """How to drop a raw table's copies. A stored one is staged whole, not for one report."""
+        return drop_copies if self.is_stored(raw_table) else shuffle_out_copies
+
     def _open_build(self, wanted: AnalysisConfig | None) -> None:
         self._stored_in = dict.fromkeys(TABLES, self.folder)
         self._target = self._target or self.folder
@@ -276,7 +281,7 @@ class Warehouse:
 
     @_table
     def stg_orders(self) -> DataFrame:
-        return orders.stage_orders(self.order_headers, self.config)
+        return orders.stage_orders(self.order_headers, self.config, self._distinct("order_headers"))
 
     @_table
     def stg_products(self) -> DataFrame:
@@ -288,11 +293,12 @@ class Warehouse:
 
     @_table
     def stg_inventory_items(self) -> DataFrame:
-        return catalogue.stage_inventory_items(self.inventory_items, self.config)
+        distinct = self._distinct("inventory_items")
+        return catalogue.stage_inventory_items(self.inventory_items, self.config, distinct)
 
     @_table
     def stg_order_items(self) -> DataFrame:
-        lines = orders.distinct_lines(self.order_items, self.config)
+        lines = orders.distinct_lines(self.order_items, self.config, self._distinct("order_items"))
         return orders.stage_order_items(lines, self.stg_inventory_items, self.stg_products)
 
     @property
@@ -355,7 +361,7 @@ class Warehouse:
 
     @_table
     def fact_sessions(self) -> DataFrame:
-        return sessions.session_fact(self.page_views)
+        return sessions.session_fact(self.page_views, has_copies=not self.is_stored("stg_events"))
 
     def sessions(self, *arrival_details: str, counted: bool = False) -> DataFrame:
         """`fact_sessions`, or if that is not stored, a stand-in with only the parts asked for."""

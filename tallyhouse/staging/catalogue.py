@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import clean_label, literal, money, percent, utc_date
+from tallyhouse.operators.copies import Distinct, shuffle_out_copies
 from tallyhouse.staging.settings import up_to_cutoff
 
 PRICE_IS_SUSPECT = "retail_price < 1"
@@ -30,23 +31,21 @@ def stage_products(products: DataFrame) -> DataFrame:
     )
 
 
-def stage_inventory_items(inventory_items: DataFrame, config: AnalysisConfig) -> DataFrame:
+def stage_inventory_items(
+    inventory_items: DataFrame, config: AnalysisConfig, distinct: Distinct = shuffle_out_copies
+) -> DataFrame:
     """One row per unit of stock, with its age and whether it is unsold at the analysis date."""
-    return (
-        up_to_cutoff(inventory_items, config)
-        .dropDuplicates(["id"])
-        .selectExpr(
-            "id AS inventory_item_id",
-            "product_id",
-            "created_at AS stocked_ts",
-            f"{utc_date('created_at')} AS stocked_date",
-            "sold_at AS sold_ts",
-            f"{utc_date('sold_at')} AS sold_date",
-            f"{money('cost')} AS unit_cost",
-            "product_distribution_center_id AS distribution_center_id",
-            f"sold_at IS NULL OR sold_at > {literal(config.cutoff)} AS is_on_hand",
-            f"bigint(datediff({literal(config.as_of)}, stocked_date)) AS days_in_stock",
-        )
+    return distinct(up_to_cutoff(inventory_items, config), ["id"]).selectExpr(
+        "id AS inventory_item_id",
+        "product_id",
+        "created_at AS stocked_ts",
+        f"{utc_date('created_at')} AS stocked_date",
+        "sold_at AS sold_ts",
+        f"{utc_date('sold_at')} AS sold_date",
+        f"{money('cost')} AS unit_cost",
+        "product_distribution_center_id AS distribution_center_id",
+        f"sold_at IS NULL OR sold_at > {literal(config.cutoff)} AS is_on_hand",
+        f"bigint(datediff({literal(config.as_of)}, stocked_date)) AS days_in_stock",
     )
 
 

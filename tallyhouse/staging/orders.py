@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import AnalysisConfig
 from tallyhouse.functions import literal, money, month_start, utc_date, whole_units_between
+from tallyhouse.operators.copies import Distinct, shuffle_out_copies
 from tallyhouse.operators.joins import lookup
 from tallyhouse.staging.settings import up_to_cutoff
 
@@ -30,20 +31,18 @@ _STATUS_FLAGS = (f"{IS_CANCELLED} AS is_cancelled", f"{IS_RETURNED} AS is_return
 _NET_SALE_FLAG = f"{IS_NET_SALE} AS is_net_sale"
 
 
-def stage_orders(order_headers: DataFrame, config: AnalysisConfig) -> DataFrame:
+def stage_orders(
+    order_headers: DataFrame, config: AnalysisConfig, distinct: Distinct = shuffle_out_copies
+) -> DataFrame:
     """One row per version of an order header, since nothing says which version is the latest."""
-    return (
-        up_to_cutoff(order_headers, config)
-        .distinct()
-        .selectExpr(
-            "order_id",
-            "user_id",
-            "status AS order_status",
-            *_ORDER_CALENDAR,
-            *MILESTONES,
-            "num_of_item AS header_item_count",
-            *_STATUS_FLAGS,
-        )
+    return distinct(up_to_cutoff(order_headers, config), order_headers.columns).selectExpr(
+        "order_id",
+        "user_id",
+        "status AS order_status",
+        *_ORDER_CALENDAR,
+        *MILESTONES,
+        "num_of_item AS header_item_count",
+        *_STATUS_FLAGS,
     )
 
 
@@ -58,10 +57,12 @@ def outline_lines(order_items: DataFrame, config: AnalysisConfig) -> DataFrame:
     )
 
 
-def distinct_lines(order_items: DataFrame, config: AnalysisConfig) -> DataFrame:
+def distinct_lines(
+    order_items: DataFrame, config: AnalysisConfig, distinct: Distinct = shuffle_out_copies
+) -> DataFrame:
     """Each source line up to the analysis date once."""
     # Copies agree in every column. Naming two more lets filters on them reach the scan.
-    return up_to_cutoff(order_items, config).dropDuplicates(["id", "status", "created_at"])
+    return distinct(up_to_cutoff(order_items, config), ["id", "status", "created_at"])
 
 
 def ordered_since(lines: DataFrame, first_day: date) -> DataFrame:

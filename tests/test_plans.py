@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallyhouse.jobs import trading
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_rows
-from tests.support import settings
+from tests.support import assert_same_rows, at, rows_of, settings, workload, write_export
 
 TOO_LARGE_TO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -115,3 +116,33 @@ def test_a_measured_table_is_broadcast_only_up_to_a_length(
     rates = joins.measured(spark.range(10).selectExpr("id AS key", "id AS rate"))
     with settings(spark, TOO_LARGE_TO_BROADCAST):
         assert strategy in final_plan(lookup(facts, rates, "key"))
+
+
+@pytest.mark.parametrize(
+    ("source", "table"),
+    [
+        ("stg_events", "fact_sessions"),
+        ("inventory_items", "stg_inventory_items"),
+        ("order_headers", "stg_orders"),
+    ],
+)
+def test_a_stored_input_gives_the_same_rows_for_less_shuffling(spark, tmp_path, source, table):
+    def instant(n):
+        return at("2025-01-01") + timedelta(microseconds=n**5 % 10**13)
+
+    ids = [*range(8000), *range(10)]
+    export = write_export(
+        tmp_path,
+        web_events=[{"id": n, "session_id": f"s{n // 4}", "created_at": instant(n)} for n in ids],
+        inventory_items=[{"id": n, "created_at": instant(n), "sold_at": instant(-n)} for n in ids],
+        order_headers=[
+            {"order_id": n, "created_at": instant(n), "shipped_at": instant(-n)} for n in ids
+        ],
+    )
+    built = Warehouse(spark, export)
+    built.store(source)
+    with workload(spark) as from_export:
+        expected = rows_of(getattr(Warehouse(spark, export), table))
+    with workload(spark) as from_storage:
+        assert_same_rows(rows_of(getattr(built, table)), expected)
+    assert 0 < from_storage["bytes_shuffled"] < 0.7 * from_export["bytes_shuffled"]
