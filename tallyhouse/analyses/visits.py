@@ -1,5 +1,6 @@
 """Real visits and audience size. The site's own sessions never time out, and can last for days."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -32,35 +33,33 @@ def visitor_events(page_views: DataFrame) -> DataFrame:
     )
 
 
-def page_sequence(page_views: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFrame:
+def page_sequence(
+    page_views: DataFrame, timeout: timedelta = VISIT_TIMEOUT, ahead: Sequence[str] = ()
+) -> DataFrame:
     """Each page view once, with the number of its visit and its place in that visit."""
-    return sessionize(visitor_events(page_views), timeout)
+    return sessionize(visitor_events(page_views), timeout, ahead=ahead)
 
 
 def page_transitions(page_views: DataFrame) -> DataFrame:
     """How often and how quickly visits move from one kind of page to the next, entry to exit.
 
-    A view ends the move with its own page number and starts the one after. Grouping by move pairs
-    each view with its successor, without putting a whole visit in one task.
+    Every view starts a move, to its successor or to the exit, and a visit's first view also ends
+    the move from the entry. So moves are counted where the views lie, and are never shuffled.
     """
-    step = mapped("event_type", FUNNEL_STEPS, otherwise=0)
-    ends = ("from_step", "left_at", "to_step", "arrived_at")
-    halves = [
-        ("page_number", "NULL", "NULL", step, "event_ts"),
-        ("page_number + 1", step, "event_ts", "NULL", "NULL"),
+
+    def page(event_type: str) -> str:
+        return mapped(event_type, {step: step for step in FUNNEL_STEPS}, otherwise="other")
+
+    next_page = f"if(next_event_ts IS NULL, 'exit', {page('next_event_type')})"
+    stay = whole_units_between("event_ts", "next_event_ts", "seconds")
+    in_and_out = [
+        ("page_number = 1", "'entry'", page("event_type"), "NULL"),
+        ("true", page("event_type"), next_page, stay),
     ]
-    pages = {0: "other"} | {number: page for page, number in FUNNEL_STEPS.items()}
     moves = (
-        page_sequence(page_views)
-        .selectExpr("visitor", "visit_number", stacked(["move", *ends], halves))
-        .groupBy("visitor", "visit_number", "move")
-        .agg(
-            *named(
-                from_page=mapped("max(from_step)", pages, otherwise="entry"),
-                to_page=mapped("max(to_step)", pages, otherwise="exit"),
-                seconds=whole_units_between("max(left_at)", "max(arrived_at)", "seconds"),
-            )
-        )
+        page_sequence(page_views, ahead=["event_ts", "event_type"])
+        .selectExpr(stacked(["is_move", "from_page", "to_page", "seconds"], in_and_out))
+        .where("is_move")
     )
     flows = duration_quantiles(
         moves, ["from_page", "to_page"], {"moves": "1"}, median_seconds=median("seconds")

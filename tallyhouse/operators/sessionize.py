@@ -5,6 +5,7 @@ visit, so a slot can be reduced to its first and last instant by ordinary aggreg
 bounds the number of these spans, so they can be put in order per visitor even for a crawler.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import id_bit, id_block, named
 from tallyhouse.operators.ranking import positions
 from tallyhouse.operators.skew import split_hot
+from tallyhouse.session import MAX_PARTITIONS
 
 HOT_ROWS = 50_000
+TASK_ROWS = 250_000
 
 _PIECE = ["slot", "block", "visitor"]
 _IN_TIME_ORDER = "PARTITION BY visitor ORDER BY start_ts, end_ts"
@@ -46,23 +49,32 @@ def number_visits(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def sessionize(events: DataFrame, gap: timedelta, hot_rows: int = HOT_ROWS) -> DataFrame:
+def sessionize(
+    events: DataFrame, gap: timedelta, hot_rows: int = HOT_ROWS, ahead: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct event with its `visit_number`, `page_number` and `visit_start_ts`.
 
     Events need a non-null `visitor` and `event_ts`, and an `event_id` that breaks ties. Ordinary
     visitors take a single shuffle. Those with over `hot_rows` events are shared among tasks.
+    Each column named in `ahead` adds `next_<column>`, from the visit's next event if it has one.
     """
     ordinary, hot = split_hot(events, "visitor", hot_rows)
-    visits = _visitor_by_visitor(ordinary, gap)
-    return visits if hot is None else visits.unionByName(_slot_by_slot(hot, gap, max(hot_rows, 1)))
+    visits = _visitor_by_visitor(ordinary, gap, ahead)
+    if hot is None:
+        return visits
+    return visits.unionByName(_slot_by_slot(hot, gap, max(hot_rows, 1), ahead))
 
 
-def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
+def _visitor_by_visitor(events: DataFrame, gap: timedelta, ahead: Sequence[str]) -> DataFrame:
+    """Sort each visitor's events, in so many tasks that each holds about `TASK_ROWS` at most."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(1 + events.count() // TASK_ROWS, MAX_PARTITIONS))
     in_order = "PARTITION BY visitor ORDER BY event_ts, event_id"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     pause = f"unix_micros(event_ts) - unix_micros(lag(event_ts) OVER ({in_order}))"
     return (
-        events.selectExpr(
+        events.repartition(tasks, "visitor")
+        .selectExpr(
             "*",
             f"({pause} <= {_micros(gap)}) IS NOT TRUE AS opens",
             f"dense_rank() OVER ({in_order}) AS position",
@@ -74,11 +86,14 @@ def _visitor_by_visitor(events: DataFrame, gap: timedelta) -> DataFrame:
             f"sum(int(opens)) {so_far} AS visit_number",
             f"position - max(if(opens, position, 0)) {so_far} + 1L AS page_number",
             f"max(if(opens, event_ts, NULL)) {so_far} AS visit_start_ts",
+            *_next_in_visit(f"lead({{}}) OVER ({in_order})", gap, ahead),
         )
     )
 
 
-def _slot_by_slot(events: DataFrame, gap: timedelta, block_rows: int) -> DataFrame:
+def _slot_by_slot(
+    events: DataFrame, gap: timedelta, block_rows: int, ahead: Sequence[str]
+) -> DataFrame:
     """Find the visits from the slots; a page's number is its distance from its visit's first.
 
     A burst can fill a single slot, so slots are cut further into blocks of `block_rows` events.
@@ -89,14 +104,28 @@ def _slot_by_slot(events: DataFrame, gap: timedelta, block_rows: int) -> DataFra
     pieces = number_visits(_spans(ordered, first="min(position)"), gap).selectExpr(
         "*", f"min(first) {visit} AS first_page", f"min(start_ts) {visit} AS visit_start_ts"
     )
+    if ahead:
+        successor = f"struct({', '.join(events.columns)}) AS successor"
+        successors = ordered.selectExpr("visitor", "position - 1 AS position", successor)
+        ordered = ordered.join(successors, ["position", "visitor"], "left")
     return ordered.join(pieces, _PIECE).selectExpr(
         *events.columns,
         "visit_number",
         "position - first_page + 1 AS page_number",
         "visit_start_ts",
+        *_next_in_visit("successor.{}", gap, ahead),
     )
 
 
+def _next_in_visit(successor: str, gap: timedelta, columns: Sequence[str]) -> list[str]:
+    """`successor` is the template of an expression for a column of the visitor's next event."""
+    pause = f"unix_micros({successor.format('event_ts')}) - unix_micros(event_ts)"
+    return [
+        f"if({pause} <= {_micros(gap)}, {successor.format(column)}, NULL) AS next_{column}"
+        for column in columns
+    ]
+
+
 def _in_pieces(events: DataFrame, gap: timedelta, block: str) -> DataFrame:
     instant = "unix_micros(event_ts)"
     slot = f"{instant} - pmod({instant}, {_micros(gap)})"
